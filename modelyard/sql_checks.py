@@ -1,40 +1,30 @@
 """Plain DuckDB SQL for what the jobs compute, written independently of them so tests can compare.
 
 A job's statement is the ``.sql`` file of its name beside its module, and reads the input tables by
-their names. Steps that several statements share are ``.sql`` files in ``operators``. A first line
-``-- uses: a, b`` makes such steps available to a statement, or to another step, as tables.
+their names. ``{{step}}`` in it stands for the subquery in ``operators/sql/step.sql``.
 """
 
 import re
 from pathlib import Path
 
 PACKAGE = Path(__file__).parent
-STEPS = PACKAGE / "operators"
-USES = re.compile(r"-- uses: (.*)\n")
+STEPS = PACKAGE / "operators" / "sql"
+STEP = re.compile(r"\{\{(\w+)\}\}")
 
 
 def _statements() -> dict[str, Path]:
     return {path.stem: path for path in PACKAGE.rglob("*.sql") if path.parent != STEPS}
 
 
+def _expand(path: Path) -> str:
+    text = path.read_text(encoding="utf-8")
+    return STEP.sub(lambda step: f"(\n{_expand(STEPS / f'{step[1]}.sql')})", text)
+
+
 def names_with_sql() -> list[str]:
     return sorted(_statements())
 
 
 def load_sql(name: str) -> str:
-    """A job's statement, preceded by all the steps that it needs."""
-    steps: dict[str, str] = {}
-
-    def resolve(path: Path) -> str:
-        text = path.read_text(encoding="utf-8")
-        uses = USES.match(text)
-        for step in uses[1].split(", ") if uses else ():
-            if step not in steps:
-                steps[step] = resolve(STEPS / f"{step}.sql")
-        return text
-
-    statement = resolve(_statements()[name])
-    if not steps:
-        return statement
-    definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{statement})"
+    """A job's statement, with all its steps filled in."""
+    return _expand(_statements()[name])
