@@ -32,11 +32,10 @@ def finite_or_null(column: str) -> Column:
 
 def number_sql(text: str) -> str:
     """The double that a text spells, NaN and infinities included; null for any other text."""
-    return rf"""CASE
-        WHEN {text} RLIKE r'\A *+{DECIMAL} *+\z' THEN CAST({text} AS DOUBLE)
-        WHEN {text} RLIKE r'(?i)\A *+[+-]?inf(?:inity)? *+\z' THEN CAST({text} AS DOUBLE)
-        WHEN {text} RLIKE r'(?i)\A *+[+-]?nan *+\z' THEN double('NaN')
-    END"""
+    spelling = rf"\A *+(?:{DECIMAL}|(?i:[+-]?(?:nan|inf|infinity))) *+\z"
+    # Of these spellings, the cast refuses only some of the signed NaNs.
+    value = f"coalesce(try_cast({text} AS DOUBLE), double('NaN'))"
+    return f"IF({text} RLIKE r'{spelling}', {value}, NULL)"
 
 
 def finite_number(column: str) -> Column:

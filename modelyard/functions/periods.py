@@ -3,6 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from modelyard.functions.sql_text import quoted
+
+
+def microseconds_between(start: str, end: str) -> Column:
+    # Spark's timestamp_diff would first place both times in the session's zone.
+    return F.expr(f"({quoted(end)} - {quoted(start)}) DIV INTERVAL 1 MICROSECOND")
+
 
 def day_of(time: str) -> Column:
     return F.col(time).cast("date")

@@ -213,7 +213,7 @@ def class_mix_drift(
         .withColumn("baseline_period", F.min(period).over(Window.partitionBy(*by)))
     )
     shares = look_up(counts, periods, [*by, period]).withColumn("share", F.expr("n_class / n"))
-    baseline = shares.where(F.col(period) == F.col("baseline_period")).select(
+    baseline = shares.where(F.col(period).eqNullSafe(F.col("baseline_period"))).select(
         *by,
         "prediction",
         F.col("share").alias("baseline_share"),
@@ -222,7 +222,7 @@ def class_mix_drift(
     # A baseline class that a period lacks has no row there. Its term is what remains of the
     # first period's total after the classes that the period does have.
     present = (
-        shares.join(baseline, [*by, "prediction"], "left")
+        look_up(shares, baseline, [*by, "prediction"])
         .groupBy(*by, period, "baseline_period", "n")
         .agg(
             F.sum(F.expr(_psi_term("share", "baseline_share"))).alias("psi_present"),

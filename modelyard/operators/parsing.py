@@ -13,6 +13,7 @@ from modelyard.functions.sql_text import array_of, quoted, rows_of, text_literal
 
 SPACE = r"[ \t\r\n]*+"
 JSON_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+PLAIN_MEMBER = rf'{SPACE}"\w++"{SPACE}:{SPACE}{JSON_NUMBER}{SPACE}'
 
 
 def read_json(rows: DataFrame, text: str, fields: Sequence[str]) -> DataFrame:
@@ -21,47 +22,62 @@ def read_json(rows: DataFrame, text: str, fields: Sequence[str]) -> DataFrame:
     ``keys`` are the top-level keys. ``numbers`` has each field's value, or null if the field is
     absent or doesn't read as a number.
 
-    Most senders write exactly the fields, in order, as plain numbers. One pattern recognises that
-    and is several times faster than the JSON parser, which takes all other texts.
+    Most senders write exactly the fields, as bare numbers. A pattern recognises such a plain text,
+    which is then just cut at its quotes. All others go through the JSON parser, at thrice the cost.
     """
-    if not all(field.isascii() and field.isidentifier() for field in fields):
-        raise ValueError(f"Field names must be plain identifiers: {list(fields)}.")
-    members = ",".join(f'{SPACE}"{field}"{SPACE}:{SPACE}{JSON_NUMBER}{SPACE}' for field in fields)
-    is_plain = rf"coalesce({text} RLIKE r'\A{SPACE}[{{]{members}[}}]{SPACE}\z', false)"
-
-    # The parser stops reading at the end of the first value. Only a text with nothing after that
-    # value parses both inside an array and inside an object.
-    parsed = rf"""IF(
-        NOT _plain AND {text} RLIKE r'\A{SPACE}[{{]'
-            AND try_parse_json(concat('{{"":', {text}, '}}')) IS NOT NULL,
-        try_variant_get(try_parse_json(concat('[', {text}, ']')), '$[0]', 'map<string,variant>'),
-        NULL)"""
-
-    names = array_of(map(text_literal, fields))
-    spelled = f"""transform({names}, name -> IF(
-        schema_of_variant(_members[name]) = 'BOOLEAN',
-        string(int(_members[name])),
-        try_cast(_members[name] AS STRING)))"""
+    if not all(field.isidentifier() for field in fields):
+        raise ValueError(f"Field names must be identifiers: {list(fields)}.")
+    names = [text_literal(field) for field in fields]
+    pattern = rf"\A{SPACE}[{{]{','.join([PLAIN_MEMBER] * len(fields))}[}}]{SPACE}\z"
+    pieces = f"""IF({text} RLIKE r'{pattern}', split({text}, '"'), array())"""
+    is_plain = " AND ".join(f"array_contains(_pieces, {name})" for name in names)
+    is_boolean = """_members[name] IN ('true', 'false')
+        AND schema_of_variant(CAST(_object AS MAP<STRING, VARIANT>)[name]) = 'BOOLEAN'"""
     numbers = f"""CASE
-        WHEN _plain THEN CAST(regexp_extract_all({text}, ':([^,}}]++)', 1) AS ARRAY<DOUBLE>)
-        WHEN _members IS NOT NULL THEN transform({spelled}, spelling -> {number_sql("spelling")})
+        WHEN _plain THEN {array_of(map(_number_after_sql, names))}
+        WHEN _members IS NOT NULL THEN transform({array_of(names)}, name -> IF(
+            {is_boolean}, double(boolean(_members[name])), {number_sql("_members[name]")}))
     END"""
     return (
-        rows.selectExpr("*", f"{is_plain} AS _plain")
-        .selectExpr("*", f"{parsed} AS _members")
+        rows.selectExpr("*", f"{pieces} AS _pieces")
+        .selectExpr("*", f"{is_plain} AS _plain")
+        .selectExpr("*", f"IF(_plain, NULL, {_strict_object_sql(text)}) AS _object")
+        .selectExpr("*", "try_cast(_object AS MAP<STRING, STRING>) AS _members")
         .selectExpr(
             *map(quoted, rows.columns),
-            f"IF(_plain, {names}, map_keys(_members)) AS keys",
+            f"IF(_plain, {array_of(names)}, map_keys(_members)) AS keys",
             f"{numbers} AS numbers",
         )
     )
 
 
+def _number_after_sql(name: str) -> str:
+    """The number in the piece that follows a key, such as ``: 13.5, `` or ``:15}``."""
+    piece = f"get(_pieces, int(array_position(_pieces, {name})))"
+    member = f"substring_index(substring_index({piece}, ',', 1), '}}', 1)"
+    return f"double(substring_index({member}, ':', -1))"
+
+
+def _strict_object_sql(text: str) -> str:
+    """The text as a variant. Spark's parser is strict, but ignores what follows the first value.
+
+    Nothing follows if the only closing brace ends the text. With more braces, nothing follows if
+    the text parses both inside an array and inside an object.
+    """
+    return rf"""IF(
+        {text} RLIKE r'\A{SPACE}[{{][^}}]*+[}}]{SPACE}\z' OR (
+            {text} RLIKE r'\A{SPACE}[{{][^}}]*+[}}]'
+            AND try_parse_json(concat('[', {text}, ']')) IS NOT NULL
+            AND try_parse_json(concat('{{"":', {text}, '}}')) IS NOT NULL),
+        try_parse_json({text}),
+        NULL)"""
+
+
 def csv_numbers_sql(text: str, n_fields: int) -> str:
     """The values of an unquoted CSV line, null where one is no number; null unless ``n_fields``."""
     values = f"split({text}, ',', {n_fields + 1})"
     return rf"""CASE
-        WHEN {text} RLIKE r'\A{DECIMAL}(?:,{DECIMAL}){{{n_fields - 1}}}\z'
+        WHEN {text} RLIKE r'\A{",".join([DECIMAL] * n_fields)}\z'
             THEN CAST({values} AS ARRAY<DOUBLE>)
         WHEN size({values}) = {n_fields}
             THEN transform({values}, spelling -> {number_sql("spelling")})

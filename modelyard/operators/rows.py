@@ -58,8 +58,14 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     Adaptive execution broadcasts ``table`` if it turns out small, and otherwise splits the
     oversized partitions of ``rows``. It can split only where both sides come straight from a
     shuffle, so ``table`` must not bring the partitioning of its aggregate along.
+
+    Null is a key like any other, as in ``groupBy``. That also keeps Catalyst from adding a null
+    filter to one side only, after which two sides with a common origin could not share its scan.
     """
-    return rows.join(table.hint("rebalance"), list(on), how)
+    theirs = {key: f"_their_{key}" for key in on}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    keyed = table.withColumnsRenamed(theirs).hint("rebalance")
+    return rows.join(keyed, same_key, how).drop(*theirs.values())
 
 
 def per_feature(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.numbers import finite_or_null
-from modelyard.functions.periods import week_of
+from modelyard.functions.periods import microseconds_between, week_of
 from modelyard.operators.labels import latest_reports
 from modelyard.operators.ordered import exact_median
 from modelyard.operators.rows import drop_copies
@@ -69,7 +69,7 @@ def outcome_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     delays = first_served.join(first_reported, "record_id", "left").select(
         "model_name",
         week_of("served_at"),
-        F.timestamp_diff("MICROSECOND", "served_at", "reported_at").alias("delay"),
+        microseconds_between("served_at", "reported_at").alias("delay"),
     )
     return exact_median(delays, ["model_name", "week_start"], "delay").selectExpr(
         "model_name",

@@ -60,7 +60,7 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     stamped = stream.withColumn("_batch", F.current_timestamp())
     seen = stamped.groupBy(key).agg(
         F.expr("min(_batch) = max(_batch) AS _is_new"),
-        *(F.expr(f"first({quoted(column)}) AS {quoted(column)}") for column in others),
+        *(F.expr(f"max({quoted(column)}) AS {quoted(column)}") for column in others),
     )
     return seen.where("_is_new").select(stream.columns)
 

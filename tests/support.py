@@ -8,11 +8,12 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from modelyard.datasets import HOUSING, WINE
+from modelyard.datasets import WINE
 from modelyard.session import arrow_table, as_struct
 from modelyard.sources.inputs import SCHEMAS, table_path
 from modelyard.sql_checks import load_sql
@@ -22,6 +23,10 @@ NAN, INF = float("nan"), float("inf")
 Records = Iterable[Mapping[str, Any]]
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
 def sample_data(scale: str) -> str:
     """The folder of sample tables at a scale such as 'sf0.01'."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -48,12 +53,15 @@ def make_tables(data_dir: Path, *samples: str, **tables: Records | pa.Table) ->
     return str(data_dir)
 
 
-def wine_payload(*values: Any) -> str:
-    return json.dumps(dict(zip(WINE.features, values or (13.5, 2.0, 2.4, 15.0))))
+def in_parts(data_dir: str | Path, name: str, n_parts: int) -> list[pa.Table]:
+    """A table's rows in a repeatable random order, cut into parts. Copies end up apart."""
+    table = stored(data_dir, name)
+    order = np.random.default_rng(7).permutation(table.num_rows)
+    return [table.take(part) for part in np.array_split(order, n_parts)]
 
 
-def housing_fields(*values: float) -> dict[str, float]:
-    return dict(zip(HOUSING.fields, values))
+def wine_payload(*values: Any) -> str:
+    return json.dumps(dict(zip(WINE.features, values or (13.5, 2.0, 2.4, 15.0))))
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
