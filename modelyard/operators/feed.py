@@ -112,7 +112,8 @@ def merge_records(stored: DataFrame, records: DataFrame, dataset: Dataset) -> Da
 def schema_findings(feed: DataFrame, dataset: Dataset) -> DataFrame:
     """Per origin, week and key: how many JSON records lack an expected key or have another."""
     dated_json = feed.where("body_format = 'json' AND recorded_at IS NOT NULL")
-    bodies = read_json(dated_json.withColumn("week_start", week_of("recorded_at")), "body", dataset.fields)
+    weekly = dated_json.select("origin", week_of("recorded_at"), "body")
+    bodies = read_json(weekly, "body", dataset.fields)
     expected = array_of(map(text_literal, dataset.fields))
     deviations = parsed_once(
         bodies,

@@ -13,7 +13,7 @@ from modelyard.functions.sql_text import array_of, quoted, rows_of, text_literal
 
 SPACE = r"[ \t\r\n]*+"
 JSON_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-PLAIN_MEMBER = rf'{SPACE}"\w++"{SPACE}:{SPACE}{JSON_NUMBER}{SPACE}'
+PLAIN_MEMBER = rf'{SPACE}"\w++":{SPACE}{JSON_NUMBER}{SPACE}'
 
 
 def read_json(rows: DataFrame, text: str, fields: Sequence[str]) -> DataFrame:
@@ -23,39 +23,39 @@ def read_json(rows: DataFrame, text: str, fields: Sequence[str]) -> DataFrame:
     absent or doesn't read as a number.
 
     Most senders write exactly the fields, as bare numbers. A pattern recognises such a plain text,
-    which is then just cut at its quotes. All others go through the JSON parser, at thrice the cost.
+    from which the numbers are just cut out. All others go through the JSON parser.
     """
     if not all(field.isidentifier() for field in fields):
         raise ValueError(f"Field names must be identifiers: {list(fields)}.")
-    names = [text_literal(field) for field in fields]
     pattern = rf"\A{SPACE}[{{]{','.join([PLAIN_MEMBER] * len(fields))}[}}]{SPACE}\z"
-    pieces = f"""IF({text} RLIKE r'{pattern}', split({text}, '"'), array())"""
-    is_plain = " AND ".join(f"array_contains(_pieces, {name})" for name in names)
-    is_boolean = """_members[name] IN ('true', 'false')
-        AND schema_of_variant(CAST(_object AS MAP<STRING, VARIANT>)[name]) = 'BOOLEAN'"""
+    has_all = " AND ".join(f"""contains({text}, '"{field}":')""" for field in fields)
     numbers = f"""CASE
-        WHEN _plain THEN {array_of(map(_number_after_sql, names))}
-        WHEN _members IS NOT NULL THEN transform({array_of(names)}, name -> IF(
-            {is_boolean}, double(boolean(_members[name])), {number_sql("_members[name]")}))
+        WHEN _plain THEN {array_of(_cut_number_sql(text, field) for field in fields)}
+        WHEN _members IS NOT NULL THEN {array_of(map(_member_number_sql, fields))}
     END"""
     return (
-        rows.selectExpr("*", f"{pieces} AS _pieces")
-        .selectExpr("*", f"{is_plain} AS _plain")
+        rows.selectExpr("*", f"{text} RLIKE r'{pattern}' AND {has_all} AS _plain")
         .selectExpr("*", f"IF(_plain, NULL, {_strict_object_sql(text)}) AS _object")
         .selectExpr("*", "try_cast(_object AS MAP<STRING, STRING>) AS _members")
         .selectExpr(
             *map(quoted, rows.columns),
-            f"IF(_plain, {array_of(names)}, map_keys(_members)) AS keys",
+            f"IF(_plain, {array_of(map(text_literal, fields))}, map_keys(_members)) AS keys",
             f"{numbers} AS numbers",
         )
     )
 
 
-def _number_after_sql(name: str) -> str:
-    """The number in the piece that follows a key, such as ``: 13.5, `` or ``:15}``."""
-    piece = f"get(_pieces, int(array_position(_pieces, {name})))"
-    member = f"substring_index(substring_index({piece}, ',', 1), '}}', 1)"
-    return f"double(substring_index({member}, ':', -1))"
+def _cut_number_sql(text: str, field: str) -> str:
+    """In a plain text, what stands between a key and the next comma or brace."""
+    rest = f"""substring_index({text}, '"{field}":', -1)"""
+    return f"double(substring_index(substring_index({rest}, ',', 1), '}}', 1))"
+
+
+def _member_number_sql(field: str) -> str:
+    """A parsed member as a number. Only the variant can tell ``true`` from the string "true"."""
+    spelling = f"_members['{field}']"
+    boolean = f"try_variant_get(_object, '$.{field}', 'double')"
+    return f"IF({spelling} IN ('true', 'false'), {boolean}, {number_sql(spelling)})"
 
 
 def _strict_object_sql(text: str) -> str:

@@ -31,7 +31,7 @@ def read_requests(raw: DataFrame, fields: Sequence[str], keep: Sequence[str]) ->
     """Turn ``payload`` into typed columns beside ``keep``.
 
     They are ``is_object``, each field's value (NaN and infinities included), ``has_<field>`` and
-    ``n_extra``, the number of other keys. All are of fixed width, so they are cheap to shuffle.
+    ``n_extra``, the number of other keys.
     """
     has = {name: f"array_contains(keys, {text_literal(name)})" for name in fields}
     n_known = " + ".join(f"int({present})" for present in has.values())

@@ -1,7 +1,9 @@
 """Row-level tools that hold up when a single key has a large share of all rows."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
@@ -20,6 +22,33 @@ def drop_copies(rows: DataFrame, *key: str) -> DataFrame:
     return rows.dropDuplicates([*key, *extra])
 
 
+def each_once(rows: DataFrame, key: str) -> DataFrame:
+    """``drop_copies`` for a table or a stream, which leaves the rows partitioned by ``key``.
+
+    A copy may come any time later, so a stream remembers all keys, and nothing but keys. Spark
+    would send all of a stream's copies to one task, so they collapse where they are read first.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(key).to_numpy(zero_copy_only=False)
+            yield batch.take(np.unique(keys, return_index=True)[1])
+
+    if rows.isStreaming:
+        rows = rows.mapInArrow(collapse, rows.schema)
+    return rows.dropDuplicates([key])
+
+
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Scanned ``rows``, ready for costly work on each. ``key`` is a column without hot values.
+
+    A large table is left as it is. A small one may be a single Parquet row group, which one task
+    reads however many there are, so it is shuffled.
+    """
+    is_small = rows.rdd.getNumPartitions() <= rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance", key) if is_small else rows
+
+
 def head_rows(rows: DataFrame, key: str, n: int = 5) -> DataFrame:
     """The ``n`` distinct rows with the lowest key, numbered from 1 in ``position``.
 

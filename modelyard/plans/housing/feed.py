@@ -8,12 +8,12 @@ from modelyard.operators.feed import (
     ACCEPTED,
     QUARANTINE_SCHEMA,
     accepted_records,
-    judge_records,
     merge_records,
     rejected_records,
     schema_findings,
 )
-from modelyard.plans.prepared import labelled_table
+from modelyard.operators.rows import on_all_cores
+from modelyard.plans.prepared import judged_feed, labelled_table
 from modelyard.session import cached, in_parallel, output_folder
 from modelyard.sources.inputs import read_table
 from modelyard.sources.tables import Table
@@ -32,7 +32,7 @@ def feed_validate_and_quarantine(
     body and the reason. A rerun replaces both.
     """
     folder = output_folder(spark, output_dir)
-    with cached(judge_records(read_table(spark, data_dir, "housing_feed"), HOUSING)) as judged:
+    with cached(judged_feed(read_table(spark, data_dir, "housing_feed"))) as judged:
         accepted, rejected = in_parallel(
             spark,
             lambda: Table(spark, f"{folder}/accepted").replace(accepted_records(judged, HOUSING)),
@@ -59,7 +59,7 @@ def feed_upsert_training_table(
         stored = Table(spark, f"{onto}/training_table").read().drop("action")
     else:
         stored = labelled_table(spark, data_dir, HOUSING)
-    with cached(judge_records(read_table(spark, data_dir, "housing_feed"), HOUSING)) as judged:
+    with cached(judged_feed(read_table(spark, data_dir, "housing_feed"))) as judged:
         merged = merge_records(stored, accepted_records(judged, HOUSING), HOUSING)
         training_table, _ = in_parallel(
             spark,
@@ -71,4 +71,5 @@ def feed_upsert_training_table(
 
 def feed_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, per sending system and week, the JSON keys that are missing or unexpected."""
-    return schema_findings(read_table(spark, data_dir, "housing_feed"), HOUSING)
+    feed = on_all_cores(read_table(spark, data_dir, "housing_feed"), "feed_id")
+    return schema_findings(feed, HOUSING)

@@ -10,9 +10,10 @@ from modelyard.datasets import HOUSING, WINE, Dataset
 from modelyard.functions.numbers import finite
 from modelyard.functions.periods import month_of
 from modelyard.operators.features import usable_rows
+from modelyard.operators.feed import judge_records
 from modelyard.operators.labels import attach_label
 from modelyard.operators.requests import read_requests
-from modelyard.operators.rows import drop_copies
+from modelyard.operators.rows import drop_copies, each_once, on_all_cores
 from modelyard.sources.inputs import load_dataset, read_table, table_path
 
 CLASSIFICATION, REGRESSION = "classification", "regression"
@@ -39,10 +40,19 @@ def monthly_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_rows(dated, HOUSING, month_of("recorded_at"))
 
 
+def judged_feed(feed: DataFrame) -> DataFrame:
+    """Records of the housing feed with their verdicts."""
+    return judge_records(on_all_cores(feed, "feed_id"), HOUSING)
+
+
 def parse_wine_requests(raw: DataFrame, *keep: Column | str) -> DataFrame:
-    """``request_id``, ``keep`` and the parsed payload of each row, in batch or on a stream."""
+    """``request_id``, ``keep`` and the parsed payload of each distinct request, also on a stream.
+
+    Parsing costs more than shuffling, so the copies go first. That also spreads the parsing evenly,
+    however the files are laid out.
+    """
     narrow = raw.select("payload", "request_id", *keep)
-    return read_requests(narrow, WINE.features, narrow.columns[1:])
+    return read_requests(each_once(narrow, "request_id"), WINE.features, narrow.columns[1:])
 
 
 def only_scorable(requests: DataFrame) -> DataFrame:
@@ -52,14 +62,11 @@ def only_scorable(requests: DataFrame) -> DataFrame:
 
 
 def distinct_requests(spark: SparkSession, data_dir: str, *keep: Column | str) -> DataFrame:
-    """Each request once, parsed. Payloads are read where they lie and never shuffled."""
-    parsed = parse_wine_requests(read_table(spark, data_dir, "wine_requests"), *keep)
-    return drop_copies(parsed, "request_id")
+    return parse_wine_requests(read_table(spark, data_dir, "wine_requests"), *keep)
 
 
 def scorable_requests(spark: SparkSession, data_dir: str, *keep: Column | str) -> DataFrame:
-    parsed = parse_wine_requests(read_table(spark, data_dir, "wine_requests"), *keep)
-    return drop_copies(only_scorable(parsed), "request_id")
+    return only_scorable(distinct_requests(spark, data_dir, *keep))
 
 
 def wine_feedback(spark: SparkSession, data_dir: str) -> DataFrame:

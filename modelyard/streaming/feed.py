@@ -19,17 +19,12 @@ from modelyard.operators.drift import (
     count_bins,
     with_psi,
 )
-from modelyard.operators.feed import (
-    accepted_records,
-    judge_records,
-    latest_records,
-    rejected_records,
-)
+from modelyard.operators.feed import accepted_records, latest_records, rejected_records
 from modelyard.operators.least_squares import coefficient_table, collect_moments, linear_model
 from modelyard.operators.rows import drop_copies
 from modelyard.operators.scoring import predict
 from modelyard.plans.housing.feed import quarantine_table
-from modelyard.plans.prepared import labelled_table
+from modelyard.plans.prepared import judged_feed, labelled_table
 from modelyard.session import cached, in_parallel, output_folder
 from modelyard.sources.inputs import doubles
 from modelyard.sources.model_store import ModelStore, open_store, save_model
@@ -59,15 +54,14 @@ def _follow_feed(
     quarantine = quarantine_table(spark, folder)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as judged:
+        with cached(judged_feed(batch)) as judged:
             in_parallel(
                 spark,
                 lambda: handle(accepted_records(judged, HOUSING), batch_id),
                 lambda: quarantine.append(rejected_records(judged, HOUSING), batch_id),
             )
 
-    judged = judge_records(pacing.read(spark, data_dir, "housing_feed"), HOUSING)
-    run_batches(judged, step, folder, pacing)
+    run_batches(pacing.read(spark, data_dir, "housing_feed"), step, folder, pacing)
 
 
 def blocks_table(spark: SparkSession, folder: str) -> FoldedTable:
@@ -177,10 +171,10 @@ def stream_feed_drift(
     def add_up(counts: DataFrame) -> DataFrame:
         return with_psi(add_bin_counts(counts, ["month_start"]), baselines, limit)
 
-    def count(records: DataFrame, batch_id: int) -> None:
+    def count(batch: DataFrame, batch_id: int) -> None:
+        records = accepted_records(judged_feed(batch), HOUSING)
         counts = count_bins(records, [month_of("recorded_at")], baselines).drop("mean_value")
         drift.merge(counts, add_up, batch_id)
 
-    judged = judge_records(pacing.read(spark, data_dir, "housing_feed"), HOUSING)
-    run_batches(accepted_records(judged, HOUSING), count, folder, pacing)
+    run_batches(pacing.read(spark, data_dir, "housing_feed"), count, folder, pacing)
     return drift.read().drop("counts")

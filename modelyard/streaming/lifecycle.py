@@ -34,7 +34,7 @@ from modelyard.sources.inputs import doubles, read_table
 from modelyard.sources.model_store import ModelStore, open_store, save_model, utc_now
 from modelyard.sources.tables import Table
 from modelyard.streaming.feed import pinned_baselines
-from modelyard.streaming.runner import Pacing, first_arrivals, run_batches
+from modelyard.streaming.runner import Pacing, run_batches
 
 WEEK = timedelta(weeks=1)
 
@@ -204,5 +204,5 @@ def model_lifecycle_loop(
         first = open_store(spark, data_dir, store).load(WINE.model_name, version)
         loop.store.save([replace(first, saved_at=SINCE_ALWAYS)])
     parsed = parse_wine_requests(pacing.read(spark, data_dir, "wine_requests"), "received_at")
-    run_batches(first_arrivals(parsed.drop("n_extra"), "request_id"), loop.handle, folder, pacing)
+    run_batches(parsed, loop.handle, folder, pacing)
     return loop.weeks.read()

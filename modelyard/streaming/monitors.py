@@ -30,7 +30,7 @@ from modelyard.plans.prepared import (
 )
 from modelyard.session import output_folder
 from modelyard.sources.tables import FoldedTable, Table
-from modelyard.streaming.runner import Pacing, first_arrivals, run_batches
+from modelyard.streaming.runner import Pacing, run_batches
 
 STATS_SCHEMA = (
     "received_day date, feature string, n bigint, mean_value double, std_value double, "
@@ -73,7 +73,7 @@ def stream_feature_stats(
 
     day = day_of("received_at").alias("received_day")
     parsed = parse_wine_requests(pacing.read(spark, data_dir, "wine_requests"), day)
-    run_batches(first_arrivals(only_scorable(parsed), "request_id"), update, folder, pacing)
+    run_batches(only_scorable(parsed), update, folder, pacing)
     return stats.read()
 
 
@@ -127,8 +127,8 @@ def stream_request_health(
         health.merge(hourly.select(start, *counts), add_up, batch_id)
 
     parsed = parse_wine_requests(pacing.read(spark, data_dir, "wine_requests"), "received_at")
-    judged = judge_requests(parsed, WINE.features).select("request_id", "received_at", "status")
-    run_batches(first_arrivals(judged, "request_id"), update, folder, pacing)
+    judged = judge_requests(parsed, WINE.features).select("received_at", "status")
+    run_batches(judged, update, folder, pacing)
     return health.read()
 
 

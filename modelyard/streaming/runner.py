@@ -9,10 +9,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from modelyard.functions.sql_text import quoted
 from modelyard.sources import files
 from modelyard.sources.inputs import stream_table
 
@@ -48,23 +46,6 @@ class Pacing:
         return stream_table(spark, data_dir, name, limit)
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Each row in the first batch that has it, where rows of equal key are exact copies.
-
-    A copy may come any time later, so there is no watermark. Unlike a stream's ``dropDuplicates``,
-    an aggregate collapses copies before the shuffle, so a flood of them doesn't swamp one task.
-    It passes on the keys that a batch touched; those seen in no other batch are the new ones.
-    """
-    others = [column for column in stream.columns if column != key]
-    # On a stream this is the time of the batch, which stays the same if the batch is replayed.
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(key).agg(
-        F.expr("min(_batch) = max(_batch) AS _is_new"),
-        *(F.expr(f"max({quoted(column)}) AS {quoted(column)}") for column in others),
-    )
-    return seen.where("_is_new").select(stream.columns)
-
-
 def run_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, pacing: Pacing
 ) -> None:

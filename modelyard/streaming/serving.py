@@ -20,7 +20,7 @@ from modelyard.session import output_folder
 from modelyard.sources.inputs import read_table, table_path
 from modelyard.sources.model_store import ModelStore, open_store
 from modelyard.sources.tables import Table
-from modelyard.streaming.runner import Pacing, first_arrivals, run_batches
+from modelyard.streaming.runner import Pacing, run_batches
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +31,7 @@ def score_stream(
     raw: DataFrame, model: Model, class_names: DataFrame, echo_input: bool = True
 ) -> DataFrame:
     """A stream of raw requests as a stream of responses from a fixed model."""
-    requests = first_arrivals(parse_wine_requests(raw).drop("n_extra"), "request_id")
-    return answer_requests(requests, WINE.features, model, class_names, echo_input)
+    return answer_requests(parse_wine_requests(raw), WINE.features, model, class_names, echo_input)
 
 
 def _responses(spark: SparkSession, folder: str, echo_input: bool) -> Table:
@@ -137,5 +136,5 @@ def stream_score_current_version(
         scores.append(scored.withColumn("confidence", F.array_max("probabilities")), batch_id)
 
     parsed = parse_wine_requests(pacing.read(spark, data_dir, "wine_requests"), "received_at")
-    run_batches(first_arrivals(only_scorable(parsed), "request_id"), score, folder, pacing)
+    run_batches(only_scorable(parsed), score, folder, pacing)
     return scores.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard import plans
 from modelyard.cli import JOBS
-from modelyard.operators.rows import head_rows, look_up
+from modelyard.operators.rows import head_rows, look_up, on_all_cores
 from modelyard.plans.prepared import scorable_requests
 from tests.support import records
 
@@ -42,11 +42,24 @@ def test_the_large_table_is_scanned_once_and_never_crossed(spark, small, job, ta
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
-def test_payloads_are_parsed_once_and_not_shuffled(spark, small):
+def test_payloads_are_parsed_once_after_their_copies_have_collapsed(spark, small):
     plan = final_plan(scorable_requests(spark, small))
-    assert plan.count("split(payload") == 1
-    assert "payload" not in plan.split("Exchange hashpartitioning")[0]
-    assert "SortAggregate" not in plan
+    after_shuffle, before_shuffle = plan.split("Exchange hashpartitioning(request_id")
+    assert after_shuffle.count(" AS _plain") == after_shuffle.count(" AS _object") == 1
+    assert "Filter" not in after_shuffle.split("Generate")[1]
+    assert "partial_first(payload" in before_shuffle and "RLIKE" not in before_shuffle
+
+
+def test_requests_are_shuffled_once_for_their_copies_and_their_feedback(spark, small, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(plans.wine_live_accuracy(spark, small))
+    assert plan.count("Exchange hashpartitioning(request_id") == 2
+
+
+def test_only_a_small_input_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert "Exchange" in final_plan(on_all_cores(spark.range(0, 99, 1, 1), "id"))
+    assert "Exchange" not in final_plan(on_all_cores(spark.range(0, 99, 1, cores + 1), "id"))
 
 
 def test_task_filter_and_columns_reach_the_scan(spark, small):
