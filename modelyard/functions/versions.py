@@ -34,8 +34,8 @@ def next_major(version: str) -> str:
 def next_minor(version: str, taken: Iterable[str] = ()) -> str:
     """The version for new data or settings: one MINOR above all that share this MAJOR."""
     major = Version.parse(version).major
-    minors = [other.minor for other in map(Version.parse, (version, *taken)) if other.major == major]
-    return str(Version(major, max(minors) + 1))
+    known = map(Version.parse, (version, *taken))
+    return str(Version(major, max(other.minor for other in known if other.major == major) + 1))
 
 
 def version_text(major: str, minor: str) -> Column:

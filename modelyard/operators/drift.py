@@ -51,8 +51,7 @@ def describe_baselines(training: DataFrame, features: Sequence[str]) -> list[Bas
 
     def statistics(feature: str) -> dict[str, str]:
         value = finite_or_null_sql(quoted(feature))
-        names = {"n": "count", "mean": "avg", "deviation": "stddev_pop", "low": "min", "high": "max"}
-        return {name: f"{function}({value})" for name, function in names.items()}
+        return {name: f"{name}({value})" for name in ("count", "avg", "stddev_pop", "min", "max")}
 
     return [Baseline(*row) for row in per_feature(training, [], features, statistics).collect()]
 
@@ -118,7 +117,8 @@ def with_psi(counts: DataFrame, baselines: Sequence[Baseline], limit: float = MA
             for b in baselines
         }
     )
-    terms = f"zip_with(counts, CAST({shares} AS ARRAY<DOUBLE>), (c, b) -> {_psi_term('c / n', 'b')})"
+    term = _psi_term("c / n", "b")
+    terms = f"zip_with(counts, CAST({shares} AS ARRAY<DOUBLE>), (c, b) -> {term})"
     psi = F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")
     return counts.withColumn("psi", psi).withColumn("drifted", F.col("psi") > limit)
 
@@ -158,31 +158,26 @@ def mean_shift(current: DataFrame, baselines: Sequence[Baseline], by: Sequence[s
     return per_feature(current, by, list(of_feature), statistics)
 
 
-def distribution_distance(
-    current: DataFrame,
-    training: DataFrame,
-    features: Sequence[str],
-    by: Sequence[Column | str],
-    limit: float = MAX_DISTANCE,
+def _quantile_steps(
+    rows: DataFrame, features: Sequence[str], by: Sequence[Column | str]
 ) -> DataFrame:
-    """Per group and feature: the Kolmogorov-Smirnov ``distance`` to the training values.
-
-    Both sides shrink to a fixed number of quantiles, so the estimate is within 0.005.
-    """
-    steps = [(step + 0.5) / DISTANCE_STEPS for step in range(DISTANCE_STEPS)]
+    """Per group and feature: ``n`` finite values, shrunk to the evenly spaced ``steps``."""
+    shares = [(step + 0.5) / DISTANCE_STEPS for step in range(DISTANCE_STEPS)]
 
     def sketch(feature: str) -> dict[str, str]:
         value = finite_or_null_sql(quoted(feature))
-        return {"n": f"count({value})", "steps": quantiles_sql(value, steps)}
+        return {"n": f"count({value})", "steps": quantiles_sql(value, shares)}
 
-    groups = per_feature(current, by, features, sketch)
-    baseline = per_feature(training, [], features, sketch).toDF("feature", "n_baseline", "theirs")
+    return per_feature(rows, by, features, sketch)
 
+
+def _with_distance(rows: DataFrame, limit: float) -> DataFrame:
+    """Replace ``steps`` and ``baseline_steps`` by their ``distance``, and by ``drifted``."""
     # Walk both lists of quantiles in rising order. The gap counts only once all the quantiles of
     # one value have been passed.
     walk = """sort_array(concat(
         transform(steps, x -> struct(x AS x, 1 AS move)),
-        transform(theirs, x -> struct(x AS x, -1 AS move))))"""
+        transform(baseline_steps, x -> struct(x AS x, -1 AS move))))"""
     widest = f"""aggregate(
         {walk},
         struct(double(NULL) AS x, 0 AS gap, 0 AS widest),
@@ -191,12 +186,41 @@ def distribution_distance(
             s.gap + step.move AS gap,
             IF(step.x = s.x, s.widest, greatest(s.widest, abs(s.gap))) AS widest),
         s -> s.widest)"""
-    # The baseline has one row per feature.
     return (
-        groups.join(F.broadcast(baseline), "feature")
-        .selectExpr(*groups.columns[:-1], "n_baseline", f"{widest} / {DISTANCE_STEPS} AS distance")
+        rows.withColumn("distance", F.expr(widest) / DISTANCE_STEPS)
         .withColumn("drifted", F.col("distance") > limit)
+        .drop("steps", "baseline_steps")
+    )
+
+
+def distribution_distance(
+    current: DataFrame,
+    training: DataFrame,
+    features: Sequence[str],
+    by: Sequence[Column | str],
+    limit: float = MAX_DISTANCE,
+) -> DataFrame:
+    """Per group and feature: the Kolmogorov-Smirnov ``distance`` to the training values.
+
+    Both sides shrink to a fixed number of quantiles, so the estimate is within 0.005.
+    """
+    groups = _quantile_steps(current, features, by)
+    whole = _quantile_steps(training, features, [])
+    # The baseline has one row per feature.
+    baseline = F.broadcast(whole.toDF("feature", "n_baseline", "baseline_steps"))
+    return _with_distance(groups.join(baseline, "feature"), limit)
+
+
+def distance_to_first(
+    rows: DataFrame, features: Sequence[str], period: str, limit: float = MAX_DISTANCE
+) -> DataFrame:
+    """Per period and feature: that same distance to the first period, all from one pass."""
+    in_order = Window.partitionBy("feature").orderBy(period)
+    baseline = {"n_baseline": "n", "baseline_steps": "steps"}
+    periods = _quantile_steps(rows, features, [period]).withColumns(
+        {name: F.first(column).over(in_order) for name, column in baseline.items()}
     )
+    return _with_distance(periods, limit)
 
 
 def class_mix_drift(
@@ -242,7 +266,7 @@ def class_mix_drift(
 def metric_drift(
     scored: DataFrame, label: str, by: Sequence[Column | str], metric: str, threshold: float
 ) -> DataFrame:
-    """Quality per group, ``degraded`` where ``metric``, 'accuracy' or 'r2', is below a threshold."""
+    """Quality per group, ``degraded`` if ``metric``, 'accuracy' or 'r2', is below a threshold."""
     n, *errors = regression_errors(label)
     measures = {"accuracy": accuracy_counts(label), "r2": [n, metric_bias(label), *errors]}[metric]
     return flag_degraded(scored.groupBy(*by).agg(*measures), metric, threshold)

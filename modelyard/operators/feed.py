@@ -1,6 +1,8 @@
 """Checking raw CSV and JSON records against a training table's schema, and merging them into it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.datasets import Dataset
@@ -11,6 +13,7 @@ from modelyard.operators.parsing import csv_numbers_sql, parsed_once, read_json
 from modelyard.operators.rows import look_up
 
 ACCEPTED = "accepted"
+VERDICTS = (ACCEPTED, "no_key", "malformed", "bad_value")
 
 QUARANTINE_SCHEMA = (
     "feed_id bigint, block_id bigint, recorded_at timestamp_ntz, origin string, "
@@ -61,6 +64,20 @@ def rejected_records(judged: DataFrame, dataset: Dataset) -> DataFrame:
     return judged.where(F.col("verdict") != ACCEPTED).drop(*dataset.fields)
 
 
+def count_verdicts(judged: DataFrame, dataset: Dataset, by: Sequence[Column | str]) -> DataFrame:
+    """Per group: the records by verdict, and the field that is bad most often; ties go left."""
+    faults = array_of(
+        f"struct(count_if(find_in_set({name}, bad_fields) > 0) AS n, {-i} AS rank, {name} AS name)"
+        for i, name in enumerate(map(text_literal, dataset.fields))
+    )
+    return judged.groupBy(*by).agg(
+        F.count("*").alias("n_records"),
+        *(F.count_if(F.col("verdict") == verdict).alias(f"n_{verdict}") for verdict in VERDICTS),
+        F.expr(f"avg(double(verdict != '{ACCEPTED}')) AS rejected_share"),
+        F.expr(f"array_max(filter({faults}, fault -> fault.n > 0)).name AS worst_field"),
+    )
+
+
 def latest_records(records: DataFrame, dataset: Dataset) -> DataFrame:
     """Each key's latest record, ties to the highest ``feed_id``, and its count in ``n_valid``.
 

@@ -30,7 +30,7 @@ def typical_values(rows: DataFrame, columns: Sequence[str]) -> list[float]:
 def sums_of_products(
     rows: DataFrame, columns: Sequence[str], origin: Sequence[float], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group, the array ``sums`` of ``Moments``. ``columns`` are the features, then the label."""
+    """Per group, the array ``sums`` of ``Moments``. ``columns`` are features, then the label."""
     terms = [f"_z{position}" for position in range(len(columns))]
     shifted = rows.selectExpr(
         *map(quoted, by),
@@ -84,7 +84,9 @@ def coefficient_table(spark: SparkSession, model: Model | None, n_fitted: int) -
     return local_frame(spark, records, schema)
 
 
-def fit_each_group(train_sums: str, test_sums: str, origin: Sequence[float], rival: Model) -> Column:
+def fit_each_group(
+    train_sums: str, test_sums: str, origin: Sequence[float], rival: Model
+) -> Column:
     """Solve every row's own model on the executors, and try it and ``rival`` on its test sums.
 
     Gives a struct of ``intercept``, ``coefficients``, ``own_mse`` and ``rival_mse``. Both errors

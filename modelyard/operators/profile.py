@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from modelyard.functions.numbers import finite_or_null_sql, finite_sql
-from modelyard.functions.sql_text import quoted, rows_of, text_literal
+from modelyard.functions.sql_text import array_of, quoted, rows_of, text_literal
 
 MIB = 1024 * 1024
 
@@ -21,13 +21,9 @@ QUANTILE_ACCURACY = 2000
 DISTINCT_SKETCH_BITS = 14
 
 
-def table_shape(rows: DataFrame) -> DataFrame:
-    """One row: ``n_rows`` and ``n_columns``."""
-    return rows.selectExpr(*_shape(rows))
-
-
-def _shape(rows: DataFrame) -> list[str]:
-    return ["count(*) AS n_rows", f"{len(rows.columns)} AS n_columns"]
+def table_shape(rows: DataFrame, *aggregates: str) -> DataFrame:
+    """One row: ``n_rows``, ``n_columns`` and any further SQL aggregates from the same pass."""
+    return rows.selectExpr("count(*) AS n_rows", f"{len(rows.columns)} AS n_columns", *aggregates)
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -36,7 +32,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     Every row repeats the table's shape and its logical size in MiB.
     """
     columns = (_column_profile(field, position) for position, field in enumerate(rows.schema, 1))
-    totals = rows.selectExpr(*_shape(rows), f"array({', '.join(columns)}) AS columns")
+    totals = table_shape(rows, f"{array_of(columns)} AS columns")
     table_mib = f"aggregate(columns, 0L, (total, c) -> total + c.n_bytes) / {MIB} AS table_mib"
     return totals.selectExpr("inline(columns)", "n_rows", "n_columns", table_mib)
 

@@ -45,7 +45,7 @@ def read_requests(raw: DataFrame, fields: Sequence[str], keep: Sequence[str]) ->
 
 
 def validate_requests(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``status`` and ``errors``. A request that breaks the schema is refused for every fault."""
+    """Add ``status`` and ``errors``. A request that breaks the schema has all its faults listed."""
     faults = array_of(
         f"""CASE
             WHEN NOT {quoted(f"has_{name}")} THEN {_error(name, "missing")}

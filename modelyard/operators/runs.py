@@ -16,6 +16,7 @@ from modelyard.sources.run_log import FINISHED, RUNNING
 
 RUN = ("experiment", "run_id")
 SETTINGS = ("estimators", "max_depth", "learning_rate")
+LOWER_IS_BETTER = ("mae", "mse")
 
 STANDING_SCHEMA = (
     "experiment string, run_id string, started_at timestamp_ntz, "
@@ -73,13 +74,16 @@ def summarize_runs(
     return describe_runs(fold_standings(as_standings(log, params, metric)), params, metric)
 
 
-def counting_runs(log: DataFrame, params: Sequence[str] = (), metric: str = "accuracy") -> DataFrame:
+def counting_runs(
+    log: DataFrame, params: Sequence[str] = (), metric: str = "accuracy"
+) -> DataFrame:
     return summarize_runs(log, params, metric).where("counts").drop("counts", "status")
 
 
 def best_run(runs: DataFrame, metric: str = "accuracy", k: int = 1) -> DataFrame:
     """Each experiment's ``k`` best runs; ties go to the earliest start, then the lowest id."""
-    return top_per_group(runs, ["experiment"], [F.desc(metric), "started_at", "run_id"], k)
+    best_first = F.asc(metric) if metric in LOWER_IS_BETTER else F.desc(metric)
+    return top_per_group(runs, ["experiment"], [best_first, "started_at", "run_id"], k)
 
 
 def last_entries(log: DataFrame) -> DataFrame:

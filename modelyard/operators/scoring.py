@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.numbers import finite_sql
+from modelyard.functions.numbers import finite_or_null_sql, finite_sql
 from modelyard.functions.sql_text import array_of, double_literal, quoted, text_literal
 from modelyard.model import LINEAR, Model
 from modelyard.sources.model_store import ModelStore
@@ -24,12 +24,16 @@ def linear_sql(model: Model) -> str:
     return f"IF({finite_sql(*inputs)}, {double_literal(model.intercept)}{''.join(terms)}, NULL)"
 
 
+def _inputs_of(models: Sequence[Model]) -> list[str]:
+    return list(dict.fromkeys(name for model in models for name in model.feature_names))
+
+
 def classify(models: Sequence[Model], choice: Column | None = None) -> Column:
     """A struct of ``prediction`` and ``probabilities`` from the model that ``choice`` numbers.
 
     Each row passes through its chosen model only. A null choice gives null outputs.
     """
-    names = list(dict.fromkeys(name for model in models for name in model.feature_names))
+    names = _inputs_of(models)
     ensembles = [(m.ensemble, [names.index(name) for name in m.feature_names]) for m in models]
 
     @F.arrow_udf("prediction int, probabilities array<double>")
@@ -42,7 +46,8 @@ def classify(models: Sequence[Model], choice: Column | None = None) -> Column:
             rows = np.flatnonzero(np.logical_and.reduce(usable))
             classes, shares = ensemble.classify([columns[i][rows] for i in inputs])
             offsets = pa.array(np.arange(len(rows) + 1) * shares.shape[1], pa.int32())
-            parts.append((classes.astype(np.int32), pa.ListArray.from_arrays(offsets, shares.ravel())))
+            lists = pa.ListArray.from_arrays(offsets, shares.ravel())
+            parts.append((classes.astype(np.int32), lists))
             source[rows] = np.arange(n_scored, n_scored + len(rows))
             n_scored += len(rows)
         in_row_order = pa.array(source, mask=source < 0)
@@ -100,18 +105,41 @@ def _with_scores(rows: DataFrame, scores: Column) -> DataFrame:
 
 
 def all_predictions(models: Sequence[Model]) -> Column:
-    """An array with each model's prediction. The models are all linear or all classifiers."""
-    if all(model.algorithm == LINEAR for model in models):
-        return F.expr(array_of(map(linear_sql, models))).cast("array<double>")
+    """An array with the class that each classifier predicts."""
     return F.array(*(classify([model])["prediction"] for model in models))
 
 
 def predict_each(models: Sequence[Model], rows: DataFrame, *keep: str) -> DataFrame:
-    """One row per input row and model: ``keep``, ``model_number`` and ``prediction``."""
+    """One row per input row and model: ``keep``, ``model_number`` and ``prediction``.
+
+    The models are all linear or all classifiers.
+    """
+    if all(model.algorithm == LINEAR for model in models):
+        return _predict_each_linear(models, rows, keep)
     scored = rows.select(*keep, all_predictions(models).alias("predictions"))
     return scored.select(*keep, F.posexplode("predictions").alias("model_number", "prediction"))
 
 
+def _predict_each_linear(
+    models: Sequence[Model], rows: DataFrame, keep: Sequence[str]
+) -> DataFrame:
+    """The weights are data to one formula. A formula per model soon outgrows the JIT compiler."""
+    names = _inputs_of(models)
+
+    def weights(model: Model) -> str:
+        own = dict(zip(model.feature_names, model.coefficients))
+        return array_of(map(double_literal, (model.intercept, *map(own.get, names))))
+
+    table = f"CAST({array_of(map(weights, models))} AS ARRAY<ARRAY<DOUBLE>>)"
+    terms = (
+        f" + IF(_weights[{i}] IS NULL, 0D, _weights[{i}] * {finite_or_null_sql(quoted(name))})"
+        for i, name in enumerate(names, 1)
+    )
+    weighted = rows.selectExpr("*", f"posexplode({table}) AS (model_number, _weights)")
+    prediction = F.expr(f"_weights[0]{''.join(terms)} AS prediction")
+    return weighted.select(*keep, "model_number", prediction)
+
+
 def model_label(labels: Sequence[str]) -> Column:
     """The text in ``labels`` that belongs to a row's ``model_number``."""
     return F.get(F.lit(list(labels)).cast("array<string>"), "model_number")
@@ -150,7 +178,7 @@ def boosting_curves(models: Sequence[Model], rows: DataFrame, label: str) -> Dat
     ``rows`` have finite features and the labels 0 and 1. Tasks add up their own batches, so the
     shuffle carries one line per batch, model and tree rather than one per row, model and tree.
     """
-    names = list(dict.fromkeys(name for model in models for name in model.feature_names))
+    names = _inputs_of(models)
     ensembles = [(model.ensemble, model.feature_names) for model in models]
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,12 +6,14 @@ A job that writes takes an ``output_dir``, and by default uses a new folder insi
 """
 
 from modelyard.plans.housing.feed import (
+    feed_quality_by_origin,
     feed_schema_changes,
     feed_upsert_training_table,
     feed_validate_and_quarantine,
 )
 from modelyard.plans.housing.retraining import (
     housing_concept_drift,
+    housing_data_drift_approx,
     housing_retrain_and_compare,
     housing_walk_forward,
 )
@@ -51,6 +53,7 @@ from modelyard.plans.monitoring.regressors import (
     regression_metrics,
 )
 from modelyard.plans.tracking.experiments import (
+    best_regression_runs,
     best_runs,
     hyperparameter_effects,
     runs_table_build,
@@ -58,6 +61,7 @@ from modelyard.plans.tracking.experiments import (
 )
 from modelyard.plans.tracking.registry import (
     model_assign_versions,
+    model_change_log,
     model_info,
     model_store_publish,
     publication_lineage,
@@ -104,6 +108,7 @@ from modelyard.plans.wine.training import (
 
 __all__ = [
     "accuracy_drift",
+    "best_regression_runs",
     "best_runs",
     "caller_feature_shift",
     "caller_request_quality",
@@ -111,11 +116,13 @@ __all__ = [
     "classifier_accuracy",
     "confusion_matrix",
     "error_quantiles_approx",
+    "feed_quality_by_origin",
     "feed_schema_changes",
     "feed_upsert_training_table",
     "feed_validate_and_quarantine",
     "housing_compare_saved_versions",
     "housing_concept_drift",
+    "housing_data_drift_approx",
     "housing_first_k_sweep",
     "housing_fit_coefficients",
     "housing_fit_per_district",
@@ -129,6 +136,7 @@ __all__ = [
     "housing_worst_errors",
     "hyperparameter_effects",
     "model_assign_versions",
+    "model_change_log",
     "model_info",
     "model_store_publish",
     "outcome_coverage",

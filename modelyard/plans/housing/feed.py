@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.datasets import HOUSING
+from modelyard.functions.periods import week_of
 from modelyard.operators.feed import (
     ACCEPTED,
     QUARANTINE_SCHEMA,
     accepted_records,
+    count_verdicts,
     merge_records,
     rejected_records,
     schema_findings,
@@ -69,6 +71,15 @@ def feed_upsert_training_table(
     return training_table
 
 
+def feed_quality_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, per sending system and week, how many records are rejected and why.
+
+    That tells whom to ask for a repair. Records without a time count under a null week.
+    """
+    judged = judged_feed(read_table(spark, data_dir, "housing_feed"))
+    return count_verdicts(judged, HOUSING, ["origin", week_of("recorded_at")])
+
+
 def feed_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, per sending system and week, the JSON keys that are missing or unexpected."""
     feed = on_all_cores(read_table(spark, data_dir, "housing_feed"), "feed_id")

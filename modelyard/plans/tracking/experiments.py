@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from modelyard.functions.numbers import finite_number
 from modelyard.functions.sql_text import double_literal, rows_of, text_literal
 from modelyard.operators.rows import look_up
-from modelyard.operators.runs import RUN, SETTINGS, counting_runs, runs_table, summarize_runs
+from modelyard.operators.runs import (
+    RUN,
+    SETTINGS,
+    best_run,
+    counting_runs,
+    runs_table,
+    summarize_runs,
+)
 from modelyard.operators.tuning import (
     ESTIMATORS,
     LEARNING_RATES,
@@ -70,6 +77,22 @@ def best_runs(spark: SparkSession, data_dir: str, store: str | None = None) -> D
     )
 
 
+def best_regression_runs(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    metric: str = "mse",
+    places: int = 3,
+) -> DataFrame:
+    """Rank each regression experiment's finished runs by their error, which accuracy can't do.
+
+    ``metric`` is 'mae', 'mse' or 'r2'; a run counts if its last value of that metric is finite.
+    """
+    runs = counting_runs(read_run_log(spark, data_dir, store), metric=metric)
+    top = best_run(runs, metric, places)
+    return top.select("experiment", "place", "run_id", "ended_at", metric)
+
+
 def sweep_missing_runs(
     spark: SparkSession,
     data_dir: str,

@@ -10,6 +10,7 @@ from modelyard.operators.versioning import (
     SIGNED_SCHEMA,
     assign_versions,
     catalogue,
+    change_log,
     describe_models,
     sign_publications,
 )
@@ -31,6 +32,11 @@ def model_assign_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the release notes of every version: when it came out, and what made it a new one."""
+    return change_log(read_table(spark, data_dir, "model_history"))
+
+
 def model_store_publish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

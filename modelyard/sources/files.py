@@ -23,7 +23,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, hadoop_path = _locate(spark, folder)
     if not system.exists(hadoop_path):
         return []
-    return [status.getPath().getName() for status in system.listStatus(hadoop_path)]
+    # A stream's table has an entry per batch, so they cross from the JVM as one text, not singly.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(hadoop_path))
+    lines = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [path.rpartition("/")[2] for path in lines.splitlines()]
 
 
 def create(spark: SparkSession, path: str, content: bytes = b"") -> None:

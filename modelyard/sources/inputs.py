@@ -97,9 +97,5 @@ def load_dataset(
     wrong = [column for column in (*features, label) if not isinstance(types[column], NumericType)]
     if wrong:
         raise SchemaError(f"In {path}, these columns are not numeric: {', '.join(wrong)}.")
-    return rows.selectExpr(
-        [
-            f"CAST({quoted(name)} AS DOUBLE) AS {quoted(name)}" if name in features else quoted(name)
-            for name in types
-        ]
-    )
+    as_double = {name: f"double({quoted(name)}) AS {quoted(name)}" for name in features}
+    return rows.selectExpr([as_double.get(name, quoted(name)) for name in types])

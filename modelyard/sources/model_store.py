@@ -56,8 +56,9 @@ class ModelStore:
 
     def save(self, models: Iterable[Model]) -> list[Model]:
         """Save models in one commit. One without a version is found only by its run id."""
+        now = utc_now()
         saved = [
-            replace(model, run_id=model.run_id or new_run_id(), saved_at=model.saved_at or utc_now())
+            replace(model, run_id=model.run_id or new_run_id(), saved_at=model.saved_at or now)
             for model in models
         ]
         for model in saved:

@@ -50,6 +50,7 @@ class Table:
         self.path = path.rstrip("/")
         self.schema = None if schema is None else as_struct(schema)
         self.file_format = file_format
+        self._known_complete: set[Commit] = set()
 
     def commits(self) -> list[Commit]:
         """The commits that make up the table now, newest first."""
@@ -121,7 +122,9 @@ class Table:
         return sorted(attempts, key=lambda c: (c.number, c.kind == WHOLE, c.folder), reverse=True)
 
     def _is_complete(self, commit: Commit) -> bool:
-        return files.exists(self.spark, f"{commit.folder}/{MARKER}")
+        if commit in self._known_complete or files.exists(self.spark, f"{commit.folder}/{MARKER}"):
+            self._known_complete.add(commit)
+        return commit in self._known_complete
 
     def _new_folder(self, number: int, kind: str) -> str:
         return f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex}"

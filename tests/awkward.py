@@ -160,16 +160,20 @@ def _tracking() -> list[dict]:
         names = ("estimators", "max_depth", "learning_rate")
         return [(0, "param", name, text, None) for name, text in zip(names, texts)]
 
-    def scored(*values):
-        return [(1, "metric", "accuracy", None, value) for value in values]
+    def scored(*values, metric="accuracy"):
+        return [(1, "metric", metric, None, value) for value in values]
 
     end = (5, "end", None, "FINISHED", None)
     run("a/b ü", "tie-b", *params("32", "3.0", "1.00"), *scored(0.9), end)
     run("a/b ü", "tie-a", *params("32", " 3", "1"), *scored(0.5, 0.9), end)
     run("a/b ü", "tie-0", *params("1e10", "2.5", "inf"), *scored(0.9), end, start=MONDAY + DAY)
     run("a/b ü", "spoilt", *params("128", "7", "1"), *scored(0.99, NAN), end)
-    run("a/b ü", "killed", *params("128", "7", "1"), *scored(1.0), end, (6, "end", "x", None, None))
+    second_end = (6, "end", "x", None, None)
+    run("a/b ü", "killed", *params("128", "7", "1"), *scored(1.0), end, second_end)
     run("a/b ü", "unset", *params("32", "3", "1"), *params(None), *scored(0.7), end)
+    for run_id, errors in {"b": [2.0], "a": [1.0, 2.0], "c": [0.0, NAN], "d": [3.0]}.items():
+        run("prices", run_id, *scored(*errors, metric="mse"), end)
+    run("prices", "unfinished", *scored(0.1, metric="mse"))
     run("A", "tie-a", (0, "param", None, "x", None), *scored(0.1), end)
     run("A", "running", *params(None), (2, "model", None, "p", None), (2, "model", "n", None, None))
     return rows

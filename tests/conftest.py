@@ -8,6 +8,9 @@ from modelyard.sources.tables import Table
 from tests.awkward import write_awkward_tables
 from tests.support import Stopped, sample_data
 
+# The tests run much code for a moment each, which the JVM's quick compiler suits best.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -16,6 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving time shows up any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",

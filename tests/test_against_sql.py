@@ -35,7 +35,13 @@ def test_training_without_rows_says_so(spark, empty, job):
 
 @pytest.mark.parametrize(
     "job",
-    ["model_assign_versions", "model_store_publish", "publication_lineage", "outcome_coverage"],
+    [
+        "model_assign_versions",
+        "model_change_log",
+        "model_store_publish",
+        "publication_lineage",
+        "outcome_coverage",
+    ],
 )
 def test_groups_that_span_many_chunks(spark, awkward, many_chunks, job):
     assert_matches_sql(JOBS[job](spark, awkward), job, awkward)

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from modelyard import cli
@@ -16,6 +18,11 @@ def test_every_job_has_help(job, capsys):
     assert "data_dir" in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [job for job in cli.JOBS if f"| `{job}` |" not in readme] == []
+
+
 def test_options_have_the_types_of_their_parameters():
     arguments = "tumor_sweep_and_track data --estimators 8 16 --learning-rates 0.5 --experiment x"
     options = cli.build_parser().parse_args(arguments.split())
@@ -35,7 +42,8 @@ def test_a_failed_gate_fails_the_command(spark, small, out):
 
 
 @pytest.mark.parametrize(
-    ("job", "option"), [("housing_score_saved_version", "--version"), ("tumor_spot_check", "--run-id")]
+    ("job", "option"),
+    [("housing_score_saved_version", "--version"), ("tumor_spot_check", "--run-id")],
 )
 def test_an_unknown_model_is_a_clear_error(small, capsys, job, option):
     assert cli.main([job, small, option, "v7.7"]) == cli.BAD_INPUT

@@ -2,8 +2,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from modelyard.model import LINEAR, Model
 from modelyard.operators.least_squares import collect_moments, fit_linear
-from modelyard.operators.scoring import predict
+from modelyard.operators.scoring import predict, predict_each
+from tests.support import INF, by_key
 
 RANDOM = np.random.default_rng(3)
 A, B, NOISE = RANDOM.normal(size=(3, 500))
@@ -31,7 +33,8 @@ def test_recovers_a_law_without_noise(spark):
 def test_features_far_from_zero_and_on_different_scales(spark):
     a, b, y = 1e9 + A, 1e-7 * B, 2 * A + B + NOISE
     rows = frame(spark, a=a, b=b, y=y)
-    assert mse_of(fit_linear(rows, ["a", "b"], "y"), rows) == pytest.approx(best_mse(y, a, B), rel=1e-6)
+    model = fit_linear(rows, ["a", "b"], "y")
+    assert mse_of(model, rows) == pytest.approx(best_mse(y, a, B), rel=1e-6)
 
 
 def test_collinear_and_constant_features_still_give_a_best_fit(spark):
@@ -64,3 +67,12 @@ def test_moments_add_up_and_measure_any_model(spark):
     assert whole.mse(0.5, [2, -1]) == pytest.approx(expected)
     assert whole.r2(0.5, [2, -1]) == pytest.approx(1 - expected / y.var())
     assert whole.mse(*whole.solve()) == pytest.approx(best_mse(y, A, B))
+
+
+def test_each_of_several_models_needs_only_its_own_inputs(spark):
+    models = [Model(LINEAR, ["b", "a"], 1.0, [10.0, 100.0]), Model(LINEAR, ["a"], 0.5, [2.0])]
+    rows = frame(spark, id=[0, 1, 2], a=[1.0, 1.0, INF], b=[2.0, INF, 2.0])
+    scored = by_key(predict_each(models, rows, "id"), "id", "model_number")
+    predictions = [scored[key]["prediction"] for key in sorted(scored)]
+    assert predictions == [121.0, 2.5, None, 2.5, None, None]
+    assert predict_each([], rows, "id").isEmpty()

@@ -39,7 +39,8 @@ def test_a_large_group_is_spread_over_chunks(spark):
 def test_running_aggregate(spark, aggregate, plain):
     rows = skewed_rows()
     chunks = in_chunks(local_frame(spark, rows, SCHEMA), ["group"], ["step"])
-    result = by_key(running(chunks, ["group"], ["step"], aggregate, "value", "so_far"), "group", "step")
+    carried = running(chunks, ["group"], ["step"], aggregate, "value", "so_far")
+    result = by_key(carried, "group", "step")
     assert len(result) == len(rows)
     for row in rows:
         earlier = (r for r in rows if r["group"] == row["group"] and r["step"] <= row["step"])

@@ -20,7 +20,7 @@ from modelyard.session import local_frame
 from tests.awkward import PAYLOADS
 from tests.support import INF, by_key, records, wine_payload
 
-NUMBER = re.compile(r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)", re.I | re.A)
+NUMBER = re.compile(r"(?ai)[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)")
 
 
 def as_number(value):
@@ -116,13 +116,18 @@ def test_number_spellings(spark):
         (wine_payload(13, "2.5", True, 15), 200, []),
         ('{"alcohol": 13.5}', 422, [(name, "missing") for name in WINE.features[1:]]),
         (wine_payload(None, "NaN", 2, 15), 422, [("alcohol", "not_a_number")]),
-        (wine_payload("inf", 2, "NaN", 15), 500, [("alcohol", "not_finite"), ("ash", "not_finite")]),
+        (
+            wine_payload("inf", 2, "NaN", 15),
+            500,
+            [("alcohol", "not_finite"), ("ash", "not_finite")],
+        ),
         ("[1, 2]", 422, [("body", "malformed")]),
     ],
 )
 def test_status_and_errors(spark, payload, status, errors):
     raw = local_frame(spark, [{"id": 1, "payload": payload}], "id int, payload string")
-    judged = by_key(judge_requests(read_requests(raw, WINE.features, ["id"]), WINE.features), "id")[1]
+    requests = read_requests(raw, WINE.features, ["id"])
+    judged = by_key(judge_requests(requests, WINE.features), "id")[1]
     assert judged["status"] == status
     assert [(error["field"], error["code"]) for error in judged["errors"]] == errors
     assert all(error["message"] for error in judged["errors"])

@@ -53,24 +53,29 @@ def test_each_gate_can_fail_alone(spark, predictions, n_test, failed):
 
 
 def test_feature_drift_flags_a_shift_but_not_the_same_distribution(spark):
-    training = spark.range(1_000).selectExpr("double(id) AS x", "1D AS flat", "double(NULL) AS void")
+    training = spark.range(1_000).selectExpr(
+        "double(id) AS x", "1D AS flat", "double(NULL) AS void"
+    )
     current = training.withColumn("shift", F.explode(F.lit([0, 400])))
     current = current.withColumns({"x": F.col("x") + F.col("shift"), "void": F.lit(1.0)})
     baselines = binned_baselines(training, ["x", "flat", "void"])
     drift = by_key(feature_drift(current, baselines, ["shift"]), "shift", "feature")
     assert (drift[0, "x"]["psi"], drift[0, "x"]["drifted"]) == (0, False)
     assert drift[400, "x"]["drifted"]
-    assert {(drift[0, f]["psi"], drift[0, f]["drifted"]) for f in ("flat", "void")} == {(None, None)}
+    for feature in ("flat", "void"):
+        assert (drift[0, feature]["psi"], drift[0, feature]["drifted"]) == (None, None)
 
-    shifts = by_key(mean_shift(current.withColumnRenamed("shift", "by"), baselines, ["by"]), "by", "feature")
+    groups = current.withColumnRenamed("shift", "by")
+    shifts = by_key(mean_shift(groups, baselines, ["by"]), "by", "feature")
     assert shifts[400, "x"]["shift"] == pytest.approx(400 / math.sqrt((1_000**2 - 1) / 12))
     assert shifts[400, "x"]["n_outside"] == 400
-    assert [(shifts[0, f]["shift"], shifts[0, f]["n_outside"]) for f in ("flat", "void")] == [(None, 0)] * 2
+    for feature in ("flat", "void"):
+        assert (shifts[0, feature]["shift"], shifts[0, feature]["n_outside"]) == (None, 0)
 
 
 def test_class_mix_counts_classes_that_appear_and_vanish(spark):
     weeks = {1: [0, 0, 1, 1], 2: [1, 0], 3: [1, 2]}
-    rows = [{"model": "m", "week": w, "prediction": p} for w, classes in weeks.items() for p in classes]
+    rows = [{"model": "m", "week": week, "prediction": p} for week in weeks for p in weeks[week]]
     answers = local_frame(spark, rows, "model string, week int, prediction int")
     drift = by_key(class_mix_drift(answers, ["model"], "week"), "week")
     assert [drift[week]["psi"] for week in (1, 2)] == [0, 0]

@@ -19,14 +19,18 @@ def final_plan(rows) -> str:
 
 @pytest.fixture(autouse=True)
 def whole_plan_texts(configure):
-    configure({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "200"})
+    configure(
+        {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "200"}
+    )
 
 
 @pytest.mark.parametrize(
     ("job", "table"),
     [
         ("feed_schema_changes", "housing_feed"),
+        ("feed_quality_by_origin", "housing_feed"),
         ("housing_compare_saved_versions", "housing_blocks"),
+        ("housing_data_drift_approx", "housing_blocks"),
         ("confusion_matrix", "served_predictions"),
         ("prediction_drift", "served_predictions"),
         ("shadow_version_comparison", "served_predictions"),
@@ -69,7 +73,8 @@ def test_task_filter_and_columns_reach_the_scan(spark, small):
 
 
 def test_top_errors_are_cut_before_the_shuffle(spark, small):
-    assert re.search(r"WindowGroupLimit .*, 10, Partial", final_plan(plans.housing_worst_errors(spark, small)))
+    plan = final_plan(plans.housing_worst_errors(spark, small))
+    assert re.search(r"WindowGroupLimit .*, 10, Partial", plan)
 
 
 def test_look_up_splits_a_hot_key(spark, configure):

@@ -63,7 +63,10 @@ def test_district_models_load_by_district(spark, small, out):
 
 
 def test_first_k_fits_are_recorded_as_runs(spark, small, out):
-    errors = {row["k"]: row["mse"] for row in records(plans.housing_first_k_sweep(spark, small, out))}
+    fits = records(plans.housing_first_k_sweep(spark, small, out))
+    errors = {row["k"]: row["mse"] for row in fits}
+    (best,) = records(plans.best_regression_runs(spark, small, store=out, places=1))
+    assert best["mse"] == min(errors.values())
     plans.runs_table_build(spark, small, out, store=out)
     runs = read_experiment(spark, out, "housing_first_k").collect()
     assert {int(run["params"]["k"]): run["metrics"]["mse"] for run in runs} == errors
@@ -97,7 +100,8 @@ def test_every_feed_record_lands_in_exactly_one_output(spark, awkward, out):
     for _ in range(2):
         plans.feed_validate_and_quarantine(spark, awkward, out)
     raw = by_key(stored(awkward, "housing_feed"), "feed_id")
-    accepted, rejected = (by_key(table(spark, out, n), "feed_id") for n in ("accepted", "quarantine"))
+    accepted = by_key(table(spark, out, "accepted"), "feed_id")
+    rejected = by_key(table(spark, out, "quarantine"), "feed_id")
     assert sorted([*accepted, *rejected]) == sorted(raw)
     assert all(row["body"] == raw[key]["body"] and row["verdict"] for key, row in rejected.items())
 
@@ -171,7 +175,9 @@ def test_gate_report_names_the_failed_checks(spark, small, out):
         ("predictions_attach_outcomes", ["served_predictions", "outcomes"]),
     ],
 )
-def test_instalments_in_any_order_give_the_table_of_all_rows(spark, awkward, tmp_path, out, job, inputs):
+def test_instalments_in_any_order_give_the_table_of_all_rows(
+    spark, awkward, tmp_path, out, job, inputs
+):
     parts = {name: in_parts(awkward, name, 2) for name in inputs}
     for run, number in enumerate((0, 1, 1)):
         instalment = {name: parts[name][number] for name in inputs}
@@ -185,13 +191,15 @@ def test_catalogue_after_a_stop_between_its_two_writes(spark, awkward, tmp_path,
     stop_after("catalogue")
     with pytest.raises(Stopped):
         plans.model_store_publish(spark, awkward, out)
-    assert_matches_sql(plans.model_store_publish(spark, awkward, out), "model_store_publish", awkward)
+    entries = plans.model_store_publish(spark, awkward, out)
+    assert_matches_sql(entries, "model_store_publish", awkward)
 
 
 @pytest.mark.parametrize("job", ["accuracy_drift", "regression_drift"])
 def test_later_outcomes_replace_their_weeks_and_leave_the_others(spark, small, tmp_path, out, job):
     served, outcomes = stored(small, "served_predictions"), stored(small, "outcomes")
-    is_recent = pc.month(served["served_at"]).to_numpy() * 100 + pc.day(served["served_at"]).to_numpy() >= 217
+    month, day = (part(served["served_at"]).to_numpy() for part in (pc.month, pc.day))
+    is_recent = month * 100 + day >= 217
     awaited = pc.is_in(outcomes["record_id"], served.filter(is_recent)["record_id"][::2])
     known = outcomes.filter(pc.invert(awaited))
     JOBS[job](spark, make_tables(tmp_path / "first", "served_predictions", outcomes=known), out)
@@ -202,15 +210,18 @@ def test_later_outcomes_replace_their_weeks_and_leave_the_others(spark, small, t
 def test_a_low_period_raises_one_request_even_if_it_grows(spark, small, tmp_path, out):
     served = stored(small, "served_predictions")
     until_march = served.filter(pc.less(pc.month(served["served_at"]), 3))
-    plans.retrain_triggers(spark, make_tables(tmp_path, "outcomes", served_predictions=until_march), out)
+    earlier_data = make_tables(tmp_path, "outcomes", served_predictions=until_march)
+    plans.retrain_triggers(spark, earlier_data, out)
     for _ in range(2):
         periods = plans.retrain_triggers(spark, small, out)
     start = ("model_name", "model_version", "first_day")
-    assert_same_rows(table(spark, out, "retraining_requests").select(*start), periods.select(*start))
+    requested = table(spark, out, "retraining_requests")
+    assert_same_rows(requested.select(*start), periods.select(*start))
 
 
 def test_one_experiment_is_read_with_a_pushed_filter(spark, awkward, out):
     plans.runs_table_build(spark, awkward, out)
     runs = read_experiment(spark, out, "a/b ü")
-    assert runs.count() == 6 and runs.where(F.col("run_id") == "tie-a").first()["metrics"] == {"accuracy": 0.9}
+    assert runs.count() == 6
+    assert runs.where(F.col("run_id") == "tie-a").first()["metrics"] == {"accuracy": 0.9}
     assert "EqualTo(experiment,a/b ü)" in runs._jdf.queryExecution().executedPlan().toString()

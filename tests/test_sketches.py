@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from modelyard import plans
-from modelyard.datasets import TUMOR, WINE
+from modelyard.datasets import HOUSING, TUMOR, WINE
 from modelyard.operators.drift import distribution_distance
 from modelyard.operators.profile import sketch_features
 from modelyard.plans.prepared import REGRESSION, scorable_requests, served_pairs
@@ -34,7 +34,8 @@ def true_distance(a, b):
 @pytest.fixture(scope="module")
 def weekly_requests(spark, medium):
     requests = scorable_requests(spark, medium, "received_at").toPandas()
-    return dict(list(requests.groupby(requests["received_at"].dt.to_period("W").dt.start_time.dt.date)))
+    mondays = requests["received_at"].dt.to_period("W").dt.start_time.dt.date
+    return dict(list(requests.groupby(mondays)))
 
 
 def test_tumor_profile(spark, medium):
@@ -77,12 +78,26 @@ def test_request_drift_distance(spark, medium, weekly_requests):
     assert len(result) == len(weekly_requests) * len(WINE.features)
     assert {row["drifted"] for row in result.values()} == {True, False}
     for (week, feature), row in result.items():
-        values, baseline = weekly_requests[week][feature].to_numpy(), finite_values(samples[feature])
+        values = weekly_requests[week][feature].to_numpy()
+        baseline = finite_values(samples[feature])
         assert (row["n"], row["n_baseline"]) == (len(values), len(baseline))
         assert row["distance"] == pytest.approx(true_distance(values, baseline), abs=0.005)
         assert row["drifted"] == (row["distance"] > 0.2)
 
 
+def test_housing_data_drift(spark, medium):
+    result = by_key(plans.housing_data_drift_approx(spark, medium), "month_start", "feature")
+    blocks = stored(medium, HOUSING.table).to_pandas().drop_duplicates(HOUSING.key)
+    usable = blocks[np.isfinite(blocks[list(HOUSING.fields)]).all(axis=1)]
+    months = dict(list(usable.groupby(usable["recorded_at"].dt.to_period("M").dt.start_time)))
+    assert len(result) == len(months) * len(HOUSING.features)
+    assert {feature for (_, feature), row in result.items() if row["drifted"]} == {"med_inc"}
+    for (month, feature), row in result.items():
+        values, baseline = months[pd.Timestamp(month)][feature], months[min(months)][feature]
+        assert (row["n"], row["n_baseline"]) == (len(values), len(baseline))
+        assert row["distance"] == pytest.approx(true_distance(values, baseline), abs=0.005)
+
+
 @pytest.mark.parametrize(
     ("current", "training", "expected"),
     [

@@ -25,7 +25,8 @@ def test_holds_out_exactly_the_lowest_hashes(spark, n, n_test):
 
 def test_cutoff_that_takes_many_passes(spark, monkeypatch):
     monkeypatch.setattr(split_module, "DIGITS_PER_PASS", 1)
-    assert keys_of(train_test_split(spark.range(5_000), "id").test) == lowest_hashes(range(5_000), 1_000)
+    split = train_test_split(spark.range(5_000), "id")
+    assert keys_of(split.test) == lowest_hashes(range(5_000), 1_000)
 
 
 def test_share_and_seed_are_followed_whatever_the_partitioning(spark):

@@ -36,7 +36,8 @@ def test_replace_and_append(spark, out):
 def test_a_failed_write_is_never_seen(spark, out):
     table = Table(spark, out)
     table.replace(spark.range(3))
-    failing = spark.range(0, 8, 1, 4).selectExpr("IF(id = 7, raise_error('made to fail'), id) AS id")
+    fails_last = "IF(id = 7, raise_error('made to fail'), id) AS id"
+    failing = spark.range(0, 8, 1, 4).selectExpr(fails_last)
     with pytest.raises(Exception, match="made to fail"):
         table.replace(failing)
     assert ids(table.read()) == [0, 1, 2]

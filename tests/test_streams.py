@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from modelyard import streaming
 from modelyard.cli import JOBS
+from modelyard.operators.rows import each_once
 from modelyard.sources.model_store import ModelStore, open_store, save_model
 from modelyard.sources.tables import Table
 from modelyard.streaming.runner import Pacing
@@ -33,11 +34,12 @@ FILE_BY_FILE = Pacing(files_per_batch=1)
 
 REQUESTS, FEED, LOG = ["wine_requests"], ["housing_feed"], ["tracking_log"]
 ANSWERS = ["served_predictions", "outcomes"]
+NOT_STREAMED = ["saved_models", "class_names", "housing_blocks"]
 
 
 def arriving(tmp_path, awkward, streams, n_first):
     """A data folder that has ``n_first`` of each stream's three parts, and all the parts."""
-    fixed = {name: stored(awkward, name) for name in ("saved_models", "class_names", "housing_blocks")}
+    fixed = {name: stored(awkward, name) for name in NOT_STREAMED}
     data_dir = make_tables(tmp_path / "data", **fixed)
     parts = {name: in_parts(awkward, name, 3) for name in streams}
     for name in streams:
@@ -46,6 +48,18 @@ def arriving(tmp_path, awkward, streams, n_first):
     return data_dir, parts
 
 
+def test_a_flood_of_copies_collapses_before_it_reaches_the_state(spark, tmp_path, out):
+    flood = [{"request_id": 0 if number % 10 else number} for number in range(5_000)]
+    data_dir = make_tables(tmp_path / "data", wine_requests=flood)
+    requests = each_once(Pacing().read(spark, data_dir, "wine_requests"), "request_id")
+    writer = requests.writeStream.format("noop").trigger(availableNow=True)
+    query = writer.option("checkpointLocation", out).start()
+    query.awaitTermination()
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numRowsUpdated"] == 500
+    assert state["customMetrics"]["numDroppedDuplicateRows"] == 0
+
+
 @pytest.mark.parametrize(
     ("job", "streams", "stopped_at"),
     [
@@ -62,7 +76,9 @@ def arriving(tmp_path, awkward, streams, n_first):
         ("stream_run_leaderboard", LOG, "standings"),
     ],
 )
-def test_stop_in_the_second_batch(spark, awkward, tmp_path, out, stop_after, job, streams, stopped_at):
+def test_stop_in_the_second_batch(
+    spark, awkward, tmp_path, out, stop_after, job, streams, stopped_at
+):
     data_dir, parts = arriving(tmp_path, awkward, streams, n_first=2)
     stop_after(stopped_at, 2)
     with pytest.raises(StreamingQueryException, match="Stopped"):
@@ -74,7 +90,8 @@ def test_stop_in_the_second_batch(spark, awkward, tmp_path, out, stop_after, job
     if job == "stream_housing_refit":
         assert sorted(ModelStore(spark, out).run_ids("housing")) == ["v1.0", "v1.1", "v1.2"]
     if job == "stream_feed_score":
-        both = [by_key(Table(spark, f"{out}/{n}").read(), "feed_id") for n in ("scores", "quarantine")]
+        outputs = (Table(spark, f"{out}/{name}") for name in ("scores", "quarantine"))
+        both = [by_key(output.read(), "feed_id") for output in outputs]
         assert sorted([*both[0], *both[1]]) == sorted(stored(awkward, *FEED)["feed_id"].to_pylist())
 
 
@@ -102,7 +119,8 @@ def test_feed_scores_keep_their_model_across_restarts(spark, awkward, tmp_path,
 
 def test_a_running_stream_picks_up_a_new_version(spark, small, tmp_path, out):
     def request(number):
-        return [{"request_id": number, "received_at": datetime(2025, 6, number), "payload": wine_payload()}]
+        received_at = datetime(2025, 6, number)
+        return [{"request_id": number, "received_at": received_at, "payload": wine_payload()}]
 
     def wait_for_batches(n):
         deadline = time.monotonic() + 120

@@ -209,7 +209,8 @@ def test_wine_retraining_promotes_a_better_forest_once(spark, medium, out):
 
 
 def test_wine_retraining_leaves_a_good_forest_alone(spark, small, out):
-    (decision,) = records(plans.wine_retrain_and_compare(spark, small, out, fresh_from="2025-01-01"))
+    result = plans.wine_retrain_and_compare(spark, small, out, fresh_from="2025-01-01")
+    (decision,) = records(result)
     assert decision["fresh_accuracy"] >= 0.70
     assert [decision[name] for name in ("retrained", "candidate_accuracy", "promoted")] == [
         False,

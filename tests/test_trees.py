@@ -40,7 +40,8 @@ def prepared(spark, data_dir, dataset):
 
 def assert_scores_like(spark_model, model, rows):
     theirs = spark_model.transform(assemble_features(rows, model.feature_names))
-    expected = by_key(theirs.select("sample_id", vector_to_array("probability").alias("p")), "sample_id")
+    shares = theirs.select("sample_id", vector_to_array("probability").alias("p"))
+    expected = by_key(shares, "sample_id")
     for row in records(predict_proba(model, rows)):
         assert row["probabilities"] == pytest.approx(expected[row["sample_id"]]["p"], abs=1e-12)
         assert row["probabilities"][row["prediction"]] == max(row["probabilities"])
@@ -75,7 +76,8 @@ def test_fit_ignores_ids_and_layout(spark, small):
 def test_one_class_only_still_gives_all_probabilities(spark, small):
     rows = training_rows(spark, small, WINE).where("label = 1")
     model = fit_forest(training_set(rows, WINE, rows.count()), n_trees=3)
-    assert {tuple(row["probabilities"]) for row in records(predict_proba(model, rows))} == {(0, 1, 0)}
+    scored = records(predict_proba(model, rows))
+    assert {tuple(row["probabilities"]) for row in scored} == {(0, 1, 0)}
 
 
 def walk(model, values):
