@@ -9,19 +9,31 @@ from dataclasses import fields, is_dataclass
 from types import NoneType
 from typing import Any, get_args, get_origin
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from modelyard import plans, streaming
-from modelyard.session import build_session
-from modelyard.sources.inputs import SchemaError
+from modelyard.session import build_session, output_folder
 from modelyard.sources.model_store import ModelNotFound
+from modelyard.sources.tables import Table
 
-CHECK_FAILED, BAD_INPUT = 1, 2
+log = logging.getLogger("modelyard")
+
+# Python itself exits with 1 after any other error.
+BAD_INPUT, CHECK_FAILED = 2, 3
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name) for package in (plans, streaming) for name in package.__all__
 }
 
+# These write the table gate_report, which decides the exit status.
+GATED_JOBS = (
+    plans.served_quality_gates,
+    plans.wine_gate_saved_versions,
+    plans.wine_release_gates,
+    streaming.wine_release_and_serve,
+)
+
 
 def _settings(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     """A job's parameters after the session and the data folder."""
@@ -62,19 +74,26 @@ def _value(setting: inspect.Parameter, options: dict[str, Any]) -> Any:
     return options[setting.name]
 
 
+def _gate_failed(spark: SparkSession, folder: str) -> bool:
+    report = Table(spark, f"{folder}/gate_report")
+    return not report.read().where("NOT passed").isEmpty()
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a job and print its first rows. The status is 1 if a gate failed, and 2 for bad input."""
+    """Run a job and print its first rows. The status is 2 for bad input, and 3 if a gate failed."""
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("modelyard").setLevel(logging.INFO)
-    job = JOBS[options["job"]]
+    log.setLevel(logging.INFO)
+    job, spark = JOBS[options["job"]], build_session(options["job"])
+    if "output_dir" in options:
+        options["output_dir"] = output_folder(spark, options["output_dir"])
+        log.info("Writing to %s.", options["output_dir"])
     settings = {setting.name: _value(setting, options) for setting in _settings(job)}
     try:
-        result = job(build_session(options["job"]), options["data_dir"], **settings)
-    except (ModelNotFound, SchemaError) as error:
+        job(spark, options["data_dir"], **settings).show(options["show"], truncate=False)
+    except (AnalysisException, ModelNotFound, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return BAD_INPUT
-    result.show(options["show"], truncate=False)
-    if "passed" in result.columns and not result.where("NOT passed").isEmpty():
+    if job in GATED_JOBS and _gate_failed(spark, options["output_dir"]):
         return CHECK_FAILED
     return 0

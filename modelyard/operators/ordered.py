@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelyard.operators.rows import look_up
 from modelyard.session import checkpointed
 
 CHUNK = "_chunk"
@@ -82,12 +83,11 @@ def exact_median(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     ).where(f"n_values = 0 OR {_holds_middle('n_before', 'n_inside')}")
 
     rank = F.sum("n").over(Window.partitionBy(CHUNK, *by).orderBy("value"))
-    inside = chunks.withColumn("n_within", rank - F.col("n")).alias("rows")
-    same_group = [F.col(f"rows.{c}").eqNullSafe(F.col(f"middle.{c}")) for c in (CHUNK, *by)]
     return (
-        inside.join(middle_chunks.alias("middle"), same_group)
+        look_up(chunks, middle_chunks, [CHUNK, *by], "inner")
+        .withColumn("n_within", rank - F.col("n"))
         .where(f"n_values = 0 OR (n > 0 AND {_holds_middle('n_before + n_within', 'n')})")
-        .groupBy(*(f"rows.{c}" for c in by))
+        .groupBy(*by)
         .agg(
             F.max("group_rows").alias("n_rows"),
             F.max("n_values").alias("n_values"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.datasets import TUMOR
+from modelyard.functions.numbers import finite
 from modelyard.model import BOOSTED
 from modelyard.operators.rows import head_rows
 from modelyard.operators.runs import counting_runs
@@ -17,10 +18,11 @@ from modelyard.operators.scoring import (
 from modelyard.plans.prepared import labelled_table, training_rows
 from modelyard.session import local_frame, output_folder
 from modelyard.sources.inputs import read_table
-from modelyard.sources.model_store import open_store
+from modelyard.sources.model_store import ModelStore, open_store
 from modelyard.sources.run_log import read_run_log
 from modelyard.sources.tables import Table
 
+# The run that a spot check looks at unless it is given another.
 SPOT_CHECK_RUN = "3c5783cbe54b142eee63dddcb46b63a8"
 
 SCORES_SCHEMA = (
@@ -28,6 +30,14 @@ SCORES_SCHEMA = (
 )
 
 
+def _scored(samples: DataFrame, models: ModelStore, run_id: str) -> DataFrame:
+    """Samples scored by a run's model. One bad measurement voids all, even if no tree asks it."""
+    flagged = samples.withColumn("_sound", finite(*TUMOR.features))
+    measurements = (f"IF(_sound, {name}, NULL) AS {name}" for name in TUMOR.features)
+    sound = flagged.selectExpr(TUMOR.key, TUMOR.label, *measurements)
+    return score_saved(sound, models, run_id=run_id)
+
+
 def tumor_spot_check(
     spark: SparkSession,
     data_dir: str,
@@ -37,7 +47,7 @@ def tumor_spot_check(
 ) -> DataFrame:
     """Load a run's model, and show label, prediction and probabilities for the first samples."""
     first = head_rows(labelled_table(spark, data_dir, TUMOR), TUMOR.key, n_samples)
-    scored = score_saved(first, open_store(spark, data_dir, store), run_id=run_id)
+    scored = _scored(first, open_store(spark, data_dir, store), run_id)
     return scored.select(TUMOR.key, "label", "prediction", *class_probabilities(TUMOR.n_classes))
 
 
@@ -54,7 +64,7 @@ def tumor_score_best_run(
     best = counting_runs(entries).orderBy(F.desc("accuracy"), "run_id").first()
     if best is None:
         return local_frame(spark, [], SCORES_SCHEMA)
-    scored = score_saved(labelled_table(spark, data_dir, TUMOR), models, run_id=best["run_id"])
+    scored = _scored(labelled_table(spark, data_dir, TUMOR), models, best["run_id"])
     named = decode_class(scored, read_table(spark, data_dir, "class_names"), TUMOR.model_name)
     scores = Table(spark, f"{output_folder(spark, output_dir)}/scores", SCORES_SCHEMA)
     return scores.replace(named.select("*", *class_probabilities(TUMOR.n_classes)))

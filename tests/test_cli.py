@@ -41,10 +41,27 @@ def test_a_failed_gate_fails_the_command(spark, small, out):
     assert Table(spark, f"{out}/gate_report").read().where("passed").count() == 3
 
 
+def test_a_blocked_release_fails_the_command(small):
+    assert cli.main(["wine_release_and_serve", small, "--threshold", "1.01"]) == cli.CHECK_FAILED
+
+
+def test_passed_gates_do_not_fail_the_command(medium):
+    assert cli.main(["wine_gate_saved_versions", medium, "--threshold", "0"]) == 0
+
+
 @pytest.mark.parametrize(
-    ("job", "option"),
-    [("housing_score_saved_version", "--version"), ("tumor_spot_check", "--run-id")],
+    ("job", "option", "value"),
+    [
+        ("housing_score_saved_version", "--version", "v7.7"),
+        ("tumor_spot_check", "--run-id", "v7.7"),
+        ("housing_train_evaluate_save", "--version", "seven"),
+    ],
 )
-def test_an_unknown_model_is_a_clear_error(small, capsys, job, option):
-    assert cli.main([job, small, option, "v7.7"]) == cli.BAD_INPUT
-    assert "v7.7" in capsys.readouterr().err
+def test_an_unknown_model_or_version_is_a_clear_error(small, capsys, job, option, value):
+    assert cli.main([job, small, option, value]) == cli.BAD_INPUT
+    assert value in capsys.readouterr().err
+
+
+def test_a_missing_table_is_a_clear_error(tmp_path, capsys):
+    assert cli.main(["housing_preview", str(tmp_path)]) == cli.BAD_INPUT
+    assert "housing_blocks" in capsys.readouterr().err

@@ -11,6 +11,7 @@ import pytest
 
 from modelyard import plans, streaming
 from modelyard.datasets import ALL_WINE, TUMOR, WINE
+from modelyard.model import BOOSTED, Model
 from modelyard.operators import tuning
 from modelyard.operators.runs import summarize_runs
 from modelyard.operators.scoring import predict
@@ -123,6 +124,16 @@ def test_sweep_records_runs_that_reload_with_their_accuracy(spark, small, out):
     assert plans.tumor_spot_check(spark, small, out, best["run_id"]).count() == 10
 
 
+def test_a_bad_measurement_voids_a_sample_even_if_the_model_ignores_it(spark, tmp_path, out):
+    leaf = {"tree": 0, "node": 0, "leaf": [1.0]}
+    ModelStore(spark, out).save([Model(BOOSTED, ["f00"], nodes=[leaf], run_id="narrow")])
+    sound = dict.fromkeys(TUMOR.features, 1.0)
+    samples = [sound | {"sample_id": 1}, sound | {"sample_id": 2, "f29": math.inf}]
+    data_dir = make_tables(tmp_path / "data", tumor_samples=samples)
+    checked = by_key(plans.tumor_spot_check(spark, data_dir, out, "narrow"), "sample_id")
+    assert [checked[key]["prediction"] for key in (1, 2)] == [1, None]
+
+
 def test_sweep_goes_on_after_a_failed_fit(spark, small, out, monkeypatch):
     fitted, broken = [], {1.0}
 
