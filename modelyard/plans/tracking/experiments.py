@@ -37,13 +37,13 @@ def runs_table_build(
 ) -> DataFrame:
     """Fold the log into one row per run, merged with the runs that are already in ``runs``.
 
-    The table also has every parameter and metric, as the maps ``params`` and ``metrics``. It is
-    stored in order of experiment, so reading one experiment skips the data of the others.
+    The table also has every parameter and metric, as the maps ``params`` and ``metrics``. Each
+    file is in order of experiment, so reading one experiment skips the pages of the others.
     """
     table = Table(spark, f"{output_folder(spark, output_dir)}/runs")
     earlier = table.read() if table.exists() else None
     runs = runs_table(read_run_log(spark, data_dir, store), earlier)
-    return table.replace(runs.orderBy(*RUN)).drop("params", "metrics", "entries")
+    return table.replace(runs.sortWithinPartitions(*RUN)).drop("params", "metrics", "entries")
 
 
 def read_experiment(spark: SparkSession, output_dir: str, experiment: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import defaultdict
 from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.datasets import MIN_ACCURACY, WINE
@@ -70,6 +70,11 @@ class Week:
     version_after: str | None = None
 
 
+def _has_begun() -> Column:
+    """A request that is dated in the future must not close the weeks up to it."""
+    return F.col("received_day") <= utc_now().date()
+
+
 class Lifecycle:
     """The tables of the loop in ``folder``, and what each batch does to them."""
 
@@ -89,12 +94,18 @@ class Lifecycle:
             folder,
             lambda: binned_baselines(labelled_table(spark, data_dir, WINE), WINE.features),
         )
+        self.seen_weeks: set[date] = set()
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as requests:
             dated = only_scorable(requests).withColumn("received_day", day_of("received_at"))
             self.inputs.append(dated, batch_id)
-            self.judge_closed_weeks()
+            # Only a request of a new week can close one, so most batches have nothing to judge.
+            begun = dated.where(_has_begun()).select(week_of("received_day")).distinct()
+            weeks = {row["week_start"] for row in begun.collect()}
+            if not weeks <= self.seen_weeks:
+                self.judge_closed_weeks()
+                self.seen_weeks |= weeks
             self.responses.append(self.answer(requests), batch_id)
 
     def answer(self, requests: DataFrame) -> DataFrame:
@@ -131,8 +142,7 @@ class Lifecycle:
 
     def _closed_weeks(self, since: date) -> list[Week]:
         """The weeks from ``since`` on that a later request has closed, with their input drift."""
-        # A request dated in the future must not close the weeks up to it.
-        pending = self.inputs.read().where(F.col("received_day").between(since, utc_now().date()))
+        pending = self.inputs.read().where(_has_begun() & (F.col("received_day") >= since))
         by_week = defaultdict(list)
         for row in feature_drift(pending, self.baselines, [week_of("received_day")]).collect():
             by_week[row["week_start"]].append(row)
