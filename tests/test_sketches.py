@@ -31,16 +31,21 @@ def true_distance(a, b):
     return np.abs(shares[0] - shares[1]).max()
 
 
+@pytest.fixture(scope="module", params=["medium", "awkward"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def weekly_requests(spark, medium):
-    requests = scorable_requests(spark, medium, "received_at").toPandas()
+def weekly_requests(spark, tables):
+    requests = scorable_requests(spark, tables, "received_at").toPandas()
     mondays = requests["received_at"].dt.to_period("W").dt.start_time.dt.date
     return dict(list(requests.groupby(mondays)))
 
 
-def test_tumor_profile(spark, medium):
-    profile = by_key(plans.tumor_profile_approx(spark, medium), "feature")
-    samples = stored(medium, TUMOR.table)
+def test_tumor_profile(spark, tables):
+    profile = by_key(plans.tumor_profile_approx(spark, tables), "feature")
+    samples = stored(tables, TUMOR.table)
     assert sorted(profile) == list(TUMOR.features)
     for feature, row in profile.items():
         values = finite_values(samples[feature])
@@ -63,8 +68,8 @@ def test_profile_of_many_values_and_of_none(spark):
     assert records(sketch_features(rows.limit(0), ["void"], [0.01, 0.5])) == [profile["void"]]
 
 
-def test_request_quantiles(spark, medium, weekly_requests):
-    result = by_key(plans.request_quantiles_approx(spark, medium), "week_start", "feature")
+def test_request_quantiles(spark, tables, weekly_requests):
+    result = by_key(plans.request_quantiles_approx(spark, tables), "week_start", "feature")
     assert len(result) == len(weekly_requests) * len(WINE.features)
     for (week, feature), row in result.items():
         values = weekly_requests[week][feature].to_numpy()
@@ -72,9 +77,9 @@ def test_request_quantiles(spark, medium, weekly_requests):
         assert_quantiles(row, values, (0.05, 0.25, 0.5, 0.75, 0.95), 0.01)
 
 
-def test_request_drift_distance(spark, medium, weekly_requests):
-    result = by_key(plans.request_drift_distance_approx(spark, medium), "week_start", "feature")
-    samples = stored(medium, WINE.table)
+def test_request_drift_distance(spark, tables, weekly_requests):
+    result = by_key(plans.request_drift_distance_approx(spark, tables), "week_start", "feature")
+    samples = stored(tables, WINE.table)
     assert len(result) == len(weekly_requests) * len(WINE.features)
     assert {row["drifted"] for row in result.values()} == {True, False}
     for (week, feature), row in result.items():
@@ -85,19 +90,23 @@ def test_request_drift_distance(spark, medium, weekly_requests):
         assert row["drifted"] == (row["distance"] > 0.2)
 
 
-def test_housing_data_drift(spark, medium):
-    result = by_key(plans.housing_data_drift_approx(spark, medium), "month_start", "feature")
-    blocks = stored(medium, HOUSING.table).to_pandas().drop_duplicates(HOUSING.key)
+def test_housing_data_drift(spark, tables):
+    result = by_key(plans.housing_data_drift_approx(spark, tables), "month_start", "feature")
+    blocks = stored(tables, HOUSING.table).to_pandas().drop_duplicates(HOUSING.key)
     usable = blocks[np.isfinite(blocks[list(HOUSING.fields)]).all(axis=1)]
     months = dict(list(usable.groupby(usable["recorded_at"].dt.to_period("M").dt.start_time)))
     assert len(result) == len(months) * len(HOUSING.features)
-    assert {feature for (_, feature), row in result.items() if row["drifted"]} == {"med_inc"}
     for (month, feature), row in result.items():
         values, baseline = months[pd.Timestamp(month)][feature], months[min(months)][feature]
         assert (row["n"], row["n_baseline"]) == (len(values), len(baseline))
         assert row["distance"] == pytest.approx(true_distance(values, baseline), abs=0.005)
 
 
+def test_only_incomes_drift_in_the_sample_blocks(spark, medium):
+    drifted = plans.housing_data_drift_approx(spark, medium).where("drifted")
+    assert {row["feature"] for row in records(drifted)} == {"med_inc"}
+
+
 @pytest.mark.parametrize(
     ("current", "training", "expected"),
     [

@@ -84,6 +84,24 @@ def test_tumor_boosted_holdout(spark, medium):
     assert_good_holdout(result, medium, TUMOR, 0.85)
 
 
+def test_boosted_holdout_leaves_odd_samples_out(spark, awkward):
+    result = plans.tumor_boosted_holdout(spark, awkward, estimators=3, max_depth=2)
+    assert_good_holdout(result, awkward, TUMOR, 0.70)
+
+
+def test_release_gates_judge_the_holdout_predictions(spark, awkward, out):
+    holdout = plans.wine_forest_holdout(spark, awkward)
+    assert_good_holdout(holdout, awkward, WINE, 0.70)
+    right = [row["prediction"] == row["label"] for row in records(holdout)]
+    gates = records(plans.wine_release_gates(spark, awkward, out))
+    assert [tuple(gate.values()) for gate in gates] == [
+        ("not_null", 0, 0, True),
+        ("row_count", len(right), len(right), True),
+        ("class_domain", 0, 0, True),
+        ("min_accuracy", np.mean(right), 0.70, True),
+    ]
+
+
 def test_more_wine_features_are_more_accurate(spark, medium, out):
     result = by_key(plans.wine_feature_count_tradeoff(spark, medium, out), "k")
     accuracies = [result[k]["accuracy"] for k in (2, 4, 13)]
