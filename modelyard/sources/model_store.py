@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from dataclasses import fields, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.versions import FIRST_VERSION, Version, version_order
@@ -16,9 +16,9 @@ from modelyard.sources.tables import Table
 
 SCHEMA = f"{SCHEMAS['saved_models']}, details map<string,string>, save_number bigint"
 
-# A loaded model is sent to every task that scores with it, so what may be loaded is limited.
-# The largest forest that the library can fit has 100 trees of 2,047 nodes.
-MAX_NODES = 250_000
+# Loaded models are sent to every task that scores with them, so what one call may load is limited.
+# The largest forest that the library can fit has 100 trees of 2,047 nodes; this is room for twelve.
+MAX_NODES = 2_500_000
 MAX_VERSIONS = 256
 
 
@@ -119,8 +119,9 @@ class ModelStore:
 
     def _fetch(self, wanted: Column, limit: int) -> list[Model]:
         newest_first = (version_order("model_version").desc(), F.desc_nulls_last("save_number"))
-        too_large = F.size("nodes") > MAX_NODES
-        refusal = F.raise_error(f"A model with over {MAX_NODES} nodes is too large to load.")
+        so_far = Window.partitionBy("model_name").orderBy(*newest_first)
+        too_large = F.sum(F.size("nodes")).over(so_far) > MAX_NODES
+        refusal = F.raise_error(f"With over {MAX_NODES} nodes in all, this is too large to load.")
         chosen = self.rows().where(wanted).orderBy(*newest_first).limit(limit)
         checked = chosen.withColumn("nodes", F.when(too_large, refusal).otherwise(F.col("nodes")))
         return [

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from modelyard.model import LINEAR, Model
@@ -134,3 +135,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_versions_that_are_too_large_together_still_load_singly(spark, small, monkeypatch):
+    store = open_store(spark, small)
+    largest = max(len(model.nodes) for model in store.load_versions("wine"))
+    monkeypatch.setattr(model_store, "MAX_NODES", largest)
+    assert store.load("wine", "v1.0").nodes
+    with pytest.raises(PySparkException, match="too large"):
+        store.load_versions("wine")
