@@ -88,14 +88,16 @@ class _ClassCounts:
     @classmethod
     def of(cls, texts: _Texts) -> "_ClassCounts":
         previous = texts.previous()
-        document = np.repeat(np.arange(len(texts.starts) - 1, dtype=np.uint64), np.diff(texts.starts))
+        lengths = np.diff(texts.starts)
+        document = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
         pair = mix(previous, texts.words)
         once = np.unique(mix(pair, document), return_index=True)[1]
         pairs, first, counts = np.unique(pair[once], return_index=True, return_counts=True)
         contexts, context = np.unique(previous[once[first]], return_inverse=True)
         words, continuations = np.unique(texts.words[once[first]], return_counts=True)
         totals = np.column_stack([np.bincount(context, counts), np.bincount(context)])
-        return cls(pairs[counts > 1], counts[counts > 1] - 1, contexts, totals, words, continuations)
+        kept = counts > 1
+        return cls(pairs[kept], counts[kept] - 1, contexts, totals, words, continuations)
 
     def word_probability(self, words: np.ndarray, shared: np.ndarray) -> np.ndarray:
         if not len(self.words):
@@ -118,8 +120,8 @@ class LanguageModels:
         words = np.concatenate([counts.words for counts in classes])
         return cls(classes, *np.unique(words, return_counts=True))
 
-    def probabilities(self, previous: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
-        """Each word's probability after the previous one, under the ordinary and the toxic model.
+    def probabilities(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """``[is_toxic, order, word]``: its probability in any context (0) and after its own (1).
 
         All unknown words together are one more word of the vocabulary.
         """
@@ -128,21 +130,27 @@ class LanguageModels:
         pairs, pair = _distinct(mix(previous, words))
         shared = find(self.shared_words, self.shared_counts, vocabulary) + 1.0
         shared /= self.shared_counts.sum() + len(self.shared_words) + 1
-        result = []
-        for counts in self.classes:
-            lower = counts.word_probability(vocabulary, shared)[word]
-            total, types = np.maximum(find(counts.contexts, counts.context_totals_and_types, vocabulary), 1).T
+        result = np.empty((2, 2, len(words)))
+        for counts, (lower, higher) in zip(self.classes, result):
+            lower[:] = counts.word_probability(vocabulary, shared)[word]
+            seen = find(counts.contexts, counts.context_totals_and_types, vocabulary)
+            total, types = np.maximum(seen, 1).T
             own = find(counts.pairs, counts.pair_counts, pairs)[pair]
-            result.append((own + types[context] * lower) / total[context])
+            higher[:] = (own + types[context] * lower) / total[context]
         return result
 
     def evidence(self, texts: _Texts) -> np.ndarray:
-        """For each text: the log-likelihood ratio per word, and the part of it that is clear."""
+        """For each text: the log-likelihood ratio per word, and the part of it that is clear.
+
+        The ratios of harmless words are small but many, and their noise would drown a few slurs.
+        A ratio is clear where it is large at both orders, which a shared passage can't bring about.
+        """
         ordinary, toxic = self.probabilities(texts.previous(), texts.words)
-        ratio = np.log(toxic / ordinary)
+        ratios = np.log(toxic / ordinary)
+        clear = np.maximum(ratios.min(axis=0) - CLEAR_EVIDENCE, 0)
         n_words = np.diff(texts.starts) + 10.0  # Few words are weak evidence.
-        clear = sum_runs(np.maximum(ratio - CLEAR_EVIDENCE, 0), texts.starts) / n_words
-        return np.column_stack([sum_runs(ratio, texts.starts) / n_words, np.sqrt(clear)]) * 10
+        whole, part = (sum_runs(values, texts.starts) / n_words for values in (ratios[1], clear))
+        return np.column_stack([whole, np.sqrt(part)]) * 10
 
 
 @dataclass(frozen=True)
@@ -178,13 +186,27 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_words: i
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(ordinary.unionByName(toxic)), "doc_id")
     hashed = map_texts(texts.select("toxic", "draw", "text"), _hashed_words, "words array<long>")
-    distinct = hashed.groupBy("words").agg(F.max("toxic").alias("toxic"), F.min("draw").alias("draw"))
+    distinct = hashed.groupBy("words").agg(
+        F.max("toxic").alias("toxic"), F.min("draw").alias("draw")
+    )
     so_far = F.sum(F.size("words")).over(Window.partitionBy("toxic").orderBy("draw", "words"))
     fitting = distinct.where(F.size("words") <= max_words).withColumn("so_far", so_far)
     sample = fitting.where(F.col("so_far") <= max_words).toArrow()
     return sample.sort_by([("toxic", "ascending"), ("so_far", "ascending")])
 
 
+def _calibrate(
+    evidence: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """A logistic fit in which no evidence of toxicity lowers the score, as noise could make it."""
+    usable = np.ones(evidence.shape[1], bool)
+    while True:
+        coefficients, intercept = fit_logistic(evidence * usable, is_toxic, 0.05, weights)
+        if not (coefficients[usable] < 0).any():
+            return coefficients * usable, intercept
+        usable &= coefficients >= 0
+
+
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -211,9 +233,10 @@ def train_toxicity_model(
         unseen = np.arange(len(is_toxic)) % N_FOLDS == fold
         models = LanguageModels.fit(texts.pick(~unseen), is_toxic[~unseen])
         evidence[unseen] = models.evidence(texts.pick(unseen))
-    class_shares = np.array([n_labelled.get(label, 0) for label in (0, 1)]) / max(sum(n_labelled.values()), 1)
+    class_sizes = np.array([n_labelled.get(label, 0) for label in (0, 1)])
+    class_shares = class_sizes / max(class_sizes.sum(), 1)
     class_weights = class_shares * len(is_toxic) / np.maximum(np.bincount(is_toxic, minlength=2), 1)
-    calibration = fit_logistic(evidence, is_toxic, 0.05, class_weights[is_toxic.astype(int)])
+    calibration = _calibrate(evidence, is_toxic, class_weights[is_toxic.astype(int)])
     return ToxicityModel(LanguageModels.fit(texts, is_toxic), *calibration)
 
 
