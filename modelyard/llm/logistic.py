@@ -22,7 +22,8 @@ def fit_logistic(
 
     def loss(solution: np.ndarray) -> float:
         margin = margins(solution)
-        return np.sum(weights * (np.logaddexp(0, margin) - targets * margin)) + ridge @ solution**2 / 2
+        entropy = np.logaddexp(0, margin) - targets * margin
+        return np.sum(weights * entropy) + ridge @ solution**2 / 2
 
     solution = np.zeros(design.shape[1])
     for _ in range(30):

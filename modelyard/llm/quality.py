@@ -52,16 +52,16 @@ class Labeller:
 # Every common defect is seen by several labellers: agreement is what reveals their accuracy.
 LABELLERS = (
     Labeller("symbol_bytes", 0.03, 0.10),
-    Labeller("other_than_letter_bytes", 0.12, 0.22, min_words=8),
+    Labeller("sign_bytes", 0.12, 0.22, min_words=8),
     Labeller("decorated_words", 0.08, 0.25),
-    Labeller("words_without_letters", 0.12, 0.28, min_words=4),
+    Labeller("bare_signs", 0.12, 0.28, min_words=4),
     Labeller("capital_words", 0.20, 0.50, min_words=3),
     Labeller("other_than_plain_words", 0.45, 0.62, min_words=12),
     Labeller("other_than_short_words", 0.85, 0.96, min_words=25),
     Labeller("stuttered_words", 0.10, 0.30, min_words=5),
     Labeller("recent_words", 0.25, 0.42, min_words=8),
     Labeller("recent_pairs", 0.05, 0.25, min_words=8),
-    Labeller("one_shape_runs", 0.25, 0.42, min_words=12),
+    Labeller("even_lengths", 0.25, 0.42, min_words=12),
 )
 
 
@@ -91,13 +91,15 @@ class _Traits:
             sum_runs(table[data], starts).astype(np.int64)
             for table in (_LETTER, _LOWER, _UPPER, _DIGIT, _MARK, _SYMBOL)
         )
-        self.n_bytes, self.n_symbols, self.n_others = np.diff(starts), symbols, digits + marks + symbols
-        is_capital = (upper > 1) & (lower == 0)
+        # The dots and dashes in a number, an address or a key are no decoration.
+        marks, symbols = (np.where(digits > 0, 0, count) for count in (marks, symbols))
+        self.n_bytes, self.n_symbols, self.n_others = np.diff(starts), symbols, marks + symbols
+        is_capital, is_bare_sign = (upper > 1) & (lower == 0), letters + digits == 0
         self.kinds = {
             "decorated_words": (symbols > 0) | (marks > 1),
-            "words_without_letters": letters == 0,
+            "bare_signs": is_bare_sign,
             "capital_words": is_capital,
-            "other_than_plain_words": (letters == 0) | (self.n_others > 0) | is_capital,
+            "other_than_plain_words": (self.n_others > 0) | is_capital,
             "other_than_short_words": (letters == 0) | (letters > 3),
         }
         case = np.where(is_capital, 2, upper > 0)
@@ -120,15 +122,16 @@ class _Traits:
             "stuttered_words": self.repeat_distance == 1,
             "recent_words": self.repeat_distance > 0,
             "recent_pairs": self.is_recent_pair,
-            "one_shape_runs": self._continues_run(),
+            "even_lengths": self._repeats_length(),
         }
+        per_byte = {"symbol_bytes": self.n_symbols, "sign_bytes": self.n_others}
+        n_words = np.maximum(words.lengths, 1)
         n_bytes = np.maximum(words.total(self.n_bytes[words.index]), 1)
-        return {name: words.total(flag) / np.maximum(words.lengths, 1) for name, flag in per_word.items()} | {
-            "symbol_bytes": words.total(self.n_symbols[words.index]) / n_bytes,
-            "other_than_letter_bytes": words.total(self.n_others[words.index]) / n_bytes,
+        return {name: words.total(flag) / n_words for name, flag in per_word.items()} | {
+            name: words.total(count[words.index]) / n_bytes for name, count in per_byte.items()
         }
 
-    def _continues_run(self) -> np.ndarray:
+    def _repeats_length(self) -> np.ndarray:
         """Whether a word is as long as the one two before it, as in lists and tables."""
         size = self.n_bytes[self.words.index]
         return (size == np.roll(size, 2)) & self.has_previous & np.roll(self.has_previous, 1)
@@ -138,7 +141,8 @@ class _Traits:
         shares, digits = self.shares(), []
         for labeller in LABELLERS:
             share = shares[labeller.share]
-            vote = np.select([share > labeller.bad_above, share < labeller.good_below], [BAD, GOOD], ABSTAIN)
+            verdicts = [share > labeller.bad_above, share < labeller.good_below]
+            vote = np.select(verdicts, [BAD, GOOD], ABSTAIN)
             digits.append(np.where(self.words.lengths < labeller.min_words, ABSTAIN, vote))
         return np.ravel_multi_index(digits, (3,) * len(LABELLERS))
 
@@ -227,6 +231,10 @@ class QualityModel:
         return text_function(spark, compute, "double")
 
 
+def _vote(texts: pa.Array) -> list[pa.Array]:
+    return [pa.array(_Traits(texts).votes())]
+
+
 def _describe(texts: pa.Array) -> list[pa.Array]:
     traits = _Traits(texts)
     starts = np.arange(len(texts) + 1) * N_BUCKETS
@@ -240,7 +248,7 @@ def train_quality_model(docs: DataFrame, sample_size: int = SAMPLE_SIZE) -> Qual
     Texts without words are left out of both steps. With no others, every text scores 0.5.
     """
     docs = docs.where(F.col("text").rlike(r"\S"))
-    votes = map_texts(docs.select("text"), lambda texts: [pa.array(_Traits(texts).votes())], "votes long")
+    votes = map_texts(docs.select("text"), _vote, "votes long")
     tally = votes.groupBy("votes").count().toArrow().sort_by("votes")
     patterns, counts = (tally[name].to_numpy() for name in ("votes", "count"))
     labels = fit_label_model(patterns, counts)
