@@ -4,8 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.llm.corpus import written
 from modelyard.operators.rows import look_up
-from modelyard.session import checkpointed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,22 +14,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the nodes ``a`` and ``b``. In every round, a node hands its lower neighbours over
     to the lowest of them, and moves on to that one's lowest neighbour. This keeps every component
     connected and shortens its paths, until it is a star (after Kiveris and others, 2014). Rounds
-    are checkpointed, so the loss of an executor repeats only one.
+    are written out, so the loss of an executor repeats only one.
     """
     node, root = F.col("node"), F.col("root")
     pairs = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    pairs = checkpointed(pairs.where(node != root).distinct())
+    pairs = written(pairs.where(node != root).distinct())
     while True:
         lowest = pairs.groupBy("node").agg(F.min("root").alias("lowest"))
         of_root = lowest.select(node.alias("root"), F.col("lowest").alias("next_root"))
         known = look_up(look_up(pairs, lowest, ["node"]), of_root, ["root"])
-        is_lowest = root == F.col("lowest")
+        is_lowest, onwards = root == F.col("lowest"), F.coalesce("next_root", "root")
         moved = known.select(
             F.when(is_lowest, node).otherwise(root).alias("node"),
-            F.when(is_lowest, F.coalesce("next_root", "root")).otherwise(F.col("lowest")).alias("root"),
+            F.when(is_lowest, onwards).otherwise(F.col("lowest")).alias("root"),
             (~is_lowest | F.col("next_root").isNotNull()).alias("changed"),
         )
-        moved = checkpointed(moved.groupBy("node", "root").agg(F.max("changed").alias("changed")))
+        moved = written(moved.groupBy("node", "root").agg(F.max("changed").alias("changed")))
         pairs = moved.drop("changed")
         if not moved.agg(F.max("changed")).first()[0]:
             return pairs

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.sql_text import quoted
-from modelyard.session import checkpointed
+from modelyard.session import checkpointed, output_folder
 from modelyard.sources.inputs import table_path
 
 BROADCAST_BYTES = 32 << 20
@@ -59,6 +59,17 @@ def or_empty(values: Column | str) -> Column:
     return F.coalesce(values, F.array())
 
 
+def written(table: DataFrame) -> DataFrame:
+    """``table``, written to a new folder inside the shared one and read from there.
+
+    A checkpoint would inherit Catalyst's estimate of its size. In a loop with joins, that number
+    soon has millions of digits.
+    """
+    path = output_folder(table.sparkSession)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def for_join(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``table``, computed once and measured: broadcast if it is small, and else left to shuffle."""
     table = checkpointed(table)
