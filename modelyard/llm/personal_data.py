@@ -96,19 +96,21 @@ def _matches(docs: DataFrame) -> DataFrame:
         )
         for kind, pattern in {**SEED_FORMATS, CANDIDATE: CANDIDATE_FORMAT}.items()
     ]
-    gap_before, gap_after = (F.get("gaps", F.col("number") + step) for step in (0, 1))
+    n_values = F.size("values")
+    before, after = (F.slice("gaps", first, n_values) for first in (1, 2))
+    in_context = F.arrays_zip(before.alias("before"), "values", after.alias("after"))
     return (
         docs.where(text.rlike("[0-9@]"))
         .select(row_key(), F.inline(F.array(*searches)))
-        .select("row_key", "kind", "gaps", F.posexplode("values").alias("number", "value"))
+        .select("row_key", "kind", F.posexplode(in_context).alias("number", "match"))
         .select(
             "row_key",
             "kind",
             "number",
-            "value",
-            F.length(gap_before).cast("long").alias("gap"),
-            F.right(gap_before, F.lit(CONTEXT_CHARACTERS)).alias("before"),
-            F.left(gap_after, F.lit(CONTEXT_CHARACTERS)).alias("after"),
+            F.col("match.values").alias("value"),
+            F.length("match.before").cast("long").alias("gap"),
+            F.right("match.before", F.lit(CONTEXT_CHARACTERS)).alias("before"),
+            F.left("match.after", F.lit(CONTEXT_CHARACTERS)).alias("after"),
         )
     )
 
