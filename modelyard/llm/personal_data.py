@@ -7,6 +7,7 @@ and an identifier is trusted if it occurs in trusted patterns. That finds what n
 accepts, such as a local phone number. All of it is built-in Spark functions.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -177,11 +178,11 @@ def _discover(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
             claims.groupBy("instance").agg(kind, F.max("confidence").alias("confidence"))
         )
 
-    instances, n_trusted = surest(seeds), 0
+    instances, trust = surest(seeds), 0.0
     for _ in range(settings.rounds):
         patterns = checkpointed(_trusted_patterns(edges, instances, settings))
-        n_before, n_trusted = n_trusted, patterns.count()
-        if n_trusted == n_before:
+        before, trust = trust, patterns.agg(F.sum("confidence")).first()[0] or 0.0
+        if math.isclose(trust, before):
             break
         found = look_up(edges, patterns, ["pattern"], "inner").select(
             "instance", "kind", (F.col("confidence") * settings.decay).alias("confidence")
