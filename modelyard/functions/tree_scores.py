@@ -1,78 +1,75 @@
 """Runs a batch of rows through an ensemble of decision trees.
 
 As a Spark expression, a hundred trees would be a method too large for the JVM to compile. Here
-each split is one vectorised comparison over a whole Arrow batch.
+all rows of an Arrow batch descend a tree together, a level at a time, so the cost follows the
+depth of the trees and not their size.
 """
 
 import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from typing import Any
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # The code travels with the task, so executors need numpy but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Rows that have reached a leaf stay on it. They are set aside only this often, which is cheaper.
+LEVELS_AT_ONCE = 4
+
 
 class Ensemble:
     """The trees of one model. ``columns`` is always one array per feature, in the model's order."""
 
-    def __init__(self, nodes: Iterable[Mapping[str, Any]], boosted: bool, intercept: float):
-        by_tree = defaultdict(dict)
-        for node in nodes:
-            by_tree[node["tree"]][node["node"]] = node
-        self.trees = [_nest(by_tree[tree]) for tree in sorted(by_tree)]
+    def __init__(self, nodes: pa.Table, boosted: bool, intercept: float):
+        nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
+
+        def column(name: str) -> np.ndarray:
+            return nodes[name].fill_null(0).to_numpy()
+
+        tree = column("tree").astype(np.int64)
+        keys, own = tree << 32 | column("node"), np.arange(len(nodes))
+        self.is_leaf = nodes["feature"].is_null().to_numpy()
+        sides = [np.searchsorted(keys, tree << 32 | column(f"{s}_node")) for s in ("left", "right")]
+        self.children = np.where(self.is_leaf, own, sides).T.ravel().astype(np.int32)
+        self.features, self.thresholds = column("feature"), column("threshold")
+        self.roots = np.flatnonzero(column("node") == 0)
+        leaves = pc.list_flatten(nodes["leaf"].filter(self.is_leaf)).to_numpy()
+        self.leaves = leaves.reshape(np.count_nonzero(self.is_leaf), -1)
+        self.leaf_numbers = (np.cumsum(self.is_leaf) - 1).astype(np.int32)
         self.boosted = boosted
         self.intercept = intercept
 
+    def _descend(self, root: int, values: np.ndarray) -> np.ndarray:
+        """The leaf that each row of ``values`` reaches from ``root``."""
+        flat, reached = values.ravel(), np.full(len(values), root)
+        rows = np.arange(len(values))
+        while len(rows):
+            node, first_value = reached[rows], rows * values.shape[1]
+            for _ in range(LEVELS_AT_ONCE):
+                value = flat.take(first_value + self.features.take(node))
+                node = self.children.take(2 * node + (value > self.thresholds.take(node)))
+                node = node.astype(np.intp)
+            reached[rows] = node
+            rows = rows[~self.is_leaf.take(node)]
+        return self.leaf_numbers.take(reached)
+
     def running_totals(self, columns: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
         """After each tree, the intercept plus the leaves reached so far: one line per row."""
-        total = np.full((len(columns[0]), self.trees[0][1].shape[1]), self.intercept)
-        for root, leaves in self.trees:
-            total += leaves.take(_leaf_reached(root, columns), axis=0)
+        values = np.column_stack(columns)
+        total = np.full((len(values), self.leaves.shape[1]), self.intercept)
+        for root in self.roots:
+            total += self.leaves.take(self._descend(root, values), axis=0)
             yield total
 
     def classify(self, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Each row's most probable class, ties to the lowest, and all its class probabilities."""
         *_, total = self.running_totals(columns)
         if not self.boosted:
-            return total.argmax(axis=1), total / len(self.trees)
+            return total.argmax(axis=1), total / len(self.roots)
         margin = total[:, 0]
         with np.errstate(over="ignore"):
             positive = 1 / (1 + np.exp(-margin))
         return margin > 0, np.column_stack([1 - positive, positive])
-
-
-def _nest(nodes: Mapping[int, Mapping[str, Any]]) -> tuple[Any, np.ndarray]:
-    """A tree as nested (feature, threshold, left, right) tuples, and the values of its leaves.
-
-    Leaves are numbered from left to right, in the narrowest type that holds them.
-    """
-    leaf_number = np.min_scalar_type(len(nodes) // 2).type
-    leaves = []
-
-    def visit(number: int) -> Any:
-        node = nodes[number]
-        if node["feature"] is None:
-            leaves.append(node["leaf"])
-            return leaf_number(len(leaves) - 1)
-        return (
-            node["feature"],
-            node["threshold"],
-            visit(node["left_node"]),
-            visit(node["right_node"]),
-        )
-
-    return visit(0), np.array(leaves, dtype=np.float64)
-
-
-def _leaf_reached(node: Any, columns: Sequence[np.ndarray]) -> np.ndarray:
-    if not isinstance(node, tuple):
-        return node
-    feature, threshold, left, right = node
-    goes_right = (columns[feature] > threshold).view(np.uint8)
-    on_left, on_right = _leaf_reached(left, columns), _leaf_reached(right, columns)
-    # Every leaf on the right has a higher number than any on the left.
-    return on_left + goes_right * (on_right - on_left)

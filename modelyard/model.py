@@ -1,11 +1,14 @@
 """A fitted model as plain data: one row of a model table, whatever trained it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from modelyard.functions.tree_scores import Ensemble
 
 LINEAR, BOOSTED, FOREST = "linear", "boosted", "forest"
@@ -14,22 +17,38 @@ NODE_SCHEMA = (
     "tree int, node int, feature int, threshold double, left_node int, right_node int, "
     "leaf array<double>"
 )
+NODE_COLUMNS = pa.schema(
+    {"tree": pa.int32(), "node": pa.int32(), "feature": pa.int32(), "threshold": pa.float64()}
+    | {"left_node": pa.int32(), "right_node": pa.int32(), "leaf": pa.list_(pa.float64())}
+)
+
+# Models are sent to every task that scores with them, at about 40 bytes a node. No more than this
+# many nodes are fitted as one model, or loaded at once.
+MAX_NODES = 5_000_000
+
+
+class ModelTooLarge(ValueError):
+    """A model, or a set of them, has more nodes than tasks should be sent."""
+
+
+def node_table(nodes: Iterable[Mapping[str, Any]] = ()) -> pa.Table:
+    return pa.Table.from_pylist(list(nodes), NODE_COLUMNS)
 
 
 @dataclass(frozen=True)
 class Model:
     """A linear model, a boosted two-class ensemble or a forest.
 
-    ``nodes`` lists the nodes of all trees; node 0 is a tree's root. A row goes to ``left_node`` if
-    its value of ``feature_names[feature]`` is at most ``threshold``. A boosted leaf holds one
-    addend of the log-odds of class 1, and a forest's leaf holds the share of each class.
+    ``nodes`` has a row for each node of all trees; node 0 is a tree's root. A row goes to
+    ``left_node`` if its value of ``feature_names[feature]`` is at most ``threshold``. A boosted
+    leaf holds one addend of the log-odds of class 1, and a forest's leaf the share of each class.
     """
 
     algorithm: str
     feature_names: list[str]
     intercept: float = 0.0
     coefficients: list[float] = field(default_factory=list)
-    nodes: list[Mapping[str, Any]] = field(default_factory=list, repr=False)
+    nodes: pa.Table = field(default_factory=node_table, repr=False)
     run_id: str | None = None
     model_name: str | None = None
     model_version: str | None = None
@@ -43,4 +62,8 @@ class Model:
 
     def first_trees(self, n_trees: int) -> "Model":
         """The boosted model as it stood after ``n_trees`` trees."""
-        return replace(self, nodes=[node for node in self.nodes if node["tree"] < n_trees])
+        return replace(self, nodes=self.nodes.filter(pc.field("tree") < n_trees))
+
+    def with_details(self, **details: object) -> "Model":
+        added = {name: str(value) for name, value in details.items()}
+        return replace(self, details={**self.details, **added})

@@ -9,6 +9,7 @@ from modelyard.datasets import Dataset
 from modelyard.functions.metrics import accuracy_counts, label_varies, regression_errors
 from modelyard.model import LINEAR, Model
 from modelyard.operators.least_squares import fit_linear
+from modelyard.operators.publishing import described
 from modelyard.operators.scoring import predict_each
 from modelyard.operators.split import Split, train_test_split
 from modelyard.operators.trees import fit_forest, training_set
@@ -59,6 +60,7 @@ def challenge(current: Model, fresh: DataFrame, dataset: Dataset, quality: float
         candidate = fit_forest(
             training_set(split.train, dataset, split.n_train, current.feature_names)
         )
+    candidate = candidate and described(candidate, dataset)
     measured = _measure([current, candidate] if candidate else [current], split.test, dataset.label)
     scores = {number: row["mse" if is_linear else "accuracy"] for number, row in measured.items()}
     old, new = scores[0], scores.get(1)

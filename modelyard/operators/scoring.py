@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.numbers import finite_or_null_sql, finite_sql
 from modelyard.functions.sql_text import array_of, double_literal, quoted, text_literal
 from modelyard.model import LINEAR, Model
-from modelyard.sources.model_store import ModelStore
+from modelyard.sources.model_store import ModelStore, Save
 
 
 def linear_sql(model: Model) -> str:
@@ -90,7 +90,7 @@ def choose_by_version(models: Sequence[Model], requested: str) -> Column:
     return F.expr(f"IF({quoted(requested)} IS NULL, {len(models) - 1}, {named})")
 
 
-def choose_by_time(models: Sequence[Model], time: str) -> Column:
+def choose_by_time(models: Sequence[Save], time: str) -> Column:
     """The number of the model saved last by that time, among rising ``models``; ties go up."""
     newest_first = sorted(((m.saved_at, number) for number, m in enumerate(models)), reverse=True)
     cases = (

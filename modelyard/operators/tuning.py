@@ -15,6 +15,7 @@ from modelyard.functions.metrics import count_correct
 from modelyard.functions.numbers import finite_number
 from modelyard.functions.sql_text import array_of, double_literal
 from modelyard.model import Model
+from modelyard.operators.publishing import described
 from modelyard.operators.scoring import predict_each
 from modelyard.operators.split import Split
 from modelyard.operators.trees import fit_boosted, training_set
@@ -82,7 +83,8 @@ def grid_search(
         runs = [Run({**setting._asdict(), **(tags or {})}) for setting in family]
         log.start(runs)
         try:
-            longest = replace(fit_boosted(train, *max(family)), model_name=dataset.model_name)
+            longest = described(fit_boosted(train, *max(family)), dataset)
+            longest = replace(longest, model_name=dataset.model_name)
             models = [longest.first_trees(setting.estimators) for setting in family]
             counts = count_right(models, split.test, dataset.label)
         except Exception:

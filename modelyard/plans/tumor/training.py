@@ -10,6 +10,7 @@ from modelyard.datasets import TUMOR
 from modelyard.functions.versions import FIRST_VERSION, next_major
 from modelyard.operators.features import data_fingerprint
 from modelyard.operators.profile import sketch_features
+from modelyard.operators.publishing import described
 from modelyard.operators.runs import counting_runs
 from modelyard.operators.scoring import (
     all_predictions,
@@ -18,7 +19,7 @@ from modelyard.operators.scoring import (
     score_saved,
 )
 from modelyard.operators.split import train_test_split
-from modelyard.operators.trees import FOREST_TREES, fit_boosted, fit_forest, training_set
+from modelyard.operators.trees import Forest, fit_boosted, fit_forest, training_set
 from modelyard.operators.tuning import (
     ESTIMATORS,
     LEARNING_RATES,
@@ -30,12 +31,17 @@ from modelyard.operators.tuning import (
     place_in_grid,
 )
 from modelyard.plans.prepared import labelled_table, training_rows
-from modelyard.session import in_parallel, local_frame, output_folder
+from modelyard.session import checkpointed, in_parallel, local_frame, output_folder
 from modelyard.sources.run_log import Run, RunLog, log_runs
 
 SWEEP_EXPERIMENT = "tumor_sweep"
 
 
+def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable samples, scanned once: the split, the fits and their tests all read this copy."""
+    return checkpointed(training_rows(spark, data_dir, TUMOR))
+
+
 def tumor_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile all 30 features in one pass: range, distinct values and quantiles, from sketches."""
     samples = labelled_table(spark, data_dir, TUMOR)
@@ -50,7 +56,7 @@ def tumor_boosted_holdout(
     learning_rate: float = 1.0,
 ) -> DataFrame:
     """Fit boosted trees on the train rows; give class and probabilities for each test sample."""
-    split = train_test_split(training_rows(spark, data_dir, TUMOR), TUMOR.key)
+    split = train_test_split(_samples(spark, data_dir), TUMOR.key)
     train = training_set(split.train, TUMOR, split.n_train)
     scored = predict_proba(fit_boosted(train, estimators, max_depth, learning_rate), split.test)
     return scored.select(TUMOR.key, "label", "prediction", *class_probabilities(TUMOR.n_classes))
@@ -71,7 +77,7 @@ def tumor_sweep_and_track(
     by run id. Earlier runs stay as they are.
     """
     grid = make_grid(estimators, max_depths, learning_rates)
-    split = train_test_split(training_rows(spark, data_dir, TUMOR), TUMOR.key)
+    split = train_test_split(_samples(spark, data_dir), TUMOR.key)
     log = RunLog(spark, output_folder(spark, output_dir), experiment)
     runs = grid_search(split, TUMOR, grid, log)
     records = (
@@ -100,7 +106,7 @@ def tumor_sweep_pick_reload(
     no finished run on the same samples.
     """
     grid = make_grid(estimators, max_depths, learning_rates)
-    samples = training_rows(spark, data_dir, TUMOR)
+    samples = _samples(spark, data_dir)
     split, fingerprint = train_test_split(samples, TUMOR.key), data_fingerprint(samples)
     log = RunLog(spark, output_folder(spark, output_dir), experiment)
 
@@ -132,6 +138,7 @@ def tumor_algorithm_challenge(
     data_dir: str,
     output_dir: str | None = None,
     experiment: str = "tumor_challenge",
+    forest: Forest = Forest(),
 ) -> DataFrame:
     """Challenge the boosted model with a random forest on one holdout.
 
@@ -139,9 +146,10 @@ def tumor_algorithm_challenge(
     MAJOR version, so the forest is saved as v2.0, and only if it is strictly more accurate.
     """
     setting = Setting(estimators=32, max_depth=3, learning_rate=0.1)
-    split = train_test_split(training_rows(spark, data_dir, TUMOR), TUMOR.key)
+    split = train_test_split(_samples(spark, data_dir), TUMOR.key)
     train = training_set(split.train, TUMOR, split.n_train)
-    models = in_parallel(spark, lambda: fit_boosted(train, *setting), lambda: fit_forest(train))
+    fits = (lambda: fit_boosted(train, *setting), lambda: fit_forest(train, forest))
+    models = [described(model, TUMOR) for model in in_parallel(spark, *fits)]
 
     scored = split.test.select("label", all_predictions(models).alias("predictions"))
     *n_correct, n_both = scored.selectExpr(
@@ -151,7 +159,7 @@ def tumor_algorithm_challenge(
     ).first()
     forest_wins = n_correct[1] > n_correct[0]
     versions = (FIRST_VERSION, next_major(FIRST_VERSION) if forest_wins else None)
-    params = (setting._asdict(), {"n_trees": FOREST_TREES})
+    params = (setting._asdict(), {"n_trees": forest.n_trees})
     runs = [
         Run(
             {"algorithm": model.algorithm, **own_params},

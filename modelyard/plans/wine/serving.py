@@ -1,6 +1,5 @@
 """Answering the stored wine requests in bulk, and replaying them through saved versions."""
 
-from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +14,7 @@ from modelyard.functions.versions import FIRST_VERSION
 from modelyard.model import Model
 from modelyard.operators.drift import flag_degraded
 from modelyard.operators.labels import attach_label
+from modelyard.operators.publishing import publish, with_provenance
 from modelyard.operators.requests import answer_requests, response_body
 from modelyard.operators.scoring import (
     all_predictions,
@@ -23,7 +23,7 @@ from modelyard.operators.scoring import (
     classify,
     predict_routed,
 )
-from modelyard.operators.trees import fit_forest, training_set
+from modelyard.operators.trees import Forest, fit_forest, training_set
 from modelyard.operators.versioning import DEFAULT_ENVIRONMENT
 from modelyard.plans.prepared import (
     distinct_requests,
@@ -33,7 +33,7 @@ from modelyard.plans.prepared import (
 )
 from modelyard.session import output_folder
 from modelyard.sources.inputs import read_table
-from modelyard.sources.model_store import ModelStore, open_store, save_model
+from modelyard.sources.model_store import ModelStore, open_store
 from modelyard.sources.tables import Table
 
 DEFAULT_RELEASE = "1.0.0-local"
@@ -48,27 +48,35 @@ RESPONSE_COLUMNS = ("request_id", "status", "prediction", "predicted_class")
 
 
 def publish_forest(
-    spark: SparkSession, folder: str, model: Model, environment: str, model_version: str
+    spark: SparkSession,
+    folder: str,
+    model: Model,
+    samples: DataFrame,
+    environment: str,
+    model_version: str,
 ) -> Model:
-    """Save the forest that is to be served in ``models``, and describe it in ``model_info``."""
-    n_features = len(model.feature_names)
-    about = {
-        "environment": environment,
-        "model_version": model_version,
-        "dataset": WINE.table,
-        "description": f"Tells the {WINE.n_classes} wine classes apart by {n_features} features.",
-    }
-    described = replace(model, details={**model.details, **about})
-    saved = save_model(described, ModelStore(spark, folder), WINE.model_name)
-    description = about | {
+    """Save the forest of ``samples`` in ``models``, under the version that its changes call for."""
+    release = model.with_details(environment=environment, model_version=model_version)
+    store = ModelStore(spark, folder)
+    saved = publish(with_provenance(release, WINE, samples), store, WINE.model_name).model
+    describe_release(spark, folder, saved.with_details(**release.details))
+    return saved
+
+
+def describe_release(spark: SparkSession, folder: str, saved: Model) -> None:
+    """Add a published forest to ``model_info``, unless it is described there in the same words."""
+    about = ("environment", "model_version", "dataset", "description")
+    description = {name: saved.details[name] for name in about} | {
         "run_id": saved.run_id,
         "published_at": saved.saved_at,
         "model_type": saved.algorithm,
-        "features_count": n_features,
+        "features_count": len(saved.feature_names),
         "feature_names": saved.feature_names,
     }
-    Table(spark, f"{folder}/model_info", DESCRIPTION_SCHEMA).append_records([description])
-    return saved
+    table = Table(spark, f"{folder}/model_info", DESCRIPTION_SCHEMA)
+    same_run = table.read().where(F.col("run_id") == saved.run_id)
+    if not table.exists() or description not in same_run.toArrow().to_pylist():
+        table.append_records([description])
 
 
 def wine_train_and_serve(
@@ -77,6 +85,7 @@ def wine_train_and_serve(
     output_dir: str | None = None,
     environment: str = DEFAULT_ENVIRONMENT,
     model_version: str = DEFAULT_RELEASE,
+    forest: Forest = Forest(),
 ) -> DataFrame:
     """Train the forest once on all samples, then validate, score and answer every request.
 
@@ -85,8 +94,8 @@ def wine_train_and_serve(
     """
     folder = output_folder(spark, output_dir)
     samples = training_rows(spark, data_dir, WINE)
-    forest = fit_forest(training_set(samples, WINE, samples.count()))
-    model = publish_forest(spark, folder, forest, environment, model_version)
+    fitted = fit_forest(training_set(samples, WINE, samples.count()), forest)
+    model = publish_forest(spark, folder, fitted, samples, environment, model_version)
     class_names = read_table(spark, data_dir, "class_names")
     answers = answer_requests(distinct_requests(spark, data_dir), WINE.features, model, class_names)
     responses = Table(spark, f"{folder}/responses").replace(answers)

@@ -1,31 +1,44 @@
 """Saved models, found by name and version or by the id of the run that trained them."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import fields, replace
 from datetime import UTC, datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.versions import FIRST_VERSION, Version, version_order
-from modelyard.model import Model
-from modelyard.session import local_frame
+from modelyard.model import MAX_NODES, NODE_COLUMNS, Model, ModelTooLarge, node_table
+from modelyard.session import arrow_table, local_frame
 from modelyard.sources.inputs import SCHEMAS, table_path
 from modelyard.sources.tables import Table
 
 SCHEMA = f"{SCHEMAS['saved_models']}, details map<string,string>, save_number bigint"
 
-# Loaded models are sent to every task that scores with them, so what one call may load is limited.
-# The largest forest that the library can fit has 100 trees of 2,047 nodes; this is room for twelve.
-MAX_NODES = 2_500_000
+# A job that compares all versions has an expression for each.
 MAX_VERSIONS = 256
 
+# The earlier models count as saved before all others.
+SAVE_NUMBER = "coalesce(save_number, -1L)"
+
 
 class ModelNotFound(LookupError):
     """The store has no such version or run."""
 
 
+class Save(NamedTuple):
+    """Where a model is in the store, and how large it is."""
+
+    model_version: str | None
+    saved_at: datetime
+    run_id: str
+    save_number: int
+    n_nodes: int
+
+
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
@@ -65,11 +78,14 @@ class ModelStore:
             if model.model_version is not None:
                 Version.parse(model.model_version)
         number = self.table.next_number()
-        self.table.append_records(
+        records = (
             {field.name: getattr(model, field.name) for field in fields(Model)}
-            | {"details": list(model.details.items()), "save_number": number}
+            | {"nodes": None, "details": list(model.details.items()), "save_number": number}
             for model in saved
         )
+        rows = arrow_table(records, self.table.schema)
+        nodes = pa.chunked_array(map(_as_list, saved), pa.list_(pa.struct(NODE_COLUMNS)))
+        self.table.append_records(rows.drop_columns("nodes").append_column("nodes", nodes))
         return saved
 
     def save_table(self, models: DataFrame, version: str) -> None:
@@ -91,7 +107,7 @@ class ModelStore:
         wanted = _versioned(name)
         if version is not None:
             wanted &= F.col("model_version") == version
-        return next(iter(self._fetch(wanted, limit=1)), None)
+        return self._newest(wanted)
 
     def load(self, name: str, version: str | None = None) -> Model:
         model = self.find(name, version)
@@ -100,34 +116,67 @@ class ModelStore:
         return model
 
     def load_run(self, run_id: str) -> Model:
-        for model in self._fetch(F.col("run_id") == run_id, limit=1):
-            return model
-        raise ModelNotFound(f"The store has no model from the run {run_id!r}.")
+        model = self._newest(F.col("run_id") == run_id)
+        if model is None:
+            raise ModelNotFound(f"The store has no model from the run {run_id!r}.")
+        return model
+
+    def versions(self, name: str) -> list[Save]:
+        """The last save of each version, from the lowest to the highest. No model is loaded."""
+        save = F.expr(f"struct({SAVE_NUMBER} AS save_number, run_id, saved_at, {_N_NODES})")
+        last = self.rows().where(_versioned(name)).groupBy("model_version").agg(F.max(save).alias("s"))
+        saves = (Save(**row) for row in last.select("model_version", "s.*").toArrow().to_pylist())
+        return sorted(saves, key=lambda save: Version.parse(save.model_version))
 
     def run_ids(self, name: str) -> dict[str, str]:
-        """The run behind each version of a model. No model is loaded."""
-        versions = self.rows().where(_versioned(name)).groupBy("model_version")
-        last_save = F.max(F.struct("save_number", "run_id"))["run_id"]
-        return dict(versions.agg(last_save).collect())
+        """The run behind each version of a model."""
+        return {save.model_version: save.run_id for save in self.versions(name)}
 
     def load_versions(self, name: str) -> list[Model]:
         """All versions of a model, from the lowest to the highest."""
-        saves = self._fetch(_versioned(name), limit=MAX_VERSIONS + 1)
+        saves = self.versions(name)
         if len(saves) > MAX_VERSIONS:
-            raise ValueError(f"{name!r} has over {MAX_VERSIONS} saves, too many to use at once.")
-        return list({model.model_version: model for model in reversed(saves)}.values())
-
-    def _fetch(self, wanted: Column, limit: int) -> list[Model]:
+            raise ValueError(f"{name!r} has over {MAX_VERSIONS} versions, too many to use at once.")
+        return self.load_saves(name, saves)
+
+    def load_saves(self, name: str, saves: Sequence[Save]) -> list[Model]:
+        """Exactly these models, in this order. Their size is checked before any is read."""
+        if sum(save.n_nodes for save in saves) > MAX_NODES:
+            raise ModelTooLarge(f"With over {MAX_NODES} nodes in all, this is too large to load.")
+        if not saves:
+            return []
+        keys = [f"{save.save_number} {save.model_version}" for save in saves]
+        rows = self.rows().where(_versioned(name) & F.col("run_id").isin([s.run_id for s in saves]))
+        key = F.concat_ws(" ", F.expr(SAVE_NUMBER), "model_version")
+        models = {model.model_version: model for model in _models(rows.where(key.isin(keys)))}
+        return [models[save.model_version] for save in saves]
+
+    def _newest(self, wanted: Column) -> Model | None:
         newest_first = (version_order("model_version").desc(), F.desc_nulls_last("save_number"))
-        so_far = Window.partitionBy("model_name").orderBy(*newest_first)
-        too_large = F.sum(F.size("nodes")).over(so_far) > MAX_NODES
-        refusal = F.raise_error(f"With over {MAX_NODES} nodes in all, this is too large to load.")
-        chosen = self.rows().where(wanted).orderBy(*newest_first).limit(limit)
-        checked = chosen.withColumn("nodes", F.when(too_large, refusal).otherwise(F.col("nodes")))
-        return [
-            Model(**record | {"details": dict(record["details"] or ())})
-            for record in checked.drop("save_number").toArrow().to_pylist()
-        ]
+        refusal = F.raise_error(f"With over {MAX_NODES} nodes, this model is too large to load.")
+        nodes = F.when(F.size("nodes") > MAX_NODES, refusal).otherwise(F.col("nodes"))
+        newest = self.rows().where(wanted).orderBy(*newest_first).limit(1)
+        return next(iter(_models(newest.withColumn("nodes", nodes))), None)
+
+
+_N_NODES = "coalesce(size(nodes.tree), 0) AS n_nodes"
+
+
+def _as_list(model: Model) -> pa.ListArray:
+    nodes = pa.StructArray.from_arrays(
+        [column.combine_chunks() for column in model.nodes.columns], fields=list(NODE_COLUMNS)
+    )
+    return pa.ListArray.from_arrays([0, len(nodes)], nodes)
+
+
+def _models(rows: DataFrame) -> list[Model]:
+    stored = rows.drop("save_number").toArrow()
+    models = []
+    for record, nodes in zip(stored.drop_columns("nodes").to_pylist(), stored["nodes"]):
+        table = pa.Table.from_struct_array(nodes.values) if nodes.is_valid else node_table()
+        details = dict(record.pop("details") or ())
+        models.append(Model(**record, nodes=table.cast(NODE_COLUMNS), details=details))
+    return models
 
 
 def _versioned(name: str) -> Column:

@@ -1,7 +1,6 @@
 """Answering the stream of wine requests, each exactly once however late or often it arrives."""
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +9,18 @@ from modelyard.datasets import MIN_ACCURACY, WINE
 from modelyard.functions.versions import FIRST_VERSION
 from modelyard.model import Model
 from modelyard.operators.requests import answer_requests, response_schema
-from modelyard.operators.scoring import choose_by_time, predict_routed
-from modelyard.operators.trees import fit_forest, training_set
+from modelyard.operators.routing import VersionRouter
+from modelyard.operators.trees import Forest, fit_forest, training_set
 from modelyard.operators.versioning import DEFAULT_ENVIRONMENT
 from modelyard.plans.prepared import only_scorable, parse_wine_requests, training_rows
-from modelyard.plans.wine.serving import DEFAULT_RELEASE, RESPONSE_COLUMNS, publish_forest
+from modelyard.plans.wine.serving import (
+    DEFAULT_RELEASE,
+    RESPONSE_COLUMNS,
+    describe_release,
+    publish_forest,
+)
 from modelyard.plans.wine.training import check_release, fit_on_holdout
-from modelyard.session import output_folder
+from modelyard.session import cached, output_folder
 from modelyard.sources.inputs import read_table, table_path
 from modelyard.sources.model_store import ModelStore, open_store
 from modelyard.sources.tables import Table
@@ -74,6 +78,7 @@ def wine_release_and_serve(
     environment: str = DEFAULT_ENVIRONMENT,
     model_version: str = DEFAULT_RELEASE,
     pacing: Pacing = Pacing(),
+    forest: Forest = Forest(),
 ) -> DataFrame:
     """Gate a forest on a holdout, refit it on all samples, publish it and answer the stream.
 
@@ -84,9 +89,11 @@ def wine_release_and_serve(
     store = ModelStore(spark, folder)
     if store.table.exists():
         model = store.load(WINE.model_name)
+        describe_release(spark, folder, model)
     else:
-        forest = _release(spark, training_rows(spark, data_dir, WINE), folder, threshold)
-        model = forest and publish_forest(spark, folder, forest, environment, model_version)
+        samples = training_rows(spark, data_dir, WINE)
+        model = _release(spark, samples, folder, threshold, forest)
+        model = model and publish_forest(spark, folder, model, samples, environment, model_version)
     if model is not None:
         _serve(spark, data_dir, folder, model, echo_input=False, pacing=pacing)
     details = model.details if model else {}
@@ -99,10 +106,10 @@ def wine_release_and_serve(
 
 
 def _release(
-    spark: SparkSession, samples: DataFrame, folder: str, threshold: float
+    spark: SparkSession, samples: DataFrame, folder: str, threshold: float, forest: Forest
 ) -> Model | None:
     """The forest of all samples, if the forest of the train rows passes every gate."""
-    evaluated, split = fit_on_holdout(samples)
+    evaluated, split = fit_on_holdout(samples, forest)
     gates = check_release(spark, folder, evaluated, split, threshold).collect()
     failed = [gate["gate"] for gate in gates if not gate["passed"]]
     if failed:
@@ -110,8 +117,8 @@ def _release(
         return None
     accuracy = next(gate["observed"] for gate in gates if gate["gate"] == "min_accuracy")
     n_fitted = split.n_train + split.n_test
-    details = {"n_fitted": str(n_fitted), "holdout_accuracy": repr(accuracy)}
-    return replace(fit_forest(training_set(samples, WINE, n_fitted)), details=details)
+    model = fit_forest(training_set(samples, WINE, n_fitted), forest)
+    return model.with_details(n_fitted=n_fitted, holdout_accuracy=accuracy)
 
 
 def stream_score_current_version(
@@ -124,16 +131,17 @@ def stream_score_current_version(
     """Score each scorable request with the version that was current when it was received.
 
     Appends to ``scores``. Every batch looks at ``saved_models`` and ``store`` afresh, so a newly
-    saved version takes over without a stop.
+    saved version takes over without a stop. It loads only the versions that its requests need.
     """
     folder = output_folder(spark, output_dir)
     models = ModelStore(spark, store, table_path(data_dir, "saved_models"))
+    router = VersionRouter(models, WINE.model_name)
     scores = Table(spark, f"{folder}/scores", SCORES_SCHEMA)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        versions = models.load_versions(WINE.model_name)
-        scored = predict_routed(versions, choose_by_time(versions, "received_at"), batch)
-        scores.append(scored.withColumn("confidence", F.array_max("probabilities")), batch_id)
+        with cached(batch) as requests:
+            scored = router.predict(requests, "received_at")
+            scores.append(scored.withColumn("confidence", F.array_max("probabilities")), batch_id)
 
     parsed = parse_wine_requests(pacing.read(spark, data_dir, "wine_requests"), "received_at")
     run_batches(only_scorable(parsed), score, folder, pacing)

@@ -29,6 +29,8 @@ class Stopped(Exception):
 
 def sample_data(scale: str) -> str:
     """The folder of sample tables at a scale such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -11,10 +11,11 @@ import pytest
 
 from modelyard import plans, streaming
 from modelyard.datasets import ALL_WINE, TUMOR, WINE
-from modelyard.model import BOOSTED, Model
+from modelyard.model import BOOSTED, Model, node_table
 from modelyard.operators import tuning
 from modelyard.operators.runs import summarize_runs
 from modelyard.operators.scoring import predict
+from modelyard.operators.trees import Forest
 from modelyard.sources.model_store import ModelStore
 from modelyard.sources.run_log import read_run_log
 from modelyard.sources.tables import Table
@@ -130,7 +131,7 @@ def test_sweep_records_runs_that_reload_with_their_accuracy(spark, small, out):
     for run in first:
         model = ModelStore(spark, out).load_run(run["run_id"])
         scored = by_key(predict(model, samples), TUMOR.key)
-        assert len(model.ensemble.trees) == run["estimators"]
+        assert len(model.ensemble.roots) == run["estimators"]
         assert sum(scored[key]["prediction"] == y for key, y in labels.items()) == run["n_correct"]
         assert before[run["run_id"]]["accuracy"] == run["n_correct"] / len(labels)
 
@@ -144,7 +145,7 @@ def test_sweep_records_runs_that_reload_with_their_accuracy(spark, small, out):
 
 def test_a_bad_measurement_voids_a_sample_even_if_the_model_ignores_it(spark, tmp_path, out):
     leaf = {"tree": 0, "node": 0, "leaf": [1.0]}
-    ModelStore(spark, out).save([Model(BOOSTED, ["f00"], nodes=[leaf], run_id="narrow")])
+    ModelStore(spark, out).save([Model(BOOSTED, ["f00"], nodes=node_table([leaf]), run_id="narrow")])
     sound = dict.fromkeys(TUMOR.features, 1.0)
     samples = [sound | {"sample_id": 1}, sound | {"sample_id": 2, "f29": math.inf}]
     data_dir = make_tables(tmp_path / "data", tumor_samples=samples)
@@ -247,3 +248,41 @@ def test_wine_retraining_leaves_a_good_forest_alone(spark, small, out):
         False,
     ]
     assert not ModelStore(spark, out).table.exists()
+
+
+def test_a_stop_after_the_save_still_describes_the_release(spark, small, out, stop_after):
+    stop_after("models")
+    with pytest.raises(Stopped):
+        streaming.wine_release_and_serve(spark, small, out, forest=Forest(n_trees=10))
+    for _ in range(2):
+        streaming.wine_release_and_serve(spark, small, out)
+    (about,) = records(Table(spark, f"{out}/model_info").read())
+    assert about["run_id"] == ModelStore(spark, out).load("wine").run_id
+
+
+def test_a_served_forest_takes_its_version_from_what_changed(spark, small, out):
+    for n_trees in (2, 2, 3):
+        plans.wine_train_and_serve(spark, small, out, forest=Forest(n_trees=n_trees))
+    described = by_key(plans.model_store_describe(spark, small, out), "model_version")
+    assert {version: row["is_current"] for version, row in described.items()} == {
+        "v1.0": False,
+        "v1.1": True,
+    }
+    assert all(row["dataset"] == "wine_samples" and row["description"] for row in described.values())
+
+
+def test_the_standard_sweep_is_accurate_and_scans_the_samples_once(spark, medium, monkeypatch):
+    searched = []
+
+    def search(split, *arguments, real=tuning.grid_search):
+        searched.append(split.rows.inputFiles())
+        return real(split, *arguments)
+
+    monkeypatch.setattr("modelyard.plans.tumor.training.grid_search", search)
+    runs = [run for _, run in sorted(by_key(plans.tumor_sweep_and_track(spark, medium), "run_seq").items())]
+    assert [(run["estimators"], run["max_depth"], run["learning_rate"]) for run in runs] == [
+        (estimators, depth, rate) for estimators in (32, 128) for depth in (3, 7) for rate in (0.1, 1.0)
+    ]
+    accuracies = [run["accuracy"] for run in runs]
+    assert min(accuracies) >= 0.85 and max(accuracies) >= 0.88
+    assert searched == [[]]

@@ -3,16 +3,19 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from modelyard.datasets import TUMOR, WINE
-from modelyard.model import FOREST, Model
+from modelyard.datasets import TUMOR, WINE, Dataset
+from modelyard.model import FOREST, Model, ModelTooLarge, node_table
+from modelyard.operators import trees
 from modelyard.operators.features import assemble_features
-from modelyard.operators.scoring import predict_proba, predict_routed
-from modelyard.operators.trees import fit_boosted, fit_forest, training_set
+from modelyard.operators.scoring import predict, predict_proba, predict_routed
+from modelyard.operators.trees import Forest, fit_boosted, fit_forest, training_set
 from modelyard.plans.prepared import training_rows
 from modelyard.session import local_frame
 from modelyard.sources.model_store import open_store
@@ -49,8 +52,8 @@ def assert_scores_like(spark_model, model, rows):
 
 def test_forest_scores_like_spark_ml(spark, small, spark_models):
     rows, train = prepared(spark, small, WINE)
-    model = fit_forest(train, n_trees=10)
-    assert len(model.ensemble.trees) == 10
+    model = fit_forest(train, Forest(n_trees=10))
+    assert len(model.ensemble.roots) == 10
     assert_scores_like(spark_models[0], model, rows)
 
 
@@ -68,20 +71,20 @@ def test_fit_ignores_ids_and_layout(spark, small):
     again = training_set(moved, WINE, moved.count())
 
     def shape(model):
-        return sorted(model.nodes, key=lambda node: (node["tree"], node["node"]))
+        return sorted(records(model.nodes), key=lambda node: (node["tree"], node["node"]))
 
-    assert shape(fit_forest(train, n_trees=5)) == shape(fit_forest(again, n_trees=5))
+    assert shape(fit_forest(train, Forest(n_trees=5))) == shape(fit_forest(again, Forest(n_trees=5)))
 
 
 def test_one_class_only_still_gives_all_probabilities(spark, small):
     rows = training_rows(spark, small, WINE).where("label = 1")
-    model = fit_forest(training_set(rows, WINE, rows.count()), n_trees=3)
+    model = fit_forest(training_set(rows, WINE, rows.count()), Forest(n_trees=3))
     scored = records(predict_proba(model, rows))
     assert {tuple(row["probabilities"]) for row in scored} == {(0, 1, 0)}
 
 
 def walk(model, values):
-    nodes = {(node["tree"], node["node"]): node for node in model.nodes}
+    nodes = {(node["tree"], node["node"]): node for node in records(model.nodes)}
     leaves = []
     for tree in sorted({tree for tree, _ in nodes}):
         node = nodes[tree, 0]
@@ -98,7 +101,7 @@ def test_each_row_goes_through_its_own_model_and_thresholds_go_left(spark, small
     rows = [
         base | {model.feature_names[node["feature"]]: value, "choice": number}
         for number, model in enumerate(models)
-        for node in model.nodes[:12]
+        for node in records(model.nodes[:12])
         if node["leaf"] is None
         for value in (node["threshold"], math.nextafter(node["threshold"], INF))
     ]
@@ -111,7 +114,7 @@ def test_each_row_goes_through_its_own_model_and_thresholds_go_left(spark, small
 def test_ties_go_to_the_lowest_class_and_unusable_inputs_get_nothing(spark):
     leaf = {"tree": 0, "node": 0, "feature": None, "leaf": [0.0, 0.5, 0.5]}
     rows = local_frame(spark, [{"x": x} for x in (1.0, None, NAN, -INF)], "x double")
-    scored = records(predict_proba(Model(FOREST, ["x"], nodes=[leaf]), rows))
+    scored = records(predict_proba(Model(FOREST, ["x"], nodes=node_table([leaf])), rows))
     assert [row["prediction"] for row in scored] == [1, None, None, None]
     assert [row["probabilities"] for row in scored[1:]] == [None] * 3
 
@@ -127,5 +130,53 @@ def test_tree_with_more_leaves_than_a_byte_can_number(spark):
         middle = (i + 1 - 2**level + 0.5) * 2 ** (depth - level) - 0.5
         children = {"left_node": 2 * i + 1, "right_node": 2 * i + 2}
         nodes.append({"tree": 0, "node": i, "feature": 0, "threshold": middle} | children)
-    scored = predict_proba(Model(FOREST, ["id"], nodes=nodes), spark.range(2**depth))
+    scored = predict_proba(Model(FOREST, ["id"], nodes=node_table(nodes)), spark.range(2**depth))
     assert all(row["probabilities"][1] == row["id"] for row in records(scored))
+
+
+POINTS = Dataset("points", "points", "id", ("x", "y"), "label", n_classes=3)
+
+
+def fit_points(spark, x, y, label, settings):
+    rows = spark.createDataFrame(pd.DataFrame({"x": x, "y": y, "label": label}))
+    return rows, fit_forest(training_set(rows, POINTS, len(label)), settings)
+
+
+@pytest.mark.parametrize("max_rows", [100_000, 3_000])
+def test_a_rare_class_is_learnt_with_and_without_sampling(spark, max_rows):
+    label = np.append(np.arange(39_985) % 2, [2] * 15)
+    noise = np.random.default_rng(1).integers(0, 4, (2, len(label)))
+    x, y = label * 10.0 + noise
+    rows, model = fit_points(spark, x, y, label, Forest(n_trees=10, max_rows=max_rows))
+    assert [row["prediction"] for row in records(predict(model, rows.where("label = 2")))] == [2] * 15
+
+
+def test_copies_of_separable_points_leave_no_doubt(spark):
+    label = np.arange(30_000) % 3
+    rows, model = fit_points(spark, label * 1.0, label * 2.0, label, Forest(n_trees=20))
+    for row in records(predict_proba(model, rows.distinct())):
+        assert row["probabilities"][row["label"]] == 1
+
+
+def test_the_number_of_cores_does_not_reach_the_model(spark, monkeypatch):
+    x, y = np.random.default_rng(2).normal(size=(2, 20_000))
+    models = []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        models.append(fit_points(spark, x, y, (x + y > 0) * 1, Forest(n_trees=2))[1])
+    assert models[0].nodes == models[1].nodes
+
+
+def test_the_sample_keeps_to_its_bound_and_weights_restore_the_classes(spark):
+    rows = spark.range(30_000).selectExpr("double(id) AS x", "0D AS y", "int(id < 300) AS label")
+    sample = trees._single_rows(training_set(rows, POINTS, 30_000), Forest(max_rows=2_000))
+    per_class = by_key(sample.groupBy("label").agg(F.count("*"), F.sum("weight")), "label")
+    assert per_class[1]["count(1)"] == per_class[1]["sum(weight)"] == 300
+    assert per_class[0]["count(1)"] == pytest.approx(1_700, rel=0.1)
+    assert per_class[0]["sum(weight)"] == pytest.approx(29_700, rel=0.1)
+
+
+def test_an_oversized_forest_is_refused_and_never_shrunk(spark, small, monkeypatch):
+    monkeypatch.setattr(trees, "MAX_NODES", 10)
+    with pytest.raises(ModelTooLarge, match="fewer trees"):
+        fit_forest(prepared(spark, small, WINE)[1], Forest(n_trees=2))
