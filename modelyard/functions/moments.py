@@ -12,30 +12,84 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Relative sizes below this are noise of the sums: a constant column, or collinear ones.
 NOISE = 1e-12
 
+# Sums of products square the condition of a fit. Beyond this they leave it under eight digits.
+MAX_CONDITION = 1e8
+
+
+def _covariance(sums: Sequence[float], size: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """Count, mean and covariance, from the upper triangle of the summed products of (1, z...)."""
+    upper = np.zeros((size + 1, size + 1))
+    upper[np.triu_indices(size + 1)] = sums
+    n = int(upper[0, 0])
+    products = (upper + np.triu(upper, 1).T) / max(n, 1)
+    mean = products[0, 1:]
+    covariance = products[1:, 1:] - np.outer(mean, mean)
+    varies = np.diag(covariance) > NOISE * np.diag(products)[1:]
+    return n, mean, covariance * np.outer(varies, varies)
+
+
+def _principal_axes(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The columns' deviations, and the eigenvalues and eigenvectors of their correlation."""
+    deviations = np.sqrt(np.diag(covariance))
+    scale = np.where(deviations > 0, deviations, 1.0)
+    return deviations, *np.linalg.eigh(covariance / np.outer(scale, scale))
+
+
+def better_axes(sums: Sequence[float], size: int) -> np.ndarray | None:
+    """Axes along which the rows should be summed again, or None if ``sums`` are good enough.
+
+    One huge row makes its columns look collinear, and the products lose what all other rows say.
+    Along the principal axes that row is large in one column only, and the others keep their digits.
+    """
+    deviations, spreads, axes = _principal_axes(_covariance(sums, size)[2])
+    varying = spreads[np.count_nonzero(deviations == 0) :]
+    if not len(varying) or varying[0] * MAX_CONDITION > varying[-1]:
+        return None
+    return axes.T / np.where(deviations > 0, deviations, 1.0)
+
 
 class Moments:
     """All that a linear model needs to know about a set of rows, however many they are.
 
-    ``sums`` is the upper triangle, row by row, of the summed products of the vector
-    (1, features..., label), where features and label are measured from ``origin``.
+    The columns are the features and then the label. Their covariance is ``factor.T @ factor``;
+    keeping the factor rather than the product keeps twice the digits.
     """
 
-    def __init__(self, sums: Sequence[float], origin: Sequence[float]):
-        self.sums = np.asarray(sums, dtype=np.float64)
-        self.origin = np.asarray(origin, dtype=np.float64)
-        size = len(self.origin) + 1
-        upper = np.zeros((size, size))
-        upper[np.triu_indices(size)] = self.sums
-        self.n = int(upper[0, 0])
-        products = (upper + np.triu(upper, 1).T) / max(self.n, 1)
-        offset = products[0, 1:]
-        covariance = products[1:, 1:] - np.outer(offset, offset)
-        self.varies = np.diag(covariance) > NOISE * np.diag(products)[1:]
-        self.covariance = covariance * np.outer(self.varies, self.varies)
-        self.mean = self.origin + offset
+    def __init__(self, n: int, mean: Sequence[float], factor: Sequence[float] | np.ndarray):
+        self.n = n
+        self.mean = np.asarray(mean, dtype=np.float64)
+        self.factor = np.asarray(factor, dtype=np.float64).reshape(-1, len(self.mean))
+
+    @classmethod
+    def from_sums(
+        cls, sums: Sequence[float], origin: Sequence[float], axes: np.ndarray | None = None
+    ) -> "Moments":
+        """From the summed products of (1, z...), where z is a row less ``origin``, along ``axes``."""
+        n, offset, covariance = _covariance(sums, len(origin))
+        deviations, spreads, principal = _principal_axes(covariance)
+        factor = np.sqrt(np.where(spreads > NOISE, spreads, 0))[:, None] * principal.T * deviations
+        if axes is not None:
+            back = np.linalg.inv(axes)
+            offset, factor = back @ offset, factor @ back.T
+            # Turning back leaves a trace of rounding in a constant column.
+            scale = np.linalg.norm(back, axis=1)
+            factor[:, np.linalg.norm(factor, axis=0) < NOISE * scale] = 0
+        return cls(n, origin + offset, factor)
+
+    @classmethod
+    def unpacked(cls, values: Sequence[float], size: int) -> "Moments":
+        return cls(int(values[0]), values[1 : size + 1], values[size + 1 :])
+
+    def packed(self) -> np.ndarray:
+        """All of it as one array, to be stored in a column."""
+        return np.concatenate([[self.n], self.mean, self.factor.ravel()])
 
     def __add__(self, other: "Moments") -> "Moments":
-        return Moments(self.sums + other.sums, self.origin)
+        n = self.n + other.n
+        ours, theirs = self.n / n, other.n / n
+        apart = other.mean - self.mean
+        parts = [self.factor * ours**0.5, other.factor * theirs**0.5, apart * (ours * theirs) ** 0.5]
+        return Moments(n, self.mean + theirs * apart, np.linalg.qr(np.vstack(parts), mode="r"))
 
     def solve(self, k: int | None = None) -> tuple[float, np.ndarray]:
         """Intercept and coefficients of the fit on the first ``k`` features, by default all.
@@ -43,10 +97,10 @@ class Moments:
         Features are scaled to equal variance first, so that collinear ones share their weight
         whatever their units.
         """
-        k = len(self.origin) - 1 if k is None else k
-        scale = np.where(self.varies[:k], np.sqrt(np.diag(self.covariance)[:k]), 1.0)
-        correlation = self.covariance[:k, :k] / np.outer(scale, scale)
-        scaled = np.linalg.lstsq(correlation, self.covariance[:k, -1] / scale, rcond=NOISE)[0]
+        k = len(self.mean) - 1 if k is None else k
+        deviations = np.linalg.norm(self.factor[:, :k], axis=0)
+        scale = np.where(deviations > 0, deviations, 1.0)
+        scaled = np.linalg.lstsq(self.factor[:, :k] / scale, self.factor[:, -1], rcond=10 * NOISE)[0]
         coefficients = scaled / scale
         return float(self.mean[-1] - self.mean[:k] @ coefficients), coefficients
 
@@ -54,10 +108,9 @@ class Moments:
         """The mean squared error on these rows of any linear model of all the features."""
         weights = np.append(coefficients, -1.0)
         bias = intercept + self.mean @ weights
-        return float(max(weights @ self.covariance @ weights, 0.0) + bias * bias)
+        return float(np.sum((self.factor @ weights) ** 2) + bias * bias)
 
     def r2(self, intercept: float, coefficients: Sequence[float]) -> float | None:
         """That model's R-squared on these rows; None if their label doesn't vary."""
-        if not self.varies[-1]:
-            return None
-        return 1 - self.mse(intercept, coefficients) / float(self.covariance[-1, -1])
+        variance = float(np.sum(self.factor[:, -1] ** 2))
+        return 1 - self.mse(intercept, coefficients) / variance if variance else None

@@ -9,14 +9,16 @@ from collections.abc import Sequence
 from itertools import combinations_with_replacement
 from statistics import median_low
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.moments import Moments
+from modelyard.functions.moments import Moments, better_axes
 from modelyard.functions.sql_text import array_of, double_literal, quoted
 from modelyard.model import LINEAR, Model
-from modelyard.session import local_frame
+from modelyard.operators.rows import look_up
+from modelyard.session import checkpointed, local_frame
 
 ORIGIN_ROWS = 15
 
@@ -27,36 +29,84 @@ def typical_values(rows: DataFrame, columns: Sequence[str]) -> list[float]:
     return [float(median_low(values)) for values in zip(*some)] or [0.0] * len(columns)
 
 
-def sums_of_products(
-    rows: DataFrame, columns: Sequence[str], origin: Sequence[float], by: Sequence[str] = ()
-) -> DataFrame:
-    """Per group, the array ``sums`` of ``Moments``. ``columns`` are features, then the label."""
-    terms = [f"_z{position}" for position in range(len(columns))]
-    shifted = rows.selectExpr(
-        *map(quoted, by),
-        *(f"{quoted(c)} - {double_literal(o)} AS {z}" for c, o, z in zip(columns, origin, terms)),
-    )
+def _summed_products(rows: DataFrame, terms: Sequence[str], by: Sequence[str]) -> DataFrame:
+    names = [f"_z{position}" for position in range(len(terms))]
+    named = rows.selectExpr(*map(quoted, by), *(f"{t} AS {z}" for t, z in zip(terms, names)))
     sums = [
         "double(count(*))",
-        *(f"sum({z})" for z in terms),
-        *(f"sum({a} * {b})" for a, b in combinations_with_replacement(terms, 2)),
+        *(f"sum({z})" for z in names),
+        *(f"sum({a} * {b})" for a, b in combinations_with_replacement(names, 2)),
     ]
-    return shifted.groupBy(*by).agg(F.expr(array_of(sums)).alias("sums")).where("sums[0] > 0")
+    return named.groupBy(*by).agg(F.expr(array_of(sums)).alias("sums")).where("sums[0] > 0")
+
+
+def _shifted(columns: Sequence[str], origin: Sequence[float]) -> list[str]:
+    return [f"({quoted(name)} - {double_literal(value)})" for name, value in zip(columns, origin)]
+
+
+def moments_per_group(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """For any number of groups: ``by`` and the packed ``moments``.
+
+    It is ``collect_moments`` with the small algebra on the executors. Cache costly rows first.
+    """
+    origin, size = typical_values(rows, columns), len(columns)
+
+    @F.arrow_udf("array<double>")
+    def axes_of(sums: pa.Array) -> pa.Array:
+        found = (better_axes(own, size) for own in sums.to_pylist())
+        return pa.array([None if axes is None else axes.ravel() for axes in found], sums.type)
+
+    @F.arrow_udf("array<double>")
+    def moments_of(sums: pa.Array, axes: pa.Array) -> pa.Array:
+        packed = []
+        for own, its_axes in zip(sums.to_pylist(), axes.to_pylist()):
+            moments = Moments.from_sums(own, origin, its_axes and np.reshape(its_axes, (size, size)))
+            packed.append(moments.packed())
+        return pa.array(packed, sums.type)
+
+    first = _summed_products(rows, _shifted(columns, origin), by)
+    groups = checkpointed(first.withColumn("_axes", axes_of("sums")))
+    unsure = groups.where(F.col("_axes").isNotNull()).drop("sums")
+    if not unsure.isEmpty():
+        again = _along_axes(rows, unsure, columns, origin, by)
+        groups = groups.where(F.col("_axes").isNull()).unionByName(look_up(again, unsure, by))
+    return groups.select(*by, moments_of("sums", "_axes").alias("moments"))
+
+
+def _along_axes(
+    rows: DataFrame, axes: DataFrame, columns: Sequence[str], origin: Sequence[float], by: Sequence[str]
+) -> DataFrame:
+    """The sums of the groups in ``axes``, each taken along its own ``_axes``."""
+    shifted, size = _shifted(columns, origin), len(columns)
+    terms = [
+        " + ".join(f"_axes[{axis * size + place}] * {value}" for place, value in enumerate(shifted))
+        for axis in range(size)
+    ]
+    return _summed_products(look_up(rows, axes, by, "inner"), terms, by)
 
 
 def collect_moments(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 ) -> dict[tuple, Moments]:
-    """The moments of a few groups, such as months, by their values of ``by``."""
-    origin = typical_values(rows, columns)
-    groups = sums_of_products(rows, columns, origin, by).collect()
-    return {tuple(group[:-1]): Moments(group["sums"], origin) for group in groups}
+    """The moments of a few groups, such as months, by their values of ``by``.
 
-
-def add_groups(groups: DataFrame, column: str, origin: Sequence[float]) -> Moments:
-    """The moments of all groups together, from their sums in ``column``."""
-    totals = groups.select(F.posexplode(column)).groupBy("pos").sum("col").collect()
-    return Moments([total for _, total in sorted(totals)] or 0.0, origin)
+    ``columns`` are the features, then the label. It takes one pass, and a second one over the
+    groups whose sums have lost too many digits.
+    """
+    origin, keys = typical_values(rows, columns), ["_all", *by]
+    rows = rows.withColumn("_all", F.lit(0))
+    first = _summed_products(rows, _shifted(columns, origin), keys)
+    sums = {tuple(group[:-1]): group["sums"] for group in first.collect()}
+    axes = {key: better_axes(own, len(columns)) for key, own in sums.items()}
+    unsure = [
+        {**dict(zip(keys, key)), "_axes": own.ravel()} for key, own in axes.items() if own is not None
+    ]
+    if unsure:
+        schema = first.withColumnRenamed("sums", "_axes").schema
+        table = F.broadcast(local_frame(rows.sparkSession, unsure, schema))
+        again = _along_axes(rows, table, columns, origin, keys).collect()
+        sums |= {tuple(group[:-1]): group["sums"] for group in again}
+    return {key[1:]: Moments.from_sums(own, origin, axes[key]) for key, own in sums.items()}
 
 
 def linear_model(moments: Moments, features: Sequence[str]) -> Model:
@@ -84,19 +134,17 @@ def coefficient_table(spark: SparkSession, model: Model | None, n_fitted: int) -
     return local_frame(spark, records, schema)
 
 
-def fit_each_group(
-    train_sums: str, test_sums: str, origin: Sequence[float], rival: Model
-) -> Column:
-    """Solve every row's own model on the executors, and try it and ``rival`` on its test sums.
+def fit_each_group(train_moments: str, test_moments: str, rival: Model) -> Column:
+    """Solve every row's own model on the executors, and try it and ``rival`` on its test moments.
 
     Gives a struct of ``intercept``, ``coefficients``, ``own_mse`` and ``rival_mse``. Both errors
     are null for a group without test rows.
     """
-    rival_weights = (rival.intercept, rival.coefficients)
+    rival_weights, size = (rival.intercept, rival.coefficients), len(rival.coefficients) + 1
 
     def solve(train: list[float], test: list[float] | None) -> dict:
-        intercept, coefficients = Moments(train, origin).solve()
-        holdout = test and Moments(test, origin)
+        intercept, coefficients = Moments.unpacked(train, size).solve()
+        holdout = test and Moments.unpacked(test, size)
         return {
             "intercept": intercept,
             "coefficients": coefficients.tolist(),
@@ -111,4 +159,4 @@ def fit_each_group(
         result = pa.struct(fit | {"own_mse": number, "rival_mse": number})
         return pa.array(map(solve, train.to_pylist(), test.to_pylist()), result)
 
-    return solve_all(train_sums, test_sums)
+    return solve_all(train_moments, test_moments)

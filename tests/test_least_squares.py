@@ -2,8 +2,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from modelyard.functions.moments import Moments
 from modelyard.model import LINEAR, Model
-from modelyard.operators.least_squares import collect_moments, fit_linear
+from modelyard.operators.least_squares import collect_moments, fit_linear, moments_per_group
 from modelyard.operators.scoring import predict, predict_each
 from tests.support import INF, by_key
 
@@ -76,3 +77,17 @@ def test_each_of_several_models_needs_only_its_own_inputs(spark):
     predictions = [scored[key]["prediction"] for key in sorted(scored)]
     assert predictions == [121.0, 2.5, None, 2.5, None, None]
     assert predict_each([], rows, "id").isEmpty()
+
+
+def test_one_huge_row_does_not_cost_the_others_their_digits(spark):
+    a, b, noise = np.random.default_rng(5).normal(size=(3, 5_000))
+    y, group = a - b + noise, np.arange(5_000) % 2
+    a[4_000] = b[4_000] = 1e8
+    rows, columns = frame(spark, a=a, b=b, y=y, group=group), ["a", "b", "y"]
+    assert mse_of(fit_linear(rows, ["a", "b"], "y"), rows) == pytest.approx(best_mse(y, a, b), rel=1e-7)
+
+    collected = collect_moments(rows, columns, ["group"])
+    for number, packed in moments_per_group(rows, columns, ["group"]).collect():
+        best = best_mse(*(values[group == number] for values in (y, a, b)))
+        for moments in (collected[number,], Moments.unpacked(packed, len(columns))):
+            assert moments.mse(*moments.solve()) == pytest.approx(best, rel=1e-7)
