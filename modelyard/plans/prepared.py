@@ -48,11 +48,10 @@ def judged_feed(feed: DataFrame) -> DataFrame:
 def parse_wine_requests(raw: DataFrame, *keep: Column | str) -> DataFrame:
     """``request_id``, ``keep`` and the parsed payload of each distinct request, also on a stream.
 
-    Parsing costs more than shuffling, so the copies go first. That also spreads the parsing evenly,
-    however the files are laid out.
+    Payloads are parsed where they are read, so only their numbers are shuffled to drop the copies.
     """
     narrow = raw.select("payload", "request_id", *keep)
-    return read_requests(each_once(narrow, "request_id"), WINE.features, narrow.columns[1:])
+    return each_once(read_requests(narrow, WINE.features, narrow.columns[1:]), "request_id")
 
 
 def only_scorable(requests: DataFrame) -> DataFrame:
@@ -69,10 +68,13 @@ def scorable_requests(spark: SparkSession, data_dir: str, *keep: Column | str) -
     return only_scorable(distinct_requests(spark, data_dir, *keep))
 
 
+def names_a_class() -> Column:
+    return F.col("label").isin(*range(WINE.n_classes))
+
+
 def wine_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that name one of the wine classes."""
-    feedback = read_table(spark, data_dir, "wine_feedback")
-    return feedback.where(F.col("label").isin(*range(WINE.n_classes)))
+    return read_table(spark, data_dir, "wine_feedback").where(names_a_class())
 
 
 def outcome_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from modelyard.datasets import WINE
 from modelyard.functions.numbers import finite, finite_or_null
 from modelyard.functions.periods import day_of
 from modelyard.operators.requests import FAILED, OK, REFUSED, judge_requests, read_requests
-from modelyard.operators.rows import each_once
+from modelyard.operators.rows import drop_copies
 from modelyard.plans.prepared import distinct_requests
 from modelyard.session import cached, in_parallel, output_folder
 from modelyard.sources.inputs import read_table
@@ -35,11 +35,11 @@ def requests_validate(
     """
     folder = output_folder(spark, output_dir)
     raw = read_table(spark, data_dir, "wine_requests")
-    parsed = read_requests(each_once(raw, "request_id"), WINE.features, raw.columns)
-    # Only a bad request takes its payload into the cache.
+    parsed = read_requests(raw, WINE.features, raw.columns)
+    # Only a bad request takes its payload into the shuffle.
     slim = parsed.withColumn("payload", F.when(~finite(*WINE.features), F.col("payload")))
     about = [column for column in raw.columns if column != "payload"]
-    with cached(slim) as requests:
+    with cached(drop_copies(slim, "request_id")) as requests:
         judged = judge_requests(requests, WINE.features)
         bad = judged.where(F.col("status") != OK).select(*about, "payload", "status", "errors")
         good = judged.where(F.col("status") == OK).select(*about, *WINE.features)
@@ -55,9 +55,9 @@ def requests_validate(
 def caller_request_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each caller's requests that are answered, refused or fail, and those sent again."""
     raw = read_table(spark, data_dir, "wine_requests")
-    stored = raw.groupBy("request_id", "caller_id", "received_at", "payload").count()
-    parsed = read_requests(stored, WINE.features, ["caller_id", "received_at", "count"])
-    requests = judge_requests(parsed, WINE.features)
+    about = ["request_id", "caller_id", "received_at"]
+    judged = judge_requests(read_requests(raw, WINE.features, about), WINE.features)
+    requests = judged.groupBy(*about, "status").count()
     is_error = F.col("status") != OK
     return requests.groupBy("caller_id").agg(
         F.count("*").alias("n_requests"),

@@ -67,6 +67,32 @@ def test_hand_picked_texts(spark):
     assert_read_like_python(spark, PAYLOADS)
 
 
+def test_texts_beyond_the_limits_of_the_parser(spark):
+    digits, key, good = "1" * 1500, "k" * 60_000, wine_payload()[1:]
+    extras = [
+        f'"n": {digits}',
+        f'"n": 0.{digits}e-5',
+        f'"n": 0{digits}',
+        f"{digits}: 1",
+        f'"{key}": 1',
+        f'"{key}": 1, "{key}x": 2',
+        f'"{key}": 1, "\\u006b{key[1:]}": 2',
+        '"deep": ' + "[" * 1200 + "]" * 1200,
+        '"deep": ' + '[1, {"a": ' * 600 + '"]"' + "}]" * 600,
+        '"deep": ' + "[" * 1200 + '{"a": 1, "a": 2}' + "]" * 1200,
+        '"deep": ' + "[" * 1200 + "1 2" + "]" * 1200,
+        '"deep": ' + "[" * 1200 + "]" * 1199,
+    ]
+    long_alcohol = wine_payload().replace("13.5", f"13.{digits}")
+    texts = [long_alcohol, long_alcohol[:-1] + ', "extra": 1}', *(f"{{{x}, {good}" for x in extras)]
+    rows = local_frame(spark, [{"text": text} for text in texts], "text string")
+    for row in records(read_json(rows, "text", WINE.features)):
+        members = strict_object(row["text"])
+        expected = members and [members[name] for name in WINE.features]
+        assert row["numbers"] == expected, row["text"][:40]
+        assert len(row["keys"] or ()) == len(members or ())
+
+
 values = st.one_of(
     st.floats(allow_nan=False, allow_infinity=False),
     st.integers(-(10**45), 10**45),

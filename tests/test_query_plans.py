@@ -46,12 +46,13 @@ def test_the_large_table_is_scanned_once_and_never_crossed(spark, small, job, ta
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
-def test_payloads_are_parsed_once_after_their_copies_have_collapsed(spark, small):
+def test_payloads_are_parsed_once_and_only_their_numbers_are_shuffled(spark, small):
     plan = final_plan(scorable_requests(spark, small))
     after_shuffle, before_shuffle = plan.split("Exchange hashpartitioning(request_id")
-    assert after_shuffle.count(" AS _plain") == after_shuffle.count(" AS _object") == 1
-    assert "Filter" not in after_shuffle.split("Generate")[1]
-    assert "partial_first(payload" in before_shuffle and "RLIKE" not in before_shuffle
+    assert before_shuffle.count(" AS _plain") == before_shuffle.count(" AS _object") == 1
+    assert "Filter" not in before_shuffle.split("Generate")[1]
+    assert "payload" not in after_shuffle + before_shuffle.split("Generate")[0]
+    assert "SortAggregate" not in plan
 
 
 def test_requests_are_shuffled_once_for_their_copies_and_their_feedback(spark, small, configure):
