@@ -7,15 +7,17 @@ holds on object stores too, and a write that was cut short is simply never read.
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from modelyard.session import arrow_table, as_struct, local_frame
+from modelyard.session import arrow_table, as_struct, checkpointed, local_frame
 from modelyard.sources import files
 
 # A "whole" commit holds the entire table. An "added" commit holds further rows, and so does a
@@ -24,9 +26,17 @@ WHOLE, ADDED, BATCH = "whole", "added", "batch"
 COMMIT_NAME = re.compile(rf"([0-9]{{12}})-({WHOLE}|{ADDED}|{BATCH})-[0-9a-f]{{32}}")
 MARKER = "_SUCCESS"
 
+# Batch ids mean something only within one stream, which therefore leaves its id in the table.
+OWNER_PREFIX = "_batches-of-"
+STREAM_ID_PROPERTY = "sql.streaming.queryId"
+
 Combine = Callable[[DataFrame], DataFrame]
 
 
+class TableInUse(ValueError):
+    """A table belongs to another writer, whose commits would be mistaken for this one's."""
+
+
 class Commit(NamedTuple):
     number: int
     kind: str
@@ -36,7 +46,8 @@ class Commit(NamedTuple):
 class Table:
     """A table at ``path``. With a ``schema`` it reads as empty before its first commit.
 
-    Any number of jobs may append to a table, but only one at a time should replace it.
+    Any number of batch jobs may append to a table, but only one at a time should replace it. A
+    table that takes the batches of a stream takes nothing else, and raises ``TableInUse``.
     """
 
     def __init__(
@@ -70,23 +81,32 @@ class Table:
         return self.next_number() > 0
 
     def has_batch(self, batch_id: int | None) -> bool:
+        """Whether the calling stream has written that batch. None stands for a batch job."""
+        self._claim(is_stream=batch_id is not None)
         return batch_id is not None and batch_id < self.next_number()
 
     def read(self) -> DataFrame:
         return self._read(self.commits())
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self._read([commit for commit in self.commits() if commit.number == batch_id])
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A stream's batch that is already in the table is not added again."""
+        if self.has_batch(batch_id):
+            return
         if batch_id is None:
             self._write(rows, self.next_number(), ADDED)
-        elif not self.has_batch(batch_id):
+        else:
             self._write(rows, batch_id, BATCH)
 
-    def append_records(self, records: Iterable[Mapping[str, Any]]) -> None:
+    def append_records(self, records: Iterable[Mapping[str, Any]] | pa.Table) -> None:
         """Add a few records, such as a model or a decision, without the cost of a Spark job."""
+        self._claim(is_stream=False)
         folder = self._new_folder(self.next_number(), ADDED)
         buffer = pa.BufferOutputStream()
-        pq.write_table(arrow_table(records, self.schema), buffer)
+        is_arrow = isinstance(records, pa.Table)
+        pq.write_table(records if is_arrow else arrow_table(records, self.schema), buffer)
         files.create(self.spark, f"{folder}/part-0.parquet", buffer.getvalue().to_pybytes())
         files.create(self.spark, f"{folder}/{MARKER}")
 
@@ -107,6 +127,8 @@ class Table:
 
     def replace_groups(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Replace the groups that ``rows`` has, such as weeks, and keep all other groups."""
+        # The new rows are needed twice, and should be computed once.
+        rows = checkpointed(rows) if self.exists() else rows
         return self.replace(self.with_other_groups(rows, *keys))
 
     def with_other_groups(self, rows: DataFrame, *keys: str) -> DataFrame:
@@ -116,6 +138,16 @@ class Table:
         others = self.read().join(rows, list(keys), "left_anti")
         return rows.unionByName(others.select(rows.columns))
 
+    def _claim(self, is_stream: bool) -> None:
+        stream = self.spark.sparkContext.getLocalProperty(STREAM_ID_PROPERTY) or "a-loop"
+        own = [f"{OWNER_PREFIX}{stream}"] if is_stream else []
+        owners = [n for n in files.names_in(self.spark, self.path) if n.startswith(OWNER_PREFIX)]
+        if owners == own:
+            return
+        if owners or self.exists():
+            raise TableInUse(f"Another job writes {self.path}. Give this one a folder of its own.")
+        files.create(self.spark, f"{self.path}/{own[0]}")
+
     def _attempts(self) -> list[Commit]:
         matches = filter(None, map(COMMIT_NAME.fullmatch, files.names_in(self.spark, self.path)))
         attempts = [Commit(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in matches]
@@ -135,13 +167,16 @@ class Table:
         if self.schema is None:
             self.schema = rows.schema
         commit = Commit(number, kind, self._new_folder(number, kind))
-        writer = rows.select(self.schema.names).write.format(self.file_format)
+        columns = dict.fromkeys([*self.schema.names, *partition_by])
+        writer = rows.select(*columns).write.format(self.file_format)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(commit.folder, partitionBy=list(partition_by) or None)
         return commit
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        folders = [commit.folder for commit in commits]
+        return self._read_folders([commit.folder for commit in commits])
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.format(self.file_format)
         if self.schema is None:
             if not folders:
@@ -176,3 +211,67 @@ class FoldedTable(Table):
         self.append(self.fold(rows), batch_id)
         if len(self.commits()) >= self.max_commits:
             self._write(self.read(), batch_id, WHOLE)
+
+
+class ShardedTable(Table):
+    """A stream's table of which a batch reads only the shards, such as days, that it touches.
+
+    ``shard`` is a whole number that follows from a row. Each commit has a folder per shard. Once a
+    shard is spread over ``max_parts`` commits, the next one holds all of it, passed through ``fold``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        shard: Column,
+        fold: Combine = lambda rows: rows,
+        max_parts: int = 8,
+    ):
+        super().__init__(spark, path, schema)
+        self.shard = F.coalesce(shard.cast("long"), F.lit(0))
+        self.fold = fold
+        self.max_parts = max_parts
+        self._contents: dict[Commit, list[tuple[int, bool, str]]] = {}
+
+    def shards_of(self, batch_id: int) -> list[int]:
+        """The shards that a batch has written."""
+        commits = (commit for commit in self.commits() if commit.number == batch_id)
+        return sorted(shard for commit in commits for shard, _, _ in self._list(commit))
+
+    def read(self, shards: Iterable[int] | None = None) -> DataFrame:
+        """The rows of these shards, by default of all. No other file is opened."""
+        parts = self._parts()
+        wanted = [parts.get(shard, []) for shard in set(parts if shards is None else shards)]
+        rows = self._read_folders([folder for folders in wanted for folder in folders])
+        return self.fold(rows) if any(len(folders) > 1 for folders in wanted) else rows
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch, once. ``rows`` are read twice, so cache costly ones."""
+        if self.has_batch(batch_id):
+            return
+        crowded = [shard for shard, parts in self._parts().items() if len(parts) >= self.max_parts]
+        rows = rows.select(self.schema.names)
+        rows = self.fold(rows.union(self.read(crowded)) if crowded else rows)
+        marked = rows.withColumns({"shard": self.shard, "whole": self.shard.isin(crowded)})
+        # Ranges of shard and hash make few files, and still split a shard that holds most rows.
+        spread = marked.repartitionByRange("shard", F.xxhash64(*self.schema.names))
+        self._write(spread, batch_id, BATCH, ["whole", "shard"])
+
+    def _list(self, commit: Commit) -> list[tuple[int, bool, str]]:
+        if commit not in self._contents:
+            self._contents[commit] = [
+                (int(name.removeprefix("shard=")), whole == "true", f"{folder}/{name}")
+                for whole in ("true", "false")
+                for folder in [f"{commit.folder}/whole={whole}"]
+                for name in files.names_in(self.spark, folder)
+            ]
+        return self._contents[commit]
+
+    def _parts(self) -> dict[int, list[str]]:
+        parts = defaultdict(list)
+        for commit in reversed(self.commits()):
+            for shard, is_whole, folder in self._list(commit):
+                parts[shard] = [folder] if is_whole else [*parts[shard], folder]
+        return parts

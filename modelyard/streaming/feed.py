@@ -1,13 +1,15 @@
 """Jobs that follow the housing feed as it arrives."""
 
 from collections.abc import Callable
-from dataclasses import asdict, replace
-from functools import partial
+from dataclasses import asdict
+from functools import partial, reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.datasets import HOUSING
+from modelyard.functions.moments import Moments
 from modelyard.functions.periods import month_of
 from modelyard.functions.versions import FIRST_VERSION, next_minor
 from modelyard.operators.drift import (
@@ -21,20 +23,23 @@ from modelyard.operators.drift import (
 )
 from modelyard.operators.feed import accepted_records, latest_records, rejected_records
 from modelyard.operators.least_squares import coefficient_table, collect_moments, linear_model
+from modelyard.operators.publishing import described
 from modelyard.operators.rows import drop_copies
 from modelyard.operators.scoring import predict
 from modelyard.plans.housing.feed import quarantine_table
 from modelyard.plans.prepared import judged_feed, labelled_table
-from modelyard.session import cached, in_parallel, output_folder
+from modelyard.session import cached, in_parallel, local_frame, output_folder
 from modelyard.sources.inputs import doubles
 from modelyard.sources.model_store import ModelStore, open_store, save_model
-from modelyard.sources.tables import FoldedTable, Table
+from modelyard.sources.tables import FoldedTable, ShardedTable, Table
 from modelyard.streaming.runner import Pacing, run_batches
 
 BLOCKS_SCHEMA = (
     f"block_id bigint, feed_id bigint, recorded_at timestamp_ntz, {doubles(HOUSING.fields)}, "
     "n_valid bigint"
 )
+MOMENTS_SCHEMA = "shard bigint, moments array<double>"
+REFIT_SHARDS = 1024
 SCORES_SCHEMA = (
     "feed_id bigint, block_id bigint, model_version string, prediction double, target_price double"
 )
@@ -108,28 +113,42 @@ def stream_feed_score(
 
 
 def stream_housing_refit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pacing: Pacing = Pacing()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    range_width: int = 4096,
+    pacing: Pacing = Pacing(),
 ) -> DataFrame:
     """Keep the price model fitted on each block's newest valid record; give its coefficients.
 
-    Each batch is merged into ``blocks`` and publishes the next MINOR version in ``models``. The fit
-    starts from the table every time: taking a replaced outlier back out of running sums would cost
-    digits, and make the model depend on how the stream was cut.
+    Each batch is merged into ``blocks`` and publishes the next MINOR version in ``models``. Blocks
+    are kept in shards of id ranges, ``range_width`` wide, and ``moments`` has a row per shard. A
+    batch sums again the shards that it touches. Taking a replaced outlier back out of running sums
+    would be cheaper, but cost digits. ``range_width`` must stay the same across restarts.
     """
     folder = output_folder(spark, output_dir)
-    blocks, store = blocks_table(spark, folder), ModelStore(spark, folder)
+    shard = F.pmod(F.floor(F.col(HOUSING.key) / range_width), F.lit(REFIT_SHARDS))
+    fold = partial(latest_records, dataset=HOUSING)
+    blocks = ShardedTable(spark, f"{folder}/blocks", BLOCKS_SCHEMA, shard, fold)
+    stored, store = Table(spark, f"{folder}/moments", MOMENTS_SCHEMA), ModelStore(spark, folder)
 
     def refit(records: DataFrame, batch_id: int) -> None:
-        blocks.upsert(records, batch_id)
+        blocks.append(fold(records), batch_id)
+        size = len(HOUSING.fields)
+        moments = {number: Moments.unpacked(values, size) for number, values in stored.read().collect()}
+        touched = blocks.read(blocks.shards_of(batch_id)).withColumn("shard", blocks.shard)
+        with cached(touched) as newest:
+            summed = collect_moments(newest, HOUSING.fields, ["shard"])
+        moments |= {number: own for (number,), own in summed.items()}
+        rows = ({"shard": number, "moments": own.packed()} for number, own in moments.items())
+        stored.replace(local_frame(spark, rows, MOMENTS_SCHEMA), batch_id)
+
         last = store.find(HOUSING.model_name)
-        if last is not None and last.details["batch_id"] == str(batch_id):
-            return
-        with cached(blocks.read().select(*HOUSING.fields)) as newest:
-            moments = collect_moments(newest, HOUSING.fields).get(())
-        if moments is not None:
-            details = {"batch_id": str(batch_id), "n_fitted": str(moments.n)}
-            model = replace(linear_model(moments, HOUSING.features), details=details)
+        if moments and (last is None or last.details["batch_id"] != str(batch_id)):
+            whole = reduce(add, (moments[number] for number in sorted(moments)))
+            model = described(linear_model(whole, HOUSING.features), HOUSING)
             version = next_minor(last.model_version) if last else FIRST_VERSION
+            model = model.with_details(batch_id=batch_id, n_fitted=whole.n)
             save_model(model, store, HOUSING.model_name, version)
 
     _follow_feed(spark, data_dir, folder, pacing, refit)

@@ -1,90 +1,109 @@
-"""The whole life of the wine model in one unattended stream.
+"""The whole life of the wine model, unattended.
 
-Time is that of the requests, so a backlog is treated just as it would have been live. A week is
-judged once a request of a later week has arrived, on the feedback reported during it. A promoted
-model serves the requests received from the following Monday on.
+Each cycle first takes in everything that has arrived, then judges weeks, and only then answers. So
+the order of the files and the size of the batches change nothing. Time is that of the requests.
+
+A week closes once a request has been received more than ``lateness_days`` after its end. It is then
+judged once, on the feedback dated in it, and a promoted model serves from that moment on. Rows that
+come later still count in the week's figures, but a decision that has been acted on is never undone.
 """
 
+import time
 from collections import defaultdict
 from dataclasses import dataclass, replace
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.datasets import MIN_ACCURACY, WINE
 from modelyard.functions.metrics import count_pairs, metric_accuracy
+from modelyard.functions.numbers import finite
 from modelyard.functions.periods import day_of, week_of
-from modelyard.functions.versions import FIRST_VERSION, Version, next_minor
+from modelyard.functions.versions import FIRST_VERSION, next_minor
 from modelyard.model import Model
-from modelyard.operators.drift import binned_baselines, feature_drift
+from modelyard.operators.drift import add_bin_counts, binned_baselines, count_bins, with_psi
 from modelyard.operators.gates import holdout_gates
 from modelyard.operators.requests import format_responses, judge_requests, response_schema
 from modelyard.operators.retraining import challenge
-from modelyard.operators.scoring import choose_by_time, decode_class, predict, predict_routed
-from modelyard.plans.prepared import (
-    labelled_table,
-    only_scorable,
-    parse_wine_requests,
-    wine_feedback,
-)
+from modelyard.operators.routing import VersionRouter
+from modelyard.operators.scoring import decode_class, predict
+from modelyard.plans.prepared import labelled_table, names_a_class, parse_wine_requests
 from modelyard.plans.wine.training import LABELLED_REQUESTS
-from modelyard.session import cached, output_folder
+from modelyard.session import cached, in_parallel, local_frame, output_folder
 from modelyard.sources.inputs import doubles, read_table
 from modelyard.sources.model_store import ModelStore, open_store, save_model, utc_now
-from modelyard.sources.tables import Table
+from modelyard.sources.tables import ShardedTable, Table
 from modelyard.streaming.feed import pinned_baselines
 from modelyard.streaming.runner import Pacing, run_batches
 
 WEEK = timedelta(weeks=1)
-
-# Feedback on a request older than this says little about today's traffic.
-EVIDENCE_AGE = timedelta(weeks=4)
-
+FIRST_MONDAY = date(1970, 1, 5)
 SINCE_ALWAYS = datetime(1970, 1, 1)
+WEEKS_AT_ONCE = 16
 
-INPUTS_SCHEMA = f"request_id bigint, received_day date, {doubles(WINE.features)}"
-WEEKS_SCHEMA = (
-    "week_start date, n_scored bigint, max_psi double, drifted boolean, model_version string, "
-    "n_labelled bigint, accuracy double, retrained boolean, current_accuracy double, "
+INBOX_SCHEMA = (
+    f"request_id bigint, received_at timestamp_ntz, is_object boolean, {doubles(WINE.features)}, "
+    + ", ".join(f"has_{name} boolean" for name in WINE.features)
+)
+# A request has features, and a report a label.
+EVENTS_SCHEMA = f"request_id bigint, time timestamp_ntz, {doubles(WINE.features)}, label int"
+BINS_SCHEMA = "week_start date, feature string, n bigint, counts array<bigint>"
+DAYS_SCHEMA = "day date, n_requests bigint, n_reports bigint"
+DECISIONS_SCHEMA = (
+    "week_start date, model_version string, retrained boolean, current_accuracy double, "
     "candidate_accuracy double, gates_passed boolean, promoted boolean, version_after string"
 )
+MEASURES_SCHEMA = (
+    "week_start date, model_version string, n_inputs bigint, n_labelled bigint, "
+    "n_left_out bigint, accuracy double"
+)
+WEEKS_SCHEMA = (
+    "week_start date, closed boolean, n_scored bigint, max_psi double, drifted boolean, "
+    "model_version string, n_labelled bigint, n_left_out bigint, accuracy double, "
+    "retrained boolean, current_accuracy double, candidate_accuracy double, gates_passed boolean, "
+    "promoted boolean, version_after string"
+)
+
 
+@dataclass(frozen=True)
+class Policy:
+    """When a week is judged, on what, and what makes it retrain.
+
+    Feedback counts if its request was received at most ``evidence_days`` before the week began:
+    older traffic says little about today's. A week with fewer than ``min_labels`` labels never
+    retrains.
+    """
+
+    threshold: float = MIN_ACCURACY
+    min_labels: int = 30
+    lateness_days: int = 3
+    evidence_days: int = 28
 
-@dataclass
-class Week:
-    """What was seen in one week, and what was done about it."""
 
-    week_start: date
-    n_scored: int
-    max_psi: float | None
-    drifted: bool
-    model_version: str | None = None
-    n_labelled: int = 0
-    accuracy: float | None = None
-    retrained: bool = False
-    current_accuracy: float | None = None
-    candidate_accuracy: float | None = None
-    gates_passed: bool | None = None
-    promoted: bool = False
-    version_after: str | None = None
+def _monday(day: date) -> date:
+    return day - timedelta(days=day.weekday())
 
 
-def _has_begun() -> Column:
-    """A request that is dated in the future must not close the weeks up to it."""
-    return F.col("received_day") <= utc_now().date()
+def _by_week(table: Table) -> dict[date, dict]:
+    return {row["week_start"]: row for row in table.read().toArrow().to_pylist()}
 
 
 class Lifecycle:
-    """The tables of the loop in ``folder``, and what each batch does to them."""
+    """The tables of the loop in ``folder``, and the three steps of a cycle."""
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, folder: str, threshold: float, min_labels: int
-    ):
-        self.spark, self.data_dir = spark, data_dir
-        self.threshold, self.min_labels = threshold, min_labels
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str, policy: Policy):
+        self.spark, self.data_dir, self.folder, self.policy = spark, data_dir, folder, policy
         self.store = ModelStore(spark, folder)
-        self.inputs = Table(spark, f"{folder}/inputs", INPUTS_SCHEMA)
+        self.router = VersionRouter(self.store, WINE.model_name)
+        self.inbox = Table(spark, f"{folder}/inbox", INBOX_SCHEMA)
+        week_number = F.floor(F.date_diff(day_of("time"), F.lit(FIRST_MONDAY)) / WEEK.days)
+        self.events = ShardedTable(spark, f"{folder}/events", EVENTS_SCHEMA, week_number)
+        self.bins = Table(spark, f"{folder}/weekly_bins", BINS_SCHEMA)
+        self.days = Table(spark, f"{folder}/daily_counts", DAYS_SCHEMA)
+        self.measures = Table(spark, f"{folder}/measures", MEASURES_SCHEMA)
+        self.decisions = Table(spark, f"{folder}/decisions", DECISIONS_SCHEMA)
         self.weeks = Table(spark, f"{folder}/weeks", WEEKS_SCHEMA)
         self.responses = Table(
             spark, f"{folder}/responses", f"{response_schema(WINE.features)}, used_version string"
@@ -94,102 +113,183 @@ class Lifecycle:
             folder,
             lambda: binned_baselines(labelled_table(spark, data_dir, WINE), WINE.features),
         )
-        self.seen_weeks: set[date] = set()
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as requests:
-            dated = only_scorable(requests).withColumn("received_day", day_of("received_at"))
-            self.inputs.append(dated, batch_id)
-            # Only a request of a new week can close one, so most batches have nothing to judge.
-            begun = dated.where(_has_begun()).select(week_of("received_day")).distinct()
-            weeks = {row["week_start"] for row in begun.collect()}
-            if not weeks <= self.seen_weeks:
-                self.judge_closed_weeks()
-                self.seen_weeks |= weeks
-            self.responses.append(self.answer(requests), batch_id)
-
-    def answer(self, requests: DataFrame) -> DataFrame:
-        models = self.store.load_versions(WINE.model_name)
-        scored = predict_routed(models, choose_by_time(models, "received_at"), requests)
-        class_names = read_table(self.spark, self.data_dir, "class_names")
-        named = decode_class(judge_requests(scored, WINE.features), class_names, WINE.model_name)
-        return format_responses(named, WINE.features, extra=["used_version"])
-
-    def judge_closed_weeks(self) -> None:
-        last = self.weeks.read().orderBy(F.desc("week_start")).first()
-        weeks = self._closed_weeks(last["week_start"] + WEEK if last else SINCE_ALWAYS.date())
-        if not weeks:
-            return
-        # A version saved just before a stop is in no recorded week yet, and will be saved again.
-        version = last["version_after"] if last else self._first_version()
-        current = self.store.load(WINE.model_name, version)
-        with cached(self._evidence(weeks[0].week_start, weeks[-1].week_start)) as evidence:
-            quality = self._weekly_accuracy(current, evidence)
+
+    def take_in(self, pacing: Pacing) -> None:
+        """Store all requests and reports that have arrived, and add them to the running counts."""
+        raw = pacing.read(self.spark, self.data_dir, "wine_requests")
+        reports = pacing.read(self.spark, self.data_dir, "wine_feedback").where(names_a_class())
+        both = parse_wine_requests(raw, "received_at").unionByName(reports, allowMissingColumns=True)
+        run_batches(both, self._store_batch, self.folder, replace(pacing, every=None))
+
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        is_request = F.col("label").isNull()
+
+        def add_days(days: DataFrame) -> DataFrame:
+            return days.groupBy("day").agg(*(F.sum(n).alias(n) for n in ("n_requests", "n_reports")))
+
+        with cached(batch) as rows:
+            self.inbox.append(rows.where(is_request), batch_id)
+            events = rows.withColumn("time", F.coalesce("received_at", "reported_at"))
+            events = events.where(F.col("time").isNotNull() & (~is_request | finite(*WINE.features)))
+            bins = count_bins(events.where(is_request), [week_of("time")], self.baselines)
+            days = events.select(
+                day_of("time").alias("day"),
+                is_request.cast("long").alias("n_requests"),
+                (~is_request).cast("long").alias("n_reports"),
+            )
+            in_parallel(
+                self.spark,
+                lambda: self.events.append(events, batch_id),
+                lambda: self.days.merge(days, add_days, batch_id),
+                lambda: self.bins.merge(
+                    bins.drop("mean_value"), lambda b: add_bin_counts(b, ["week_start"]), batch_id
+                ),
+            )
+
+    def judge(self) -> None:
+        """Decide the weeks that have closed, and bring the figures of all weeks up to date."""
+        days = self.days.read().collect()
+        # A request that is dated in the future must not close the weeks up to it.
+        busy = [row["day"] for row in days if row["n_requests"] and row["day"] <= utc_now().date()]
+        weeks = sorted({_monday(day) for day in busy})
+        n_inputs = {week: self._count_inputs(week, days) for week in weeks}
+        decisions, measures = _by_week(self.decisions), _by_week(self.measures)
+        # A version saved just before a stop is in no decision yet, and will be saved again.
+        last = max(decisions, default=None)
+        version = decisions[last]["version_after"] if last else self._first_version()
+        first_version = self._first_version()
+
+        def version_of(week: date) -> str:
+            earlier = [decided for decided in decisions if decided < week]
+            return decisions[max(earlier)]["version_after"] if earlier else first_version
+
+        def refresh() -> None:
+            """Measure the weeks that have new rows, or another model, since they last were."""
+            stale = defaultdict(list)
             for week in weeks:
-                week.model_version = current.model_version
-                week.n_labelled, week.accuracy = quality.get(week.week_start, (0, None))
-                if week.n_labelled >= max(self.min_labels, 1) and week.accuracy < self.threshold:
-                    fresh = evidence.where(F.col("week_start") == week.week_start)
-                    current = self._retrain(current, fresh, week)
-                if week.promoted:
-                    later = evidence.where(F.col("week_start") > week.week_start)
-                    quality = self._weekly_accuracy(current, later)
-                week.version_after = current.model_version
-                self.weeks.append_records([vars(week)])
+                known = measures.get(week, {})
+                basis = (version_of(week), n_inputs[week])
+                if (known.get("model_version"), known.get("n_inputs")) != basis:
+                    stale[basis[0]].append(week)
+            for stale_version, its_weeks in stale.items():
+                for some in batched(its_weeks, WEEKS_AT_ONCE):
+                    measures.update(self._measure(stale_version, some, n_inputs))
+
+        refresh()
+        for week in weeks:
+            if (last is None or week > last) and self._closes_at(week).date() <= max(busy):
+                decisions[week] = self._decide(week, version, measures[week])
+                self.decisions.append_records([decisions[week]])
+                if decisions[week]["promoted"]:
+                    version = decisions[week]["version_after"]
+                    refresh()
+        self.measures.replace(local_frame(self.spark, measures.values(), MEASURES_SCHEMA))
+        self.weeks.replace(self._report(weeks, max(busy, default=None), decisions, measures))
+
+    def answer(self) -> None:
+        """Answer the stored batches of requests that have no responses yet."""
+        class_names = read_table(self.spark, self.data_dir, "class_names")
+        for batch_id in range(self.responses.next_number(), self.inbox.next_number()):
+            scored = self.router.predict(self.inbox.read_batch(batch_id), "received_at")
+            named = decode_class(judge_requests(scored, WINE.features), class_names, WINE.model_name)
+            responses = format_responses(named, WINE.features, extra=["used_version"])
+            self.responses.append(responses, batch_id)
 
     def _first_version(self) -> str:
-        return min(self.store.run_ids(WINE.model_name), key=Version.parse)
-
-    def _closed_weeks(self, since: date) -> list[Week]:
-        """The weeks from ``since`` on that a later request has closed, with their input drift."""
-        pending = self.inputs.read().where(_has_begun() & (F.col("received_day") >= since))
-        by_week = defaultdict(list)
-        for row in feature_drift(pending, self.baselines, [week_of("received_day")]).collect():
-            by_week[row["week_start"]].append(row)
-        return [
-            Week(
-                week_start,
-                n_scored=features[0]["n"],
-                max_psi=max((f["psi"] for f in features if f["psi"] is not None), default=None),
-                drifted=any(f["drifted"] for f in features),
-            )
-            for week_start, features in sorted(by_week.items())[:-1]
-        ]
+        return self.store.versions(WINE.model_name)[0].model_version
 
-    def _evidence(self, first: date, last: date) -> DataFrame:
-        """Per week, the recent requests that were reported on in it, with their latest label."""
-        feedback = wine_feedback(self.spark, self.data_dir)
+    def _closes_at(self, week: date) -> datetime:
+        day = week + WEEK + timedelta(days=self.policy.lateness_days)
+        return datetime(day.year, day.month, day.day)
+
+    def _count_inputs(self, week: date, days: list) -> int:
+        """How many stored rows bear on a week's accuracy. It changes whenever one is added."""
+        oldest = week - timedelta(days=self.policy.evidence_days)
+        return sum(
+            row["n_requests"] + row["n_reports"] * (row["day"] >= week)
+            for row in days
+            if oldest <= row["day"] < week + WEEK
+        )
+
+    def _evidence(self, weeks: tuple[date, ...]) -> DataFrame:
+        """Per week, each request reported on in it, with its latest label and, if recent, features."""
+        numbers = [(week - FIRST_MONDAY).days // WEEK.days for week in weeks]
+        reach = -(-self.policy.evidence_days // WEEK.days)
         labels = (
-            feedback.where(day_of("reported_at").between(first, last + WEEK - timedelta(days=1)))
-            .groupBy("request_id", week_of("reported_at"))
-            .agg(F.max(F.struct("reported_at", "label"))["label"].alias("label"))
+            self.events.read(numbers)
+            .where(F.col("label").isNotNull())
+            .groupBy("request_id", week_of("time"))
+            .agg(F.max(F.struct("time", "label"))["label"].alias("label"))
+        )
+        nearby = {number - back for number in numbers for back in range(reach + 1)}
+        requests = self.events.read(nearby).where(F.col("label").isNull()).drop("label")
+        days_before = F.date_diff("week_start", day_of("time"))
+        is_recent = days_before.between(1 - WEEK.days, self.policy.evidence_days)
+        features = (F.when(is_recent, F.col(name)).alias(name) for name in WINE.features)
+        joined = labels.join(requests, "request_id", "left")
+        return joined.select("request_id", "week_start", "label", *features)
+
+    def _measure(
+        self, version: str, weeks: tuple[date, ...], n_inputs: dict[date, int]
+    ) -> dict[date, dict]:
+        scored = predict(self.store.load(WINE.model_name, version), self._evidence(weeks))
+        figures = scored.groupBy("week_start").agg(
+            count_pairs("label").alias("n_labelled"),
+            F.count_if(F.col("prediction").isNull()).alias("n_left_out"),
+            metric_accuracy("label").alias("accuracy"),
+        )
+        found = {row["week_start"]: row.asDict() for row in figures.collect()}
+        return {
+            week: {"week_start": week, "model_version": version, "n_inputs": n_inputs[week]}
+            | found.get(week, {"n_labelled": 0, "n_left_out": 0, "accuracy": None})
+            for week in weeks
+        }
+
+    def _decide(self, week: date, version: str, measured: dict) -> dict:
+        """Retrain after a drop, and promote a candidate that wins and passes the gates."""
+        decision = {"week_start": week, "model_version": version, "version_after": version}
+        decision |= {"retrained": False, "promoted": False}
+        has_labels = measured["n_labelled"] >= max(self.policy.min_labels, 1)
+        if not has_labels or measured["accuracy"] >= self.policy.threshold:
+            return decision
+        current = self.store.load(WINE.model_name, version)
+        with cached(self._evidence((week,)).where(finite(*WINE.features))) as fresh:
+            outcome = challenge(current, fresh, LABELLED_REQUESTS, measured["accuracy"])
+            decision["retrained"] = True
+            decision["current_accuracy"] = outcome.current_score
+            decision["candidate_accuracy"] = outcome.candidate_score
+            if not outcome.candidate_wins:
+                return decision
+            scored, n_test = predict(outcome.candidate, outcome.split.test), outcome.split.n_test
+            gates = holdout_gates(scored, "label", WINE.n_classes, n_test, self.policy.threshold)
+            passed = all(gate["passed"] for gate in gates.collect())
+        decision["gates_passed"] = decision["promoted"] = passed
+        if passed:
+            decision["version_after"] = self._promote(outcome.candidate, version, week)
+        return decision
+
+    def _promote(self, candidate: Model, version: str, week: date) -> str:
+        dated = replace(candidate, saved_at=self._closes_at(week))
+        return save_model(dated, self.store, WINE.model_name, next_minor(version)).model_version
+
+    def _report(
+        self, weeks: list[date], today: date | None, decisions: dict, measures: dict
+    ) -> DataFrame:
+        drift = with_psi(self.bins.read(), self.baselines).groupBy("week_start").agg(
+            F.max("n").alias("n_scored"),
+            F.max("psi").alias("max_psi"),
+            F.coalesce(F.bool_or("drifted"), F.lit(False)).alias("drifted"),
+        )
+        inputs = {row["week_start"]: row.asDict() for row in drift.collect()}
+        undecided = {"retrained": False, "promoted": False}
+        records = (
+            inputs[week]
+            | measures[week]
+            | decisions.get(week, undecided | {"version_after": measures[week]["model_version"]})
+            | {"closed": self._closes_at(week).date() <= today}
+            for week in weeks
         )
-        requests = self.inputs.read().where(F.col("received_day") >= first - EVIDENCE_AGE)
-        days_before = F.date_diff("week_start", "received_day")
-        recent = days_before.between(1 - WEEK.days, EVIDENCE_AGE.days)
-        return requests.join(labels, "request_id").where(recent)
-
-    def _weekly_accuracy(self, model: Model, evidence: DataFrame) -> dict[date, tuple[int, float]]:
-        per_week = predict(model, evidence).groupBy("week_start")
-        measured = per_week.agg(count_pairs("label"), metric_accuracy("label")).collect()
-        return {week_start: (n, accuracy) for week_start, n, accuracy in measured}
-
-    def _retrain(self, current: Model, fresh: DataFrame, week: Week) -> Model:
-        """The model to serve next: a candidate that wins and passes the gates, or ``current``."""
-        outcome = challenge(current, fresh, LABELLED_REQUESTS, week.accuracy)
-        week.retrained = True
-        week.current_accuracy = outcome.current_score
-        week.candidate_accuracy = outcome.candidate_score
-        if not outcome.candidate_wins:
-            return current
-        scored = predict(outcome.candidate, outcome.split.test)
-        gates = holdout_gates(scored, "label", WINE.n_classes, outcome.split.n_test, self.threshold)
-        week.gates_passed = week.promoted = all(gate["passed"] for gate in gates.collect())
-        if not week.promoted:
-            return current
-        next_monday = datetime.combine(week.week_start + WEEK, time())
-        candidate = replace(outcome.candidate, saved_at=next_monday)
-        return save_model(candidate, self.store, WINE.model_name, next_minor(current.model_version))
+        return local_frame(self.spark, records, WEEKS_SCHEMA)
 
 
 def model_lifecycle_loop(
@@ -198,21 +298,26 @@ def model_lifecycle_loop(
     output_dir: str | None = None,
     store: str | None = None,
     version: str = FIRST_VERSION,
-    threshold: float = MIN_ACCURACY,
-    min_labels: int = 30,
+    policy: Policy = Policy(),
     pacing: Pacing = Pacing(),
 ) -> DataFrame:
     """Answer requests, watch drift and accuracy, retrain on a drop, gate, version and switch.
 
     Starts from a saved version, and keeps its own line of versions in ``models``. Appends to
-    ``responses`` and to ``weeks``, the record of its decisions, which it returns. A week with
-    fewer than ``min_labels`` labels never triggers retraining. It resumes after any stop.
+    ``responses`` and ``decisions``, and keeps ``weeks``, which it returns: every week's figures,
+    whether it is ``closed``, and what was decided. ``n_left_out`` counts the requests reported on
+    that were too old, unknown or not scorable. It resumes after any stop.
     """
     folder = output_folder(spark, output_dir)
-    loop = Lifecycle(spark, data_dir, folder, threshold, min_labels)
+    loop = Lifecycle(spark, data_dir, folder, policy)
     if not loop.store.table.exists():
         first = open_store(spark, data_dir, store).load(WINE.model_name, version)
         loop.store.save([replace(first, saved_at=SINCE_ALWAYS)])
-    parsed = parse_wine_requests(pacing.read(spark, data_dir, "wine_requests"), "received_at")
-    run_batches(parsed, loop.handle, folder, pacing)
-    return loop.weeks.read()
+    while True:
+        loop.take_in(pacing)
+        if loop.responses.next_number() < loop.inbox.next_number():
+            loop.judge()
+            loop.answer()
+        if not pacing.every:
+            return loop.weeks.read()
+        time.sleep(pacing.seconds(spark))

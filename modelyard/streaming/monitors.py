@@ -28,8 +28,8 @@ from modelyard.plans.prepared import (
     only_scorable,
     parse_wine_requests,
 )
-from modelyard.session import output_folder
-from modelyard.sources.tables import FoldedTable, Table
+from modelyard.session import cached, output_folder
+from modelyard.sources.tables import FoldedTable, ShardedTable, Table
 from modelyard.streaming.runner import Pacing, run_batches
 
 STATS_SCHEMA = (
@@ -143,11 +143,11 @@ def stream_accuracy_monitor(
     """Keep ``daily_accuracy`` of each classifier, from its answers and their late outcomes.
 
     An answer is judged by its record's latest report within ``max_delay_days`` of it. Both streams
-    go to ``events``. A batch looks up only the records that it touches, near its own dates, and
-    adds the difference that it makes to their days; that is how a correction replaces a count.
+    go to ``events``, which is kept by day. A batch opens only the days near those of its own rows,
+    and adds the difference that it makes to them; that is how a correction replaces a count.
     """
     folder = output_folder(spark, output_dir)
-    events = Table(spark, f"{folder}/events", EVENTS_SCHEMA)
+    events = ShardedTable(spark, f"{folder}/events", EVENTS_SCHEMA, F.unix_date(day_of("time")))
     accuracy = Table(spark, f"{folder}/daily_accuracy", ACCURACY_SCHEMA)
     max_delay = timedelta(days=max_delay_days)
 
@@ -160,9 +160,10 @@ def stream_accuracy_monitor(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         numbered = batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        events.append(numbered, batch_id)
-        related = _related_events(events.read(), batch_id, 2 * max_delay)
-        accuracy.merge(_accuracy_changes(related, batch_id, max_delay), add_up, batch_id)
+        with cached(numbered.where(F.col("time").isNotNull())) as new:
+            events.append(new, batch_id)
+            related = _related_events(events, new, batch_id, 2 * max_delay_days)
+            accuracy.merge(_accuracy_changes(related, batch_id, max_delay), add_up, batch_id)
 
     served = pacing.read(spark, data_dir, "served_predictions")
     answers = served.where((F.col("task") == CLASSIFICATION) & finite("prediction")).selectExpr(
@@ -174,15 +175,13 @@ def stream_accuracy_monitor(
     return accuracy.read()
 
 
-def _related_events(events: DataFrame, batch_id: int, reach: timedelta) -> DataFrame:
-    """A batch's events, and the earlier ones of the same records within ``reach`` of its dates."""
-    new = events.where(F.col("batch_id") == batch_id)
+def _related_events(events: ShardedTable, new: DataFrame, batch_id: int, reach: int) -> DataFrame:
+    """A batch's events, and the earlier ones of the same records within ``reach`` days of any."""
     if batch_id == 0:
         return new
-    borders = (F.min("time") - reach, F.max("time") + reach)
-    first, last = new.select(*(border.cast("string") for border in borders)).first()
-    near = F.col("time").between(*(F.lit(time).cast("timestamp_ntz") for time in (first, last)))
-    earlier = events.where((F.col("batch_id") < batch_id) & near)
+    days = (row[0] for row in new.select(events.shard).distinct().collect())
+    near = {day + step for day in days for step in range(-reach, reach + 1)}
+    earlier = events.read(near).where(F.col("batch_id") < batch_id)
     touched = new.select("record_id").distinct()
     return new.unionByName(look_up(earlier, touched, ["record_id"], "left_semi"))
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from modelyard.functions.sql_text import text_literal
 from modelyard.sources import files
 from modelyard.sources.inputs import stream_table
 
@@ -45,6 +46,10 @@ class Pacing:
             limit = {"maxFilesPerTrigger": str(self.files_per_batch)}
         return stream_table(spark, data_dir, name, limit)
 
+    def seconds(self, spark: SparkSession) -> float:
+        interval = spark.sql(f"SELECT INTERVAL {text_literal(self.every)}").first()[0]
+        return interval.total_seconds()
+
 
 def run_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, pacing: Pacing

@@ -4,15 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from modelyard.model import LINEAR, Model
+from modelyard.model import LINEAR, Model, ModelTooLarge
 from modelyard.session import SHARED_FOLDER_SETTING, output_folder, shared_folder
 from modelyard.sources import model_store
 from modelyard.sources.inputs import SchemaError, load_dataset
 from modelyard.sources.model_store import ModelNotFound, ModelStore, open_store, save_model
-from modelyard.sources.tables import FoldedTable, Table
+from modelyard.sources.tables import FoldedTable, ShardedTable, Table, TableInUse
 
 
 def ids(rows):
@@ -142,5 +141,34 @@ def test_versions_that_are_too_large_together_still_load_singly(spark, small, mo
     largest = max(len(model.nodes) for model in store.load_versions("wine"))
     monkeypatch.setattr(model_store, "MAX_NODES", largest)
     assert store.load("wine", "v1.0").nodes
-    with pytest.raises(PySparkException, match="too large"):
+    with pytest.raises(ModelTooLarge, match="too large"):
         store.load_versions("wine")
+
+
+def test_repeated_saves_of_a_version_count_once(spark, out, monkeypatch):
+    monkeypatch.setattr(model_store, "MAX_VERSIONS", 2)
+    store = ModelStore(spark, out)
+    for intercept in range(5):
+        save_model(line(float(intercept)), store, "m")
+    assert [model.intercept for model in store.load_versions("m")] == [4.0]
+
+
+def test_batches_and_other_writes_never_share_a_table(spark, tmp_path):
+    of_job, of_stream = (Table(spark, str(tmp_path / name)) for name in ("job", "stream"))
+    of_job.replace(spark.range(1))
+    of_stream.append(spark.range(1), batch_id=0)
+    with pytest.raises(TableInUse):
+        of_job.append(spark.range(2), batch_id=0)
+    with pytest.raises(TableInUse):
+        of_stream.replace(spark.range(2))
+
+
+def test_sharded_table_opens_only_wanted_shards_and_compacts_them(spark, out):
+    table = ShardedTable(spark, out, "id bigint", F.col("id") % 3, max_parts=2)
+    for batch_id, new in enumerate([[0, 1, 2], [3], [3], [6], [9, 4]]):
+        table.append(spark.createDataFrame(zip(new), "id bigint"), batch_id)
+    table.append(spark.range(50), batch_id=4)
+    assert ids(table.read()) == [0, 1, 2, 3, 3, 4, 6, 9]
+    assert ids(table.read([1, 7])) == [1, 4]
+    folders = {Path(name).parent for name in table.read([0]).inputFiles()}
+    assert len(folders) <= 2 and {folder.name for folder in folders} == {"shard=0"}

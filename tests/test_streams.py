@@ -8,17 +8,21 @@ from datetime import datetime
 from itertools import pairwise
 from pathlib import Path
 
-import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from modelyard import streaming
 from modelyard.cli import JOBS
+from modelyard.operators import routing
 from modelyard.operators.rows import each_once
+from modelyard.plans.prepared import scorable_requests
+from modelyard.sources import model_store
 from modelyard.sources.model_store import ModelStore, open_store, save_model
-from modelyard.sources.tables import Table
+from modelyard.sources.tables import ShardedTable, Table
+from modelyard.streaming.lifecycle import Policy
 from modelyard.streaming.runner import Pacing
 from tests.support import (
+    Stopped,
     add_file,
     assert_matches_sql,
     assert_same_rows,
@@ -148,24 +152,36 @@ def test_a_running_stream_picks_up_a_new_version(spark, small, tmp_path, out):
     assert [scores[number]["used_version"] for number in (1, 2)] == ["v2.0", "v3.0"]
 
 
-def test_lifecycle_recovers_from_drift_despite_a_stop(spark, medium, tmp_path, out, stop_after):
+def lifecycle_tables(data_dir, medium, requests, feedback):
+    unchanged = ("saved_models", "class_names", "wine_samples")
+    make_tables(data_dir, **{name: stored(medium, name) for name in unchanged})
+    for name, parts in (("wine_requests", requests), ("wine_feedback", feedback)):
+        for part in parts:
+            add_file(data_dir, name, part)
+    return str(data_dir)
+
+
+def test_lifecycle_recovers_from_drift_however_its_input_is_cut(
+    spark, medium, tmp_path, out, stop_after
+):
     requests = stored(medium, "wine_requests")
-    unchanged = ("saved_models", "class_names", "wine_samples", "wine_feedback")
-    data_dir = make_tables(tmp_path / "data", **{name: stored(medium, name) for name in unchanged})
-    before_march = pc.less(pc.month(requests["received_at"]), 3)
-    add_file(data_dir, "wine_requests", requests.filter(before_march))
-    add_file(data_dir, "wine_requests", requests)
+    at_once = streaming.model_lifecycle_loop(spark, medium, str(tmp_path / "at-once"))
+    shuffled = (in_parts(medium, name, 3) for name in ("wine_requests", "wine_feedback"))
+    data_dir = lifecycle_tables(tmp_path / "data", medium, *shuffled)
 
     # The first save is the starting model, and the second the first promotion.
     stop_after("models", 2)
-    with pytest.raises(StreamingQueryException, match="Stopped"):
+    with pytest.raises(Stopped):
         streaming.model_lifecycle_loop(spark, data_dir, out, pacing=FILE_BY_FILE)
     result = streaming.model_lifecycle_loop(spark, data_dir, out, pacing=FILE_BY_FILE)
+    assert_same_rows(result, at_once)
 
     weeks = [week for _, week in sorted(by_key(result, "week_start").items())]
-    assert len(weeks) == 11 and not weeks[0]["drifted"] and weeks[-1]["drifted"]
+    assert [week["closed"] for week in weeks] == [True] * 11 + [False]
+    assert not weeks[0]["drifted"] and weeks[-1]["drifted"]
+    assert sum(week["n_scored"] for week in weeks) == scorable_requests(spark, medium).count()
     assert all(a["version_after"] == b["model_version"] for a, b in pairwise(weeks))
-    assert all(week["retrained"] == (week["accuracy"] < 0.70) for week in weeks)
+    assert all(week["retrained"] == (week["accuracy"] < 0.70) for week in weeks[:-1])
     (promotion,) = (week for week in weeks if week["promoted"])
     assert promotion["version_after"] == "v1.1" and promotion["gates_passed"]
     assert weeks[-1]["accuracy"] >= 0.70
@@ -174,5 +190,91 @@ def test_lifecycle_recovers_from_drift_despite_a_stop(spark, medium, tmp_path, o
     received = {row["request_id"]: row["received_at"].date() for row in records(requests)}
     assert responses.keys() == received.keys()
     for key, response in responses.items():
-        is_later = (received[key] - promotion["week_start"]).days >= 7
+        is_later = (received[key] - promotion["week_start"]).days >= 7 + Policy().lateness_days
         assert response["used_version"] == ("v1.1" if is_later else "v1.0")
+
+
+def test_late_feedback_counts_in_its_closed_week(spark, small, tmp_path, out):
+    def request(number, day):
+        return {"request_id": number, "received_at": day, "payload": wine_payload()}
+
+    def report(number):
+        return {"request_id": number, "reported_at": datetime(2025, 3, 4), "label": 0}
+
+    days = [datetime(2025, 1, 6), datetime(2025, 3, 3), datetime(2025, 3, 3), datetime(2025, 3, 20)]
+    requests = [request(number, day) for number, day in enumerate(days)]
+    data_dir = lifecycle_tables(tmp_path / "data", small, [requests], [[report(1)]])
+
+    def counts():
+        week = by_key(streaming.model_lifecycle_loop(spark, data_dir, out), "week_start")[days[1].date()]
+        return week["closed"], week["n_labelled"], week["n_left_out"]
+
+    assert counts() == (True, 1, 0)
+    add_file(data_dir, "wine_feedback", [report(0), report(2)])
+    assert counts() == (True, 2, 1)
+
+
+def test_a_stream_refuses_a_table_that_a_batch_job_wrote(spark, small, out):
+    JOBS["feed_validate_and_quarantine"](spark, small, out)
+    with pytest.raises(StreamingQueryException, match="folder of its own"):
+        streaming.stream_feed_upsert(spark, small, out)
+
+
+def test_more_versions_than_can_be_loaded_at_once(spark, small, tmp_path, out, monkeypatch):
+    store = ModelStore(spark, str(tmp_path / "store"))
+    model, days = open_store(spark, small).load("wine"), range(1, 6)
+    for day in days:
+        save_model(replace(model, saved_at=datetime(2025, 6, day)), store, "wine", f"v3.{day}")
+    for module in (model_store, routing):
+        monkeypatch.setattr(module, "MAX_VERSIONS", 2)
+    loads = []
+
+    def load_saves(self, name, saves, real=ModelStore.load_saves):
+        loads.append([save.model_version for save in saves])
+        return real(self, name, saves)
+
+    monkeypatch.setattr(ModelStore, "load_saves", load_saves)
+    data_dir = make_tables(tmp_path / "data", "saved_models")
+    for batch in (days, [6], [7]):
+        times = {day: datetime(2025, 6, day, 12) for day in batch}
+        rows = [{"request_id": n, "received_at": t, "payload": wine_payload()} for n, t in times.items()]
+        add_file(data_dir, "wine_requests", rows)
+    root = str(tmp_path / "store")
+    scores = streaming.stream_score_current_version(spark, data_dir, out, root, FILE_BY_FILE)
+    used = {row["request_id"]: row["used_version"] for row in records(scores)}
+    assert used == {day: f"v3.{min(day, 5)}" for day in range(1, 8)}
+    assert loads == [["v3.1", "v3.2"], ["v3.3", "v3.4"], ["v3.5"]]
+
+
+@pytest.fixture
+def opened_shards(monkeypatch):
+    """The shards whose files each read of a sharded table opens."""
+    opened = []
+
+    def read(self, shards=None, real=ShardedTable.read):
+        rows = real(self, shards)
+        opened.append({int(Path(name).parent.name.split("=")[1]) for name in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(ShardedTable, "read", read)
+    return opened
+
+
+def test_a_late_outcome_opens_only_the_days_near_it(spark, small, tmp_path, out, opened_shards):
+    data_dir = make_tables(tmp_path / "data", *ANSWERS)
+    streaming.stream_accuracy_monitor(spark, data_dir, out, max_delay_days=2)
+    late = [datetime(2025, 1, 15), datetime(2025, 3, 15)]
+    add_file(data_dir, "outcomes", [{"record_id": 1, "reported_at": t, "actual": 0.0} for t in late])
+    streaming.stream_accuracy_monitor(spark, data_dir, out, max_delay_days=2)
+    days = [(time - datetime(1970, 1, 1)).days for time in late]
+    assert opened_shards == [{day + step for day in days for step in range(-4, 5)}]
+
+
+def test_a_correction_sums_only_its_own_range_again(spark, small, tmp_path, out, opened_shards):
+    data_dir = make_tables(tmp_path / "data", *FEED)
+    streaming.stream_housing_refit(spark, data_dir, out, range_width=100)
+    record = {"feed_id": 10**9, "block_id": 250, "recorded_at": datetime(2025, 6, 1)}
+    add_file(data_dir, *FEED, [record | {"body_format": "csv", "body": "1,2,3,4,5,6,7,8,9"}])
+    result = streaming.stream_housing_refit(spark, data_dir, out, range_width=100)
+    assert_matches_sql(result, "stream_housing_refit", data_dir)
+    assert len(opened_shards[0]) > 3 and opened_shards[1:] == [{2}]
