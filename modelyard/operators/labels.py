@@ -1,6 +1,6 @@
 """True values that are reported late, repeatedly and with corrections."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,3 +26,28 @@ def attach_label(
 ) -> DataFrame:
     """``rows`` with their latest reported ``value``. Reports shrink to one per key first."""
     return rows.join(latest_reports(reports, key, value).select(key, value), key, how)
+
+
+def label_periods(reports: DataFrame, key: str, value: str) -> DataFrame:
+    """Each key's ``value`` from ``known_from`` until ``known_until``, which is null for the last.
+
+    At any moment the latest report counts among those whose ``arrived_at`` has come. Reports that
+    arrive together take effect together, and one that changes nothing begins no period.
+    """
+    arrivals = (
+        reports.where(F.col("arrived_at").isNotNull())
+        .groupBy(key, F.col("arrived_at").alias("known_from"))
+        .agg(F.max(F.struct("reported_at", value)).alias("latest"))
+    )
+    in_time = Window.partitionBy(key).orderBy("known_from")
+    truths = arrivals.withColumn(value, F.max("latest").over(in_time)[value])
+    changes = truths.withColumn("before", F.lag(value).over(in_time))
+    return changes.where(~F.col(value).eqNullSafe(F.col("before"))).select(
+        key, "known_from", F.lead("known_from").over(in_time).alias("known_until"), value
+    )
+
+
+def known_at(periods: DataFrame, moment: Column) -> DataFrame:
+    """The rows of ``label_periods`` that held at a moment."""
+    has_not_ended = F.col("known_until").isNull() | (F.col("known_until") > moment)
+    return periods.where((F.col("known_from") <= moment) & has_not_ended)

@@ -11,6 +11,7 @@ from modelyard.plans.housing.feed import (
     feed_upsert_training_table,
     feed_validate_and_quarantine,
 )
+from modelyard.plans.housing.publishing import housing_publish_by_policy
 from modelyard.plans.housing.retraining import (
     housing_concept_drift,
     housing_data_drift_approx,
@@ -31,6 +32,7 @@ from modelyard.plans.housing.training import (
     housing_split,
     housing_train_evaluate_save,
 )
+from modelyard.plans.imports import import_request_log, import_training_files
 from modelyard.plans.monitoring.classifiers import (
     accuracy_drift,
     class_domain_violations,
@@ -63,6 +65,7 @@ from modelyard.plans.tracking.registry import (
     model_assign_versions,
     model_change_log,
     model_info,
+    model_store_describe,
     model_store_publish,
     publication_lineage,
 )
@@ -84,6 +87,7 @@ from modelyard.plans.wine.drift import (
     request_feature_drift,
     request_quantiles_approx,
 )
+from modelyard.plans.wine.history import wine_training_history
 from modelyard.plans.wine.requests import (
     caller_request_quality,
     request_error_breakdown,
@@ -128,6 +132,7 @@ __all__ = [
     "housing_fit_per_district",
     "housing_preview",
     "housing_profile",
+    "housing_publish_by_policy",
     "housing_retrain_and_compare",
     "housing_score_saved_version",
     "housing_split",
@@ -135,9 +140,12 @@ __all__ = [
     "housing_walk_forward",
     "housing_worst_errors",
     "hyperparameter_effects",
+    "import_request_log",
+    "import_training_files",
     "model_assign_versions",
     "model_change_log",
     "model_info",
+    "model_store_describe",
     "model_store_publish",
     "outcome_coverage",
     "prediction_drift",
@@ -175,6 +183,7 @@ __all__ = [
     "wine_retrain_and_compare",
     "wine_score_requested_version",
     "wine_train_and_serve",
+    "wine_training_history",
     "wine_training_table",
     "wine_version_disagreement",
 ]

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators.ordered import in_chunks, running
+from modelyard.operators.publishing import describe_versions
 from modelyard.operators.rows import look_up
 from modelyard.operators.runs import counting_runs
 from modelyard.operators.versioning import (
+    DEFAULT_ENVIRONMENT,
     SIGNED_SCHEMA,
     assign_versions,
     catalogue,
@@ -16,6 +18,7 @@ from modelyard.operators.versioning import (
 )
 from modelyard.session import cached, output_folder
 from modelyard.sources.inputs import read_table
+from modelyard.sources.model_store import open_store
 from modelyard.sources.tables import Table
 
 
@@ -24,6 +27,17 @@ def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_models(read_table(spark, data_dir, "model_history"))
 
 
+def model_store_describe(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    environment: str = DEFAULT_ENVIRONMENT,
+) -> DataFrame:
+    """Describe every version in a store: type, inputs, classes, dataset, and which is current."""
+    saves = open_store(spark, data_dir, store).rows()
+    return describe_versions(saves, read_table(spark, data_dir, "class_names"), environment)
+
+
 def model_assign_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every publication its MAJOR.MINOR version, and say which of the two it raised."""
     signed = sign_publications(read_table(spark, data_dir, "model_history"))

@@ -30,6 +30,10 @@ SCHEMAS = {
         "payload string"
     ),
     "wine_feedback": "request_id bigint, reported_at timestamp_ntz, label int",
+    "wine_feedback_arrivals": (
+        "delivery_id bigint, request_id bigint, reported_at timestamp_ntz, label int, "
+        "arrived_at timestamp_ntz"
+    ),
     "served_predictions": (
         "record_id bigint, model_name string, model_version string, task string, "
         "served_at timestamp_ntz, prediction double, probabilities array<double>"
@@ -54,6 +58,9 @@ SCHEMAS = {
     "class_names": "model_name string, class_index int, class_name string",
 }
 
+# An imported table names each row's file in this column, which is no part of the data.
+SOURCE_FILE = "_source_file"
+
 
 class SchemaError(ValueError):
     """A table lacks a needed column, or holds it in an unusable type."""
@@ -89,7 +96,7 @@ def load_dataset(
 
     Features of any numeric type are read as doubles.
     """
-    rows = spark.read.parquet(path)
+    rows = spark.read.parquet(path).drop(SOURCE_FILE)
     types = {field.name: field.dataType for field in rows.schema}
     missing = [column for column in (key, *features, label) if column not in types]
     if missing:
