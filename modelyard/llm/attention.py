@@ -31,10 +31,12 @@ class Shape:
 
     def initial_weights(self, seed: int) -> Weights:
         random = np.random.default_rng(seed)
+        # Attention starts on the nearest ids. Spread evenly, it would get too faint a gradient.
+        distance = np.subtract.outer(np.arange(self.stride), np.arange(-self.stride, self.stride))
         weights = {
             "embedding": random.normal(0, 0.1, (self.n_rows, self.width)),
             "query": random.normal(0, 0.1, (self.width, self.width)),
-            "position": np.zeros((self.stride, 2 * self.stride)),
+            "position": -np.abs(distance - 1.0),
             "direct": random.normal(0, 0.1, (self.width, self.n_classes)),
             "attended": random.normal(0, 0.1, (self.width, self.n_classes)),
             "bias": np.zeros(self.n_classes),
