@@ -86,7 +86,8 @@ def loss_mask(token_spans: np.ndarray, loss_spans: np.ndarray) -> np.ndarray:
     first = np.searchsorted(token_spans[:, 1], loss_spans[:, 0], side="right")
     stop = np.searchsorted(token_spans[:, 0], loss_spans[:, 1], side="left")
     size = len(token_spans) + 1
-    return np.cumsum(np.bincount(first, minlength=size) - np.bincount(stop, minlength=size))[:-1] > 0
+    changes = np.bincount(first, minlength=size) - np.bincount(stop, minlength=size)
+    return np.cumsum(changes)[:-1] > 0
 
 
 def _encode(tokenizer: Tokenizer, text: str, layout: list) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +114,9 @@ def format_conversations(
     a model to stop. ``MARKERS`` get the ids after the tokenizer's own.
     """
     local = _encoder(tokenizer)
-    control_strings = [token.content for token in local.tokenizer.get_added_tokens_decoder().values()]
+    control_strings = [
+        token.content for token in local.tokenizer.get_added_tokens_decoder().values()
+    ]
     encoder = local.broadcast(turns.sparkSession)
     schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(FORMATTED_COLUMNS)])
 
@@ -122,7 +125,9 @@ def format_conversations(
         for batch in sliced(batches):
             rendered = zip(batch.column("text").to_pylist(), batch.column("layout").to_pylist())
             ids, masks = zip(*(_encode(encoder.value.tokenizer, *one) for one in rendered))
-            columns = [batch.column("conv_id"), batch.column("text"), pa.array(ids), pa.array(masks)]
+            columns = [
+                batch.column("conv_id"), batch.column("text"), pa.array(ids), pa.array(masks)
+            ]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return _rendered(turns, sorted(control_strings), mask_end).mapInArrow(encode, schema)
@@ -136,7 +141,9 @@ def parse_turns(text: str) -> list[dict[str, str]]:
         if marker == ROLE:
             named_role = unescape(content)
         elif marker == TEXT or marker in _ROLE_BY_OPENER:
-            turns.append({"role": _ROLE_BY_OPENER.get(marker, named_role), "text": unescape(content)})
+            turns.append(
+                {"role": _ROLE_BY_OPENER.get(marker, named_role), "text": unescape(content)}
+            )
     return turns
 
 

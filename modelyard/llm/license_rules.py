@@ -47,12 +47,12 @@ LICENSE = "licen[cs]e"
 
 WORDINGS = {
     "mit": [
-        "permission is @hereby granted free of charge to any person obtaining a copy of this software",
+        "permission is @hereby granted free of charge to any person obtaining a copy",
         "shall be included in all copies or @substantial portions of the software",
     ],
     "isc": [
-        "permission to use copy modify and(?: or)? distribute this software for any purpose with or "
-        "without fee is @hereby granted",
+        "permission to use copy modify and(?: or)? distribute this software for any purpose "
+        "with or without fee is @hereby granted",
     ],
     "bsd": ["@redistribution and use in source and binary forms with or without modification"],
     "bsd-3-clause": [r"may be used to @endorse or promote products derived from this software"],
@@ -95,7 +95,9 @@ NAMES = {
     "mit": [f"@mit {LICENSE}d?", f"@expat {LICENSE}", "identifier @mit", f"{LICENSE}s? @mit"],
     "apache-2": [f"@apache(?: software)?(?: {LICENSE})?(?: version| v)? 2(?: 0)?", "@apache2"],
     "apache-1.1": [f"@apache(?: software)?(?: {LICENSE})?(?: version| v)? 1 1"],
-    "bsd-2-clause": ["@bsd 2 clause", "(?:2|two) clause @bsd", "simplified @bsd", f"@freebsd {LICENSE}"],
+    "bsd-2-clause": [
+        "@bsd 2 clause", "(?:2|two) clause @bsd", "simplified @bsd", f"@freebsd {LICENSE}"
+    ],
     "bsd-3-clause": ["@bsd 3 clause", "(?:3|three) clause @bsd", "(?:new|revised|modified) @bsd"],
     "bsd-4-clause": ["@bsd 4 clause", "(?:4|four) clause @bsd", "original @bsd"],
     "0bsd": ["@0bsd", "(?:0|zero) clause @bsd", "@bsd zero clause"],
@@ -154,7 +156,7 @@ NAMES = {
     "proprietary": [
         "@proprietary and confidential",
         "confidential and @proprietary",
-        "@unauthorized (?:copying|reproduction|distribution)(?: \\w+){0,8} (?:prohibited|forbidden)",
+        "@unauthorized (?:copying|reproduction|distribution)(?: \\w+){0,8} prohibited",
         "may not be @reproduced(?: \\w+){0,12} without(?: \\w+){0,4} permission",
     ],
 }
@@ -164,7 +166,9 @@ MENTIONS = {
     "bsd": [f"@bsd(?: style| like)? {LICENSE}d?"],
     "creative-commons": ["creative @commons", "@creativecommons org"],
     "copyright": ["@copyright(?: c| ©)? (?:19|20)[0-9][0-9]", "protected by @copyright"],
-    "public-domain": ["in the public @domain", "@gemeinfrei", "@domaine public", "@dominio p[úu]blico"],
+    "public-domain": [
+        "in the public @domain", "@gemeinfrei", "@domaine public", "@dominio p[úu]blico"
+    ],
     "non-commercial": ["for non @commercial (?:use|purposes) only", "not for @commercial use"],
     "end-user-agreement": ["end user @license agreement", "@eula"],
 }
@@ -187,6 +191,7 @@ VERSIONED = {
     "cecill": (f"@cecill(?: free software)? {LICENSE}", ("2", "2.1")),
 }
 UPGRADABLE = ("gpl", "lgpl", "agpl", "gfdl")
+OR_LATER = "(?: of the license)? or(?: at your option)?(?: any)? later(?: version)?"
 
 # The terms of Creative Commons licences, spelt out, and their versions.
 COMMONS_TERMS = {
@@ -220,8 +225,7 @@ def _versioned_rules() -> Iterator[Rule]:
             for form in forms:
                 yield Rule(f"{family}-{version}", form, NAME)
                 if family in UPGRADABLE:
-                    later = "(?: of the license)? or(?: at your option)?(?: any)? later(?: version)?"
-                    yield Rule(f"{family}-{version}-or-later", form + later, VARIANT)
+                    yield Rule(f"{family}-{version}-or-later", form + OR_LATER, VARIANT)
 
 
 def _commons_rules() -> Iterator[Rule]:

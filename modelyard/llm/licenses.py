@@ -64,7 +64,9 @@ def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .select("row_key", "place", "keyword", context.alias("context"))
     )
     match = F.regexp_substr("context", "regex")
-    matches = anchors.join(F.broadcast(_rule_table(docs, rules)), "keyword").withColumn("match", match)
+    matches = anchors.join(
+        F.broadcast(_rule_table(docs, rules)), "keyword"
+    ).withColumn("match", match)
     start = place - _spaces(F.substring_index("match", "@", 1))
     return matches.where(F.col("match").isNotNull()).select(
         "row_key",
@@ -85,7 +87,9 @@ def _unsuppressed(matches: DataFrame) -> DataFrame:
     finds them without comparing pairs.
     """
     order = ("start", F.desc("end"), F.desc("priority"), "rule")
-    earlier = Window.partitionBy("row_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("row_key").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     priority = F.col("priority")
     reaches = [
         F.when(priority == level, F.max(F.when(priority >= level, F.col("end"))).over(earlier))

@@ -9,16 +9,22 @@ WITH texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
-), item_windows AS (
-    SELECT DISTINCT id AS item_id, words[start:start + 9] AS gram
-    FROM (SELECT *, unnest(range(1, greatest(len(words) - 9, 1) + 1)) AS start FROM split)
-    WHERE side = 'item' AND len(words) > 0
+), single AS (
+    SELECT side, id, len(words) AS n, unnest(range(len(words))) AS start, unnest(words) AS word
+    FROM split
+), ahead AS MATERIALIZED (
+    SELECT side, id, n, start, list(word) OVER (
+        PARTITION BY side, id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS gram
+    FROM single
+), item_windows AS MATERIALIZED (
+    SELECT DISTINCT id AS item_id, len(gram) AS size, array_to_string(gram, ' ') AS passage
+    FROM ahead WHERE side = 'item' AND len(gram) = least(n, 10)
+), document_windows AS MATERIALIZED (
+    SELECT id, start, array_to_string(gram[:size], ' ') AS passage
+    FROM ahead, (SELECT DISTINCT size FROM item_windows) WHERE side = 'document'
 ), hits AS (
     SELECT id, item_id, unnest(range(start, start + size)) AS word
-    FROM (SELECT *, unnest(range(1, len(words) + 1)) AS start FROM split WHERE side = 'document'),
-        (SELECT DISTINCT len(gram) AS size FROM item_windows) AS sizes
-    JOIN item_windows ON len(gram) = size
-    WHERE words[start:start + size - 1] = gram
+    FROM document_windows JOIN item_windows USING (passage)
 ), found AS (
     SELECT id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
     FROM hits GROUP BY id
@@ -37,13 +43,16 @@ WITH RECURSIVE split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), shingles AS (
-    SELECT DISTINCT doc_id, array_to_string(words[start:start + 3], ' ') AS shingle
-    FROM (SELECT *, unnest(range(1, greatest(len(words) - 3, 1) + 1)) AS start FROM split)
-    WHERE len(words) > 0
+), single AS (
+    SELECT doc_id, len(words) AS n, unnest(range(len(words))) AS start, unnest(words) AS word
+    FROM split
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
+    FROM single QUALIFY start <= greatest(n - 4, 0)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS size FROM split LEFT JOIN shingles USING (doc_id) GROUP BY 1
-), links AS (
+), links AS MATERIALIZED (
     SELECT a, b FROM (
         SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
         FROM shingles AS x JOIN shingles AS y USING (shingle) WHERE a != b GROUP BY ALL

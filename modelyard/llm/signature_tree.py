@@ -43,8 +43,8 @@ def _may_link(left: Level, right: Level, a: np.ndarray, b: np.ndarray, percent:
         some = slice(first, first + step)
         shared[some] = np.bitwise_count(left.bitmaps[a[some]] & right.bitmaps[b[some]]).sum(axis=1)
     overlap = np.minimum(shared, np.minimum(left.max_sizes[a], right.max_sizes[b]))
-    union = np.maximum(left.min_sizes[a], overlap) + np.maximum(right.min_sizes[b], overlap) - overlap
-    return (overlap > 0) & (100 * overlap >= percent * union)
+    sizes = np.maximum(left.min_sizes[a], overlap) + np.maximum(right.min_sizes[b], overlap)
+    return (overlap > 0) & (100 * overlap >= percent * (sizes - overlap))
 
 
 def similar_pairs(left: Level, right: Level, percent: int) -> tuple[np.ndarray, np.ndarray]:
