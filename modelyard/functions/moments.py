@@ -64,7 +64,7 @@ class Moments:
     def from_sums(
         cls, sums: Sequence[float], origin: Sequence[float], axes: np.ndarray | None = None
     ) -> "Moments":
-        """From the summed products of (1, z...), where z is a row less ``origin``, along ``axes``."""
+        """From the summed products of (1, z...), z being a row less ``origin``, along ``axes``."""
         n, offset, covariance = _covariance(sums, len(origin))
         deviations, spreads, principal = _principal_axes(covariance)
         factor = np.sqrt(np.where(spreads > NOISE, spreads, 0))[:, None] * principal.T * deviations
@@ -88,7 +88,9 @@ class Moments:
         n = self.n + other.n
         ours, theirs = self.n / n, other.n / n
         apart = other.mean - self.mean
-        parts = [self.factor * ours**0.5, other.factor * theirs**0.5, apart * (ours * theirs) ** 0.5]
+        parts = [
+            self.factor * ours**0.5, other.factor * theirs**0.5, apart * (ours * theirs) ** 0.5
+        ]
         return Moments(n, self.mean + theirs * apart, np.linalg.qr(np.vstack(parts), mode="r"))
 
     def solve(self, k: int | None = None) -> tuple[float, np.ndarray]:
@@ -100,7 +102,9 @@ class Moments:
         k = len(self.mean) - 1 if k is None else k
         deviations = np.linalg.norm(self.factor[:, :k], axis=0)
         scale = np.where(deviations > 0, deviations, 1.0)
-        scaled = np.linalg.lstsq(self.factor[:, :k] / scale, self.factor[:, -1], rcond=10 * NOISE)[0]
+        scaled = np.linalg.lstsq(
+            self.factor[:, :k] / scale, self.factor[:, -1], rcond=10 * NOISE
+        )[0]
         coefficients = scaled / scale
         return float(self.mean[-1] - self.mean[:k] @ coefficients), coefficients
 

@@ -60,7 +60,9 @@ def moments_per_group(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
     def moments_of(sums: pa.Array, axes: pa.Array) -> pa.Array:
         packed = []
         for own, its_axes in zip(sums.to_pylist(), axes.to_pylist()):
-            moments = Moments.from_sums(own, origin, its_axes and np.reshape(its_axes, (size, size)))
+            moments = Moments.from_sums(
+                own, origin, its_axes and np.reshape(its_axes, (size, size))
+            )
             packed.append(moments.packed())
         return pa.array(packed, sums.type)
 
@@ -74,7 +76,11 @@ def moments_per_group(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
 
 
 def _along_axes(
-    rows: DataFrame, axes: DataFrame, columns: Sequence[str], origin: Sequence[float], by: Sequence[str]
+    rows: DataFrame,
+    axes: DataFrame,
+    columns: Sequence[str],
+    origin: Sequence[float],
+    by: Sequence[str],
 ) -> DataFrame:
     """The sums of the groups in ``axes``, each taken along its own ``_axes``."""
     shifted, size = _shifted(columns, origin), len(columns)
@@ -99,7 +105,9 @@ def collect_moments(
     sums = {tuple(group[:-1]): group["sums"] for group in first.collect()}
     axes = {key: better_axes(own, len(columns)) for key, own in sums.items()}
     unsure = [
-        {**dict(zip(keys, key)), "_axes": own.ravel()} for key, own in axes.items() if own is not None
+        {**dict(zip(keys, key)), "_axes": own.ravel()}
+        for key, own in axes.items()
+        if own is not None
     ]
     if unsure:
         schema = first.withColumnRenamed("sums", "_axes").schema

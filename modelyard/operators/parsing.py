@@ -75,7 +75,8 @@ def _any_object_sql(text: str) -> str:
     is_large = rf"""length({text}) > {LONG_NUMBER} AND (
         length({text}) > {LONG_KEY} OR {text} RLIKE '[0-9]{{{LONG_NUMBER}}}'
         OR regexp_count({text}, r'[\[{{]') > {DEEP})"""
-    again = f"transform(array({_within_limits_sql(text)}), small -> {_strict_object_sql('small')})[0]"
+    parse = f"small -> {_strict_object_sql('small')}"
+    again = f"transform(array({_within_limits_sql(text)}), {parse})[0]"
     return f"coalesce({_strict_object_sql(text)}, IF({is_large}, {again}, NULL))"
 
 

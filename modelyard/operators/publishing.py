@@ -55,7 +55,7 @@ def publish(model: Model, store: ModelStore, name: str, occasion: str | None = N
     """Save a model from ``with_provenance`` under its version, or nothing if it is unchanged.
 
     A version that was saved without provenance is taken to have the same target and other rows.
-    A job that repeats a call after a stop gets its first answer again, if it names the ``occasion``.
+    A call that is repeated after a stop gets its first answer again, if it names the ``occasion``.
     """
     highest, target = store.find(name), model.details["target"]
     previous = highest and highest.model_version

@@ -19,7 +19,9 @@ def _append_new_files(rows: DataFrame, path: str) -> DataFrame:
     """Append the rows of the files that the table has none of, and return the whole table."""
     spark, stored = rows.sparkSession, rows.sparkSession.read.schema(rows.schema)
     if files.exists(spark, path):
-        rows = rows.join(stored.parquet(path).select(SOURCE_FILE).distinct(), SOURCE_FILE, "left_anti")
+        rows = rows.join(
+            stored.parquet(path).select(SOURCE_FILE).distinct(), SOURCE_FILE, "left_anti"
+        )
     rows.write.mode("append").parquet(path)
     return stored.parquet(path)
 
@@ -40,7 +42,9 @@ def import_training_files(
     if schema is None and table not in SCHEMAS:
         raise ValueError(f"{table!r} is none of the known tables, so it needs a schema.")
     target = output_folder(spark, output_dir)
-    records = read_records(read_lines(spark, folder), file_format, as_struct(schema or SCHEMAS[table]))
+    records = read_records(
+        read_lines(spark, folder), file_format, as_struct(schema or SCHEMAS[table])
+    )
     with cached(records) as judged:
         bad = judged.where(F.col("reason").isNotNull()).select(SOURCE_FILE, "text", "reason")
         _append_new_files(bad, table_path(target, f"{table}_quarantine"))
@@ -48,7 +52,9 @@ def import_training_files(
         return _append_new_files(good, table_path(target, table)).drop(SOURCE_FILE)
 
 
-def import_request_log(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def import_request_log(
+    spark: SparkSession, folder: str, output_dir: str | None = None
+) -> DataFrame:
     """Import a log of request bodies, one per line, as the table ``wine_requests``.
 
     Every line is a request, and is judged only when it is served. Its id is a hash of its place,

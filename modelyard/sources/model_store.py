@@ -124,7 +124,9 @@ class ModelStore:
     def versions(self, name: str) -> list[Save]:
         """The last save of each version, from the lowest to the highest. No model is loaded."""
         save = F.expr(f"struct({SAVE_NUMBER} AS save_number, run_id, saved_at, {_N_NODES})")
-        last = self.rows().where(_versioned(name)).groupBy("model_version").agg(F.max(save).alias("s"))
+        last = self.rows().where(_versioned(name)).groupBy("model_version").agg(
+            F.max(save).alias("s")
+        )
         saves = (Save(**row) for row in last.select("model_version", "s.*").toArrow().to_pylist())
         return sorted(saves, key=lambda save: Version.parse(save.model_version))
 

@@ -217,7 +217,7 @@ class ShardedTable(Table):
     """A stream's table of which a batch reads only the shards, such as days, that it touches.
 
     ``shard`` is a whole number that follows from a row. Each commit has a folder per shard. Once a
-    shard is spread over ``max_parts`` commits, the next one holds all of it, passed through ``fold``.
+    shard is spread over ``max_parts`` commits, the next one holds all of it, after ``fold``.
     """
 
     def __init__(

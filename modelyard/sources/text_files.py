@@ -29,7 +29,7 @@ MAX_RECORD_LINES = 1000
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``line`` of the files in ``folder``, its file, and its ``place``, which sorts in order."""
+    """Each ``line`` of the files in ``folder``, its file, and its ``place`` in that."""
     return spark.read.text(folder, lineSep="\n").select(
         F.col("_metadata.file_path").alias(SOURCE_FILE),
         F.col("_metadata.file_modification_time").alias("modified_at"),
@@ -44,7 +44,9 @@ def _csv_fields(record: Column) -> Column:
     def value(field: Column) -> Column:
         inner = F.substring(field, 2, F.length(field) - 2)
         unquoted = F.when(field != "", field)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(unquoted)
+        return F.when(
+            field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))
+        ).otherwise(unquoted)
 
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"))
     return F.when(record.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"), F.transform(fields, value))
@@ -72,15 +74,22 @@ def _csv_records(lines: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy(SOURCE_FILE).orderBy("first_line", "part")
     return records.withColumns(
-        {"header": F.first("fields").over(in_order), "is_header": F.row_number().over(in_order) == 1}
+        {
+            "header": F.first("fields").over(in_order),
+            "is_header": F.row_number().over(in_order) == 1,
+        }
     )
 
 
 def _check_headers(records: DataFrame, schema: StructType) -> None:
     lacking = F.array_except(F.lit(schema.names), F.coalesce("header", F.array())).alias("lacking")
-    bad = records.where("is_header").select(SOURCE_FILE, lacking).where(F.size("lacking") > 0).first()
+    bad = records.where("is_header").select(SOURCE_FILE, lacking).where(
+        F.size("lacking") > 0
+    ).first()
     if bad:
-        raise SchemaError(f"{bad[SOURCE_FILE]} lacks the needed columns {', '.join(bad['lacking'])}.")
+        raise SchemaError(
+            f"{bad[SOURCE_FILE]} lacks the needed columns {', '.join(bad['lacking'])}."
+        )
 
 
 def _typed_sql(text: str, field: StructField) -> str:
@@ -90,7 +99,9 @@ def _typed_sql(text: str, field: StructField) -> str:
     if isinstance(kind, (DoubleType, FloatType)):
         return f"CAST({number_sql(text)} AS {kind.simpleString()})"
     cast = f"try_cast({text} AS {kind.simpleString()})"
-    return rf"IF({text} RLIKE r'\A *[+-]?[0-9]+ *\z', {cast}, NULL)" if isinstance(kind, IntegralType) else cast
+    return rf"IF({text} RLIKE r'\A *[+-]?[0-9]+ *\z', {cast}, NULL)" if isinstance(
+        kind, IntegralType
+    ) else cast
 
 
 def read_records(lines: DataFrame, file_format: str, schema: StructType) -> DataFrame:
@@ -122,7 +133,9 @@ def read_records(lines: DataFrame, file_format: str, schema: StructType) -> Data
     else:
         raise ValueError(f"The format is {CSV!r} or {JSON_LINES!r}, not {file_format!r}.")
 
-    values = (f"{_typed_sql(text, field)} AS {quoted(field.name)}" for text, field in zip(texts, schema))
+    values = (
+        f"{_typed_sql(text, field)} AS {quoted(field.name)}" for text, field in zip(texts, schema)
+    )
     faults = (
         f"IF({text} IS NOT NULL AND record.{quoted(field.name)} IS NULL, "
         f"{text_literal(f'{field.name} is no {field.dataType.simpleString()}')}, NULL)"

@@ -135,7 +135,9 @@ def stream_housing_refit(
     def refit(records: DataFrame, batch_id: int) -> None:
         blocks.append(fold(records), batch_id)
         size = len(HOUSING.fields)
-        moments = {number: Moments.unpacked(values, size) for number, values in stored.read().collect()}
+        moments = {
+            number: Moments.unpacked(values, size) for number, values in stored.read().collect()
+        }
         touched = blocks.read(blocks.shards_of(batch_id)).withColumn("shard", blocks.shard)
         with cached(touched) as newest:
             summed = collect_moments(newest, HOUSING.fields, ["shard"])

@@ -118,19 +118,25 @@ class Lifecycle:
         """Store all requests and reports that have arrived, and add them to the running counts."""
         raw = pacing.read(self.spark, self.data_dir, "wine_requests")
         reports = pacing.read(self.spark, self.data_dir, "wine_feedback").where(names_a_class())
-        both = parse_wine_requests(raw, "received_at").unionByName(reports, allowMissingColumns=True)
+        both = parse_wine_requests(raw, "received_at").unionByName(
+            reports, allowMissingColumns=True
+        )
         run_batches(both, self._store_batch, self.folder, replace(pacing, every=None))
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_request = F.col("label").isNull()
 
         def add_days(days: DataFrame) -> DataFrame:
-            return days.groupBy("day").agg(*(F.sum(n).alias(n) for n in ("n_requests", "n_reports")))
+            return days.groupBy("day").agg(
+                *(F.sum(n).alias(n) for n in ("n_requests", "n_reports"))
+            )
 
         with cached(batch) as rows:
             self.inbox.append(rows.where(is_request), batch_id)
             events = rows.withColumn("time", F.coalesce("received_at", "reported_at"))
-            events = events.where(F.col("time").isNotNull() & (~is_request | finite(*WINE.features)))
+            events = events.where(
+                F.col("time").isNotNull() & (~is_request | finite(*WINE.features))
+            )
             bins = count_bins(events.where(is_request), [week_of("time")], self.baselines)
             days = events.select(
                 day_of("time").alias("day"),
@@ -191,7 +197,9 @@ class Lifecycle:
         class_names = read_table(self.spark, self.data_dir, "class_names")
         for batch_id in range(self.responses.next_number(), self.inbox.next_number()):
             scored = self.router.predict(self.inbox.read_batch(batch_id), "received_at")
-            named = decode_class(judge_requests(scored, WINE.features), class_names, WINE.model_name)
+            named = decode_class(
+                judge_requests(scored, WINE.features), class_names, WINE.model_name
+            )
             responses = format_responses(named, WINE.features, extra=["used_version"])
             self.responses.append(responses, batch_id)
 
@@ -212,7 +220,7 @@ class Lifecycle:
         )
 
     def _evidence(self, weeks: tuple[date, ...]) -> DataFrame:
-        """Per week, each request reported on in it, with its latest label and, if recent, features."""
+        """Per week, each request reported on: its latest label and, if recent, its features."""
         numbers = [(week - FIRST_MONDAY).days // WEEK.days for week in weeks]
         reach = -(-self.policy.evidence_days // WEEK.days)
         labels = (

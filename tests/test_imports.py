@@ -1,4 +1,4 @@
-"""Importing CSV and JSON-lines files. The records here, broken or not, are made up for the tests."""
+"""Importing CSV and JSON-lines files. The records here, broken or not, are made up."""
 
 import csv
 import json
@@ -24,7 +24,10 @@ def folder_of(tmp_path, **contents):
 
 
 def quarantined(spark, out):
-    return {row["text"]: row["reason"] for row in records(spark.read.parquet(f"{out}/t_quarantine.parquet"))}
+    return {
+        row["text"]: row["reason"]
+        for row in records(spark.read.parquet(f"{out}/t_quarantine.parquet"))
+    }
 
 
 def test_csv_is_matched_by_each_header_and_keeps_every_character(spark, tmp_path, out):
@@ -74,12 +77,16 @@ def test_a_training_job_reads_the_imported_table(spark, small, tmp_path, out):
         writer.writeheader()
         writer.writerows(records(blocks))
     plans.import_training_files(spark, folder, out)
-    assert_matches_sql(plans.housing_fit_coefficients(spark, out), "housing_fit_coefficients", small)
+    assert_matches_sql(
+        plans.housing_fit_coefficients(spark, out), "housing_fit_coefficients", small
+    )
 
 
 def test_a_request_log_is_served_line_by_line(spark, tmp_path, out):
     folder = folder_of(tmp_path, log="\r\n".join([wine_payload(), wine_payload(), "{cut"]))
     for _ in range(2):
-        assert all(row["received_at"] for row in records(plans.import_request_log(spark, folder, out)))
+        assert all(
+            row["received_at"] for row in records(plans.import_request_log(spark, folder, out))
+        )
     parsed = records(plans.requests_parse(spark, out))
     assert sorted(row["is_object"] for row in parsed) == [False, True, True]

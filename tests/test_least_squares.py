@@ -84,7 +84,9 @@ def test_one_huge_row_does_not_cost_the_others_their_digits(spark):
     y, group = a - b + noise, np.arange(5_000) % 2
     a[4_000] = b[4_000] = 1e8
     rows, columns = frame(spark, a=a, b=b, y=y, group=group), ["a", "b", "y"]
-    assert mse_of(fit_linear(rows, ["a", "b"], "y"), rows) == pytest.approx(best_mse(y, a, b), rel=1e-7)
+    assert mse_of(
+        fit_linear(rows, ["a", "b"], "y"), rows
+    ) == pytest.approx(best_mse(y, a, b), rel=1e-7)
 
     collected = collect_moments(rows, columns, ["group"])
     for number, packed in moments_per_group(rows, columns, ["group"]).collect():

@@ -55,7 +55,9 @@ def test_housing_steps_go_on_after_a_stop_between_save_and_journal(spark, small,
     usable = " AND ".join(f"isfinite({name})" for name in HOUSING.fields)
     query = f"SELECT DISTINCT * FROM housing_blocks WHERE recorded_at IS NOT NULL AND {usable}"
     blocks = connect(small).sql(query).to_arrow_table()
-    design = np.column_stack([np.ones(len(blocks)), *(blocks[name] for name in HOUSING.features[:4])])
+    design = np.column_stack(
+        [np.ones(len(blocks)), *(blocks[name] for name in HOUSING.features[:4])]
+    )
     (residual,) = np.linalg.lstsq(design, blocks[HOUSING.label].to_numpy())[1]
     assert steps[4]["n_fitted"] == len(blocks)
     assert steps[4]["train_mse"] == pytest.approx(residual / len(blocks))
@@ -65,12 +67,18 @@ def test_a_version_that_was_saved_twice_is_described_once(spark, small, out):
     for _ in range(2):
         plans.housing_train_evaluate_save(spark, small, out)
     (row,) = records(plans.model_store_describe(spark, small, out, "staging"))
-    assert (row["environment"], row["dataset"], row["class_list"]) == ("staging", HOUSING.table, None)
+    assert (
+        row["environment"], row["dataset"], row["class_list"]
+    ) == ("staging", HOUSING.table, None)
     assert row["feature_list"] == ",".join(HOUSING.features) and row["description"]
 
 
-def test_history_in_instalments_with_a_stop_is_the_history_at_once(spark, small, tmp_path, out, stop_after):
-    requests, reports = (in_parts(small, name, 2) for name in ("wine_requests", "wine_feedback_arrivals"))
+def test_history_in_instalments_with_a_stop_is_the_history_at_once(
+    spark, small, tmp_path, out, stop_after
+):
+    requests, reports = (
+        in_parts(small, name, 2) for name in ("wine_requests", "wine_feedback_arrivals")
+    )
     first, second = (
         make_tables(tmp_path / str(n), wine_requests=requests[n], wine_feedback_arrivals=reports[n])
         for n in (0, 1)
@@ -79,18 +87,26 @@ def test_history_in_instalments_with_a_stop_is_the_history_at_once(spark, small,
     stop_after("requests")
     with pytest.raises(Stopped):
         plans.wine_training_history(spark, second, out)
-    assert_matches_sql(plans.wine_training_history(spark, second, out), "wine_training_history", small)
+    assert_matches_sql(
+        plans.wine_training_history(spark, second, out), "wine_training_history", small
+    )
 
 
 def test_labels_as_they_were_known(spark, tmp_path, out):
     def report(arrived, reported, label):
-        times = {"arrived_at": datetime(2025, 1, arrived), "reported_at": datetime(2025, 1, reported)}
+        times = {
+            "arrived_at": datetime(2025, 1, arrived), "reported_at": datetime(2025, 1, reported)
+        }
         return {"request_id": 1, "label": label} | times
 
     reports = [report(2, 2, 0), report(3, 1, 1), report(4, 3, 1), report(4, 4, 2), report(6, 5, 0)]
     request = {"request_id": 1, "payload": wine_payload()}
-    data_dir = make_tables(tmp_path / "data", wine_requests=[request], wine_feedback_arrivals=reports)
+    data_dir = make_tables(
+        tmp_path / "data", wine_requests=[request], wine_feedback_arrivals=reports
+    )
     periods = records(plans.wine_training_history(spark, data_dir, out))
-    assert sorted((row["known_from"].day, row["label"]) for row in periods) == [(2, 0), (4, 2), (6, 0)]
+    assert sorted(
+        (row["known_from"].day, row["label"]) for row in periods
+    ) == [(2, 0), (4, 2), (6, 0)]
     known = records(plans.wine_training_history(spark, data_dir, out, as_of="2025-01-04"))
     assert [row["label"] for row in known] == [2]

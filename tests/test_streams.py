@@ -206,7 +206,9 @@ def test_late_feedback_counts_in_its_closed_week(spark, small, tmp_path, out):
     data_dir = lifecycle_tables(tmp_path / "data", small, [requests], [[report(1)]])
 
     def counts():
-        week = by_key(streaming.model_lifecycle_loop(spark, data_dir, out), "week_start")[days[1].date()]
+        week = by_key(
+            streaming.model_lifecycle_loop(spark, data_dir, out), "week_start"
+        )[days[1].date()]
         return week["closed"], week["n_labelled"], week["n_left_out"]
 
     assert counts() == (True, 1, 0)
@@ -237,7 +239,9 @@ def test_more_versions_than_can_be_loaded_at_once(spark, small, tmp_path, out, m
     data_dir = make_tables(tmp_path / "data", "saved_models")
     for batch in (days, [6], [7]):
         times = {day: datetime(2025, 6, day, 12) for day in batch}
-        rows = [{"request_id": n, "received_at": t, "payload": wine_payload()} for n, t in times.items()]
+        rows = [
+            {"request_id": n, "received_at": t, "payload": wine_payload()} for n, t in times.items()
+        ]
         add_file(data_dir, "wine_requests", rows)
     root = str(tmp_path / "store")
     scores = streaming.stream_score_current_version(spark, data_dir, out, root, FILE_BY_FILE)
@@ -264,7 +268,9 @@ def test_a_late_outcome_opens_only_the_days_near_it(spark, small, tmp_path, out,
     data_dir = make_tables(tmp_path / "data", *ANSWERS)
     streaming.stream_accuracy_monitor(spark, data_dir, out, max_delay_days=2)
     late = [datetime(2025, 1, 15), datetime(2025, 3, 15)]
-    add_file(data_dir, "outcomes", [{"record_id": 1, "reported_at": t, "actual": 0.0} for t in late])
+    add_file(
+        data_dir, "outcomes", [{"record_id": 1, "reported_at": t, "actual": 0.0} for t in late]
+    )
     streaming.stream_accuracy_monitor(spark, data_dir, out, max_delay_days=2)
     days = [(time - datetime(1970, 1, 1)).days for time in late]
     assert opened_shards == [{day + step for day in days for step in range(-4, 5)}]

@@ -145,7 +145,9 @@ def test_sweep_records_runs_that_reload_with_their_accuracy(spark, small, out):
 
 def test_a_bad_measurement_voids_a_sample_even_if_the_model_ignores_it(spark, tmp_path, out):
     leaf = {"tree": 0, "node": 0, "leaf": [1.0]}
-    ModelStore(spark, out).save([Model(BOOSTED, ["f00"], nodes=node_table([leaf]), run_id="narrow")])
+    ModelStore(spark, out).save(
+        [Model(BOOSTED, ["f00"], nodes=node_table([leaf]), run_id="narrow")]
+    )
     sound = dict.fromkeys(TUMOR.features, 1.0)
     samples = [sound | {"sample_id": 1}, sound | {"sample_id": 2, "f29": math.inf}]
     data_dir = make_tables(tmp_path / "data", tumor_samples=samples)
@@ -268,7 +270,9 @@ def test_a_served_forest_takes_its_version_from_what_changed(spark, small, out):
         "v1.0": False,
         "v1.1": True,
     }
-    assert all(row["dataset"] == "wine_samples" and row["description"] for row in described.values())
+    assert all(
+        row["dataset"] == "wine_samples" and row["description"] for row in described.values()
+    )
 
 
 def test_the_standard_sweep_is_accurate_and_scans_the_samples_once(spark, medium, monkeypatch):
@@ -279,9 +283,15 @@ def test_the_standard_sweep_is_accurate_and_scans_the_samples_once(spark, medium
         return real(split, *arguments)
 
     monkeypatch.setattr("modelyard.plans.tumor.training.grid_search", search)
-    runs = [run for _, run in sorted(by_key(plans.tumor_sweep_and_track(spark, medium), "run_seq").items())]
+    runs = [
+        run
+        for _, run in sorted(by_key(plans.tumor_sweep_and_track(spark, medium), "run_seq").items())
+    ]
     assert [(run["estimators"], run["max_depth"], run["learning_rate"]) for run in runs] == [
-        (estimators, depth, rate) for estimators in (32, 128) for depth in (3, 7) for rate in (0.1, 1.0)
+        (estimators, depth, rate)
+        for estimators in (32, 128)
+        for depth in (3, 7)
+        for rate in (0.1, 1.0)
     ]
     accuracies = [run["accuracy"] for run in runs]
     assert min(accuracies) >= 0.85 and max(accuracies) >= 0.88

@@ -73,7 +73,9 @@ def test_fit_ignores_ids_and_layout(spark, small):
     def shape(model):
         return sorted(records(model.nodes), key=lambda node: (node["tree"], node["node"]))
 
-    assert shape(fit_forest(train, Forest(n_trees=5))) == shape(fit_forest(again, Forest(n_trees=5)))
+    assert shape(
+        fit_forest(train, Forest(n_trees=5))
+    ) == shape(fit_forest(again, Forest(n_trees=5)))
 
 
 def test_one_class_only_still_gives_all_probabilities(spark, small):
@@ -148,7 +150,9 @@ def test_a_rare_class_is_learnt_with_and_without_sampling(spark, max_rows):
     noise = np.random.default_rng(1).integers(0, 4, (2, len(label)))
     x, y = label * 10.0 + noise
     rows, model = fit_points(spark, x, y, label, Forest(n_trees=10, max_rows=max_rows))
-    assert [row["prediction"] for row in records(predict(model, rows.where("label = 2")))] == [2] * 15
+    assert [
+        row["prediction"] for row in records(predict(model, rows.where("label = 2")))
+    ] == [2] * 15
 
 
 def test_copies_of_separable_points_leave_no_doubt(spark):
