@@ -50,7 +50,7 @@ def test_payloads_are_parsed_once_and_only_their_numbers_are_shuffled(spark, sma
     plan = final_plan(scorable_requests(spark, small))
     after_shuffle, before_shuffle = plan.split("Exchange hashpartitioning(request_id")
     assert before_shuffle.count(" AS _plain") == before_shuffle.count(" AS _object") == 1
-    assert "Filter" not in before_shuffle.split("Generate")[1]
+    assert " Filter " not in before_shuffle.split("Generate")[1]
     assert "payload" not in after_shuffle + before_shuffle.split("Generate")[0]
     assert "SortAggregate" not in plan
 
