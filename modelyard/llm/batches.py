@@ -20,11 +20,20 @@ from xxhash import xxh3_64_intdigest
 SLICE_BYTES = 4 << 20
 SLICE_ROWS = 2048
 
+# Spark's own batches would be 64 MB of text, held several times over by each task.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def supply_library(spark: SparkSession) -> None:
-    """Send this library to the executors, so that it need not be installed on them."""
+    """Send this library to the executors, so that it need not be installed on them.
+
+    Unless the session has its own size for Arrow batches, it also gets one that suits texts.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     if context in _supplied:
         return
@@ -41,6 +50,12 @@ def supply_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def release_memory() -> None:
+    """Hand freed memory back, which the process would keep through all the stages that follow."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of texts of about ``SLICE_BYTES``. A longer text is whole, in a run of its own."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
@@ -56,6 +71,7 @@ def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch.column("text")):
             yield batch[rows]
+    release_memory()
 
 
 def text_function(
@@ -100,7 +116,9 @@ def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = starts_of(pc.binary_length(strings).to_numpy())
     if not starts[-1]:
         return np.empty(0, np.uint8), starts
-    return np.frombuffer(strings.cast(pa.large_binary()).buffers()[2], np.uint8)[: starts[-1]], starts
+    packed = strings.cast(pa.large_binary())
+    first = np.frombuffer(packed.buffers()[1], np.int64)[packed.offset]
+    return np.frombuffer(packed.buffers()[2], np.uint8)[first : first + starts[-1]], starts
 
 
 def as_bytes(strings: pa.Array) -> np.ndarray:
