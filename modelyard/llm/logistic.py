@@ -2,11 +2,24 @@
 
 import numpy as np
 
+BLOCK_ROWS = 1024
+
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margin)
 
 
+def _hessian(features: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """Of coefficients and then intercept. A block of rows at a time, so no copy of all is made."""
+    hessian = np.zeros((features.shape[1] + 1,) * 2, features.dtype)
+    for first in range(0, len(features), BLOCK_ROWS):
+        rows = slice(first, first + BLOCK_ROWS)
+        root = np.sqrt(curvature[rows, None]).astype(features.dtype)
+        scaled = np.hstack([features[rows] * root, root])
+        hessian += scaled.T @ scaled
+    return hessian
+
+
 def fit_logistic(
     features: np.ndarray, targets: np.ndarray, penalty: float, weights: np.ndarray | float = 1.0
 ) -> tuple[np.ndarray, float]:
@@ -14,23 +27,24 @@ def fit_logistic(
 
     The ridge ``penalty`` keeps the fit finite where the classes separate, or one is absent.
     """
-    design = np.column_stack([features, np.ones(len(features), features.dtype)])
     ridge = np.append(np.full(features.shape[1], penalty), penalty / 100)
 
     def margins(solution: np.ndarray) -> np.ndarray:
-        return (design @ solution.astype(design.dtype)).astype(np.float64)
+        return (features @ solution[:-1].astype(features.dtype)).astype(np.float64) + solution[-1]
 
     def loss(solution: np.ndarray) -> float:
         margin = margins(solution)
         entropy = np.logaddexp(0, margin) - targets * margin
         return np.sum(weights * entropy) + ridge @ solution**2 / 2
 
-    solution = np.zeros(design.shape[1])
+    solution = np.zeros(len(ridge))
     for _ in range(30):
         fitted = sigmoid(margins(solution))
-        gradient = (weights * (fitted - targets)).astype(design.dtype) @ design + ridge * solution
-        scaled = design * np.sqrt(weights * fitted * (1 - fitted)).astype(design.dtype)[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), gradient)
+        errors = weights * (fitted - targets)
+        gradient = np.append(errors.astype(features.dtype) @ features, errors.sum())
+        gradient += ridge * solution
+        hessian = _hessian(features, weights * fitted * (1 - fitted)) + np.diag(ridge)
+        step = np.linalg.solve(hessian, gradient)
         if gradient @ step < 1e-3:
             break
         before = loss(solution)

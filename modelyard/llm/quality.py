@@ -22,6 +22,8 @@ from modelyard.llm.batches import (
     map_texts,
     mix,
     raw_bytes,
+    release_memory,
+    starts_of,
     sum_runs,
     text_function,
 )
@@ -236,9 +238,23 @@ def _vote(texts: pa.Array) -> list[pa.Array]:
 
 
 def _describe(texts: pa.Array) -> list[pa.Array]:
+    """Votes and features, the latter as their filled buckets and the values of those."""
     traits = _Traits(texts)
-    starts = np.arange(len(texts) + 1) * N_BUCKETS
-    return [pa.array(traits.votes()), list_array(starts, traits.features().ravel())]
+    features = traits.features()
+    text, bucket = np.nonzero(features)
+    starts = starts_of(np.bincount(text, minlength=len(texts)))
+    buckets, values = bucket.astype(np.int16), features[text, bucket]
+    return [pa.array(traits.votes()), list_array(starts, buckets), list_array(starts, values)]
+
+
+def _fit_scorer(sample: pa.Table, labels: LabelModel) -> tuple[np.ndarray, float]:
+    features, first = np.zeros((len(sample), N_BUCKETS), np.float32), 0
+    for batch in sample.to_batches(max_chunksize=N_BUCKETS):
+        text = pc.list_parent_indices(batch["buckets"]).to_numpy()
+        bucket, value = (batch[name].flatten().to_numpy() for name in ("buckets", "values"))
+        features[first + text, bucket] = value
+        first += len(batch)
+    return fit_logistic(features, labels.posterior(sample["votes"].to_numpy()), penalty=0.02)
 
 
 def train_quality_model(docs: DataFrame, sample_size: int = SAMPLE_SIZE) -> QualityModel:
@@ -257,11 +273,11 @@ def train_quality_model(docs: DataFrame, sample_size: int = SAMPLE_SIZE) -> Qual
     draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
     drawn = docs.select(draw.alias("draw"), "text")
     drawn = drawn.where(F.col("draw") <= sample_size / max(int(counts.sum()), 1))
-    described = map_texts(drawn, _describe, "votes long, features array<float>")
-    sample = described.dropDuplicates(["draw"]).orderBy("draw").limit(sample_size).toArrow()
-    features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, N_BUCKETS)
-    targets = labels.posterior(sample["votes"].to_numpy())
-    return QualityModel(labels, *fit_logistic(features, targets, penalty=0.02))
+    described = map_texts(drawn, _describe, "votes long, buckets array<short>, values array<float>")
+    sample = described.distinct().orderBy("draw").limit(sample_size)
+    model = QualityModel(labels, *_fit_scorer(sample.toArrow(), labels))
+    release_memory()
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
