@@ -65,7 +65,8 @@ def _shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
         shingles = mix(shingles, np.roll(hashes, -step) * (n_left > step))
     sets = []
     for start, length in zip(words.starts, words.lengths):
-        own = np.sort(shingles[start : start + min(length, max(length - n_words + 1, 1))].view(np.int64))
+        n_shingles = max(length - n_words + 1, 1) if length else 0
+        own = np.sort(shingles[start : start + n_shingles].view(np.int64))
         sets.append(own[np.append(True, own[1:] != own[:-1])] if length else own)
     return sets
 
@@ -87,16 +88,23 @@ def _sets(rows: DataFrame, similarity: Similarity, listed_share: float) -> DataF
     return map_texts(rows, describe, "set_id long, size long, shingles array<long>")
 
 
-def _own_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _own_shingles(docs: DataFrame, n_shingles: int, similarity: Similarity) -> DataFrame:
     """``n_own``, a lower bound of how many shingles of a ``set_id`` no other set has.
 
     A set is settled by as many own shingles as it can spare, plus one. Looking at twice that share
-    of all shingles settles most sets, and any that it misses is merely joined in full.
+    of all shingles settles most sets, and any that it misses is merely joined in full. So hashes
+    can be cut to what tells most of the corpus's ``n_shingles`` apart, which shrinks the shuffle.
     """
     share = min(1.0, 2 * (100 - similarity.percent) / 100)
-    postings = _sets(docs.select("text"), similarity, share).select("set_id", F.explode("shingles"))
-    owners = postings.groupBy("col").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
-    return owners.where(F.col("set_id") == F.col("last")).groupBy("set_id").agg(F.count("*").alias("n_own"))
+    return (
+        _sets(docs.select("text"), similarity, share)
+        .select("set_id", F.explode("shingles").alias("shingle"))
+        .groupBy(F.col("shingle").bitwiseAND(2 ** min(n_shingles.bit_length() + 5, 63) - 1))
+        .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
+        .where(F.col("set_id") == F.col("last"))
+        .groupBy("set_id")
+        .agg(F.count("*").alias("n_own"))
+    )
 
 
 def _unsettled(docs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -105,8 +113,9 @@ def _unsettled(docs: DataFrame, classes: DataFrame, similarity: Similarity) -> D
     ``shared`` has the shingles that another such set has too, the rarest first. Two sets that link
     have a common shingle in their prefixes, which are cut from the start of that order.
     """
+    n_shingles = classes.agg(F.sum("size")).first()[0] or 0
     open_sets = (
-        classes.join(_own_shingles(docs, similarity), "set_id", "left")
+        classes.join(_own_shingles(docs, n_shingles, similarity), "set_id", "left")
         .where((F.col("size") > 0) & (F.zeroifnull("n_own") <= similarity.spare(F.col("size"))))
         .select("row_key", "copies")
     )
@@ -136,7 +145,10 @@ def _tiled_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     homes = (
         look_up(postings, crowds.where(F.col("n") > 1), ["shingle"], "inner")
         .groupBy("set_id", "load")
-        .agg(F.max(F.struct("n", "shingle", "crowd")).alias("hub"), F.collect_list("shingle").alias("prefix"))
+        .agg(
+            F.max(F.struct("n", "shingle", "crowd")).alias("hub"),
+            F.collect_list("shingle").alias("prefix"),
+        )
     )
     salt = F.pmod("set_id", F.ceil(F.col("hub.crowd") / similarity.tile_shingles))
     return homes.select("set_id", "load", F.xxhash64("hub.shingle", salt).alias("tile"), "prefix")
@@ -147,10 +159,13 @@ def _seats(tiled: DataFrame, similarity: Similarity) -> DataFrame:
 
     Of two tiles, only the sets of the higher visit the lower, so that each pair is met once.
     """
-    postings = tiled.select("set_id", "load", F.col("tile").alias("own"), F.explode("prefix").alias("shingle"))
+    postings = tiled.select(
+        "set_id", "load", F.col("tile").alias("own"), F.explode("prefix").alias("shingle")
+    )
     hosts = postings.select("shingle", F.col("own").alias("tile")).distinct()
     visits = look_up(postings, hosts, ["shingle"], "inner").where(F.col("tile") <= F.col("own"))
-    visits = checkpointed(visits.select("set_id", "load", "tile", (F.col("tile") == F.col("own")).alias("home")).distinct())
+    is_home = (F.col("tile") == F.col("own")).alias("home")
+    visits = checkpointed(visits.select("set_id", "load", "tile", is_home).distinct())
     guest_load = F.sum(F.when(~F.col("home"), F.col("load")).otherwise(0))
     n_parts = F.greatest(F.ceil(guest_load / similarity.tile_shingles), F.lit(1)).alias("n_parts")
     guest_part = F.array(F.pmod(F.xxhash64("set_id", "tile"), "n_parts"))
@@ -163,14 +178,17 @@ def _seats(tiled: DataFrame, similarity: Similarity) -> DataFrame:
 def _join_tile(rows: pa.Table, percent: int) -> pa.Table:
     """For each set with links here: how many documents it links to, and its group's ``root``."""
     rows = rows.sort_by("size").combine_chunks()
-    set_ids, sizes, copies, at_home = (rows[name].to_numpy() for name in ("set_id", "size", "copies", "home"))
+    set_ids, sizes, copies, at_home = (
+        rows[name].to_numpy() for name in ("set_id", "size", "copies", "home")
+    )
     hosts = np.flatnonzero(at_home)
     # The first part of a tile also joins its own sets to each other.
     others = np.flatnonzero(~at_home | (rows["part"][0].as_py() == 0))
     a = b = np.empty(0, np.int64)
     if len(hosts) and len(others):
         owners = pc.list_parent_indices(rows["shared"]).to_numpy()
-        _, token, counts = np.unique(pc.list_flatten(rows["shared"]).to_numpy(), return_inverse=True, return_counts=True)
+        shingles = pc.list_flatten(rows["shared"]).to_numpy()
+        _, token, counts = np.unique(shingles, return_inverse=True, return_counts=True)
         matters = (counts > 1) & (np.bincount(token, at_home[owners]) > 0)
         used, bit = matters[token], np.cumsum(matters) - 1
         bitmaps = bitmaps_of(len(sizes), owners[used], bit[token[used]], int(matters.sum()))
@@ -182,8 +200,8 @@ def _join_tile(rows: pa.Table, percent: int) -> pa.Table:
     order = np.argsort(set_ids)
     place = np.argsort(order)
     roots = set_ids[order][local_roots(len(sizes), place[a], place[b])][place]
-    linked = n_links > 0
-    return pa.table({"set_id": set_ids[linked], "root": roots[linked], "n_links": n_links[linked].astype(np.int64)})
+    found = pa.table({"set_id": set_ids, "root": roots, "n_links": n_links.astype(np.int64)})
+    return found.filter(n_links > 0)
 
 
 def _links(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -197,12 +215,14 @@ def _links(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each row: ``row_key``, ``size``, ``n_links``, and ``first``, its group's first row key."""
+    """For each row: ``row_key``, ``size``, ``n_links``, and the ``first`` key of its group."""
     members = _sets(docs.select(row_key(), "text"), similarity, 0.0).drop("shingles")
     members = checkpointed(members)
     by_id = F.struct(F.col("row_key.doc_id").isNull().alias("no_id"), "row_key")
     classes = checkpointed(
-        members.groupBy("set_id", "size").agg(F.count("*").alias("copies"), F.min(by_id).alias("first"))
+        members.groupBy("set_id", "size").agg(
+            F.count("*").alias("copies"), F.min(by_id).alias("first")
+        )
     )
     sets = _unsettled(docs, classes.withColumn("row_key", F.col("first.row_key")), similarity)
     links = checkpointed(_links(checkpointed(sets), similarity))
@@ -249,7 +269,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     words link to nothing, so they all stay.
     """
     linked = _groups(docs, similarity).where(F.col("n_links") > 0)
-    verdicts = linked.groupBy("row_key", (F.col("row_key") == F.col("first")).alias("stays")).count()
+    verdicts = linked.groupBy(
+        "row_key", (F.col("row_key") == F.col("first")).alias("stays")
+    ).count()
     judged = attach(docs, verdicts.where(~F.col("stays") | (F.col("count") > 1)), whole_row(docs))
     repeat = F.row_number().over(Window.partitionBy("row_key").orderBy(F.to_json("doc")))
     repeated = judged.where("stays").withColumn("repeat", repeat).where(F.col("repeat") == 1)
