@@ -2,10 +2,12 @@
 
 import os
 from functools import cached_property
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -16,8 +18,14 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 250_000
 REMEMBERED_WORD_BYTES = 48
+WORDS_AT_ONCE = 256
+# A rare word of one id. Words that have it themselves are encoded one by one.
+DIVIDER = "¤"
+# Latin letters and perhaps one mark. Many tokenizers need only the lower-cased letters encoded.
+MARKS = ".,"
+PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{MARKS}]?$"
 
 
 def tokenizer_file(path: str | None, default_name: str) -> str:
@@ -66,21 +74,59 @@ class Encoder:
         spaced = self._encode([f"{gap}{gap.join(words)}{gap * 2}" for gap in " \t\n\v\f\r"])
         return all(ids == apart for ids in spaced)
 
+    @cached_property
+    def _divider_id(self) -> int | None:
+        ids = self.tokenizer.encode(DIVIDER, add_special_tokens=False).ids
+        return ids[0] if len(ids) == 1 and self.drops_white_space else None
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
+    def _encode_apart(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word. One text with dividers costs half as much as a call per word."""
+        if self._divider_id is not None:
+            (packed,) = self._encode([f" {DIVIDER} ".encode().join(words).decode(errors="replace")])
+            dividers = np.flatnonzero(np.frombuffer(packed, ID_TYPE) == self._divider_id)
+            if len(dividers) == len(words) - 1:
+                size = ID_TYPE.itemsize
+                ends = [-size, *(dividers * size).tolist(), len(packed)]
+                return [packed[before + size : end] for before, end in pairwise(ends)]
+        return self._encode([word.decode(errors="replace") for word in words])
+
+    @cached_property
+    def _mark_ids(self) -> dict[str, bytes] | None:
+        """The ids of ``MARKS``, if a plain word's are those of its lower case and then its mark."""
+        marks = dict(zip(MARKS, self._encode(list(MARKS))))
+        for word in ("Naïve", "END", "a", "Straße", "café"):
+            (stem,) = self._encode([word.encode().lower().decode()])
+            expected = [stem, *(stem + ids for ids in marks.values())]
+            if self._encode([word, *(word + mark for mark in marks)]) != expected:
+                return None
+        return marks
+
     def encode_spellings(self, spellings: pa.Array) -> pa.Array:
         """The ids of each word on its own, packed as ``ID_TYPE``."""
+        if self._mark_ids is None:
+            return self._look_up(spellings)
+        is_plain = pc.match_substring_regex(spellings, PLAIN_WORD)
+        stems = pc.if_else(is_plain, pc.ascii_rtrim(pc.ascii_lower(spellings), MARKS), spellings)
+        distinct = stems.dictionary_encode()
+        ending = nothing = pa.scalar(b"", pa.large_binary())
+        for mark, ids in self._mark_ids.items():
+            has_mark = pc.and_(is_plain, pc.ends_with(spellings, mark))
+            ending = pc.if_else(has_mark, pa.scalar(ids, pa.large_binary()), ending)
+        stem_ids = self._look_up(distinct.dictionary).take(distinct.indices)
+        return pc.binary_join_element_wise(stem_ids, ending, nothing)
+
+    def _look_up(self, spellings: pa.Array) -> pa.Array:
         words = as_bytes(spellings).tolist()
         ids = list(map(self._known.get, words))
         missing = [place for place, found in enumerate(ids) if found is None]
-        for first in range(0, len(missing), 4096):
-            places = missing[first : first + 4096]
-            encoded = self._encode([words[place].decode(errors="replace") for place in places])
-            for place, found in zip(places, encoded):
+        for places in batched(missing, WORDS_AT_ONCE):
+            has_room = len(self._known) < REMEMBERED_WORDS
+            for place, found in zip(places, self._encode_apart([words[place] for place in places])):
                 ids[place] = found
-                has_room = len(self._known) < REMEMBERED_WORDS
                 if has_room and len(words[place]) <= REMEMBERED_WORD_BYTES:
                     self._known[words[place]] = found
         return pa.array(ids, pa.large_binary())
