@@ -67,7 +67,8 @@ class Blocks:
         targets[place], is_real[place] = classes, True
         opens_text = np.zeros(n_blocks, bool)
         opens_text[first_block[:-1]] = True
-        return cls(inputs[:-1].reshape(-1, stride), targets.reshape(-1, stride), is_real.reshape(-1, stride), opens_text)
+        by_block = (values.reshape(-1, stride) for values in (inputs[:-1], targets, is_real))
+        return cls(*by_block, opens_text)
 
     def batches(self, n_blocks: int) -> Iterator["Blocks"]:
         for first in range(0, len(self.targets), n_blocks):
@@ -81,10 +82,9 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
     return matrix @ np.ones(matrix.shape[-1], matrix.dtype)
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """The softmax of each row of a matrix that has already been through ``_exp``."""
-    logits *= (1 / _row_sums(logits))[:, None]
-    return logits
+def _normalised(matrix: np.ndarray) -> np.ndarray:
+    matrix *= (1 / _row_sums(matrix))[:, None]
+    return matrix
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
@@ -111,15 +111,14 @@ class Pass:
         attention = _exp(self.queries @ self.keys_across)
         attention *= causal * _exp(weights["position"].copy())
         attention[blocks.opens_text, :, :stride] = 0
-        self.attention = _softmax(attention.reshape(-1, 2 * stride)).reshape(attention.shape)
+        self.attention = _normalised(attention.reshape(-1, 2 * stride)).reshape(attention.shape)
         self.context = (self.attention @ self.keys).reshape(-1, width)
 
         logits = self.current @ weights["direct"]
         logits += self.context @ weights["attended"]
         logits += weights["bias"]
-        self.probabilities = _softmax(_exp(logits))
-        n_classes = len(weights["bias"])
-        self.right = np.arange(0, blocks.targets.size * n_classes, n_classes) + blocks.targets.ravel()
+        self.probabilities = _normalised(_exp(logits))
+        self.right = np.arange(blocks.targets.size) * len(weights["bias"]) + blocks.targets.ravel()
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of the probability of each real position's class."""
@@ -147,10 +146,11 @@ class Pass:
         d_embedded[1:] += d_keys[:, stride:]
         d_embedded = d_embedded.reshape(-1, width)
         d_embedded[stride:] += d_logits @ weights["direct"].T + d_queries @ weights["query"].T
-        rows, n_rows = self.blocks.inputs.ravel().astype(np.intp), len(weights["embedding"])
-        d_embedding = [np.bincount(rows, column, n_rows) for column in d_embedded.T]
+        d_embedding = np.zeros_like(weights["embedding"])
+        cells = self.blocks.inputs.reshape(-1, 1) * width + np.arange(width)
+        np.add.at(d_embedding.ravel(), cells.ravel(), d_embedded.ravel())
         return {
-            "embedding": np.array(d_embedding, d_keys.dtype).T,
+            "embedding": d_embedding,
             "query": self.current.T @ d_queries,
             "position": d_scores.sum(axis=0),
             "direct": self.current.T @ d_logits,
@@ -169,12 +169,21 @@ class Adam:
         self._rate, self._n_steps = rate, 0
 
     def step(self, gradients: Weights) -> None:
+        """Move the weights. It uses up ``gradients``."""
         self._n_steps += 1
         unbiased = (1 - 0.99**self._n_steps) ** 0.5 / (1 - 0.9**self._n_steps)
         rate = self._rate * unbiased / (1 + self._n_steps / 50) ** 0.5
         for name, gradient in gradients.items():
             mean, square = self._mean[name], self._square[name]
-            # The small terms keep the moments of unused rows from becoming denormal, and slow.
-            mean += 0.1 * (gradient - mean) + 1e-20
-            square += 0.01 * (gradient * gradient - square) + 1e-20
-            self.weights[name] -= rate * mean / (np.sqrt(square) + 1e-3)
+            # The small term keeps the moments of unused rows from becoming denormal, and slow.
+            gradient += 1e-12
+            mean *= 0.9
+            mean += gradient
+            square *= 0.99
+            square += np.square(gradient, out=gradient)
+            # Both moments are kept without their factors, 0.1 and the square of that, which cancel.
+            change = np.sqrt(square, out=gradient)
+            change += 1e-2
+            np.divide(mean, change, out=change)
+            change *= rate
+            self.weights[name] -= change

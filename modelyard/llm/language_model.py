@@ -28,6 +28,7 @@ from modelyard.llm.word_counts import WordCounts, lower_case_words
 STAGES = ((2, 0.05), (12, 0.03), (64, 0.015))
 N_SHARES = 64
 BATCH_BLOCKS = 512
+UNSEEN_COUNT = 0.1
 
 
 @dataclass(frozen=True)
@@ -41,11 +42,12 @@ class Vocabulary:
     @classmethod
     def from_counts(cls, counts: np.ndarray, shape: Shape) -> "Vocabulary":
         """Frequent ids get rows and classes of their own; rare ones share them."""
-        smoothed = counts + 0.1
+        smoothed = counts + UNSEEN_COUNT
         order = np.argsort(-smoothed, kind="stable")
         rank = np.argsort(order)
         n_own = shape.n_rows * 3 // 4
-        rows = START_ROW + 1 + np.where(rank < n_own, rank, n_own + rank % (shape.n_rows - n_own - 1))
+        shared_row = n_own + rank % (shape.n_rows - n_own - 1)
+        rows = START_ROW + 1 + np.where(rank < n_own, rank, shared_row)
         mass = np.cumsum(smoothed[order])
         ends, taken = [], 0
         for n_left in range(shape.n_classes, 1, -1):
@@ -97,7 +99,8 @@ def _count_ids(counts: WordCounts, encoder: Broadcast, n_ids: int) -> np.ndarray
         totals = np.zeros(n_ids)
         for batch in batches:
             packed, starts = raw_bytes(encoder.value.encode_spellings(batch.column("word")))
-            weights = np.repeat(batch.column("count").to_numpy(), np.diff(starts) // ID_TYPE.itemsize)
+            lengths = np.diff(starts) // ID_TYPE.itemsize
+            weights = np.repeat(batch.column("count").to_numpy(), lengths)
             totals += np.bincount(packed.view(ID_TYPE), weights, n_ids)
         yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
 
@@ -114,8 +117,9 @@ def _train_stage(docs: DataFrame, model: LanguageModel, rate: float) -> Weights:
         for batch in sliced(batches):
             end_id = len(model.vocabulary.rows) - 1
             ids, starts = _sequences(model.encoder.value, batch.column("text"), end_id)
-            for blocks in model.vocabulary.blocks(ids, starts, model.shape.stride).batches(BATCH_BLOCKS):
-                optimiser.step(Pass(optimiser.weights, blocks).gradients())
+            blocks = model.vocabulary.blocks(ids, starts, model.shape.stride)
+            for some in blocks.batches(BATCH_BLOCKS):
+                optimiser.step(Pass(optimiser.weights, some).gradients())
             n_ids += len(ids)
         if n_ids:
             flat = np.concatenate([values.ravel() for values in optimiser.weights.values()])
@@ -128,7 +132,8 @@ def _train_stage(docs: DataFrame, model: LanguageModel, rate: float) -> Weights:
     if not len(flat):
         return model.weights
     parts = np.split(flat.astype(np.float32), np.cumsum([v.size for v in model.weights.values()]))
-    return {name: part.reshape(old.shape) for (name, old), part in zip(model.weights.items(), parts)}
+    named = zip(model.weights.items(), parts)
+    return {name: part.reshape(before.shape) for (name, before), part in named}
 
 
 def train_language_model(
@@ -147,7 +152,8 @@ def train_language_model(
     id_counts = _count_ids(counts, encoder, local.tokenizer.get_vocab_size())
     vocabulary = Vocabulary.from_counts(id_counts, shape)
     weights = shape.initial_weights(seed)
-    weights["bias"] += np.log(np.bincount(vocabulary.classes, id_counts + 0.1) / (id_counts + 0.1).sum())
+    class_counts = np.bincount(vocabulary.classes, id_counts + UNSEEN_COUNT)
+    weights["bias"] += np.log(class_counts / class_counts.sum())
 
     share, first = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(N_SHARES)), 0
     for end, rate in STAGES:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from modelyard.operators.rows import look_up
 from modelyard.session import checkpointed
 
 BROADCAST_WORDS = 500_000
+SLICES_AT_ONCE = 12
 
 
 def lower_case_words(texts: pa.Array) -> Words:
@@ -45,16 +47,31 @@ class WordCounts:
         return self.n_words + self.n_texts
 
 
+def _count_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
+    words = lower_case_words(batch.column("text"))
+    counts = np.bincount(words.index, minlength=len(words.spellings))
+    return pa.record_batch({"word": words.spellings, "count": counts})
+
+
+def _most_frequent(counts: WordCounts, at_most: int) -> list[np.ndarray]:
+    """Sorted hashes and counts of the words from a power of two on. No task sorts them all."""
+    sizes = counts.table.groupBy(F.floor(F.log2("count")).alias("power")).count().collect()
+    too_many = (power for power, _ in sizes if sum(n for p, n in sizes if p >= power) > at_most)
+    head = counts.table.where(F.floor(F.log2("count")) > max(too_many, default=-1))
+    return [column.to_numpy() for column in head.select("hash", "count").toArrow().sort_by("hash")]
+
+
 def count_words(docs: DataFrame) -> WordCounts:
     """Count the words of all texts, split at ASCII white space and with A to Z in lower case."""
     supply_library(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            words = lower_case_words(batch.column("text"))
-            counts = np.bincount(words.index, minlength=len(words.spellings))
-            hashes = hash_strings(words.spellings).view(np.int64)
-            yield pa.record_batch({"word": words.spellings, "hash": hashes, "count": counts})
+        for some in batched(map(_count_slice, sliced(batches)), SLICES_AT_ONCE):
+            words, counts = pa.concat_batches(some).columns
+            distinct = words.dictionary_encode()
+            totals = np.bincount(distinct.indices.to_numpy(), counts.to_numpy()).astype(np.int64)
+            hashes = hash_strings(distinct.dictionary).view(np.int64)
+            yield pa.record_batch({"word": distinct.dictionary, "hash": hashes, "count": totals})
 
     partial = docs.select("text").mapInArrow(count, "word string, hash long, count long")
     table = checkpointed(partial.groupBy("hash", "word").agg(F.sum("count").alias("count")))
@@ -65,17 +82,14 @@ def count_words(docs: DataFrame) -> WordCounts:
 def score_unigram(
     docs: DataFrame, counts: WordCounts, broadcast_words: int = BROADCAST_WORDS
 ) -> DataFrame:
-    """For each document: ``doc_id``, ``n_tokens``, ``n_known`` and ``log10_probability``.
+    """Per document: ``row_key``, ``doc_id``, ``n_tokens``, ``n_known``, ``log10_probability``.
 
     The tokens of a text are its words and one end. A token seen ``c`` times among ``N`` tokens, of
     which ``V`` are distinct, has probability ``(c + 1) / (N + V + 1)``, and is known if ``c > 0``.
-    The ``broadcast_words`` most frequent words are looked up within the scan, and all others by a
+    Up to ``broadcast_words`` frequent words are looked up within the scan, and all others by a
     join, so the result is exact for a vocabulary of any size.
     """
-    head = counts.table.orderBy(F.desc("count")).select("hash", "count").limit(broadcast_words)
-    head = head.toArrow().sort_by("hash")
-    supply_library(docs.sparkSession)
-    frequent = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in head.columns])
+    frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(counts, broadcast_words))
 
     def look_up_frequent(texts: pa.Array) -> list[pa.Array]:
         words = lower_case_words(texts)
@@ -83,22 +97,24 @@ def score_unigram(
         count = find(*frequent.value, hashes)
         is_rare = (count == 0)[words.index]
         rare = list_array(starts_of(is_rare)[words.starts], hashes[words.index[is_rare]])
-        return [pa.array(words.lengths), pa.array(words.total(np.log10(count + 1)[words.index])), rare]
+        logs = words.total(np.log10(count + 1)[words.index])
+        return [pa.array(words.lengths), pa.array(logs), rare]
 
     columns = "n_words long, frequent_logs double, rare array<long>"
     scanned = checkpointed(map_texts(docs.select(row_key(), "text"), look_up_frequent, columns))
-    rare_words = scanned.dropDuplicates(["row_key"]).select("row_key", F.explode("rare").alias("hash"))
-    rare = (
-        look_up(rare_words, counts.table.select("hash", "count"), ["hash"], "inner")
-        .groupBy("row_key")
-        .agg(F.count("*").alias("n_rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+    rare_words = scanned.select("row_key", "rare").distinct()
+    rare_words = rare_words.select("row_key", F.explode("rare").alias("hash"))
+    found = look_up(rare_words, counts.table.select("hash", "count"), ["hash"], "inner")
+    rare = found.groupBy("row_key").agg(
+        F.count("*").alias("n_rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
     )
     end_is_known = int(counts.n_texts > 0)
     log_total = np.log10(counts.n_tokens + counts.n_distinct + end_is_known + 1)
     n_tokens = F.col("n_words") + 1
     logs = F.col("frequent_logs") + F.zeroifnull("rare_logs") + float(np.log10(counts.n_texts + 1))
-    n_known = F.col("n_words") - F.size("rare") + F.zeroifnull("n_rare_known") + end_is_known
-    return scanned.join(rare, "row_key", "left").select(
+    n_known = F.col("n_words") - F.col("rare") + F.zeroifnull("n_rare_known") + end_is_known
+    sized = scanned.withColumn("rare", F.size("rare"))
+    return sized.join(rare, "row_key", "left").select(
         "row_key",
         "row_key.doc_id",
         n_tokens.alias("n_tokens"),
