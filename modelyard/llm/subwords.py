@@ -1,8 +1,9 @@
 """Subword ids from a ready-made tokenizer, in the JSON form of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Callable
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from modelyard.llm.batches import Words, as_bytes, raw_bytes, starts_of, supply_library
 
@@ -22,10 +24,13 @@ REMEMBERED_WORDS = 250_000
 REMEMBERED_WORD_BYTES = 48
 WORDS_AT_ONCE = 256
 # A rare word of one id. Words that have it themselves are encoded one by one.
-DIVIDER = "¤"
+DIVIDER = "^"
 # Latin letters and perhaps one mark. Many tokenizers need only the lower-cased letters encoded.
 MARKS = ".,"
 PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{MARKS}]?$"
+# The lower-case letters of Latin-1, which Unicode normalisation leaves as they are.
+BARE_LETTERS = "".join(c for c in map(chr, range(256)) if c.islower() and c not in "ªµº")
+BARE_WORD = f"^[{BARE_LETTERS}]+$"
 
 
 def tokenizer_file(path: str | None, default_name: str) -> str:
@@ -37,6 +42,35 @@ def tokenizer_file(path: str | None, default_name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], default_name)
 
 
+def _cut(packed: bytes, ends: np.ndarray, gap: int = 0) -> list[bytes]:
+    """The runs of ids up to each of ``ends``, with ``gap`` ids left out between two runs."""
+    starts = np.append(0, ends[:-1] + gap) * ID_TYPE.itemsize
+    bounds = zip(starts.tolist(), (ends * ID_TYPE.itemsize).tolist())
+    return [packed[start:end] for start, end in bounds]
+
+
+class _BareEncoder:
+    """Encodes words of ``BARE_LETTERS`` by the merges alone, of a model that marks word ends.
+
+    Normalising and splitting leave such words whole, yet take three quarters of a tokenizer's time.
+    """
+
+    def __init__(self, full: Tokenizer):
+        self._merges = Tokenizer(full.model)
+        self._merges.pre_tokenizer = WhitespaceSplit()
+        split, suffix = full.pre_tokenizer.pre_tokenize_str, full.model.end_of_word_suffix
+        self._spelling = {ord(c): "".join(part for part, _ in split(c)) for c in BARE_LETTERS}
+        vocabulary = full.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def __call__(self, words: list[bytes]) -> list[bytes]:
+        text = b" ".join(words).decode().translate(self._spelling)
+        (encoding,) = self._merges.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        return _cut(ids.tobytes(), np.flatnonzero(self._ends_word[ids]) + 1)
+
+
 class Encoder:
     """A tokenizer that remembers the ids of the words it has seen, up to a fixed number."""
 
@@ -89,11 +123,22 @@ class Encoder:
             (packed,) = self._encode([f" {DIVIDER} ".encode().join(words).decode(errors="replace")])
             dividers = np.flatnonzero(np.frombuffer(packed, ID_TYPE) == self._divider_id)
             if len(dividers) == len(words) - 1:
-                size = ID_TYPE.itemsize
-                ends = [-size, *(dividers * size).tolist(), len(packed)]
-                return [packed[before + size : end] for before, end in pairwise(ends)]
+                return _cut(packed, np.append(dividers, len(packed) // ID_TYPE.itemsize), gap=1)
         return self._encode([word.decode(errors="replace") for word in words])
 
+    @cached_property
+    def _encode_bare(self) -> Callable[[list[bytes]], list[bytes]]:
+        """The shortcut for words of ``BARE_LETTERS``, if it agrees with this tokenizer."""
+        full = self.tokenizer
+        if not full.pre_tokenizer or not getattr(full.model, "end_of_word_suffix", None):
+            return self._encode_apart
+        added = [token.content for token in full.get_added_tokens_decoder().values()]
+        if any(set(token) <= set(BARE_LETTERS) for token in added):
+            return self._encode_apart
+        bare, words = _BareEncoder(full), [*BARE_LETTERS, BARE_LETTERS, "naïve", "straße"]
+        agrees = bare([word.encode() for word in words]) == self._encode(words)
+        return bare if agrees else self._encode_apart
+
     @cached_property
     def _mark_ids(self) -> dict[str, bytes] | None:
         """The ids of ``MARKS``, if a plain word's are those of its lower case and then its mark."""
@@ -122,13 +167,15 @@ class Encoder:
     def _look_up(self, spellings: pa.Array) -> pa.Array:
         words = as_bytes(spellings).tolist()
         ids = list(map(self._known.get, words))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        for places in batched(missing, WORDS_AT_ONCE):
-            has_room = len(self._known) < REMEMBERED_WORDS
-            for place, found in zip(places, self._encode_apart([words[place] for place in places])):
-                ids[place] = found
-                if has_room and len(words[place]) <= REMEMBERED_WORD_BYTES:
-                    self._known[words[place]] = found
+        missing = np.array([place for place, found in enumerate(ids) if found is None], np.int64)
+        is_bare = np.asarray(pc.match_substring_regex(spellings.take(missing), BARE_WORD), bool)
+        for encode, chosen in ((self._encode_bare, is_bare), (self._encode_apart, ~is_bare)):
+            for places in batched(missing[chosen].tolist(), WORDS_AT_ONCE):
+                has_room = len(self._known) < REMEMBERED_WORDS
+                for place, found in zip(places, encode([words[place] for place in places])):
+                    ids[place] = found
+                    if has_room and len(words[place]) <= REMEMBERED_WORD_BYTES:
+                        self._known[words[place]] = found
         return pa.array(ids, pa.large_binary())
 
     def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
