@@ -67,9 +67,9 @@ def slices(texts: pa.Array) -> Iterator[slice]:
         start = stop
 
 
-def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in slices(batch.column("text")):
+        for rows in slices(batch.column(by)):
             yield batch[rows]
     release_memory()
 

@@ -5,23 +5,24 @@ cost a thousand times the rest of the network, so the ids are dealt by frequency
 about equal mass (Mikolov and others, 2011). The network predicts the next id's class, and the
 corpus counts give the id's share of its class. The product is a proper distribution over ids.
 
-Training reads every text once, in stages of growing size. In a stage, each task goes on from the
-current weights with its own texts, and Spark averages the results. A lost task is simply rerun.
+The texts are encoded once, into a table in the shared folder. Training reads each of them once, in
+stages of growing size. In a stage, each task goes on from the current weights with its own texts,
+and Spark averages the results. A lost task is simply rerun.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm.attention import START_ROW, Adam, Blocks, Pass, Shape, Weights
-from modelyard.llm.batches import raw_bytes, sliced, sum_runs, text_function
-from modelyard.llm.subwords import ID_TYPE, WORD_TOKENIZER, Encoder, tokenizer_file
-from modelyard.llm.word_counts import WordCounts, lower_case_words
+from modelyard.llm.batches import map_texts, raw_bytes, sliced, sum_runs, text_function
+from modelyard.llm.corpus import row_key, written
+from modelyard.llm.subwords import WORD_TOKENIZER, Encoder, tokenizer_file
+from modelyard.llm.word_counts import lower_case_words
 
 # Where each stage ends, in 64ths of the documents, and its learning rate. The early stages bring
 # all tasks close to one solution, without which their weights could not be averaged.
@@ -63,18 +64,53 @@ class Vocabulary:
         return Blocks.of(self.rows[ids], self.classes[ids], starts, stride)
 
 
-def _sequences(encoder: Encoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    ids, starts = encoder.encode_words(lower_case_words(texts))
-    return np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
+@dataclass(frozen=True)
+class EncodedTexts:
+    """``table`` has ``row_key``, ``doc_id`` and each text's packed ``ids``, the end included."""
+
+    table: DataFrame
+    n_ids: int
+
+    def where(self, condition: Column) -> "EncodedTexts":
+        return EncodedTexts(self.table.where(condition), self.n_ids)
+
+
+def _id_type(n_ids: int) -> np.dtype:
+    return np.min_scalar_type(n_ids - 1).newbyteorder("<")
+
+
+def _unpacked(packed: pa.Array, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, and where those of each text start."""
+    content, starts = raw_bytes(packed)
+    return content.view(_id_type(n_ids)), starts // _id_type(n_ids).itemsize
+
+
+def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> EncodedTexts:
+    """Encode every text once, for training and scoring alike. A null text is just an end."""
+    local = Encoder(tokenizer_file(tokenizer, WORD_TOKENIZER))
+    encoder, end_id = local.broadcast(docs.sparkSession), local.tokenizer.get_vocab_size()
+
+    def encode(texts: pa.Array) -> list[pa.Array]:
+        ids, starts = encoder.value.encode_words(lower_case_words(texts))
+        ids = np.insert(ids.astype(_id_type(end_id + 1)), starts[1:], end_id)
+        offsets = ((starts + np.arange(len(starts))) * ids.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+        return [pa.Array.from_buffers(pa.binary(), len(texts), buffers)]
+
+    encoded = map_texts(docs.select(row_key(), "doc_id", "text"), encode, "ids binary")
+    return EncodedTexts(written(encoded), end_id + 1)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    encoder: Broadcast
     vocabulary: Vocabulary
     shape: Shape
     weights: Weights
 
+    @property
+    def n_ids(self) -> int:
+        return len(self.vocabulary.rows)
+
     def log_probabilities(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The natural logarithm of each id's probability, given those before it in its sequence."""
         blocks = self.vocabulary.blocks(ids, starts, self.shape.stride)
@@ -82,41 +118,29 @@ class LanguageModel:
         of_class = np.concatenate([one.log_probabilities() for one in passes])
         return of_class + self.vocabulary.log_shares[ids]
 
-    def scorer(self, spark: SparkSession) -> Callable[[Column | str], Column]:
-        """A function from texts to the log10 probability of each; of an empty one, of its end."""
-
-        def compute(texts: pa.Array) -> pa.Array:
-            ids, starts = _sequences(self.encoder.value, texts, len(self.vocabulary.rows) - 1)
-            return pa.array(sum_runs(self.log_probabilities(ids, starts), starts) / np.log(10))
-
-        return text_function(spark, compute, "double")
-
 
-def _count_ids(counts: WordCounts, encoder: Broadcast, n_ids: int) -> np.ndarray:
-    """How often each id and the end occur. Each distinct word of the corpus is encoded once."""
+def _count_ids(texts: EncodedTexts) -> np.ndarray:
+    """How often each id and the end occur."""
+    n_ids = texts.n_ids
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(n_ids)
-        for batch in batches:
-            packed, starts = raw_bytes(encoder.value.encode_spellings(batch.column("word")))
-            lengths = np.diff(starts) // ID_TYPE.itemsize
-            weights = np.repeat(batch.column("count").to_numpy(), lengths)
-            totals += np.bincount(packed.view(ID_TYPE), weights, n_ids)
+        totals = np.zeros(n_ids, np.int64)
+        for batch in sliced(batches, "ids"):
+            totals += np.bincount(_unpacked(batch.column("ids"), n_ids)[0], minlength=n_ids)
         yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
 
-    partial = counts.table.select("word", "count").mapInArrow(count, "id long, count double")
+    partial = texts.table.select("ids").mapInArrow(count, "id long, count long")
     ids, totals = partial.groupBy("id").sum("count").toArrow().columns
-    return np.append(np.bincount(ids.to_numpy(), totals.to_numpy(), n_ids), counts.n_texts)
+    return np.bincount(ids.to_numpy(), totals.to_numpy(), n_ids)
 
 
-def _train_stage(docs: DataFrame, model: LanguageModel, rate: float) -> Weights:
-    """The weights that the tasks reach on ``docs``, averaged by the number of ids they read."""
+def _train_stage(texts: EncodedTexts, model: LanguageModel, rate: float) -> Weights:
+    """The weights that the tasks reach on ``texts``, averaged by the number of ids they read."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         optimiser, n_ids = Adam(model.weights, rate), 0
-        for batch in sliced(batches):
-            end_id = len(model.vocabulary.rows) - 1
-            ids, starts = _sequences(model.encoder.value, batch.column("text"), end_id)
+        for batch in sliced(batches, "ids"):
+            ids, starts = _unpacked(batch.column("ids"), model.n_ids)
             blocks = model.vocabulary.blocks(ids, starts, model.shape.stride)
             for some in blocks.batches(BATCH_BLOCKS):
                 optimiser.step(Pass(optimiser.weights, some).gradients())
@@ -126,7 +150,7 @@ def _train_stage(docs: DataFrame, model: LanguageModel, rate: float) -> Weights:
             place, weight = np.arange(len(flat)), np.full(len(flat), float(n_ids))
             yield pa.record_batch({"place": place, "value": flat, "weight": weight})
 
-    reached = docs.select("text").mapInArrow(train, "place long, value float, weight double")
+    reached = texts.table.select("ids").mapInArrow(train, "place long, value float, weight double")
     mean = (F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("mean")
     flat = reached.groupBy("place").agg(mean).toArrow().sort_by("place")["mean"].to_numpy()
     if not len(flat):
@@ -137,19 +161,13 @@ def _train_stage(docs: DataFrame, model: LanguageModel, rate: float) -> Weights:
 
 
 def train_language_model(
-    docs: DataFrame,
-    counts: WordCounts,
-    tokenizer: str | None = None,
-    shape: Shape = Shape(),
-    seed: int = 0,
+    texts: EncodedTexts, shape: Shape = Shape(), seed: int = 0
 ) -> LanguageModel:
-    """Train on every text of ``docs``, whose word ``counts`` are given. Repeated rows count again.
+    """Train on every one of ``texts``. Repeated rows count again.
 
     Without any texts, the model finds all ids about equally likely.
     """
-    local = Encoder(tokenizer_file(tokenizer, WORD_TOKENIZER))
-    encoder = local.broadcast(docs.sparkSession)
-    id_counts = _count_ids(counts, encoder, local.tokenizer.get_vocab_size())
+    id_counts = _count_ids(texts)
     vocabulary = Vocabulary.from_counts(id_counts, shape)
     weights = shape.initial_weights(seed)
     class_counts = np.bincount(vocabulary.classes, id_counts + UNSEEN_COUNT)
@@ -157,12 +175,23 @@ def train_language_model(
 
     share, first = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(N_SHARES)), 0
     for end, rate in STAGES:
-        model = LanguageModel(encoder, vocabulary, shape, weights)
-        weights, first = _train_stage(docs.where(share.between(first, end - 1)), model, rate), end
-    return LanguageModel(encoder, vocabulary, shape, weights)
+        model = LanguageModel(vocabulary, shape, weights)
+        weights, first = _train_stage(texts.where(share.between(first, end - 1)), model, rate), end
+    return LanguageModel(vocabulary, shape, weights)
+
+
+def score_documents(texts: EncodedTexts, model: LanguageModel) -> DataFrame:
+    """For each text: ``row_key``, ``doc_id`` and the ``log10_probability`` of all its ids.
+
+    That of an empty text is the probability of its end. ``texts`` must come from the tokenizer
+    that the model was trained with.
+    """
+    if texts.n_ids != model.n_ids:
+        raise ValueError(f"The texts have {texts.n_ids} ids, but the model knows {model.n_ids}.")
 
+    def compute(packed: pa.Array) -> pa.Array:
+        ids, starts = _unpacked(packed, model.n_ids)
+        return pa.array(sum_runs(model.log_probabilities(ids, starts), starts) / np.log(10))
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each document: ``doc_id`` and the ``log10_probability`` of its whole text."""
-    score = model.scorer(docs.sparkSession)
-    return docs.select("doc_id", score("text").alias("log10_probability"))
+    score = text_function(texts.table.sparkSession, compute, "double")
+    return texts.table.select("row_key", "doc_id", score("ids").alias("log10_probability"))

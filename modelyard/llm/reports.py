@@ -6,10 +6,10 @@ Lists are given as joined strings or SHA-256 digests, so that two runs are easy
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.llm.corpus import in_fold, read_corpus_table, row_key
+from modelyard.llm.corpus import in_fold, read_corpus_table
 from modelyard.llm.decontamination import find_contamination
 from modelyard.llm.jaccard import Similarity, group_near_duplicates
-from modelyard.llm.language_model import train_language_model
+from modelyard.llm.language_model import encode_texts, score_documents, train_language_model
 from modelyard.llm.licenses import scan_licenses
 from modelyard.llm.packing import cut_pieces, place_pieces
 from modelyard.llm.personal_data import KINDS, find_personal_data
@@ -69,10 +69,9 @@ def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Both learn from six sevenths of the documents, and ``held_out`` marks the others.
     """
     docs, held_out = _documents(spark, data_dir), in_fold(7, 2)
-    training = docs.where(~held_out)
-    counts = count_words(training)
-    score = train_language_model(training, counts).scorer(spark)
-    scores = docs.select(row_key(), score("text").alias("score")).dropDuplicates(["row_key"])
+    counts, texts = count_words(docs.where(~held_out)), encode_texts(docs)
+    scores = score_documents(texts, train_language_model(texts.where(~held_out)))
+    scores = scores.groupBy("row_key").agg(F.max("log10_probability").alias("score"))
     return score_unigram(docs, counts).join(scores, "row_key").select(
         "doc_id",
         held_out.alias("held_out"),

@@ -34,7 +34,7 @@ def lower_case_words(texts: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class WordCounts:
-    """``table`` has each ``word``, its 64-bit ``hash`` and its ``count``. It stays distributed."""
+    """``table`` has the 64-bit ``hash`` and the ``count`` of each word. It stays distributed."""
 
     table: DataFrame
     n_texts: int
@@ -71,10 +71,10 @@ def count_words(docs: DataFrame) -> WordCounts:
             distinct = words.dictionary_encode()
             totals = np.bincount(distinct.indices.to_numpy(), counts.to_numpy()).astype(np.int64)
             hashes = hash_strings(distinct.dictionary).view(np.int64)
-            yield pa.record_batch({"word": distinct.dictionary, "hash": hashes, "count": totals})
+            yield pa.record_batch({"hash": hashes, "count": totals})
 
-    partial = docs.select("text").mapInArrow(count, "word string, hash long, count long")
-    table = checkpointed(partial.groupBy("hash", "word").agg(F.sum("count").alias("count")))
+    partial = docs.select("text").mapInArrow(count, "hash long, count long")
+    table = checkpointed(partial.groupBy("hash").agg(F.sum("count").alias("count")))
     n_words, n_distinct = table.agg(F.sum("count"), F.count("*")).first()
     return WordCounts(table, docs.count(), n_words or 0, n_distinct)
 
@@ -87,7 +87,7 @@ def score_unigram(
     The tokens of a text are its words and one end. A token seen ``c`` times among ``N`` tokens, of
     which ``V`` are distinct, has probability ``(c + 1) / (N + V + 1)``, and is known if ``c > 0``.
     Up to ``broadcast_words`` frequent words are looked up within the scan, and all others by a
-    join, so the result is exact for a vocabulary of any size.
+    join, so the result is exact for a vocabulary of any size, unless two words' hashes collide.
     """
     frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(counts, broadcast_words))
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from modelyard.llm.attention import Blocks, Pass, Shape
-from modelyard.llm.language_model import score_documents, train_language_model
+from modelyard.llm.language_model import encode_texts, score_documents, train_language_model
 from modelyard.llm.reports import language_model_report
 from modelyard.llm.word_counts import count_words, score_unigram
 from tests.llm.support import documents, odd_rows, prose, query, spaced_words, unordered
@@ -78,10 +78,9 @@ def test_the_model_learns_from_beyond_the_previous_word(spark):
         return " ".join(f"{a[0]} and {(a if is_right else b)[1]}" for a, b in chosen)
 
     docs = documents(spark, [text(600) for _ in range(2_500)]).coalesce(1)
-    model = train_language_model(docs, count_words(docs))
-    scores = by_key(
-        score_documents(documents(spark, [text(100), text(100, False)]), model), "doc_id"
-    )
+    model = train_language_model(encode_texts(docs))
+    unseen = encode_texts(documents(spark, [text(100), text(100, False)]))
+    scores = by_key(score_documents(unseen, model), "doc_id")
     right, wrong = (scores[number]["log10_probability"] for number in (0, 1))
     assert right > -100 * math.log10(3) * 1.5 and wrong < right - 50
 
@@ -92,11 +91,12 @@ def test_the_model_learns_from_beyond_the_previous_word(spark):
 
 
 def test_odd_rows_and_nothing_to_learn_from(spark):
-    nothing, docs = documents(spark, []), documents(spark, odd_rows("some words"))
+    rows = odd_rows("some words")
+    nothing, docs = encode_texts(documents(spark, [])), encode_texts(documents(spark, rows))
     for training in (nothing, docs):
-        model = train_language_model(training, count_words(training))
+        model = train_language_model(training)
         scores = [row["log10_probability"] for row in records(score_documents(docs, model))]
-        assert len(scores) == docs.count() and all(-math.inf < score < 0 for score in scores)
+        assert len(scores) == len(rows) and all(-math.inf < score < 0 for score in scores)
     assert score_documents(nothing, model).isEmpty()
 
 
