@@ -3,10 +3,12 @@
 Lists are given as joined strings or SHA-256 digests, so that two runs are easy to compare.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.llm.corpus import in_fold, read_corpus_table
+from modelyard.llm.corpus import in_fold, read_corpus_table, written
 from modelyard.llm.decontamination import find_contamination
 from modelyard.llm.jaccard import Similarity, group_near_duplicates
 from modelyard.llm.language_model import encode_texts, score_documents, train_language_model
@@ -14,8 +16,11 @@ from modelyard.llm.licenses import scan_licenses
 from modelyard.llm.packing import cut_pieces, place_pieces
 from modelyard.llm.personal_data import KINDS, find_personal_data
 from modelyard.llm.quality import score_quality, train_quality_model
+from modelyard.llm.substrings import Repeats, find_repeated_passages
 from modelyard.llm.toxicity import score_toxicity, train_toxicity_model
+from modelyard.llm.vector_codes import compress_vectors
 from modelyard.llm.word_counts import count_words, score_unigram
+from modelyard.operators.rows import look_up
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,3 +134,28 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are linked by sharing 85% of their four-word shingles."""
     return group_near_duplicates(_documents(spark, data_dir), Similarity(n_words=4, percent=85))
+
+
+def vector_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as eight entries of codebooks of 16, with its error and that of its label.
+
+    Null is a label like any other. A label's error is null if a long can't hold it.
+    """
+    compressed = compress_vectors(read_corpus_table(spark, data_dir, "embeddings"), keep=["label"])
+    codes = written(compressed.codes)
+    total = F.when(F.count("error") == F.count("*"), F.try_sum("error")).alias("label_error")
+    digits = F.transform("code", lambda entry: F.lpad(F.hex(entry), 2, "0"))
+    components = ",".join(map(str, compressed.codebooks.ravel()))
+    return look_up(codes, codes.groupBy("label").agg(total), ["label"]).select(
+        "vec_id",
+        F.lower(F.array_join(digits, "")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in twenty that the corpus has said before."""
+    found = find_repeated_passages(_documents(spark, data_dir), Repeats(window_words=20))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
