@@ -41,9 +41,13 @@ def _settings(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
+    option = f"--{name.replace('_', '-')}"
+    if annotation is bool:
+        parser.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
+        return
     value_type = next((t for t in get_args(annotation) if t is not NoneType), annotation)
     parser.add_argument(
-        f"--{name.replace('_', '-')}",
+        option,
         type=value_type,
         nargs="+" if get_origin(annotation) is Sequence else None,
         default=default,

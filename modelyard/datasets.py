@@ -1,5 +1,6 @@
 """The three training tables, and the settings that their models are held to."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 TEST_SHARE = 0.2
@@ -26,7 +27,10 @@ class Dataset:
 
     def first(self, k: int) -> "Dataset":
         """The same table with only its first ``k`` features."""
-        return replace(self, features=self.features[:k])
+        return self.with_features(self.features[:k])
+
+    def with_features(self, features: Sequence[str]) -> "Dataset":
+        return replace(self, features=tuple(features))
 
 
 HOUSING = Dataset(

@@ -11,6 +11,17 @@ def microseconds_between(start: str, end: str) -> Column:
     return F.expr(f"({quoted(end)} - {quoted(start)}) DIV INTERVAL 1 MICROSECOND")
 
 
+def microseconds_since_epoch(time: Column | str) -> Column:
+    elapsed = F.to_timestamp_ntz(time) - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.call_function("div", elapsed, F.expr("INTERVAL 1 MICROSECOND"))
+
+
+def window_start_of(time: str, microseconds: int) -> Column:
+    """The start of the timestamp's tumbling window, named ``window_start``. One starts in 1970."""
+    into_window = F.pmod(microseconds_since_epoch(time), F.lit(microseconds))
+    return (F.col(time) - into_window * F.expr("INTERVAL 1 MICROSECOND")).alias("window_start")
+
+
 def day_of(time: str) -> Column:
     return F.col(time).cast("date")
 

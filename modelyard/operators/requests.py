@@ -130,7 +130,9 @@ def answer_requests(
     model: Model,
     class_names: DataFrame,
     echo_input: bool = True,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Validate, score, name the class and respond, for the rows of ``read_requests``."""
     scored = judge_requests(predict(model, requests), fields)
-    return format_responses(decode_class(scored, class_names, model.model_name), fields, echo_input)
+    named = decode_class(scored, class_names, model.model_name)
+    return format_responses(named, fields, echo_input, extra)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from modelyard.functions.sql_text import quoted, rows_of, text_literal
+from modelyard.session import checkpointed
+
+BROADCAST_BYTES = 32 << 20
 
 
 def drop_copies(rows: DataFrame, *key: str) -> DataFrame:
@@ -22,21 +25,27 @@ def drop_copies(rows: DataFrame, *key: str) -> DataFrame:
     return rows.dropDuplicates([*key, *extra])
 
 
-def each_once(rows: DataFrame, key: str) -> DataFrame:
-    """``drop_copies`` for a table or a stream, which leaves the rows partitioned by ``key``.
+def collapse_copies(rows: DataFrame, *key: str) -> DataFrame:
+    """``rows`` with at most one per key in each Arrow batch. Nothing is shuffled.
 
-    A copy may come any time later, so a stream remembers all keys, and nothing but keys. Spark
-    would send all of a stream's copies to one task, so they collapse where they are read first.
+    Spark would send all of a stream's copies to one task, so they collapse where they are read.
     """
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(key).to_numpy(zero_copy_only=False)
-            yield batch.take(np.unique(keys, return_index=True)[1])
+            keys = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
 
-    if rows.isStreaming:
-        rows = rows.mapInArrow(collapse, rows.schema)
-    return rows.dropDuplicates([key])
+    return rows.mapInArrow(collapse, rows.schema)
+
+
+def each_once(rows: DataFrame, key: str) -> DataFrame:
+    """``drop_copies`` for a table or a stream, which leaves the rows partitioned by ``key``.
+
+    A copy may come any time later, so a stream remembers all keys, and nothing but keys.
+    """
+    return (collapse_copies(rows, key) if rows.isStreaming else rows).dropDuplicates([key])
 
 
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
@@ -97,6 +106,14 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     return rows.join(keyed, same_key, how).drop(*theirs.values())
 
 
+def for_join(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``table``, computed once and measured: broadcast if it is small, and else left to shuffle."""
+    table = checkpointed(table)
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 32
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= broadcast_bytes else table
+
+
 def per_feature(
     rows: DataFrame,
     by: Sequence[Column | str],

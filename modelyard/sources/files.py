@@ -1,5 +1,10 @@
 """A few file operations through Hadoop, so that any path Spark can read works here too."""
 
+import uuid
+from collections.abc import Mapping
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 
@@ -37,3 +42,38 @@ def create(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, hadoop_path = _locate(spark, folder)
+    system.mkdirs(hadoop_path)
+
+
+def move(spark: SparkSession, folder: str, target: str) -> None:
+    system, hadoop_path = _locate(spark, folder)
+    if not system.rename(hadoop_path, _locate(spark, target)[1]):
+        raise OSError(f"{folder} could not be moved to {target}.")
+
+
+def create_whole_folder(spark: SparkSession, folder: str, contents: Mapping[str, bytes]) -> bool:
+    """Make a folder appear with all its files at once. Of several callers, exactly one succeeds.
+
+    The files are written to a hidden folder, which is then renamed. That takes a file system whose
+    renames are atomic, such as HDFS or a POSIX one. A rename onto an existing folder moves the
+    hidden one inside it, where no reader looks, so a token tells whose folder has got the name.
+    """
+    token = f"_claim-{uuid.uuid4().hex}"
+    hidden = f"{folder.rpartition('/')[0]}/{token}"
+    for name, content in {**contents, f"{token}-won": b""}.items():
+        create(spark, f"{hidden}/{name}", content)
+    system, hadoop_path = _locate(spark, hidden)
+    system.rename(hadoop_path, _locate(spark, folder)[1])
+    if not exists(spark, folder):
+        raise OSError(f"{hidden} could not be moved to {folder}.")
+    return exists(spark, f"{folder}/{token}-won")
+
+
+def parquet_bytes(columns: pa.Table | Mapping[str, list]) -> bytes:
+    buffer = pa.BufferOutputStream()
+    pq.write_table(pa.table(columns), buffer)
+    return buffer.getvalue().to_pybytes()

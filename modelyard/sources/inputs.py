@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DoubleType, NumericType
 
 from modelyard.datasets import ALL_WINE, HOUSING, TUMOR
 from modelyard.functions.sql_text import quoted
@@ -61,6 +61,9 @@ SCHEMAS = {
 # An imported table names each row's file in this column, which is no part of the data.
 SOURCE_FILE = "_source_file"
 
+# A stream would skip a file dated a week before the newest one; late files count here.
+ALL_FILES = {"maxFileAge": "36500d"}
+
 
 class SchemaError(ValueError):
     """A table lacks a needed column, or holds it in an unusable type."""
@@ -76,17 +79,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str]
+    spark: SparkSession, path: str, name: str, options: Mapping[str, str]
 ) -> DataFrame:
-    """The files of an input table as they arrive, under its declared schema."""
-    path = table_path(data_dir, name)
+    """The files at ``path`` as they arrive, under the declared schema of the table ``name``."""
     if files.is_file(spark, path):
         # A file source takes a folder or a pattern, so a single file is named by a pattern.
         folder, file_name = path.rsplit("/", 1)
         path = f"{folder}/{{{file_name}}}"
-    # Spark would skip a file dated a week before the newest one; late files count here.
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", **options)
-    return reader.parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).options(**ALL_FILES, **options).parquet(path)
 
 
 def load_dataset(
@@ -104,5 +104,7 @@ def load_dataset(
     wrong = [column for column in (*features, label) if not isinstance(types[column], NumericType)]
     if wrong:
         raise SchemaError(f"In {path}, these columns are not numeric: {', '.join(wrong)}.")
-    as_double = {name: f"double({quoted(name)}) AS {quoted(name)}" for name in features}
+    # Each needless alias would double what Catalyst infers from a filter on all the features.
+    others = (name for name in features if not isinstance(types[name], DoubleType))
+    as_double = {name: f"double({quoted(name)}) AS {quoted(name)}" for name in others}
     return rows.selectExpr([as_double.get(name, quoted(name)) for name in types])

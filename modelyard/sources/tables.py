@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -104,10 +103,8 @@ class Table:
         """Add a few records, such as a model or a decision, without the cost of a Spark job."""
         self._claim(is_stream=False)
         folder = self._new_folder(self.next_number(), ADDED)
-        buffer = pa.BufferOutputStream()
-        is_arrow = isinstance(records, pa.Table)
-        pq.write_table(records if is_arrow else arrow_table(records, self.schema), buffer)
-        files.create(self.spark, f"{folder}/part-0.parquet", buffer.getvalue().to_pybytes())
+        rows = records if isinstance(records, pa.Table) else arrow_table(records, self.schema)
+        files.create(self.spark, f"{folder}/part-0.parquet", files.parquet_bytes(rows))
         files.create(self.spark, f"{folder}/{MARKER}")
 
     def replace(

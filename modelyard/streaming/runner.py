@@ -9,11 +9,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from modelyard.functions.sql_text import text_literal
 from modelyard.sources import files
-from modelyard.sources.inputs import stream_table
+from modelyard.sources.inputs import stream_table, table_path
 
 # These apply while a stream runs, unless the session has its own values. RocksDB keeps state on
 # disk rather than on the heap, and with a changelog uploads only what a batch has changed.
@@ -40,21 +40,32 @@ class Pacing:
     files_per_batch: int | None = None
     every: str | None = None
 
-    def read(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-        limit = {"maxBytesPerTrigger": str(DEFAULT_BATCH_BYTES)}
+    @property
+    def limit(self) -> dict[str, str]:
+        """The options of a file source that bound a batch."""
         if self.files_per_batch:
-            limit = {"maxFilesPerTrigger": str(self.files_per_batch)}
-        return stream_table(spark, data_dir, name, limit)
+            return {"maxFilesPerTrigger": str(self.files_per_batch)}
+        return {"maxBytesPerTrigger": str(DEFAULT_BATCH_BYTES)}
+
+    def read(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+        return stream_table(spark, table_path(data_dir, name), name, self.limit)
+
+    def read_backlog(
+        self, spark: SparkSession, data_dir: str, name: str, path: str | None = None
+    ) -> DataFrame:
+        """``read`` for a job that puts rows in order, and so takes all waiting files at once."""
+        limit = self.limit if self.files_per_batch else {}
+        return stream_table(spark, path or table_path(data_dir, name), name, limit)
 
     def seconds(self, spark: SparkSession) -> float:
         interval = spark.sql(f"SELECT INTERVAL {text_literal(self.every)}").first()[0]
         return interval.total_seconds()
 
 
-def run_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, pacing: Pacing
-) -> None:
-    """Pass each batch and its id to ``handle``, going on from the checkpoint in ``folder``."""
+def batch_writer(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str
+) -> DataStreamWriter:
+    """A writer that passes each batch and its id to ``handle``, for a checkpoint in ``folder``."""
     may_be_replay = files.exists(stream.sparkSession, f"{folder}/checkpoint")
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -66,28 +77,52 @@ def run_batches(
             may_be_replay = False
         handle(batch, batch_id)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(step)
+    return stream.writeStream.foreachBatch(step)
+
+
+def run_batches(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, pacing: Pacing
+) -> None:
+    """Pass each batch and its id to ``handle``, going on from the checkpoint in ``folder``."""
+    writer = batch_writer(stream, handle, folder).outputMode("update")
     run_stream(stream.sparkSession, writer, folder, pacing)
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, pacing: Pacing) -> None:
     trigger = {"processingTime": pacing.every} if pacing.every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
-    with _defaults(spark, STREAM_SETTINGS):
-        query = writer.start()
+    with running(spark, writer.trigger(**trigger), folder) as query:
+        query.awaitTermination()
+
+
+@contextmanager
+def running(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    folder: str,
+    required: Mapping[str, str] | None = None,
+) -> Iterator[StreamingQuery]:
+    """A query that runs while a block does. The ``required`` settings override the session's."""
+    unset = {k: v for k, v in STREAM_SETTINGS.items() if spark.conf.get(k, None) is None}
+    with _configured(spark, unset):
+        # A query copies the session's settings when it starts.
+        with _configured(spark, required or {}):
+            query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
         try:
-            query.awaitTermination()
+            yield query
         finally:
             query.stop()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
