@@ -7,21 +7,14 @@ as a number if it is a number, a string that spells one, or a boolean.
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from modelyard.functions.large_json import DEEP, JSON_NUMBER, LONG_KEY, LONG_NUMBER, SPACE, shrink
 from modelyard.functions.numbers import DECIMAL, number_sql
 from modelyard.functions.sql_text import array_of, quoted, rows_of, text_literal
 
-SPACE = r"[ \t\r\n]*+"
-JSON_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 PLAIN_MEMBER = rf'{SPACE}"\w++":{SPACE}{JSON_NUMBER}{SPACE}'
 
-# Spark's parser refuses numbers of over 1,000 digits, keys of over 50,000 characters and more than
-# 1,000 levels of nesting. A text that comes near these limits is first rewritten within them.
-LONG_NUMBER, LONG_KEY, DEEP = 300, 8_000, 500
-TOKEN = (
-    rf'(?s)(?:"(?:[^"\\]++|\\.)*+"|{JSON_NUMBER})(?:{SPACE}:)?+|[^"0-9\[\]{{}}-]++|.'
-)
-
 
 def read_json(rows: DataFrame, text: str, fields: Sequence[str]) -> DataFrame:
     """Add ``keys`` and ``numbers`` for the SQL expression ``text``; null unless a strict object.
@@ -40,21 +33,29 @@ def read_json(rows: DataFrame, text: str, fields: Sequence[str]) -> DataFrame:
         WHEN _plain THEN {array_of(_cut_number_sql(text, field) for field in fields)}
         WHEN _members IS NOT NULL THEN {array_of(map(_member_number_sql, fields))}
     END"""
-    return (
-        rows.selectExpr("*", f"{text} RLIKE r'{pattern}' AND {has_all} AS _plain")
-        .selectExpr("*", f"IF(_plain, NULL, {_any_object_sql(text)}) AS _object")
-        .selectExpr("*", "try_cast(_object AS MAP<STRING, STRING>) AS _members")
-        .selectExpr(
-            *map(quoted, rows.columns),
-            f"IF(_plain, {array_of(map(text_literal, fields))}, map_keys(_members)) AS keys",
-            f"{numbers} AS numbers",
-        )
+    marked = rows.selectExpr("*", f"{text} RLIKE r'{pattern}' AND {has_all} AS _plain")
+    return with_members(marked, f"IF(_plain, NULL, {text})").selectExpr(
+        *map(quoted, rows.columns),
+        f"IF(_plain, {array_of(map(text_literal, fields))}, map_keys(_members)) AS keys",
+        f"{numbers} AS numbers",
     )
 
 
-def members_sql(text: str) -> str:
-    """The top-level members of a strict object as a map of texts, and else null."""
-    return f"try_cast({_any_object_sql(text)} AS MAP<STRING, STRING>)"
+def with_members(rows: DataFrame, text: str) -> DataFrame:
+    """Add a strict object as the variant ``_object`` and as ``_members``, a map of texts.
+
+    Both are null for any other value of the SQL expression ``text``. Only the rare text that
+    Spark's parser refuses, and that may just have been too large for it, is sent to Python.
+    """
+    gets_second_try = rf"""length({text}) > {LONG_NUMBER} AND (
+        length({text}) > {LONG_KEY} OR {text} RLIKE '[0-9]{{{LONG_NUMBER}}}'
+        OR regexp_count({text}, r'[\[{{]') > {DEEP}) AND {_strict_object_sql(text)} IS NULL"""
+    shrunk = F.arrow_udf(shrink, "string")(F.expr(f"IF({gets_second_try}, binary({text}), NULL)"))
+    return (
+        rows.withColumn("_text", F.coalesce(shrunk, F.expr(text)))
+        .selectExpr("*", f"{_strict_object_sql('_text')} AS _object")
+        .selectExpr("*", "try_cast(_object AS MAP<STRING, STRING>) AS _members")
+    )
 
 
 def _cut_number_sql(text: str, field: str) -> str:
@@ -70,46 +71,6 @@ def _member_number_sql(field: str) -> str:
     return f"IF({spelling} IN ('true', 'false'), {boolean}, {number_sql(spelling)})"
 
 
-def _any_object_sql(text: str) -> str:
-    """``_strict_object_sql``, and a second try for a text that may only have been too large."""
-    is_large = rf"""length({text}) > {LONG_NUMBER} AND (
-        length({text}) > {LONG_KEY} OR {text} RLIKE '[0-9]{{{LONG_NUMBER}}}'
-        OR regexp_count({text}, r'[\[{{]') > {DEEP})"""
-    parse = f"small -> {_strict_object_sql('small')}"
-    again = f"transform(array({_within_limits_sql(text)}), {parse})[0]"
-    return f"coalesce({_strict_object_sql(text)}, IF({is_large}, {again}, NULL))"
-
-
-def _within_limits_sql(text: str) -> str:
-    """A text that is valid just if ``text`` is, with the same numbers under the same short keys.
-
-    A long number becomes a string, and a long key its digest. At every ``DEEP`` levels, a nested
-    value is checked on its own and replaced by an empty list.
-    """
-    key = "try_cast(try_parse_json(substring(token, 1, length(token) - 1)) AS STRING)"
-    shortened = rf"""CASE
-        WHEN length(token) <= {LONG_NUMBER} THEN token
-        WHEN token RLIKE r'\A{JSON_NUMBER}\z' THEN concat('"', token, '"')
-        WHEN token LIKE '"%:' AND length({key}) > {LONG_KEY} THEN concat('"', md5({key}), '":')
-        ELSE token
-    END"""
-    opens, closes = "token IN ('[', '{')", "token IN (']', '}')"
-    inner, outer = "state.texts[0]", "slice(state.texts, 2, size(state.texts))"
-    checked = f"IF(try_parse_json(concat({inner}, token)) IS NULL, '?', '[]')"
-    texts = f"""CASE
-        WHEN {opens} AND (state.depth + 1) % {DEEP} = 0 THEN array_prepend(state.texts, token)
-        WHEN {closes} AND state.depth % {DEEP} = 0 AND size(state.texts) > 1 THEN array_prepend(
-            slice(state.texts, 3, size(state.texts)), concat(state.texts[1], {checked}))
-        ELSE array_prepend({outer}, concat({inner}, token))
-    END"""
-    return f"""aggregate(
-        transform(regexp_extract_all({text}, r'{TOKEN}', 0), token -> {shortened}),
-        named_struct('depth', 0, 'texts', CAST(array('') AS ARRAY<STRING>)),
-        (state, token) -> named_struct(
-            'depth', state.depth + int({opens}) - int({closes}), 'texts', {texts}),
-        state -> IF(size(state.texts) = 1, state.texts[0], NULL))"""
-
-
 def _strict_object_sql(text: str) -> str:
     """The text as a variant. Spark's parser is strict, but ignores what follows the first value.
 

@@ -12,7 +12,8 @@ from modelyard.datasets import HOUSING
 from modelyard.session import as_struct, cached, output_folder
 from modelyard.sources import files
 from modelyard.sources.inputs import SCHEMAS, SOURCE_FILE, table_path
-from modelyard.sources.text_files import CSV, read_lines, read_records
+from modelyard.sources.lines import line_id, read_lines
+from modelyard.sources.text_files import CSV, read_records
 
 
 def _append_new_files(rows: DataFrame, path: str) -> DataFrame:
@@ -57,12 +58,13 @@ def import_request_log(
 ) -> DataFrame:
     """Import a log of request bodies, one per line, as the table ``wine_requests``.
 
-    Every line is a request, and is judged only when it is served. Its id is a hash of its place,
-    it counts as received when its file was last written, and it names no caller or version.
+    Every line is a request, and is judged only when it is served. Its id follows from its file's
+    name and its line number, so give each log a name of its own. It counts as received when its
+    file was last written, and names no caller or version.
     """
     received_at = F.expr("convert_timezone(current_timezone(), 'UTC', modified_at)")
     requests = read_lines(spark, folder).select(
-        F.xxhash64(SOURCE_FILE, "place").alias("request_id"),
+        line_id().alias("request_id"),
         received_at.alias("received_at"),
         F.lit(None).cast("bigint").alias("caller_id"),
         F.lit(None).cast("string").alias("model_version"),

@@ -1,6 +1,6 @@
 """CSV and JSON-lines files as typed records. A bad record gets a reason, and never stops a job."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -13,79 +13,112 @@ from pyspark.sql.types import (
 
 from modelyard.functions.numbers import number_sql
 from modelyard.functions.sql_text import quoted, text_literal
-from modelyard.operators.parsing import members_sql, parsed_once
+from modelyard.operators.parsing import parsed_once, with_members
+from modelyard.operators.rows import for_join
 from modelyard.sources.inputs import SOURCE_FILE, SchemaError
 
 CSV, JSON_LINES = "csv", "jsonl"
 
-# The fields of RFC 4180, and the two halves of a quoted field that a line break cuts through.
+# The fields of RFC 4180, and the lines that open, go on with and close a quoted field.
 INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-FIELD = rf'(?:"{INSIDE_QUOTES}"|[^",\r\n]*+)'
+FIELD = rf'(?:"{INSIDE_QUOTES}"|[^",\r\n\uffff]*+)'
 OPENS_FIELD = rf'\A(?:{FIELD},)*+"{INSIDE_QUOTES}\z'
+STAYS_IN_FIELD = rf'\A{INSIDE_QUOTES}(?:",(?:{FIELD},)*+"{INSIDE_QUOTES})?+\z'
 CLOSES_FIELD = rf'\A{INSIDE_QUOTES}"(?:,{FIELD})*+\r?\z'
 
-# A quote that is never closed must not gather the rest of a file into one record.
-MAX_RECORD_LINES = 1000
+# Spark reads a quoted empty field as null unless null has another spelling. No file has this one.
+CSV_OPTIONS = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": "true",
+    "nullValue": "\ufffe\0null\0\ufffe",
+}
+LINES_PER_WINDOW = 65_536
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``line`` of the files in ``folder``, its file, and its ``place`` in that."""
-    return spark.read.text(folder, lineSep="\n").select(
-        F.col("_metadata.file_path").alias(SOURCE_FILE),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.col("value").alias("line"),
-    )
+def _n_commas(*parts: Column | str) -> Column:
+    """The commas outside quotes, in a text whose quotes are all closed."""
+    return F.length(F.regexp_replace(F.concat(*map(F.lit, parts)), '"[^"]*+"|[^",]++', ""))
 
 
-def _csv_fields(record: Column) -> Column:
+def _csv_fields(record: Column, at_most: int) -> Column:
     """The values of a record, or null if it is not CSV. Only an unquoted empty field is null."""
+    names = [f"field_{place}" for place in range(at_most)]
+    parsed = F.from_csv(record, ", ".join(f"{name} string" for name in names), CSV_OPTIONS)
+    values = F.transform(F.array(parsed), lambda row: F.array(*(row[name] for name in names)))[0]
+    is_csv = record.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
+    return F.when(is_csv, F.slice(values, 1, _n_commas(record) + 1))
 
-    def value(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        unquoted = F.when(field != "", field)
-        return F.when(
-            field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))
-        ).otherwise(unquoted)
 
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"))
-    return F.when(record.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"), F.transform(fields, value))
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _csv_records(lines: DataFrame) -> DataFrame:
-    """Each record's ``text``, its ``fields``, and its own file's ``header``.
+def _long_records(lines: DataFrame) -> DataFrame:
+    """Each ``line_number`` that belongs to a record of several lines, with its ``first_line``.
 
-    Whether a line break is inside quotes depends on all that precedes it, so a file is one task.
+    Spark's own reader would give a file to one task, and let one stray quote swallow all the lines
+    after it. Here, lines are joined only if they form a valid record with as many fields as the
+    header. That is decided from the numbers of the lines that have an unpaired quote, not the
+    texts.
     """
-    line, in_file = F.col("line"), Window.partitionBy(SOURCE_FILE).orderBy("place")
-    is_odd = F.regexp_count(line, F.lit('"')) % 2 == 1
-    turns = (is_odd & (line.rlike(OPENS_FIELD) | line.rlike(CLOSES_FIELD))).cast("int")
-    numbered = lines.withColumns(
-        {"number": F.row_number().over(in_file), "inside": (F.sum(turns).over(in_file) - turns) % 2}
+    line, quote = F.col("line"), '"'
+    quoting = lines.where(line.contains(quote)).select(
+        SOURCE_FILE,
+        "line_number",
+        F.size("header").alias("n_fields"),
+        F.when(line.rlike(OPENS_FIELD), _n_commas(line, quote)).alias("opening"),
+        F.when(line.rlike(STAYS_IN_FIELD), _n_commas(quote, line, quote)).alias("staying"),
+        F.when(line.rlike(CLOSES_FIELD), _n_commas(quote, line)).alias("closing"),
     )
-    first_line = F.max(F.when(F.col("inside") == 0, F.col("number"))).over(in_file)
-    part = F.floor((F.col("number") - F.col("first_line")) / MAX_RECORD_LINES)
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("number", "line")))["line"], "\n")
-    records = (
-        numbered.withColumn("first_line", first_line)
-        .groupBy(SOURCE_FILE, "first_line", part.alias("part"))
-        .agg(F.regexp_replace(joined, r"\r\z", "").alias("text"))
-        .withColumn("fields", _csv_fields(F.col("text")))
+    # A line of none of these kinds only keeps its neighbours apart, for which one of a run will do.
+    nearby = Window.partitionBy(SOURCE_FILE, F.floor(F.col("line_number") / LINES_PER_WINDOW))
+    matters = F.coalesce("opening", "staying", "closing").isNotNull()
+    matters |= F.lag(matters, default=True).over(nearby.orderBy("line_number"))
+
+    in_file = Window.partitionBy(SOURCE_FILE).orderBy("line_number")
+    n_inner = F.zeroifnull(F.sum("staying").over(in_file))
+    n_commas = F.lag(F.expr("opening - n_inner")).over(in_file) + F.expr("n_inner + closing")
+    ends = (
+        quoting.withColumn("matters", matters)
+        .where("matters")
+        .withColumn("n_inner", n_inner)
+        .where(F.col("staying").isNull())
+        .withColumn("fits", F.col("n_fields").eqNullSafe(n_commas + 1))
+        .withColumn("first_line", F.lag("line_number").over(in_file))
+        .withColumn("place", F.row_number().over(in_file))
     )
-    in_order = Window.partitionBy(SOURCE_FILE).orderBy("first_line", "part")
-    return records.withColumns(
-        {
-            "header": F.first("fields").over(in_order),
-            "is_header": F.row_number().over(in_order) == 1,
-        }
+    # A line that has closed one record can't open the next.
+    n_fitting = F.col("place") - F.max(F.when(~F.col("fits"), F.col("place"))).over(in_file)
+    records = ends.withColumn("n_fitting", n_fitting).where(F.col("n_fitting") % 2 == 1)
+    numbers = F.explode(F.sequence("first_line", "line_number")).alias("line_number")
+    return records.select(SOURCE_FILE, "first_line", numbers)
+
+
+def _csv_records(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Each record's ``text``, its ``fields``, and the ``header`` in the first line of its file."""
+    first_lines, line = lines.where(F.col("line_number") == 1), _without_return(F.col("line"))
+    width = (first_lines.agg(F.max(_n_commas(line))).first()[0] or 0) + 1
+    headers = for_join(first_lines.select(SOURCE_FILE, _csv_fields(line, width).alias("header")))
+    _check_headers(headers, schema)
+
+    body = lines.where(F.col("line_number") > 1).join(headers, SOURCE_FILE)
+    body = body.join(for_join(_long_records(body)), [SOURCE_FILE, "line_number"], "left")
+    in_order = F.sort_array(F.collect_list(F.struct("line_number", "line")))
+    joined = (
+        body.where(F.col("first_line").isNotNull())
+        .groupBy(SOURCE_FILE, "header", "first_line")
+        .agg(F.array_join(in_order["line"], "\n").alias("line"))
     )
+    records = body.where(F.col("first_line").isNull()).select(joined.columns).union(joined)
+    records = records.withColumn("text", line).where(F.col("text") != "")
+    # One field more than any header has is enough to tell that a record has too many.
+    return records.withColumn("fields", _csv_fields(F.col("text"), width + 1))
 
 
-def _check_headers(records: DataFrame, schema: StructType) -> None:
+def _check_headers(headers: DataFrame, schema: StructType) -> None:
     lacking = F.array_except(F.lit(schema.names), F.coalesce("header", F.array())).alias("lacking")
-    bad = records.where("is_header").select(SOURCE_FILE, lacking).where(
-        F.size("lacking") > 0
-    ).first()
+    bad = headers.select(SOURCE_FILE, lacking).where(F.size("lacking") > 0).first()
     if bad:
         raise SchemaError(
             f"{bad[SOURCE_FILE]} lacks the needed columns {', '.join(bad['lacking'])}."
@@ -113,9 +146,7 @@ def read_records(lines: DataFrame, file_format: str, schema: StructType) -> Data
     """
     names = [text_literal(name) for name in schema.names]
     if file_format == CSV:
-        records = _csv_records(lines)
-        _check_headers(records, schema)
-        records = records.where("NOT is_header AND text != ''")
+        records = _csv_records(lines, schema)
         texts = [f"get(fields, int(array_position(header, {name})) - 1)" for name in names]
         broken = """CASE
             WHEN fields IS NULL THEN 'the quotes are broken'
@@ -123,7 +154,8 @@ def read_records(lines: DataFrame, file_format: str, schema: StructType) -> Data
         END"""
     elif file_format == JSON_LINES:
         records = lines.where(F.col("line").rlike(r"\S")).withColumnRenamed("line", "text")
-        records = parsed_once(records, [SOURCE_FILE, "text"], {"members": members_sql("text")})
+        records = with_members(records, "text")
+        records = parsed_once(records, [SOURCE_FILE, "text"], {"members": "_members"})
         texts = [f"members[{name}]" for name in names]
         absent = f"array_join(array_except(array({', '.join(names)}), map_keys(members)), ', ')"
         broken = f"""CASE

@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import random
 from datetime import datetime
 
 import pytest
@@ -48,6 +49,42 @@ def test_csv_is_matched_by_each_header_and_keeps_every_character(spark, tmp_path
     }
 
 
+@pytest.fixture
+def small_pieces(configure):
+    configure({"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "0"})
+
+
+def test_a_stray_quote_takes_no_good_record_with_it(spark, tmp_path, out, small_pieces):
+    def plain(first):
+        return [f"{number},plain" for number in range(first, first + 2_500)]
+
+    bad = ['-1,pipe 5"', '-2,"never closed', '-3,"', '-4,"open', '-5,one,"too many', '-6,"last']
+    long_name = "\n".join(f'{number},""line""' for number in range(1_201))
+    lines = ["id,name", bad[0], *plain(10), bad[1], *plain(3_000), f'1,"{long_name}"', bad[2]]
+    lines += [bad[3], '2,"quoted"', bad[0], '3,"', '"', '4,"', '"', bad[4], "5,x", bad[0], bad[5]]
+    folder = folder_of(tmp_path, a="\n".join(lines))
+    imported = plans.import_training_files(spark, folder, out, "csv", "t", "id int, name string")
+    names = {key: row["name"] for key, row in by_key(imported, "id").items()}
+    expected = {1: long_name.replace('""', '"'), 2: "quoted", 3: "\n", 4: "\n", 5: "x"}
+    assert names == expected | dict.fromkeys([*range(10, 2_510), *range(3_000, 5_500)], "plain")
+    assert quarantined(spark, out).keys() == set(bad)
+
+
+@pytest.mark.parametrize("n_columns", [1, 3])
+def test_any_valid_csv_arrives_whole(spark, tmp_path, out, small_pieces, n_columns):
+    chance, parts = random.Random(n_columns), [*'""",,\n\n\r\\ #\ta😀\0\'', "\r\n", "null"]
+    names = [f"c{number}" for number in range(n_columns)]
+    rows = [
+        tuple("".join(chance.choices(parts, k=chance.randint(1, 5))) for _ in names)
+        for _ in range(3_000)
+    ]
+    with open(f"{folder_of(tmp_path)}/a.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([names, *rows])
+    schema = ", ".join(f"{name} string" for name in names)
+    imported = plans.import_training_files(spark, folder_of(tmp_path), out, "csv", "t", schema)
+    assert sorted(map(tuple, imported.collect()), key=repr) == sorted(rows, key=repr)
+
+
 def test_a_header_without_a_needed_column_stops_the_import(spark, tmp_path, out):
     folder = folder_of(tmp_path, a="id,at,name,x\n1,,,\n", b="id,name\n1,a\n")
     with pytest.raises(SchemaError, match="/b lacks the needed columns at, x"):
@@ -90,3 +127,11 @@ def test_a_request_log_is_served_line_by_line(spark, tmp_path, out):
         )
     parsed = records(plans.requests_parse(spark, out))
     assert sorted(row["is_object"] for row in parsed) == [False, True, True]
+
+
+def test_request_ids_ignore_the_other_files(spark, tmp_path, small_pieces):
+    log = "\n".join(wine_payload(number, 1, 1, 1) for number in range(2_000))
+    alone = by_key(plans.import_request_log(spark, folder_of(tmp_path, log=log)), "request_id")
+    beside = by_key(plans.import_request_log(spark, folder_of(tmp_path, a=log * 2)), "request_id")
+    assert len(alone) == 2_000
+    assert all(beside[key]["payload"] == row["payload"] for key, row in alone.items())

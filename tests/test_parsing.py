@@ -6,6 +6,7 @@ The broken texts here are made up for the tests.
 import json
 import math
 import re
+import time
 
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
@@ -93,6 +94,16 @@ def test_texts_beyond_the_limits_of_the_parser(spark):
         assert len(row["keys"] or ()) == len(members or ())
 
 
+def test_huge_broken_bodies_are_refused_in_linear_time(spark):
+    opening = wine_payload()[:-1] + ', "extra": '
+    tails = ["[" + "1, " * 1_400_000, "[" * 2_000_000, '"' + '\\"' * 2_000_000]
+    raw = local_frame(spark, [{"payload": opening + tail} for tail in tails], "payload string")
+    started = time.monotonic()
+    judged = records(judge_requests(read_requests(raw, WINE.features, []), WINE.features))
+    assert [row["status"] for row in judged] == [422] * 3
+    assert time.monotonic() - started < 120
+
+
 values = st.one_of(
     st.floats(allow_nan=False, allow_infinity=False),
     st.integers(-(10**45), 10**45),
