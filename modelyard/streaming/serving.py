@@ -1,6 +1,7 @@
-"""Answering the stream of wine requests, each exactly once however late or often it arrives."""
+"""Answering the stream of wine requests, each exactly once however often it arrives."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from modelyard.datasets import MIN_ACCURACY, WINE
 from modelyard.functions.versions import FIRST_VERSION
 from modelyard.model import Model
-from modelyard.operators.requests import answer_requests, response_schema
+from modelyard.operators.requests import answer_requests, read_requests, response_schema
 from modelyard.operators.routing import VersionRouter
+from modelyard.operators.rows import collapse_copies
 from modelyard.operators.trees import Forest, fit_forest, training_set
 from modelyard.operators.versioning import DEFAULT_ENVIRONMENT
 from modelyard.plans.prepared import only_scorable, parse_wine_requests, training_rows
@@ -22,8 +24,10 @@ from modelyard.plans.wine.serving import (
 from modelyard.plans.wine.training import check_release, fit_on_holdout
 from modelyard.session import cached, output_folder
 from modelyard.sources.inputs import read_table, table_path
+from modelyard.sources.lines import file_name, line_id, numbered, stream_lines
 from modelyard.sources.model_store import ModelStore, open_store
 from modelyard.sources.tables import Table
+from modelyard.streaming.event_time import HOUR, Clock, Timeline, moment_of, with_event_time
 from modelyard.streaming.runner import Pacing, run_batches
 
 log = logging.getLogger(__name__)
@@ -70,6 +74,78 @@ def wine_serve_stream(
     return responses.select(*RESPONSE_COLUMNS, "input_data.*")
 
 
+def stream_serve_within_horizon(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store: str | None = None,
+    version: str = FIRST_VERSION,
+    horizon_hours: float = 168.0,
+    clock: Clock = Clock(),
+    pacing: Pacing = Pacing(),
+) -> DataFrame:
+    """Answer an endless request stream, remembering each request for ``horizon_hours`` only.
+
+    The state thus holds one horizon of ids, however long the stream runs. Appends to ``responses``
+    as ``wine_serve_stream`` does. A request that arrives more than the horizon after it was
+    received can't be told from a resend, and goes whole to ``set_aside``. Those of them that have
+    never been answered are in the result with a null status. A later run can always go on.
+    """
+    if horizon_hours <= 0:
+        raise ValueError(f"The horizon must be longer than {horizon_hours} hours.")
+    folder = output_folder(spark, output_dir)
+    model = open_store(spark, data_dir, store).load(WINE.model_name, version)
+    raw = pacing.read_backlog(spark, data_dir, "wine_requests")
+    raw = raw.withColumn("moment", moment_of("received_at"))
+    raw = raw.withColumn("closes_at", F.col("moment") + round(horizon_hours * HOUR))
+    timeline = Timeline(spark, folder, {"requests": raw}, replace(clock, more_to_come=True))
+
+    key = ["request_id", "closes_at"]
+    parsed = collapse_copies(read_requests(timeline.stream("requests"), WINE.features, key), *key)
+    requests = with_event_time(parsed, "closes_at").dropDuplicates(key)
+    class_names = read_table(spark, data_dir, "class_names")
+    responses = _responses(spark, folder, echo_input=True)
+    answers = answer_requests(requests, WINE.features, model, class_names)
+    timeline.run(answers, responses.append, pacing)
+
+    answered = responses.read().select(*RESPONSE_COLUMNS)
+    waiting = timeline.set_aside.read().select("request_id").subtract(answered.select("request_id"))
+    return answered.unionByName(waiting, allowMissingColumns=True)
+
+
+def serve_request_logs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    log_dir: str | None = None,
+    store: str | None = None,
+    version: str = FIRST_VERSION,
+    pacing: Pacing = Pacing(),
+) -> DataFrame:
+    """Answer every line of the JSON-lines logs that arrive in ``log_dir``, blank ones included.
+
+    The folder defaults to ``request_logs`` in ``data_dir``. A file must be complete when it appears
+    there, and have a name of its own. Appends to ``responses``, each with its ``log_file`` and
+    ``line_number`` and a ``request_id`` that follows from those two. The stream keeps no state.
+    """
+    folder, origin = output_folder(spark, output_dir), ["log_file", "line_number"]
+    model = open_store(spark, data_dir, store).load(WINE.model_name, version)
+    class_names = read_table(spark, data_dir, "class_names")
+    schema = f"{response_schema(WINE.features)}, log_file string, line_number bigint"
+    responses = Table(spark, f"{folder}/responses", schema)
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        named = {"request_id": line_id(), "log_file": file_name(), "payload": F.col("line")}
+        raw = numbered(batch).withColumns(named)
+        requests = read_requests(raw, WINE.features, ["request_id", *origin])
+        answers = answer_requests(requests, WINE.features, model, class_names, extra=origin)
+        responses.append(answers, batch_id)
+
+    lines = stream_lines(spark, log_dir or f"{data_dir}/request_logs", pacing.limit)
+    run_batches(lines, answer, folder, pacing)
+    return responses.read().select(*origin, *RESPONSE_COLUMNS)
+
+
 def wine_release_and_serve(
     spark: SparkSession,
     data_dir: str,
@@ -80,7 +156,10 @@ def wine_release_and_serve(
     pacing: Pacing = Pacing(),
     forest: Forest = Forest(),
 ) -> DataFrame:
-    """Gate a forest on a holdout, refit it on all samples, publish it and answer the stream.
+    """Gate a forest on a holdout, refit it without one, publish it and answer the stream.
+
+    ``n_fitted`` counts the usable samples. Above ``max_rows`` the forest learns from a draw of
+    them, whose size is saved with the model as ``n_sampled``.
 
     If a gate fails, only ``gate_report`` is written. Responses are in the short form, without
     ``input_data``. A restart finds the published model and trains nothing.
@@ -108,7 +187,7 @@ def wine_release_and_serve(
 def _release(
     spark: SparkSession, samples: DataFrame, folder: str, threshold: float, forest: Forest
 ) -> Model | None:
-    """The forest of all samples, if the forest of the train rows passes every gate."""
+    """The forest of both sides, if the forest of the train rows passes every gate."""
     evaluated, split = fit_on_holdout(samples, forest)
     gates = check_release(spark, folder, evaluated, split, threshold).collect()
     failed = [gate["gate"] for gate in gates if not gate["passed"]]
