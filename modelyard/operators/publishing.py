@@ -4,6 +4,7 @@ MAJOR rises when the algorithm, the ordered inputs or the target differ from the
 far. Otherwise MINOR rises when the training rows, the hyperparameters or the preprocessing do.
 """
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from modelyard.datasets import Dataset
 from modelyard.functions.versions import FIRST_VERSION, next_major, next_minor, version_order
 from modelyard.model import Model
 from modelyard.operators.features import data_fingerprint
-from modelyard.sources.model_store import SAVE_NUMBER, ModelStore, save_model
+from modelyard.sources.model_store import SAVE_NUMBER, ModelStore
 
 FIRST, MAJOR, MINOR, NONE = "first", "major", "minor", "none"
 
@@ -28,12 +29,16 @@ class Publication(NamedTuple):
     model: Model
 
 
-def described(model: Model, dataset: Dataset) -> Model:
-    """``model`` with the details that tell a reader of the store what it is for."""
+def purpose_of(dataset: Dataset) -> dict[str, str]:
+    """The details that tell a reader of the store what a model of this table is for."""
     outcome = f"Tells the {dataset.n_classes} {dataset.model_name} classes apart"
     purpose = outcome if dataset.n_classes else f"Predicts {dataset.label}"
-    description = f"{purpose} by {len(model.feature_names)} features."
-    return model.with_details(dataset=dataset.table, description=description, target=dataset.label)
+    description = f"{purpose} by {len(dataset.features)} features."
+    return {"dataset": dataset.table, "description": description, "target": dataset.label}
+
+
+def described(model: Model, dataset: Dataset) -> Model:
+    return model.with_details(**purpose_of(dataset.with_features(model.feature_names)))
 
 
 def with_provenance(model: Model, dataset: Dataset, rows: DataFrame) -> Model:
@@ -51,26 +56,48 @@ def _training(model: Model) -> tuple:
     return n_trees, *map(model.details.get, ("data", "params", "preprocessing"))
 
 
+def _published_on(occasion: str, model: Model, store: ModelStore, name: str) -> Publication | None:
+    same_data = F.col("details.data") == model.details["data"]
+    earlier = store.find(name, also=same_data & (F.col("details.occasion") == occasion))
+    if earlier is None or _bump(earlier, model) != NONE:
+        return None
+    return Publication(earlier.details["previous"] or None, earlier.details["bump"], earlier)
+
+
+def _bump(highest: Model | None, model: Model) -> str:
+    if highest is None:
+        return FIRST
+    if _structure(highest, model.details["target"]) != _structure(model, None):
+        return MAJOR
+    return MINOR if _training(highest) != _training(model) else NONE
+
+
 def publish(model: Model, store: ModelStore, name: str, occasion: str | None = None) -> Publication:
     """Save a model from ``with_provenance`` under its version, or nothing if it is unchanged.
 
+    Any number of processes may publish at once. Each claims the succession of the highest version
+    that it has seen, and looks again if another was quicker, so the versions form one chain.
+
     A version that was saved without provenance is taken to have the same target and other rows.
     A call that is repeated after a stop gets its first answer again, if it names the ``occasion``.
     """
-    highest, target = store.find(name), model.details["target"]
-    previous = highest and highest.model_version
-    if highest is None:
-        bump, version = FIRST, FIRST_VERSION
-    elif _structure(highest, target) != _structure(model, target):
-        bump, version = MAJOR, next_major(previous)
-    elif _training(highest) != _training(model):
-        bump, version = MINOR, next_minor(previous)
-    elif occasion and highest.details.get("occasion") == occasion:
-        return Publication(highest.details["previous"] or None, highest.details["bump"], highest)
-    else:
-        return Publication(previous, NONE, highest)
-    noted = model.with_details(previous=previous or "", bump=bump, occasion=occasion or "")
-    return Publication(previous, bump, save_model(noted, store, name, version))
+    lost = set()
+    while True:
+        # In this order, a twin that publishes in between is either found or takes the claim.
+        highest = store.find(name)
+        if occasion and (earlier := _published_on(occasion, model, store, name)):
+            return earlier
+        previous, bump = highest and highest.model_version, _bump(highest, model)
+        if bump == NONE:
+            return Publication(previous, NONE, highest)
+        if previous in lost:
+            raise OSError(f"The successor of {name} {previous} is taken, but can't be read.")
+        raised = next_major if bump == MAJOR else next_minor
+        version = raised(previous) if previous else FIRST_VERSION
+        noted = model.with_details(previous=previous or "", bump=bump, occasion=occasion or "")
+        if saved := store.claim(replace(noted, model_name=name, model_version=version), previous):
+            return Publication(previous, bump, saved)
+        lost.add(previous)
 
 
 def describe_versions(saves: DataFrame, class_names: DataFrame, environment: str) -> DataFrame:

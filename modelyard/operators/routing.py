@@ -1,6 +1,6 @@
-"""Scoring each row with the version of a model that was current at the row's time."""
+"""Working with the versions of one model, however many pile up, by loading a few at a time."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,30 @@ from pyspark.sql import functions as F
 from modelyard.model import MAX_NODES, Model
 from modelyard.operators.scoring import choose_by_time, predict_routed
 from modelyard.session import checkpointed
-from modelyard.sources.model_store import MAX_VERSIONS, ModelStore, Save
+from modelyard.sources.model_store import ModelStore, Save
+
+# A turn has an expression for each of its versions.
+VERSIONS_PER_TURN = 256
+
+
+def over_all_versions(
+    store: ModelStore, name: str, job: Callable[[list[Model]], DataFrame], overlap: bool = False
+) -> DataFrame:
+    """The rows that ``job`` gives for a model's rising versions, in as many turns as they need.
+
+    Each turn's result is stored before the next one is loaded. With ``overlap``, a turn begins with
+    the last version of the turn before.
+    """
+    saves = store.versions(name)
+    turns = list(_loadable_groups(saves, range(len(saves))))
+    if len(turns) <= 1:
+        return job(store.load_saves(name, saves))
+    results, models = [], []
+    for turn in turns:
+        models = models[-1:] if overlap else []
+        models += store.load_saves(name, [saves[number] for number in turn])
+        results.append(checkpointed(job(models)))
+    return reduce(DataFrame.union, results)
 
 
 class VersionRouter:
@@ -54,7 +77,7 @@ def _loadable_groups(saves: Sequence[Save], numbers: Sequence[int]) -> Iterator[
     group, n_nodes = [], 0
     for number in numbers:
         n_nodes += saves[number].n_nodes
-        if group and (n_nodes > MAX_NODES or len(group) == MAX_VERSIONS):
+        if group and (n_nodes > MAX_NODES or len(group) == VERSIONS_PER_TURN):
             yield group
             group, n_nodes = [], saves[number].n_nodes
         group.append(number)

@@ -1,16 +1,21 @@
 """Retraining the price model as its data and inputs change, with versions left to the policy."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.datasets import HOUSING
 from modelyard.functions.metrics import metric_mse
+from modelyard.functions.periods import day_of
 from modelyard.operators.features import usable_rows
 from modelyard.operators.least_squares import collect_moments, linear_model
-from modelyard.operators.publishing import publish, with_provenance
+from modelyard.operators.publishing import Publication, publish, with_provenance
 from modelyard.operators.scoring import predict
+from modelyard.plans.housing.training import MIN_FIT_ROWS
 from modelyard.plans.prepared import labelled_table
-from modelyard.session import cached, output_folder
+from modelyard.session import cached, in_parallel, local_frame, output_folder
 from modelyard.sources.inputs import table_path
 from modelyard.sources.model_store import ModelStore
 from modelyard.sources.tables import Table
@@ -19,6 +24,10 @@ STEPS_SCHEMA = (
     "step int, previous_version string, bump string, model_version string, n_fitted bigint, "
     "train_mse double"
 )
+QUARTERS_SCHEMA = (
+    "quarter_start date, previous_version string, model_version string, n_fitted bigint, "
+    "train_mse double"
+)
 
 
 def housing_publish_by_policy(
@@ -61,3 +70,43 @@ def housing_publish_by_policy(
             values = (step, previous, bump, saved.model_version, moments.n, error)
             journal.append_records([dict(zip(journal.schema.names, values))])
     return journal.read()
+
+
+def housing_publish_concurrently(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, quarter: str | None = None
+) -> DataFrame:
+    """Publish a fit of each calendar quarter at the same time, each under a version of its own.
+
+    The publishers share nothing but ``models``, where the versions go on from ``saved_models`` in
+    whatever order they get there. ``quarter``, any day in one, runs just that publisher, so that
+    each can be a process of its own. A rerun gives the earlier publications again.
+    """
+    folder, name = output_folder(spark, output_dir), HOUSING.model_name
+    own_store = partial(ModelStore, spark, folder, table_path(data_dir, "saved_models"))
+    quarter_start = F.trunc(day_of("recorded_at"), "quarter")
+    chosen = F.trunc(F.lit(date.fromisoformat(quarter)), "quarter") if quarter else quarter_start
+    dated = labelled_table(spark, data_dir, HOUSING).where(quarter_start == chosen)
+
+    with cached(usable_rows(dated, HOUSING, quarter_start.alias("quarter_start"))) as blocks:
+        summed = collect_moments(blocks, HOUSING.fields, ["quarter_start"])
+        quarters = {start: own for (start,), own in summed.items() if own.n >= MIN_FIT_ROWS}
+
+        def publisher(start: date) -> Publication:
+            fitted = linear_model(quarters[start], HOUSING.features)
+            model = with_provenance(fitted, HOUSING, blocks.where(F.col("quarter_start") == start))
+            return publish(model, own_store(), name, f"quarter from {start}")
+
+        publications = in_parallel(spark, *(partial(publisher, start) for start in quarters))
+
+    def report(start: date, publication: Publication) -> dict:
+        model = own_store().load(name, publication.model.model_version)
+        return {
+            "quarter_start": start,
+            "previous_version": publication.previous_version,
+            "model_version": model.model_version,
+            "n_fitted": quarters[start].n,
+            "train_mse": quarters[start].mse(model.intercept, model.coefficients),
+        }
+
+    reports = (partial(report, *published) for published in zip(quarters, publications))
+    return local_frame(spark, in_parallel(spark, *reports), QUARTERS_SCHEMA)

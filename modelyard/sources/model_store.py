@@ -1,5 +1,6 @@
 """Saved models, found by name and version or by the id of the run that trained them."""
 
+import hashlib
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import fields, replace
@@ -12,15 +13,13 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.versions import FIRST_VERSION, Version, version_order
 from modelyard.model import MAX_NODES, NODE_COLUMNS, Model, ModelTooLarge, node_table
-from modelyard.session import arrow_table, local_frame
+from modelyard.session import arrow_table, as_struct, local_frame
+from modelyard.sources import files
 from modelyard.sources.inputs import SCHEMAS, table_path
-from modelyard.sources.tables import Table
+from modelyard.sources.tables import ADDED, MARKER, Table
 
 SCHEMA = f"{SCHEMAS['saved_models']}, details map<string,string>, save_number bigint"
 
-# A job that compares all versions has an expression for each.
-MAX_VERSIONS = 256
-
 # The earlier models count as saved before all others.
 SAVE_NUMBER = "coalesce(save_number, -1L)"
 
@@ -67,44 +66,47 @@ class ModelStore:
             return earlier
         return earlier.unionByName(self.table.read())
 
+    def catalogue(self, wanted: Column) -> DataFrame:
+        """The last save of each version of the ``wanted`` models, as a table of any size."""
+        key, saves = ["model_name", "model_version"], self.rows().where(wanted)
+        saves = saves.withColumn("save", F.expr(f"struct({SAVE_NUMBER} AS number, run_id)"))
+        last = saves.groupBy(key).agg(F.max("save").alias("save"))
+        return saves.join(last, [*key, "save"], "left_semi").drop("save")
+
     def save(self, models: Iterable[Model]) -> list[Model]:
         """Save models in one commit. One without a version is found only by its run id."""
-        now = utc_now()
-        saved = [
-            replace(model, run_id=model.run_id or new_run_id(), saved_at=model.saved_at or now)
-            for model in models
-        ]
-        for model in saved:
-            if model.model_version is not None:
-                Version.parse(model.model_version)
-        number = self.table.next_number()
-        records = (
-            {field.name: getattr(model, field.name) for field in fields(Model)}
-            | {"nodes": None, "details": list(model.details.items()), "save_number": number}
-            for model in saved
-        )
-        rows = arrow_table(records, self.table.schema)
-        nodes = pa.chunked_array(map(_as_list, saved), pa.list_(pa.struct(NODE_COLUMNS)))
-        self.table.append_records(rows.drop_columns("nodes").append_column("nodes", nodes))
+        saved = [_stamped(model) for model in models]
+        self.table.append_records(_as_rows(saved, self.table.next_number()))
         return saved
 
-    def save_table(self, models: DataFrame, version: str) -> None:
-        """Save any number of models that were fitted on the executors, one per row."""
-        run_id = F.md5(F.concat(F.lit(new_run_id()), "model_name"))
-        stamped = models.withColumns(
-            {
-                "run_id": run_id,
-                "model_version": F.lit(str(Version.parse(version))),
-                "saved_at": F.lit(utc_now().isoformat()).cast("timestamp_ntz"),
-                "save_number": F.lit(self.table.next_number()).cast("bigint"),
-            }
-        )
+    def claim(self, model: Model, previous: str | None) -> Model | None:
+        """Save ``model`` as the one successor of the version ``previous``; None if it has one.
+
+        The commit is named after the predecessor, and comes into being whole or not at all. So of
+        any number of processes exactly one succeeds, and one that stops holds nothing up.
+        """
+        saved = _stamped(model)
+        rows = _as_rows([saved], self.table.next_number() - 1)
+        succession = hashlib.md5(f"{previous} {saved.model_name}".encode()).hexdigest()
+        folder = f"{self.table.path}/{0:012d}-{ADDED}-{succession}"
+        contents = {"part-0.parquet": files.parquet_bytes(rows), MARKER: b""}
+        return saved if files.create_whole_folder(self.spark, folder, contents) else None
+
+    def save_table(self, models: DataFrame) -> None:
+        """Save any number of named and versioned models that were fitted on the executors."""
         no_rows = local_frame(self.spark, [], SCHEMA)
-        self.table.append(no_rows.unionByName(stamped, allowMissingColumns=True))
-
-    def find(self, name: str, version: str | None = None) -> Model | None:
-        """That version of a model, by default its highest; None if there is none."""
-        wanted = _versioned(name)
+        stamps = {
+            "run_id": F.md5(F.concat_ws(" ", F.lit(new_run_id()), "model_version", "model_name")),
+            "saved_at": F.coalesce("saved_at", F.lit(utc_now().isoformat()).cast("timestamp_ntz")),
+            "save_number": F.lit(self.table.next_number()).cast("bigint"),
+        }
+        self.table.append(no_rows.unionByName(models, allowMissingColumns=True).withColumns(stamps))
+
+    def find(
+        self, name: str, version: str | None = None, also: Column | bool = True
+    ) -> Model | None:
+        """That version of a model, by default the highest of which ``also`` holds; else None."""
+        wanted = _versioned(name) & also
         if version is not None:
             wanted &= F.col("model_version") == version
         return self._newest(wanted)
@@ -135,11 +137,8 @@ class ModelStore:
         return {save.model_version: save.run_id for save in self.versions(name)}
 
     def load_versions(self, name: str) -> list[Model]:
-        """All versions of a model, from the lowest to the highest."""
-        saves = self.versions(name)
-        if len(saves) > MAX_VERSIONS:
-            raise ValueError(f"{name!r} has over {MAX_VERSIONS} versions, too many to use at once.")
-        return self.load_saves(name, saves)
+        """All versions of a model at once, from the lowest to the highest, if they fit together."""
+        return self.load_saves(name, self.versions(name))
 
     def load_saves(self, name: str, saves: Sequence[Save]) -> list[Model]:
         """Exactly these models, in this order. Their size is checked before any is read."""
@@ -164,6 +163,23 @@ class ModelStore:
 _N_NODES = "coalesce(size(nodes.tree), 0) AS n_nodes"
 
 
+def _stamped(model: Model) -> Model:
+    if model.model_version is not None:
+        Version.parse(model.model_version)
+    return replace(model, run_id=model.run_id or new_run_id(), saved_at=model.saved_at or utc_now())
+
+
+def _as_rows(models: Sequence[Model], save_number: int) -> pa.Table:
+    records = (
+        {field.name: getattr(model, field.name) for field in fields(Model)}
+        | {"nodes": None, "details": list(model.details.items()), "save_number": save_number}
+        for model in models
+    )
+    nodes = pa.chunked_array(map(_as_list, models), pa.list_(pa.struct(NODE_COLUMNS)))
+    rows = arrow_table(records, as_struct(SCHEMA))
+    return rows.drop_columns("nodes").append_column("nodes", nodes)
+
+
 def _as_list(model: Model) -> pa.ListArray:
     nodes = pa.StructArray.from_arrays(
         [column.combine_chunks() for column in model.nodes.columns], fields=list(NODE_COLUMNS)

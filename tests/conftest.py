@@ -1,9 +1,11 @@
 from collections.abc import Callable, Iterator
+from operator import attrgetter
 
 import pytest
 from pyspark.sql import SparkSession
 
 from modelyard.session import SHARED_FOLDER_SETTING, build_session
+from modelyard.sources.model_store import ModelStore
 from modelyard.sources.tables import Table
 from tests.awkward import write_awkward_tables
 from tests.support import Stopped, sample_data
@@ -86,11 +88,11 @@ def stop_after(monkeypatch) -> Callable[[str, int], None]:
     def arm(table_name: str, n: int = 1) -> None:
         remaining = n
 
-        def counted(write):
-            def write_then_stop(table, *arguments):
+        def counted(write, table_of):
+            def write_then_stop(writer, *arguments):
                 nonlocal remaining
-                written = write(table, *arguments)
-                if table.path.endswith(f"/{table_name}"):
+                written = write(writer, *arguments)
+                if table_of(writer).path.endswith(f"/{table_name}"):
                     remaining -= 1
                     if remaining == 0:
                         raise Stopped(table_name)
@@ -99,6 +101,7 @@ def stop_after(monkeypatch) -> Callable[[str, int], None]:
             return write_then_stop
 
         for method in ("_write", "append_records"):
-            monkeypatch.setattr(Table, method, counted(getattr(Table, method)))
+            monkeypatch.setattr(Table, method, counted(getattr(Table, method), lambda table: table))
+        monkeypatch.setattr(ModelStore, "claim", counted(ModelStore.claim, attrgetter("table")))
 
     return arm

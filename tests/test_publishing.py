@@ -1,7 +1,9 @@
 """Versions by policy, descriptions of a store, and the history of the labels."""
 
+import threading
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,6 +12,8 @@ from modelyard import plans
 from modelyard.datasets import HOUSING
 from modelyard.model import LINEAR, Model
 from modelyard.operators.publishing import publish
+from modelyard.session import in_parallel
+from modelyard.sources import files
 from modelyard.sources.model_store import ModelStore
 from tests.support import (
     Stopped,
@@ -42,6 +46,73 @@ def test_each_kind_of_change_raises_its_part_of_the_version(spark, out):
     assert len(store.load_versions("m")) == 5
 
 
+def line_of(*features):
+    return Model(LINEAR, list(features), 0.0, [1.0] * len(features)).with_details(target="y")
+
+
+def test_publishers_that_saw_the_same_version_still_form_one_chain(spark, out, monkeypatch):
+    publish(line_of("a").with_details(data="first"), ModelStore(spark, out), "m")
+    models = [line_of(*features).with_details(data=n) for n, features in enumerate(["a", "ab"] * 2)]
+    all_have_looked = threading.Barrier(len(models), timeout=120)
+
+    def claim_together(store, model, previous, real=ModelStore.claim):
+        if previous == "v1.0":
+            all_have_looked.wait()
+        return real(store, model, previous)
+
+    monkeypatch.setattr(ModelStore, "claim", claim_together)
+    done = in_parallel(spark, *(partial(publish, m, ModelStore(spark, out), "m") for m in models))
+    chain = ModelStore(spark, out).load_versions("m")
+    assert ModelStore(spark, out).rows().count() == len(chain) == 5
+    successors = {publication.previous_version: publication.model for publication in done}
+    assert [successors[model.model_version] for model in chain[:-1]] == chain[1:]
+
+
+def test_exactly_one_of_many_gets_a_folder(spark, out):
+    for number in range(5):
+        contents = [{f"from-{caller}": b"x"} for caller in range(8)]
+        tries = (partial(files.create_whole_folder, spark, f"{out}/{number}", c) for c in contents)
+        winners = [name for (name,), won in zip(contents, in_parallel(spark, *tries)) if won]
+        seen = [name for name in files.names_in(spark, f"{out}/{number}") if name[0] != "_"]
+        assert len(winners) == 1 and winners == seen
+
+
+def test_a_publisher_that_stops_midway_is_never_seen_and_blocks_nobody(spark, out, monkeypatch):
+    def create_and_stop(spark, path, content, real=files.create):
+        real(spark, path, content)
+        if path.endswith("_SUCCESS"):
+            raise Stopped
+
+    store = ModelStore(spark, out)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "create", create_and_stop)
+        publish(line_of("a").with_details(data="lost"), store, "m")
+    assert store.find("m") is None
+    published = publish(line_of("b").with_details(data="kept"), store, "m")
+    assert published.model == store.load("m", "v1.0")
+
+
+def test_quarters_publish_side_by_side_and_once(spark, small, out):
+    (alone,) = records(plans.housing_publish_concurrently(spark, small, out, "2024-05-17"))
+    result = plans.housing_publish_concurrently(spark, small, out)
+    assert_same_rows(plans.housing_publish_concurrently(spark, small, out), result)
+    assert ModelStore(spark, out).rows().count() == 4
+    quarters = by_key(result, "previous_version")
+    assert quarters["v2.10"] == alone | {"train_mse": pytest.approx(alone["train_mse"])}
+    chain = {previous: row["model_version"] for previous, row in quarters.items()}
+    assert chain == {"v2.10": "v3.0", "v3.0": "v3.1", "v3.1": "v3.2", "v3.2": "v3.3"}
+
+    usable = " AND ".join(f"isfinite({name})" for name in HOUSING.fields)
+    for row in quarters.values():
+        own = f"date_trunc('quarter', recorded_at) = '{row['quarter_start']}' AND {usable}"
+        blocks = connect(small).sql(f"SELECT DISTINCT * FROM housing_blocks WHERE {own}").df()
+        design = np.column_stack([np.ones(len(blocks)), blocks[list(HOUSING.features)]])
+        (residual,) = np.linalg.lstsq(design, blocks[HOUSING.label])[1]
+        assert (row["n_fitted"], row["train_mse"]) == pytest.approx(
+            (len(blocks), residual / len(blocks))
+        )
+
+
 def test_housing_steps_go_on_after_a_stop_between_save_and_journal(spark, small, out, stop_after):
     stop_after("models", 2)
     with pytest.raises(Stopped):

@@ -145,8 +145,7 @@ def test_versions_that_are_too_large_together_still_load_singly(spark, small, mo
         store.load_versions("wine")
 
 
-def test_repeated_saves_of_a_version_count_once(spark, out, monkeypatch):
-    monkeypatch.setattr(model_store, "MAX_VERSIONS", 2)
+def test_repeated_saves_of_a_version_count_once(spark, out):
     store = ModelStore(spark, out)
     for intercept in range(5):
         save_model(line(float(intercept)), store, "m")
