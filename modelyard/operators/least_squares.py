@@ -13,12 +13,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from modelyard.functions.moments import Moments, better_axes
 from modelyard.functions.sql_text import array_of, double_literal, quoted
 from modelyard.model import LINEAR, Model
 from modelyard.operators.rows import look_up
-from modelyard.session import checkpointed, local_frame
+from modelyard.session import as_struct, checkpointed, local_frame
 
 ORIGIN_ROWS = 15
 
@@ -129,6 +131,44 @@ def fit_linear(train: DataFrame, features: Sequence[str], label: str) -> Model |
     return moments and linear_model(moments, features)
 
 
+def fit_growing_windows(
+    rows: DataFrame, columns: Sequence[str], group: str, period: str, min_rows: int
+) -> DataFrame:
+    """For each ``period`` of each ``group``, the fit on all its rows so far if they are enough.
+
+    ``columns`` are the features, then the label. A fit has its ``number`` in the group from 0,
+    ``n_fitted``, a fingerprint of its ``data``, ``intercept`` and ``coefficients``. Each row is
+    summed once, in its own period, and the executors add up the periods. Cache costly rows first.
+    """
+    size, names = len(columns), list(map(quoted, columns))
+    extremes = rows.groupBy(group, period).agg(
+        F.array(*map(F.min, names)).alias("lowest"),
+        F.array(*map(F.max, names)).alias("highest"),
+        F.bit_xor(F.xxhash64("*")).alias("digest"),
+    )
+    added = "number int, n_fitted bigint, data string, intercept double, coefficients array<double>"
+    schema = StructType([*rows.select(group, period).schema, *as_struct(added)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit_periods(periods: pa.Table) -> pa.Table:
+        total, lowest, highest, digest, fits = None, np.inf, -np.inf, 0, []
+        for own in periods.sort_by(period).to_pylist():
+            moments = Moments.unpacked(own["moments"], size)
+            total, digest = moments if total is None else total + moments, digest ^ own["digest"]
+            lowest, highest = np.minimum(lowest, own["lowest"]), np.maximum(highest, own["highest"])
+            # The means of a constant column differ by rounding, which must not pass for a signal.
+            total.factor[:, lowest == highest] = 0
+            if total.n >= min_rows:
+                data = f"{total.n}-{digest % 2**64:X}"
+                fit = (own[group], own[period], len(fits), total.n, data, *total.solve())
+                fits.append(dict(zip(arrow_schema.names, fit)))
+        return pa.Table.from_pylist(fits, arrow_schema)
+
+    periods = moments_per_group(rows, columns, [group, period])
+    periods = periods.join(checkpointed(extremes), [group, period])
+    return periods.groupBy(group).applyInArrow(fit_periods, schema)
+
+
 def coefficient_table(spark: SparkSession, model: Model | None, n_fitted: int) -> DataFrame:
     """One row per term, the intercept first; none without a model."""
     terms = []

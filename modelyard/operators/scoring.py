@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.numbers import finite_or_null_sql, finite_sql
-from modelyard.functions.sql_text import array_of, double_literal, quoted, text_literal
+from modelyard.functions.sql_text import array_of, double_literal, quoted
 from modelyard.model import LINEAR, Model
 from modelyard.sources.model_store import ModelStore, Save
 
@@ -83,13 +83,6 @@ def predict_routed(models: Sequence[Model], choice: Column, rows: DataFrame) ->
     return _with_scores(routed, classify(models, choice))
 
 
-def choose_by_version(models: Sequence[Model], requested: str) -> Column:
-    """The number of the requested version among rising ``models``; the last if none is named."""
-    cases = (f"WHEN {text_literal(m.model_version)} THEN {i}" for i, m in enumerate(models))
-    named = f"CASE {quoted(requested)} {' '.join(cases)} END" if models else "NULL"
-    return F.expr(f"IF({quoted(requested)} IS NULL, {len(models) - 1}, {named})")
-
-
 def choose_by_time(models: Sequence[Save], time: str) -> Column:
     """The number of the model saved last by that time, among rising ``models``; ties go up."""
     newest_first = sorted(((m.saved_at, number) for number, m in enumerate(models)), reverse=True)
@@ -131,18 +124,23 @@ def _predict_each_linear(
         return array_of(map(double_literal, (model.intercept, *map(own.get, names))))
 
     table = f"CAST({array_of(map(weights, models))} AS ARRAY<ARRAY<DOUBLE>>)"
+    weighted = rows.selectExpr("*", f"posexplode({table}) AS (model_number, _weights)")
+    return weighted.select(*keep, "model_number", weighted_sum(names).alias("prediction"))
+
+
+def weighted_sum(features: Sequence[str]) -> Column:
+    """By the array ``_weights``: an intercept, and each feature's weight or null if unused."""
     terms = (
         f" + IF(_weights[{i}] IS NULL, 0D, _weights[{i}] * {finite_or_null_sql(quoted(name))})"
-        for i, name in enumerate(names, 1)
+        for i, name in enumerate(features, 1)
     )
-    weighted = rows.selectExpr("*", f"posexplode({table}) AS (model_number, _weights)")
-    prediction = F.expr(f"_weights[0]{''.join(terms)} AS prediction")
-    return weighted.select(*keep, "model_number", prediction)
+    return F.expr(f"_weights[0]{''.join(terms)}")
 
 
-def model_label(labels: Sequence[str]) -> Column:
-    """The text in ``labels`` that belongs to a row's ``model_number``."""
-    return F.get(F.lit(list(labels)).cast("array<string>"), "model_number")
+def numbered_version(models: Sequence[Model]) -> Column:
+    """The ``model_version`` that belongs to a row's ``model_number``."""
+    versions = F.lit([model.model_version for model in models]).cast("array<string>")
+    return F.get(versions, "model_number").alias("model_version")
 
 
 def class_probabilities(n_classes: int) -> list[Column]:

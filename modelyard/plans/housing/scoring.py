@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from modelyard.datasets import HOUSING
 from modelyard.functions.metrics import regression_errors
-from modelyard.functions.versions import FIRST_VERSION
+from modelyard.functions.versions import FIRST_VERSION, version_order
+from modelyard.model import Model
 from modelyard.operators.features import is_usable
+from modelyard.operators.routing import over_all_versions
 from modelyard.operators.rows import drop_copies, top_per_group
-from modelyard.operators.scoring import model_label, predict, predict_each, score_saved
+from modelyard.operators.scoring import numbered_version, predict, predict_each, score_saved
 from modelyard.plans.prepared import labelled_table, monthly_blocks
 from modelyard.session import output_folder
 from modelyard.sources.model_store import open_store
@@ -55,18 +57,17 @@ def housing_compare_saved_versions(
 ) -> DataFrame:
     """Evaluate every saved version on every month of blocks, and rank the versions per month.
 
-    All versions are scored in one pass. Of two equally good ones, the newer ranks first.
+    Hundreds of versions share a pass. Of two equally good ones, the newer ranks first.
     """
-    models = open_store(spark, data_dir, store).load_versions(HOUSING.model_name)
-    scored = predict_each(models, monthly_blocks(spark, data_dir), "month_start", HOUSING.label)
-    errors = scored.groupBy("month_start", "model_number").agg(*regression_errors(HOUSING.label))
-    best_first = Window.partitionBy("month_start").orderBy("mse", F.desc("model_number"))
-    return errors.select(
-        model_label([model.model_version for model in models]).alias("model_version"),
-        "month_start",
-        "n",
-        "mae",
-        "mse",
-        "r2",
-        F.row_number().over(best_first).alias("place"),
-    )
+    blocks = monthly_blocks(spark, data_dir)
+
+    def evaluate(models: list[Model]) -> DataFrame:
+        scored = predict_each(models, blocks, "month_start", HOUSING.label)
+        monthly = scored.groupBy("month_start", "model_number")
+        errors = monthly.agg(*regression_errors(HOUSING.label))
+        return errors.select(numbered_version(models), "month_start", "n", "mae", "mse", "r2")
+
+    errors = over_all_versions(open_store(spark, data_dir, store), HOUSING.model_name, evaluate)
+    newest_first = version_order("model_version").desc()
+    best_first = Window.partitionBy("month_start").orderBy("mse", newest_first)
+    return errors.withColumn("place", F.row_number().over(best_first))

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from modelyard.datasets import TUMOR
 from modelyard.functions.numbers import finite
-from modelyard.model import BOOSTED
+from modelyard.model import BOOSTED, Model
+from modelyard.operators.routing import over_all_versions
 from modelyard.operators.rows import head_rows
 from modelyard.operators.runs import counting_runs
 from modelyard.operators.scoring import (
     boosting_curves,
     class_probabilities,
     decode_class,
-    model_label,
+    numbered_version,
     score_saved,
 )
 from modelyard.plans.prepared import labelled_table, training_rows
@@ -75,8 +76,11 @@ def tumor_boosting_curve(spark: SparkSession, data_dir: str, store: str | None =
 
     That tells how many trees are worth having, without fitting anything again.
     """
-    versions = open_store(spark, data_dir, store).load_versions(TUMOR.model_name)
-    models = [model for model in versions if model.algorithm == BOOSTED]
-    curves = boosting_curves(models, training_rows(spark, data_dir, TUMOR), TUMOR.label)
-    version = model_label([model.model_version for model in models]).alias("model_version")
-    return curves.select(version, "n_trees", "n", "accuracy", "log_loss")
+    samples = training_rows(spark, data_dir, TUMOR)
+
+    def trace(versions: list[Model]) -> DataFrame:
+        models = [model for model in versions if model.algorithm == BOOSTED]
+        curves = boosting_curves(models, samples, TUMOR.label)
+        return curves.select(numbered_version(models), "n_trees", "n", "accuracy", "log_loss")
+
+    return over_all_versions(open_store(spark, data_dir, store), TUMOR.model_name, trace)

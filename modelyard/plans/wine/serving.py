@@ -1,5 +1,6 @@
 """Answering the stored wine requests in bulk, and replaying them through saved versions."""
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,19 +11,15 @@ from modelyard.functions.metrics import accuracy_counts
 from modelyard.functions.numbers import finite
 from modelyard.functions.periods import week_of
 from modelyard.functions.sql_text import array_of, text_literal
-from modelyard.functions.versions import FIRST_VERSION
+from modelyard.functions.versions import FIRST_VERSION, version_order
 from modelyard.model import Model
 from modelyard.operators.drift import flag_degraded
+from modelyard.operators.fleet import classify_by_fleet
 from modelyard.operators.labels import attach_label
 from modelyard.operators.publishing import publish, with_provenance
 from modelyard.operators.requests import answer_requests, response_body
-from modelyard.operators.scoring import (
-    all_predictions,
-    choose_by_version,
-    class_probabilities,
-    classify,
-    predict_routed,
-)
+from modelyard.operators.routing import over_all_versions
+from modelyard.operators.scoring import all_predictions, class_probabilities, classify
 from modelyard.operators.trees import Forest, fit_forest, training_set
 from modelyard.operators.versioning import DEFAULT_ENVIRONMENT
 from modelyard.plans.prepared import (
@@ -31,7 +28,7 @@ from modelyard.plans.prepared import (
     training_rows,
     wine_feedback,
 )
-from modelyard.session import output_folder
+from modelyard.session import cached, output_folder
 from modelyard.sources.inputs import read_table
 from modelyard.sources.model_store import ModelStore, open_store
 from modelyard.sources.tables import Table
@@ -87,7 +84,7 @@ def wine_train_and_serve(
     model_version: str = DEFAULT_RELEASE,
     forest: Forest = Forest(),
 ) -> DataFrame:
-    """Train the forest once on all samples, then validate, score and answer every request.
+    """Train the forest once, without a holdout, then validate, score and answer every request.
 
     Publishes the model and its description, and writes ``responses``: one per request, with a
     message, the echoed ``input_data`` of a success, or the ``errors`` of a failure.
@@ -137,18 +134,21 @@ def wine_score_requested_version(
     counted in ``unknown_versions``.
     """
     folder = output_folder(spark, output_dir)
-    models = open_store(spark, data_dir, store).load_versions(WINE.model_name)
-    requests = scorable_requests(spark, data_dir, "model_version")
-    scored = predict_routed(models, choose_by_version(models, "model_version"), requests)
-    scores = Table(spark, f"{folder}/scores").replace(
-        scored.select(
-            "request_id",
-            F.col("model_version").alias("requested_version"),
-            "used_version",
-            "prediction",
-            *class_probabilities(WINE.n_classes),
+    models = open_store(spark, data_dir, store).catalogue(F.col("model_name") == WINE.model_name)
+    highest = models.agg(F.max_by("model_version", version_order("model_version"))).first()[0]
+    asked = F.col("model_version").alias("requested_version")
+    used_version = F.coalesce("requested_version", F.lit(highest))
+    route = {"model_name": F.lit(WINE.model_name), "used_version": used_version}
+    with cached(scorable_requests(spark, data_dir, asked).withColumns(route)) as requests:
+        scores = Table(spark, f"{folder}/scores").replace(
+            classify_by_fleet(requests, models, WINE.features, "request_id").select(
+                "request_id",
+                "requested_version",
+                F.when(F.col("found"), F.col("used_version")).alias("used_version"),
+                "prediction",
+                *class_probabilities(WINE.n_classes),
+            )
         )
-    )
     unknown = scores.where(F.col("used_version").isNull()).groupBy("requested_version")
     Table(spark, f"{folder}/unknown_versions").replace(unknown.agg(F.count("*").alias("n")))
     return scores.drop("requested_version")
@@ -159,9 +159,13 @@ def wine_version_disagreement(
 ) -> DataFrame:
     """Count how each upgrade from one saved version to the next would change the answers.
 
-    Every version scores each scorable request once, all in the same pass.
+    As many versions as can be loaded together score the scorable requests in the same pass.
     """
-    models = open_store(spark, data_dir, store).load_versions(WINE.model_name)
+    replay = partial(_changed_answers, scorable_requests(spark, data_dir))
+    return over_all_versions(open_store(spark, data_dir, store), WINE.model_name, replay, True)
+
+
+def _changed_answers(requests: DataFrame, models: list[Model]) -> DataFrame:
     upgrades = array_of(
         f"struct({text_literal(old.model_version)}, {text_literal(new.model_version)}, "
         f"classes[{number}], classes[{number + 1}])"
@@ -169,7 +173,7 @@ def wine_version_disagreement(
     )
     row_type = "struct<old_version:string,new_version:string,old_class:int,new_class:int>"
     # Requests with equal answers from all versions are counted together before they fan out.
-    patterns = scorable_requests(spark, data_dir).groupBy(all_predictions(models).alias("classes"))
+    patterns = requests.groupBy(all_predictions(models).alias("classes"))
     changes = (
         patterns.count()
         .selectExpr(f"inline(CAST({upgrades} AS array<{row_type}>))", "count")
