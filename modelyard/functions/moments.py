@@ -93,19 +93,18 @@ class Moments:
         ]
         return Moments(n, self.mean + theirs * apart, np.linalg.qr(np.vstack(parts), mode="r"))
 
-    def solve(self, k: int | None = None) -> tuple[float, np.ndarray]:
+    def solve(self, k: int | None = None, l2: float = 0.0) -> tuple[float, np.ndarray]:
         """Intercept and coefficients of the fit on the first ``k`` features, by default all.
 
         Features are scaled to equal variance first, so that collinear ones share their weight
-        whatever their units.
+        whatever their units. ``l2`` is the ridge penalty on the scaled weights.
         """
         k = len(self.mean) - 1 if k is None else k
         deviations = np.linalg.norm(self.factor[:, :k], axis=0)
         scale = np.where(deviations > 0, deviations, 1.0)
-        scaled = np.linalg.lstsq(
-            self.factor[:, :k] / scale, self.factor[:, -1], rcond=10 * NOISE
-        )[0]
-        coefficients = scaled / scale
+        system = np.vstack([self.factor[:, :k] / scale, l2**0.5 * np.eye(k)])
+        targets = np.append(self.factor[:, -1], np.zeros(k))
+        coefficients = np.linalg.lstsq(system, targets, rcond=10 * NOISE)[0] / scale
         return float(self.mean[-1] - self.mean[:k] @ coefficients), coefficients
 
     def mse(self, intercept: float, coefficients: Sequence[float]) -> float:

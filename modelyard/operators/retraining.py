@@ -2,25 +2,26 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Row
 
 from modelyard.datasets import Dataset
 from modelyard.functions.metrics import accuracy_counts, label_varies, regression_errors
 from modelyard.model import LINEAR, Model
-from modelyard.operators.least_squares import fit_linear
+from modelyard.operators.learners import LEARNERS
 from modelyard.operators.publishing import described
 from modelyard.operators.scoring import predict_each
 from modelyard.operators.split import Split, train_test_split
-from modelyard.operators.trees import fit_forest, training_set
+from modelyard.operators.trees import training_set
 
 
 @dataclass(frozen=True)
 class Comparison:
     """How the current model did on fresh rows and, after a drop, against a candidate.
 
-    ``quality`` is R-squared for a linear model and accuracy for a forest. The two scores are taken
-    on the test rows of ``split``, and are mean squared errors or accuracies.
+    ``quality`` is R-squared for a linear model and accuracy for a classifier. The two scores are
+    taken on the test rows of ``split``, and are mean squared errors or accuracies.
     """
 
     n_fresh: int
@@ -34,7 +35,7 @@ class Comparison:
 
 
 def retrain_and_compare(
-    current: Model, fresh: DataFrame, dataset: Dataset, threshold: float
+    current: Model, fresh: DataFrame, dataset: Dataset, threshold: float, settings: Any = None
 ) -> Comparison:
     """Measure ``current`` on usable, cached rows, and challenge it if it is below ``threshold``."""
     measured = _measure([current], fresh, dataset.label).get(0)
@@ -46,21 +47,23 @@ def retrain_and_compare(
         quality = measured["accuracy"]
     if quality is None or quality >= threshold:
         return Comparison(measured["n"], quality)
-    return challenge(current, fresh, dataset, quality)
+    return challenge(current, fresh, dataset, quality, settings)
 
 
-def challenge(current: Model, fresh: DataFrame, dataset: Dataset, quality: float) -> Comparison:
-    """Fit a candidate of the same kind and inputs, and score both on one holdout of ``fresh``."""
-    split = train_test_split(fresh, dataset.key)
-    is_linear = current.algorithm == LINEAR
-    candidate = None
-    if split.n_train > 0 and is_linear:
-        candidate = fit_linear(split.train, current.feature_names, dataset.label)
-    elif split.n_train > 0:
-        candidate = fit_forest(
-            training_set(split.train, dataset, split.n_train, current.feature_names)
-        )
-    candidate = candidate and described(candidate, dataset)
+def challenge(
+    current: Model, fresh: DataFrame, dataset: Dataset, quality: float, settings: Any = None
+) -> Comparison:
+    """Fit a candidate of the same kind and inputs, and score both on one holdout of ``fresh``.
+
+    It gets ``settings`` if they are of its kind, such as a ``Forest``, and else its rival's.
+    """
+    split, learner = train_test_split(fresh, dataset.key), LEARNERS[current.algorithm]
+    is_linear, candidate = current.algorithm == LINEAR, None
+    if not isinstance(settings, learner.settings):
+        settings = learner.settings_of(current)
+    if split.n_train > 0:
+        train = training_set(split.train, dataset, split.n_train, current.feature_names)
+        candidate = described(learner.fit(train, settings), dataset)
     measured = _measure([current, candidate] if candidate else [current], split.test, dataset.label)
     scores = {number: row["mse" if is_linear else "accuracy"] for number, row in measured.items()}
     old, new = scores[0], scores.get(1)

@@ -1,9 +1,8 @@
-"""Trying a grid of boosting settings on one holdout, with every fit recorded as a run."""
+"""Trying a grid of settings on one holdout, with every fit recorded as a run."""
 
-from collections import defaultdict
+import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import partial
 from itertools import product
 from typing import NamedTuple
 
@@ -11,16 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.datasets import Dataset
-from modelyard.functions.metrics import count_correct
+from modelyard.functions.metrics import count_correct, metric_mae, metric_mse, metric_r2
 from modelyard.functions.numbers import finite_number
 from modelyard.functions.sql_text import array_of, double_literal
 from modelyard.model import Model
+from modelyard.operators.features import data_fingerprint
+from modelyard.operators.learners import Learner, Params
 from modelyard.operators.publishing import described
+from modelyard.operators.runs import runs_table
 from modelyard.operators.scoring import predict_each
 from modelyard.operators.split import Split
-from modelyard.operators.trees import fit_boosted, training_set
-from modelyard.session import in_parallel
-from modelyard.sources.run_log import Run, RunLog
+from modelyard.operators.trees import training_set
+from modelyard.sources.run_log import FINISHED, Run, RunLog
 
 
 class Setting(NamedTuple):
@@ -34,8 +35,6 @@ ESTIMATORS = (32, 128)
 MAX_DEPTHS = (3, 7)
 LEARNING_RATES = (0.1, 1.0)
 
-MAX_PARALLEL_FITS = 4
-
 
 def make_grid(
     estimators: Sequence[int], max_depths: Sequence[int], learning_rates: Sequence[float]
@@ -63,43 +62,79 @@ def holdout_metrics(n_correct: int, split: Split) -> dict[str, float]:
     return {"accuracy": n_correct / split.n_test, "n_correct": n_correct, **sizes}
 
 
+def _evaluate(models: Sequence[Model], split: Split, dataset: Dataset) -> list[dict[str, float]]:
+    label = dataset.label
+    if dataset.n_classes:
+        return [holdout_metrics(n, split) for n in count_right(models, split.test, label)]
+    scored = predict_each(models, split.test, label).groupBy("model_number")
+    errors = scored.agg(metric_mse(label), metric_mae(label), metric_r2(label)).toArrow()
+    in_order = errors.sort_by("model_number").drop_columns("model_number").to_pylist()
+    return [own | {"n_train": split.n_train, "n_test": split.n_test} for own in in_order]
+
+
+def parameter_maps(learner: Learner, axes: Mapping[str, Sequence[str | float]]) -> list[Params]:
+    """Every combination of the values of some parameters, the last varying fastest."""
+    typed = ([learner.value_of(name, value) for value in values] for name, values in axes.items())
+    return [dict(zip(axes, values)) for values in product(*typed)]
+
+
 def grid_search(
     split: Split,
     dataset: Dataset,
-    grid: Sequence[Setting],
+    learner: Learner,
+    grid: Sequence[Params],
     log: RunLog,
-    tags: Mapping[str, str] | None = None,
-) -> dict[Setting, Run]:
-    """Fit every setting on the train rows, and record its accuracy on the test rows.
+    trials: Sequence[str] | None = None,
+) -> list[Run]:
+    """Fit every parameter map on the train rows, and record its metrics on the test rows.
 
-    Boosting only ever adds trees, so settings that differ in nothing but ``estimators`` share one
-    fit. The fits run side by side, and each records its runs as soon as it is done.
+    Runs are recorded as soon as the learner has finished them. After an error, the others show as
+    failed. Each is tagged with its entry in ``trials``, if those are given.
     """
+    if learner.classifies != bool(dataset.n_classes):
+        raise ValueError(f"The learner {learner.name!r} can't predict {dataset.label}.")
     if not grid:
-        return {}
+        return []
     train = training_set(split.train, dataset, split.n_train)
-
-    def fit_family(family: Sequence[Setting]) -> dict[Setting, Run]:
-        runs = [Run({**setting._asdict(), **(tags or {})}) for setting in family]
-        log.start(runs)
-        try:
-            longest = described(fit_boosted(train, *max(family)), dataset)
-            longest = replace(longest, model_name=dataset.model_name)
-            models = [longest.first_trees(setting.estimators) for setting in family]
-            counts = count_right(models, split.test, dataset.label)
-        except Exception:
-            log.fail(runs)
-            raise
-        finished = [
-            replace(run, model=model, metrics=holdout_metrics(n_correct, split))
-            for run, model, n_correct in zip(runs, models, counts)
-        ]
-        log.finish(finished)
-        return dict(zip(family, finished))
-
-    families = defaultdict(list)
-    for setting in grid:
-        families[setting.max_depth, setting.learning_rate].append(setting)
-    fits = [partial(fit_family, family) for family in families.values()]
-    results = in_parallel(train.rows.sparkSession, *fits, at_most=MAX_PARALLEL_FITS)
-    return {setting: run for result in results for setting, run in result.items()}
+    settings = [learner.configured(params) for params in grid]
+    tags = [{"trial": trial} for trial in trials] if trials else [{}] * len(grid)
+    runs = [Run({"algorithm": learner.name, **params, **tag}) for params, tag in zip(grid, tags)]
+    log.start(runs)
+    fitted = set()
+    try:
+        for models in learner.fit_multiple(train, settings):
+            for place, metrics in zip(models, _evaluate(list(models.values()), split, dataset)):
+                model = replace(described(models[place], dataset), model_name=dataset.model_name)
+                runs[place] = replace(runs[place], model=model, metrics=metrics)
+            fitted.update(models)
+            log.finish(runs[place] for place in models)
+    except Exception:
+        log.fail(run for place, run in enumerate(runs) if place not in fitted)
+        raise
+    return runs
+
+
+def resume_search(
+    split: Split, dataset: Dataset, learner: Learner, grid: Sequence[Params], log: RunLog
+) -> list[Run]:
+    """``grid_search`` for the maps that the experiment has no finished run of yet.
+
+    A run stands for a map if it had the same learner, settings, columns and split rows. The runs of
+    all maps are then read back from the log, without their models.
+    """
+    task = f"{learner.name} {dataset.fields} {data_fingerprint(split.rows)}"
+    trials = [hashlib.md5(f"{task} {learner.configured(p)}".encode()).hexdigest() for p in grid]
+
+    def finished() -> dict[str, Run]:
+        runs = runs_table(log.entries()).withColumn("trial", F.col("params.trial"))
+        runs = runs.where((F.col("status") == FINISHED) & F.col("trial").isin(trials))
+        run = F.struct("params", "metrics", "run_id")
+        firsts = runs.groupBy("trial").agg(F.min_by(run, F.struct("started_at", "run_id")))
+        return {trial: Run(**run.asDict()) for trial, run in firsts.collect()}
+
+    done = finished() if log.table.exists() else {}
+    to_do = {trial: params for trial, params in zip(trials, grid) if trial not in done}
+    if to_do:
+        grid_search(split, dataset, learner, list(to_do.values()), log, list(to_do))
+        done = finished()
+    return [done[trial] for trial in trials]

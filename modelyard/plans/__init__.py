@@ -11,7 +11,11 @@ from modelyard.plans.housing.feed import (
     feed_upsert_training_table,
     feed_validate_and_quarantine,
 )
-from modelyard.plans.housing.publishing import housing_publish_by_policy
+from modelyard.plans.housing.fleet import housing_score_model_fleet
+from modelyard.plans.housing.publishing import (
+    housing_publish_by_policy,
+    housing_publish_concurrently,
+)
 from modelyard.plans.housing.retraining import (
     housing_concept_drift,
     housing_data_drift_approx,
@@ -69,6 +73,7 @@ from modelyard.plans.tracking.registry import (
     model_store_publish,
     publication_lineage,
 )
+from modelyard.plans.tracking.sweeps import sweep_any_estimator
 from modelyard.plans.tumor.scoring import (
     tumor_boosting_curve,
     tumor_score_best_run,
@@ -76,6 +81,7 @@ from modelyard.plans.tumor.scoring import (
 )
 from modelyard.plans.tumor.training import (
     tumor_algorithm_challenge,
+    tumor_boost_second_order,
     tumor_boosted_holdout,
     tumor_profile_approx,
     tumor_sweep_and_track,
@@ -133,7 +139,9 @@ __all__ = [
     "housing_preview",
     "housing_profile",
     "housing_publish_by_policy",
+    "housing_publish_concurrently",
     "housing_retrain_and_compare",
+    "housing_score_model_fleet",
     "housing_score_saved_version",
     "housing_split",
     "housing_train_evaluate_save",
@@ -166,8 +174,10 @@ __all__ = [
     "runs_table_build",
     "served_quality_gates",
     "shadow_version_comparison",
+    "sweep_any_estimator",
     "sweep_missing_runs",
     "tumor_algorithm_challenge",
+    "tumor_boost_second_order",
     "tumor_boosted_holdout",
     "tumor_boosting_curve",
     "tumor_profile_approx",

@@ -2,6 +2,7 @@
 
 import hashlib
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ def decide_once(
     fresh_rows: DataFrame,
     threshold: float,
     version: str | None,
+    settings: Any = None,
 ) -> DataFrame:
     """Judge a version, by default the highest, on ``fresh_rows``; give the recorded decision.
 
@@ -48,7 +50,7 @@ def decide_once(
             return decisions.read().where(is_this_decision)
         others = [known for known, run in store.run_ids(name).items() if run != run_id]
         current = store.load(name, version or max(others, key=Version.parse, default=None))
-        outcome = retrain_and_compare(current, fresh, dataset, threshold)
+        outcome = retrain_and_compare(current, fresh, dataset, threshold, settings)
 
     next_version = current.model_version
     if outcome.candidate_wins:

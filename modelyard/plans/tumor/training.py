@@ -1,17 +1,19 @@
 """Fitting and tuning the tumor model. All fits share one repeatable holdout."""
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.datasets import TUMOR
+from modelyard.functions.histogram_trees import Boosting
 from modelyard.functions.versions import FIRST_VERSION, next_major
-from modelyard.operators.features import data_fingerprint
+from modelyard.model import BOOSTED
+from modelyard.operators.boosting import AUDIT_SCHEMA, fit_boosted
+from modelyard.operators.learners import LEARNERS
 from modelyard.operators.profile import sketch_features
 from modelyard.operators.publishing import described
-from modelyard.operators.runs import counting_runs
 from modelyard.operators.scoring import (
     all_predictions,
     class_probabilities,
@@ -19,20 +21,22 @@ from modelyard.operators.scoring import (
     score_saved,
 )
 from modelyard.operators.split import train_test_split
-from modelyard.operators.trees import Forest, fit_boosted, fit_forest, training_set
+from modelyard.operators.trees import Forest, fit_forest, training_set
 from modelyard.operators.tuning import (
     ESTIMATORS,
     LEARNING_RATES,
     MAX_DEPTHS,
     Setting,
+    count_right,
     grid_search,
     holdout_metrics,
     make_grid,
-    place_in_grid,
+    resume_search,
 )
 from modelyard.plans.prepared import labelled_table, training_rows
-from modelyard.session import checkpointed, in_parallel, local_frame, output_folder
+from modelyard.session import as_struct, checkpointed, in_parallel, local_frame, output_folder
 from modelyard.sources.run_log import Run, RunLog, log_runs
+from modelyard.sources.tables import Table
 
 SWEEP_EXPERIMENT = "tumor_sweep"
 
@@ -58,10 +62,36 @@ def tumor_boosted_holdout(
     """Fit boosted trees on the train rows; give class and probabilities for each test sample."""
     split = train_test_split(_samples(spark, data_dir), TUMOR.key)
     train = training_set(split.train, TUMOR, split.n_train)
-    scored = predict_proba(fit_boosted(train, estimators, max_depth, learning_rate), split.test)
+    fit = fit_boosted(train, Boosting(estimators, max_depth, learning_rate))
+    scored = predict_proba(fit.model, split.test)
     return scored.select(TUMOR.key, "label", "prediction", *class_probabilities(TUMOR.n_classes))
 
 
+def tumor_boost_second_order(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    experiment: str = "tumor_boosting",
+    boosting: Boosting = Boosting(),
+) -> DataFrame:
+    """Fit and save regularised second-order boosted trees, and list every split and leaf.
+
+    A node has the ``n`` train rows that reach it and their ``cover``, and either its split with its
+    ``gain`` or its ``leaf_value``. The list goes to ``nodes``, the run with its holdout accuracy to
+    ``tracking_log``, and the model to ``models``, from where it loads by run id.
+    """
+    folder = output_folder(spark, output_dir)
+    split = train_test_split(_samples(spark, data_dir), TUMOR.key)
+    fit = fit_boosted(training_set(split.train, TUMOR, split.n_train), boosting)
+    model = replace(described(fit.model, TUMOR), model_name=TUMOR.model_name)
+    metrics = holdout_metrics(*count_right([model], split.test, TUMOR.label), split)
+    run = Run({"algorithm": BOOSTED, **asdict(boosting)}, model, metrics)
+    log_runs(spark, [run], folder, experiment)
+    nodes = spark.createDataFrame(fit.audit, as_struct(AUDIT_SCHEMA))
+    Table(spark, f"{folder}/nodes").append(nodes.withColumn("run_id", F.lit(run.run_id)))
+    return nodes
+
+
 def tumor_sweep_and_track(
     spark: SparkSession,
     data_dir: str,
@@ -79,10 +109,10 @@ def tumor_sweep_and_track(
     grid = make_grid(estimators, max_depths, learning_rates)
     split = train_test_split(_samples(spark, data_dir), TUMOR.key)
     log = RunLog(spark, output_folder(spark, output_dir), experiment)
-    runs = grid_search(split, TUMOR, grid, log)
+    runs = grid_search(split, TUMOR, LEARNERS[BOOSTED], [point._asdict() for point in grid], log)
     records = (
-        {"run_seq": run_seq, "run_id": runs[point].run_id, **point._asdict(), **runs[point].metrics}
-        for run_seq, point in enumerate(grid, 1)
+        {"run_seq": run_seq, "run_id": run.run_id, **run.params, **run.metrics}
+        for run_seq, run in enumerate(runs, 1)
     )
     schema = (
         "run_seq int, run_id string, estimators int, max_depth int, learning_rate double, "
@@ -102,25 +132,14 @@ def tumor_sweep_pick_reload(
 ) -> DataFrame:
     """Sweep the grid, pick the best recorded run, reload its model and score the holdout with it.
 
-    Runs are tagged with a fingerprint of the samples. A restart fits only the settings that have
-    no finished run on the same samples.
+    A restart fits only the settings that have no finished run on the same samples.
     """
     grid = make_grid(estimators, max_depths, learning_rates)
-    samples = _samples(spark, data_dir)
-    split, fingerprint = train_test_split(samples, TUMOR.key), data_fingerprint(samples)
+    split = train_test_split(_samples(spark, data_dir), TUMOR.key)
     log = RunLog(spark, output_folder(spark, output_dir), experiment)
-
-    def finished_runs() -> DataFrame:
-        runs = place_in_grid(counting_runs(log.entries(), [*Setting._fields, "data"]), grid)
-        return runs.where((F.col("data") == fingerprint) & F.col("run_seq").isNotNull())
-
-    done = {row["run_seq"] for row in finished_runs().select("run_seq").distinct().collect()}
-    to_do = [setting for run_seq, setting in enumerate(grid, 1) if run_seq not in done]
-    grid_search(split, TUMOR, to_do, log, {"data": fingerprint})
-
-    best = finished_runs().orderBy(F.desc("accuracy"), "run_seq", "started_at").first()
-    setting = grid[best["run_seq"] - 1]
-    return score_saved(split.test, log.models, run_id=best["run_id"]).select(
+    runs = resume_search(split, TUMOR, LEARNERS[BOOSTED], [point._asdict() for point in grid], log)
+    setting, best = max(zip(grid, runs), key=lambda tried: tried[1].metrics["accuracy"])
+    return score_saved(split.test, log.models, run_id=best.run_id).select(
         TUMOR.key,
         "label",
         "prediction",
@@ -129,7 +148,7 @@ def tumor_sweep_pick_reload(
         F.lit(setting.estimators).alias("estimators"),
         F.lit(setting.max_depth).alias("max_depth"),
         F.lit(float(setting.learning_rate)).alias("learning_rate"),
-        F.lit(best["accuracy"]).alias("logged_accuracy"),
+        F.lit(best.metrics["accuracy"]).alias("logged_accuracy"),
     )
 
 
@@ -148,7 +167,7 @@ def tumor_algorithm_challenge(
     setting = Setting(estimators=32, max_depth=3, learning_rate=0.1)
     split = train_test_split(_samples(spark, data_dir), TUMOR.key)
     train = training_set(split.train, TUMOR, split.n_train)
-    fits = (lambda: fit_boosted(train, *setting), lambda: fit_forest(train, forest))
+    fits = (lambda: fit_boosted(train, Boosting(*setting)).model, lambda: fit_forest(train, forest))
     models = [described(model, TUMOR) for model in in_parallel(spark, *fits)]
 
     scored = split.test.select("label", all_predictions(models).alias("predictions"))

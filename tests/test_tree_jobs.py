@@ -12,7 +12,7 @@ import pytest
 from modelyard import plans, streaming
 from modelyard.datasets import ALL_WINE, TUMOR, WINE
 from modelyard.model import BOOSTED, Model, node_table
-from modelyard.operators import tuning
+from modelyard.operators import learners, tuning
 from modelyard.operators.runs import summarize_runs
 from modelyard.operators.scoring import predict
 from modelyard.operators.trees import Forest
@@ -158,13 +158,15 @@ def test_a_bad_measurement_voids_a_sample_even_if_the_model_ignores_it(spark, tm
 def test_sweep_goes_on_after_a_failed_fit(spark, small, out, monkeypatch):
     fitted, broken = [], {1.0}
 
-    def fit(train, estimators, max_depth, learning_rate, real=tuning.fit_boosted):
-        if learning_rate in broken:
+    def fit(train, grid, real=learners.fit_boosted_grid):
+        for fits in real(train, grid):
+            sound = {at: one for at, one in fits.items() if grid[at].learning_rate not in broken}
+            fitted.extend({grid[at].learning_rate for at in sound})
+            yield sound
+        if broken:
             raise Stopped
-        fitted.append(learning_rate)
-        return real(train, estimators, max_depth, learning_rate)
 
-    monkeypatch.setattr(tuning, "fit_boosted", fit)
+    monkeypatch.setattr(learners, "fit_boosted_grid", fit)
     with pytest.raises(Stopped):
         plans.tumor_sweep_pick_reload(spark, small, out, **SHORT_GRID)
     statuses = Counter((r["learning_rate"], r["status"]) for r in logged_runs(spark, out).values())

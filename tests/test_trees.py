@@ -15,7 +15,7 @@ from modelyard.model import FOREST, Model, ModelTooLarge, node_table
 from modelyard.operators import trees
 from modelyard.operators.features import assemble_features
 from modelyard.operators.scoring import predict, predict_proba, predict_routed
-from modelyard.operators.trees import Forest, fit_boosted, fit_forest, training_set
+from modelyard.operators.trees import FirstOrder, Forest, fit_first_order, fit_forest, training_set
 from modelyard.plans.prepared import training_rows
 from modelyard.session import local_frame
 from modelyard.sources.model_store import open_store
@@ -28,8 +28,8 @@ def spark_models(monkeypatch):
     fitted = []
     for estimator in (GBTClassifier, RandomForestClassifier):
 
-        def fit_and_keep(self, rows, fit=estimator.fit):
-            fitted.append(fit(self, rows))
+        def fit_and_keep(self, rows, params, fit=estimator.fit):
+            fitted.append(fit(self, rows, params))
             return fitted[-1]
 
         monkeypatch.setattr(estimator, "fit", fit_and_keep)
@@ -59,8 +59,7 @@ def test_forest_scores_like_spark_ml(spark, small, spark_models):
 
 def test_boosted_scores_like_spark_ml_and_a_prefix_like_the_shorter_fit(spark, small, spark_models):
     rows, train = prepared(spark, small, TUMOR)
-    longer = fit_boosted(train, estimators=6, max_depth=3, learning_rate=0.3)
-    fit_boosted(train, estimators=3, max_depth=3, learning_rate=0.3)
+    longer = list(fit_first_order(train, [FirstOrder(6, 3, 0.3), FirstOrder(3, 3, 0.3)]))[0][0]
     assert_scores_like(spark_models[0], longer, rows)
     assert_scores_like(spark_models[1], longer.first_trees(3), rows)
 
@@ -140,8 +139,9 @@ POINTS = Dataset("points", "points", "id", ("x", "y"), "label", n_classes=3)
 
 
 def fit_points(spark, x, y, label, settings):
-    rows = spark.createDataFrame(pd.DataFrame({"x": x, "y": y, "label": label}))
-    return rows, fit_forest(training_set(rows, POINTS, len(label)), settings)
+    points = pd.DataFrame({"id": range(len(x)), "x": x, "y": y, "label": label})
+    rows = spark.createDataFrame(points)
+    return rows.drop("id"), fit_forest(training_set(rows, POINTS, len(label)), settings)
 
 
 @pytest.mark.parametrize("max_rows", [100_000, 3_000])
@@ -172,8 +172,8 @@ def test_the_number_of_cores_does_not_reach_the_model(spark, monkeypatch):
 
 
 def test_the_sample_keeps_to_its_bound_and_weights_restore_the_classes(spark):
-    rows = spark.range(30_000).selectExpr("double(id) AS x", "0D AS y", "int(id < 300) AS label")
-    sample = trees._single_rows(training_set(rows, POINTS, 30_000), Forest(max_rows=2_000))
+    rows = spark.range(30_000).selectExpr("id", "1D * id AS x", "0D AS y", "int(id < 300) AS label")
+    sample = trees.forest_sample(training_set(rows, POINTS, 30_000), max_rows=2_000, seed=42)
     per_class = by_key(sample.groupBy("label").agg(F.count("*"), F.sum("weight")), "label")
     assert per_class[1]["count(1)"] == per_class[1]["sum(weight)"] == 300
     assert per_class[0]["count(1)"] == pytest.approx(1_700, rel=0.1)
