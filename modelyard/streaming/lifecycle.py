@@ -3,9 +3,10 @@
 Each cycle first takes in everything that has arrived, then judges weeks, and only then answers. So
 the order of the files and the size of the batches change nothing. Time is that of the requests.
 
-A week closes once a request has been received more than ``lateness_days`` after its end. It is then
-judged once, on the feedback dated in it, and a promoted model serves from that moment on. Rows that
-come later still count in the week's figures, but a decision that has been acted on is never undone.
+A week is due ``lateness_days`` after its end, and closes once a quorum of requests is dated shortly
+after that; misdated requests thus neither close a week early nor hold one up. It is then judged
+once, on the feedback dated in it, and a promoted model serves from when it was due. Rows that come
+later still count in the week's figures, but a decision that has been acted on is never undone.
 """
 
 import time
@@ -29,11 +30,12 @@ from modelyard.operators.requests import format_responses, judge_requests, respo
 from modelyard.operators.retraining import challenge
 from modelyard.operators.routing import VersionRouter
 from modelyard.operators.scoring import decode_class, predict
+from modelyard.operators.trees import Forest
 from modelyard.plans.prepared import labelled_table, names_a_class, parse_wine_requests
 from modelyard.plans.wine.training import LABELLED_REQUESTS
 from modelyard.session import cached, in_parallel, local_frame, output_folder
 from modelyard.sources.inputs import doubles, read_table
-from modelyard.sources.model_store import ModelStore, open_store, save_model, utc_now
+from modelyard.sources.model_store import ModelStore, open_store, save_model
 from modelyard.sources.tables import ShardedTable, Table
 from modelyard.streaming.feed import pinned_baselines
 from modelyard.streaming.runner import Pacing, run_batches
@@ -73,13 +75,14 @@ class Policy:
 
     Feedback counts if its request was received at most ``evidence_days`` before the week began:
     older traffic says little about today's. A week with fewer than ``min_labels`` labels never
-    retrains.
+    retrains. It takes ``quorum`` requests in the ``evidence_days`` after it is due to close it.
     """
 
     threshold: float = MIN_ACCURACY
     min_labels: int = 30
     lateness_days: int = 3
     evidence_days: int = 28
+    quorum: int = 20
 
 
 def _monday(day: date) -> date:
@@ -93,8 +96,11 @@ def _by_week(table: Table) -> dict[date, dict]:
 class Lifecycle:
     """The tables of the loop in ``folder``, and the three steps of a cycle."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, folder: str, policy: Policy):
-        self.spark, self.data_dir, self.folder, self.policy = spark, data_dir, folder, policy
+    def __init__(
+        self, spark: SparkSession, data_dir: str, folder: str, policy: Policy, forest: Forest
+    ):
+        self.spark, self.data_dir, self.folder = spark, data_dir, folder
+        self.policy, self.forest = policy, forest
         self.store = ModelStore(spark, folder)
         self.router = VersionRouter(self.store, WINE.model_name)
         self.inbox = Table(spark, f"{folder}/inbox", INBOX_SCHEMA)
@@ -155,18 +161,14 @@ class Lifecycle:
     def judge(self) -> None:
         """Decide the weeks that have closed, and bring the figures of all weeks up to date."""
         days = self.days.read().collect()
-        # A request that is dated in the future must not close the weeks up to it.
-        busy = [row["day"] for row in days if row["n_requests"] and row["day"] <= utc_now().date()]
-        weeks = sorted({_monday(day) for day in busy})
+        weeks = sorted({_monday(row["day"]) for row in days if row["n_requests"]})
         n_inputs = {week: self._count_inputs(week, days) for week in weeks}
         decisions, measures = _by_week(self.decisions), _by_week(self.measures)
         # A version saved just before a stop is in no decision yet, and will be saved again.
-        last = max(decisions, default=None)
-        version = decisions[last]["version_after"] if last else self._first_version()
         first_version = self._first_version()
 
         def version_of(week: date) -> str:
-            earlier = [decided for decided in decisions if decided < week]
+            earlier = [one for one in decisions if one < week and decisions[one]["promoted"]]
             return decisions[max(earlier)]["version_after"] if earlier else first_version
 
         def refresh() -> None:
@@ -183,14 +185,14 @@ class Lifecycle:
 
         refresh()
         for week in weeks:
-            if (last is None or week > last) and self._closes_at(week).date() <= max(busy):
-                decisions[week] = self._decide(week, version, measures[week])
+            if week not in decisions and self._has_closed(week, days):
+                is_current = version_of(week) == version_of(date.max)
+                decisions[week] = self._decide(week, version_of(week), measures[week], is_current)
                 self.decisions.append_records([decisions[week]])
                 if decisions[week]["promoted"]:
-                    version = decisions[week]["version_after"]
                     refresh()
         self.measures.replace(local_frame(self.spark, measures.values(), MEASURES_SCHEMA))
-        self.weeks.replace(self._report(weeks, max(busy, default=None), decisions, measures))
+        self.weeks.replace(self._report(weeks, decisions, measures))
 
     def answer(self) -> None:
         """Answer the stored batches of requests that have no responses yet."""
@@ -210,13 +212,18 @@ class Lifecycle:
         day = week + WEEK + timedelta(days=self.policy.lateness_days)
         return datetime(day.year, day.month, day.day)
 
+    def _has_closed(self, week: date, days: list) -> bool:
+        due = WEEK.days + self.policy.lateness_days
+        shortly_after = range(due, due + max(self.policy.evidence_days, 1))
+        witnesses = (row["n_requests"] for row in days if (row["day"] - week).days in shortly_after)
+        return sum(witnesses) >= max(self.policy.quorum, 1)
+
     def _count_inputs(self, week: date, days: list) -> int:
         """How many stored rows bear on a week's accuracy. It changes whenever one is added."""
-        oldest = week - timedelta(days=self.policy.evidence_days)
         return sum(
             row["n_requests"] + row["n_reports"] * (row["day"] >= week)
             for row in days
-            if oldest <= row["day"] < week + WEEK
+            if -self.policy.evidence_days <= (row["day"] - week).days < WEEK.days
         )
 
     def _evidence(self, weeks: tuple[date, ...]) -> DataFrame:
@@ -253,12 +260,15 @@ class Lifecycle:
             for week in weeks
         }
 
-    def _decide(self, week: date, version: str, measured: dict) -> dict:
-        """Retrain after a drop, and promote a candidate that wins and passes the gates."""
+    def _decide(self, week: date, version: str, measured: dict, is_current: bool) -> dict:
+        """Retrain after a drop, and promote a candidate that wins and passes the gates.
+
+        A week that is filled in after its version has been replaced retrains nothing.
+        """
         decision = {"week_start": week, "model_version": version, "version_after": version}
         decision |= {"retrained": False, "promoted": False}
         has_labels = measured["n_labelled"] >= max(self.policy.min_labels, 1)
-        if not has_labels or measured["accuracy"] >= self.policy.threshold:
+        if not (is_current and has_labels) or measured["accuracy"] >= self.policy.threshold:
             return decision
         current = self.store.load(WINE.model_name, version)
         with cached(self._evidence((week,)).where(finite(*WINE.features))) as fresh:
@@ -280,9 +290,7 @@ class Lifecycle:
         dated = replace(candidate, saved_at=self._closes_at(week))
         return save_model(dated, self.store, WINE.model_name, next_minor(version)).model_version
 
-    def _report(
-        self, weeks: list[date], today: date | None, decisions: dict, measures: dict
-    ) -> DataFrame:
+    def _report(self, weeks: list[date], decisions: dict, measures: dict) -> DataFrame:
         drift = with_psi(self.bins.read(), self.baselines).groupBy("week_start").agg(
             F.max("n").alias("n_scored"),
             F.max("psi").alias("max_psi"),
@@ -294,7 +302,7 @@ class Lifecycle:
             inputs[week]
             | measures[week]
             | decisions.get(week, undecided | {"version_after": measures[week]["model_version"]})
-            | {"closed": self._closes_at(week).date() <= today}
+            | {"closed": week in decisions}
             for week in weeks
         )
         return local_frame(self.spark, records, WEEKS_SCHEMA)
@@ -308,6 +316,7 @@ def model_lifecycle_loop(
     version: str = FIRST_VERSION,
     policy: Policy = Policy(),
     pacing: Pacing = Pacing(),
+    forest: Forest = Forest(),
 ) -> DataFrame:
     """Answer requests, watch drift and accuracy, retrain on a drop, gate, version and switch.
 
@@ -317,7 +326,7 @@ def model_lifecycle_loop(
     that were too old, unknown or not scorable. It resumes after any stop.
     """
     folder = output_folder(spark, output_dir)
-    loop = Lifecycle(spark, data_dir, folder, policy)
+    loop = Lifecycle(spark, data_dir, folder, policy, forest)
     if not loop.store.table.exists():
         first = open_store(spark, data_dir, store).load(WINE.model_name, version)
         loop.store.save([replace(first, saved_at=SINCE_ALWAYS)])

@@ -8,6 +8,7 @@ from datetime import datetime
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,8 +16,8 @@ from modelyard import streaming
 from modelyard.cli import JOBS
 from modelyard.operators import routing
 from modelyard.operators.rows import each_once
+from modelyard.operators.trees import Forest
 from modelyard.plans.prepared import scorable_requests
-from modelyard.sources import model_store
 from modelyard.sources.model_store import ModelStore, open_store, save_model
 from modelyard.sources.tables import ShardedTable, Table
 from modelyard.streaming.lifecycle import Policy
@@ -194,6 +195,26 @@ def test_lifecycle_recovers_from_drift_however_its_input_is_cut(
         assert response["used_version"] == ("v1.1" if is_later else "v1.0")
 
 
+@pytest.mark.parametrize("wrong_dates", [["2026-01-05"], ["2026-01-05", "2026-01-20"]])
+def test_misdated_requests_do_not_stop_the_retraining(spark, medium, tmp_path, out, wrong_dates):
+    def instalment(name, dated, is_early):
+        return stored(medium, name).filter((pc.field(dated) < datetime(2025, 2, 10)) == is_early)
+
+    misdated = [
+        {"request_id": -n, "received_at": datetime.fromisoformat(day), "payload": wine_payload()}
+        for n, day in enumerate(wrong_dates, 1)
+    ]
+    data_dir = lifecycle_tables(tmp_path / "data", medium, [misdated], [])
+    for is_early in (True, False):
+        for name, dated in (("wine_requests", "received_at"), ("wine_feedback", "reported_at")):
+            add_file(data_dir, name, instalment(name, dated, is_early))
+        result = streaming.model_lifecycle_loop(spark, data_dir, out, forest=Forest(n_trees=13))
+    weeks = [week for _, week in sorted(by_key(result, "week_start").items())]
+    assert [week["closed"] for week in weeks] == [True] * 11 + [False] * (1 + len(misdated))
+    assert [week["version_after"] for week in weeks if week["promoted"]] == ["v1.1"]
+    assert weeks[11]["accuracy"] >= 0.70
+
+
 def test_late_feedback_counts_in_its_closed_week(spark, small, tmp_path, out):
     def request(number, day):
         return {"request_id": number, "received_at": day, "payload": wine_payload()}
@@ -206,9 +227,8 @@ def test_late_feedback_counts_in_its_closed_week(spark, small, tmp_path, out):
     data_dir = lifecycle_tables(tmp_path / "data", small, [requests], [[report(1)]])
 
     def counts():
-        week = by_key(
-            streaming.model_lifecycle_loop(spark, data_dir, out), "week_start"
-        )[days[1].date()]
+        weeks = streaming.model_lifecycle_loop(spark, data_dir, out, policy=Policy(quorum=1))
+        week = by_key(weeks, "week_start")[days[1].date()]
         return week["closed"], week["n_labelled"], week["n_left_out"]
 
     assert counts() == (True, 1, 0)
@@ -227,8 +247,7 @@ def test_more_versions_than_can_be_loaded_at_once(spark, small, tmp_path, out, m
     model, days = open_store(spark, small).load("wine"), range(1, 6)
     for day in days:
         save_model(replace(model, saved_at=datetime(2025, 6, day)), store, "wine", f"v3.{day}")
-    for module in (model_store, routing):
-        monkeypatch.setattr(module, "MAX_VERSIONS", 2)
+    monkeypatch.setattr(routing, "VERSIONS_PER_TURN", 2)
     loads = []
 
     def load_saves(self, name, saves, real=ModelStore.load_saves):
