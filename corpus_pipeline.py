@@ -3,6 +3,10 @@
 Junk goes first, so that it is never chosen to stand for a group of near duplicates, and personal
 data is masked only in what is left. Each stage's result is written as Parquet to the shared folder
 and read again by the next, so the loss of an executor never repeats an earlier stage.
+
+In every stage, a null text is an empty one, a null id is carried along, no text is too long, and an
+empty table gives an empty one. Other columns are handed on unread, whatever their names, by all
+stages but the last. Each stage says what it does with ties and repeated rows.
 """
 
 import uuid
@@ -20,22 +24,34 @@ from modelyard.session import shared_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that is trained on these documents. Empty texts go."""
+    """Drop what a classifier rejects that is trained on these documents. Empty texts go.
+
+    Rows with equal texts, repeated ones included, stay or go together.
+    """
     return keep_good_documents(docs, train_quality_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that shares 80% of its five-word shingles."""
+    """Keep the smallest id of each group that shares 80% of its five-word shingles.
+
+    Null ids come last, a hash of the text decides between equal ids, and of repeats one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that has ten consecutive words of a benchmark item."""
+    """Drop every document that has ten consecutive words of a benchmark item.
+
+    Rows with equal texts, repeated ones included, stay or go together.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers. ``n_chars``, if there, follows the new text."""
+    """Replace personal data by markers. ``n_chars``, if there, follows the new text.
+
+    No row goes, and repeated rows are masked alike. Spans that overlap share one marker.
+    """
     masked = redact_personal_data(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -43,7 +59,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its token ids, and its place in a sequence of 4,096."""
+    """Give each piece of each document its token ids, and its place in a sequence of 4,096.
+
+    An empty text is just its end. Every row is packed, a repeated one as often as it occurs.
+    """
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
