@@ -1,7 +1,7 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-A table of documents has an integer ``doc_id`` and a string ``text``. Unless an operator says
-otherwise, these rules hold for all of them:
+A table of documents has an integer ``doc_id`` and a string ``text``. Unless an operator on such a
+table says otherwise, these rules hold for it:
 
 - A null text is an empty text, and no text is ever cut short.
 - Each row is judged by its own text. A null ``doc_id`` is carried along, and a row that is

@@ -83,7 +83,7 @@ def _subdivided(points: np.ndarray, members: np.ndarray) -> tuple | np.ndarray:
 
 
 class Ownership(NamedTuple):
-    """The entries that wholly own ``balls``, and those nearest to the ``points`` in no such ball."""
+    """The entries that wholly own ``balls``, and those nearest to the other ``points``."""
 
     balls: np.ndarray
     ball_entries: np.ndarray

@@ -175,6 +175,11 @@ class Words:
     def lengths(self) -> np.ndarray:
         return np.diff(self.starts)
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """One for each of ``spellings``."""
+        return hash_strings(self.spellings)
+
     @cached_property
     def text(self) -> np.ndarray:
         """For each word, the number of its text."""

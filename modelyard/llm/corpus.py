@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.sql_text import quoted
-from modelyard.session import checkpointed, output_folder
+from modelyard.operators.rows import for_join
+from modelyard.session import output_folder
 from modelyard.sources.inputs import table_path
 
-BROADCAST_BYTES = 32 << 20
-
 # ASCII letters and digits, and everything beyond ASCII.
 WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -59,25 +58,17 @@ def or_empty(values: Column | str) -> Column:
     return F.coalesce(values, F.array())
 
 
-def written(table: DataFrame) -> DataFrame:
+def written(table: DataFrame, partition_by: str | None = None) -> DataFrame:
     """``table``, written to a new folder inside the shared one and read from there.
 
     A checkpoint would inherit Catalyst's estimate of its size. In a loop with joins, that number
     soon has millions of digits.
     """
     path = output_folder(table.sparkSession)
-    table.write.parquet(path)
+    table.write.parquet(path, partitionBy=partition_by)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def for_join(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """``table``, computed once and measured: broadcast if it is small, and else left to shuffle."""
-    table = checkpointed(table)
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 32
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= broadcast_bytes else table
-
-
 def attach(docs: DataFrame, findings: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` of every row of ``docs``, beside what ``findings`` has under its ``row_key``."""
     return docs.select(row_key(), *columns).join(for_join(findings), "row_key", "left")

@@ -9,12 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm.corpus import (
-    BROADCAST_BYTES,
     SEPARATOR,
     WORD_CHARACTER,
     attach,
     count_plain_words,
-    for_join,
     once,
     or_empty,
     plain_words,
@@ -23,6 +21,7 @@ from modelyard.llm.corpus import (
     whole_text,
     with_text,
 )
+from modelyard.operators.rows import BROADCAST_BYTES, for_join
 
 WINDOW = 10
 

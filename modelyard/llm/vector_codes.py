@@ -27,7 +27,7 @@ LARGEST_ERROR = 2**63 - 1
 
 @dataclass(frozen=True)
 class Quantiser:
-    """A component ``x`` counts as ``floor(scale * x)``, and a vector has ``n_parts`` equal parts."""
+    """A component ``x`` counts as ``floor(scale * x)``; a vector has ``n_parts`` equal parts."""
 
     n_parts: int = 8
     n_entries: int = 16
