@@ -9,10 +9,15 @@
    number of links of each set and a spanning forest, never the pairs.
 5. Spark merges the forests into components.
 
+A crowd of near copies fills many tiles, which would all visit each other. Unless every link is to
+be counted, its tiles are first joined within themselves and to a few envoys. The sets that this
+puts into one component have no need to meet, so only the crowd's outsiders go visiting.
+
 Shingles and sets are known by 64-bit hashes, and the result is exact unless two of those collide.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +28,9 @@ from xxhash import xxh3_64_intdigest
 
 from modelyard.llm.batches import Words, hash_strings, list_array, map_texts, mix, starts_of
 from modelyard.llm.components import connected_components, local_roots
-from modelyard.llm.corpus import attach, for_join, row_key, whole_row
+from modelyard.llm.corpus import attach, row_key, whole_row, written
 from modelyard.llm.signature_tree import Level, bitmaps_of, similar_pairs
-from modelyard.operators.rows import look_up
+from modelyard.operators.rows import for_join, look_up
 from modelyard.session import checkpointed
 
 
@@ -154,18 +159,53 @@ def _tiled_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return homes.select("set_id", "load", F.xxhash64("hub.shingle", salt).alias("tile"), "prefix")
 
 
-def _seats(tiled: DataFrame, similarity: Similarity) -> DataFrame:
-    """In which ``part`` of which ``tile`` each ``set_id`` is needed, and whether it is at ``home``.
+def _postings(tiled: DataFrame) -> DataFrame:
+    shingle = "explode(prefix) AS shingle"
+    return tiled.selectExpr("set_id", "load", "tile AS own", shingle, "false AS inside")
+
+
+def _crowded(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The postings of each shingle that overfills a tile, with its lowest set as ``envoy``."""
+    envoy = F.min("set_id").alias("envoy"), F.min_by("load", "set_id").alias("envoy_load")
+    crowds = postings.groupBy("shingle").agg(*envoy, F.sum("load").alias("crowd"))
+    crowds = crowds.where(F.col("crowd") > similarity.tile_shingles).drop("crowd")
+    return written(look_up(postings, crowds, ["shingle"], "inner"))
+
+
+def _envoy_visits(crowded: DataFrame) -> DataFrame:
+    """Each set of a crowd at home, and each envoy in all the tiles that have its shingle."""
+    homes = crowded.selectExpr("set_id", "load", "own AS tile", "true AS home")
+    visits = homes.union(crowded.selectExpr("envoy", "envoy_load", "own", "false"))
+    return visits.groupBy("set_id", "load", "tile").agg(F.bool_or("home").alias("home"))
+
+
+def _with_insiders(postings: DataFrame, crowded: DataFrame, roots: DataFrame) -> DataFrame:
+    """``postings``, ``inside`` where the set is in the largest known component of its crowd."""
+    labelled = crowded.join(roots, "set_id").select("set_id", "shingle", "root")
+    sizes = labelled.groupBy("shingle", "root").count().groupBy("shingle")
+    largest = sizes.agg(F.max(F.struct("count", "root"))["root"].alias("root"))
+    insiders = look_up(labelled, largest, ["shingle", "root"], "inner")
+    marked = postings.join(insiders, ["set_id", "shingle"], "left")
+    return written(marked.withColumn("inside", F.col("root").isNotNull()).drop("root"))
+
+
+def _visits(postings: DataFrame) -> DataFrame:
+    """In which ``tile`` each ``set_id`` is needed, and whether it is at ``home`` there.
 
-    Of two tiles, only the sets of the higher visit the lower, so that each pair is met once.
+    Each pair that shares a shingle is met, unless both are insiders: at the insider's if there is
+    one, and otherwise in the lower of the two tiles.
     """
-    postings = tiled.select(
-        "set_id", "load", F.col("tile").alias("own"), F.explode("prefix").alias("shingle")
-    )
-    hosts = postings.select("shingle", F.col("own").alias("tile")).distinct()
-    visits = look_up(postings, hosts, ["shingle"], "inner").where(F.col("tile") <= F.col("own"))
-    is_home = (F.col("tile") == F.col("own")).alias("home")
-    visits = checkpointed(visits.select("set_id", "load", "tile", is_home).distinct())
+    hosts = postings.groupBy("shingle", F.col("own").alias("tile"))
+    hosts = hosts.agg(F.bool_or("inside").alias("has_insiders"))
+    trips = look_up(postings.where(~F.col("inside")), hosts, ["shingle"], "inner")
+    trips = trips.where("tile < own OR (tile > own AND has_insiders)")
+    homes = postings.selectExpr("set_id", "load", "own AS tile", "true AS home")
+    return homes.union(trips.selectExpr("set_id", "load", "tile", "false")).distinct()
+
+
+def _seats(visits: DataFrame, similarity: Similarity) -> DataFrame:
+    """The visits with their ``part``: guests are dealt over a tile's parts, hosts are in all."""
+    visits = checkpointed(visits)
     guest_load = F.sum(F.when(~F.col("home"), F.col("load")).otherwise(0))
     n_parts = F.greatest(F.ceil(guest_load / similarity.tile_shingles), F.lit(1)).alias("n_parts")
     guest_part = F.array(F.pmod(F.xxhash64("set_id", "tile"), "n_parts"))
@@ -204,18 +244,25 @@ def _join_tile(rows: pa.Table, percent: int) -> pa.Table:
     return found.filter(n_links > 0)
 
 
-def _links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    seats = _seats(checkpointed(_tiled_prefixes(sets, similarity)), similarity)
-
+def _links(visits: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     def join_tile(rows: pa.Table) -> pa.Table:
         return _join_tile(rows, similarity.percent)
 
-    seated = seats.join(sets.drop("prefix"), "set_id").groupBy("tile", "part")
-    return seated.applyInArrow(join_tile, "set_id long, root long, n_links long")
+    seated = sets.drop("prefix").join(for_join(_seats(visits, similarity)), "set_id")
+    tiles = seated.groupBy("tile", "part")
+    return checkpointed(tiles.applyInArrow(join_tile, "set_id long, root long, n_links long"))
+
 
+def _components(links: DataFrame) -> DataFrame:
+    edges = links.select(F.col("set_id").alias("a"), F.col("root").alias("b"))
+    return connected_components(edges).withColumnRenamed("node", "set_id")
 
-def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each row: ``row_key``, ``size``, ``n_links``, and the ``first`` key of its group."""
+
+def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """For each row: ``row_key``, ``size``, ``n_links``, and the ``first`` key of its group.
+
+    Without ``count_links``, ``n_links`` only tells whether there are any.
+    """
     members = _sets(docs.select(row_key(), "text"), similarity, 0.0).drop("shingles")
     members = checkpointed(members)
     by_id = F.struct(F.col("row_key.doc_id").isNull().alias("no_id"), "row_key")
@@ -225,13 +272,18 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     sets = _unsettled(docs, classes.withColumn("row_key", F.col("first.row_key")), similarity)
-    links = checkpointed(_links(checkpointed(sets), similarity))
-    roots = connected_components(links.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
+    sets = checkpointed(sets)
+    postings, links = _postings(checkpointed(_tiled_prefixes(sets, similarity))), []
+    if not count_links and not (crowded := _crowded(postings, similarity)).isEmpty():
+        links.append(_links(_envoy_visits(crowded), sets, similarity))
+        postings = _with_insiders(postings, crowded, _components(links[0]))
+    links = reduce(DataFrame.union, links, _links(_visits(postings), sets, similarity))
+    roots = _components(links)
 
     linked = (
         classes.where(F.col("size") > 0)
         .join(links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
-        .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .join(roots, "set_id", "left")
         .withColumn("n_links", F.zeroifnull("n_links") + F.col("copies") - 1)
         .where(F.col("n_links") > 0)
         .select("set_id", "n_links", "first", F.coalesce("root", "set_id").alias("root"))
@@ -246,19 +298,23 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For each document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def group_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
+    """For each document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than
     a shingle is one shingle, and a text without words links to nothing. ``component_id`` is the
     smallest id that links lead to, its own included; it is null only if all those ids are.
-    ``n_links`` counts the other rows that a row links to directly, repeats of itself included.
+
+    ``count_links`` adds ``n_links``: the other rows that a row links to directly, repeats of itself
+    included. That has to try every pair of a crowd of near copies, and so costs its square.
     """
-    return _groups(docs, similarity).select(
+    return _groups(docs, similarity, count_links).select(
         "row_key.doc_id",
         F.col("size").alias("n_shingles"),
         F.col("first.doc_id").alias("component_id"),
-        "n_links",
+        *["n_links"] * count_links,
     )
 
 
@@ -268,7 +324,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Between equal ids a hash of the text decides, and of repeated rows one stays. Texts without
     words link to nothing, so they all stay.
     """
-    linked = _groups(docs, similarity).where(F.col("n_links") > 0)
+    linked = _groups(docs, similarity, count_links=False).where(F.col("n_links") > 0)
     verdicts = linked.groupBy(
         "row_key", (F.col("row_key") == F.col("first")).alias("stays")
     ).count()

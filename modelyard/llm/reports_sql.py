@@ -62,8 +62,7 @@ WITH RECURSIVE split AS (
     SELECT doc_id, doc_id AS other FROM split
     UNION SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT doc_id, size AS n_shingles, min(other) AS component_id,
-    (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, size AS n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, size
 """

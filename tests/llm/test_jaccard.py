@@ -1,8 +1,10 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from modelyard.llm import jaccard
 from modelyard.llm.components import connected_components
 from modelyard.llm.jaccard import Similarity, drop_near_duplicates, group_near_duplicates
 from modelyard.llm.reports import near_duplicate_report
@@ -62,10 +64,35 @@ def families():
 )
 def test_against_all_pairs(spark, similarity):
     rows = [*enumerate(families()), *odd_rows(prose(7, 20))]
-    groups = group_near_duplicates(documents(spark, rows), similarity)
+    groups = group_near_duplicates(documents(spark, rows), similarity, count_links=True)
     assert unordered(map(tuple, groups.collect())) == unordered(brute_force(rows, similarity))
 
 
+@pytest.mark.parametrize("similarity", [Similarity(4, 85, 8, 1_000), Similarity(2, 60, 4)])
+def test_crowds_that_are_joined_by_envoys_lose_no_link(spark, similarity):
+    rows = [*enumerate(families()), *odd_rows(prose(7, 20))]
+    groups = group_near_duplicates(documents(spark, rows), similarity).collect()
+    expected = (row[:3] for row in brute_force(rows, similarity))
+    assert unordered(map(tuple, groups)) == unordered(expected)
+
+
+def test_twice_the_crowd_is_twice_the_shuffle(spark, monkeypatch):
+    n_seats = Counter()
+
+    def counted_seats(visits, similarity, real=jaccard._seats):
+        seats = real(visits, similarity)
+        n_seats[size] += seats.count()
+        return seats
+
+    monkeypatch.setattr(jaccard, "_seats", counted_seats)
+    page = prose(3, 60).split()
+    for size in (2_000, 4_000):
+        texts = [" ".join([*page[: n % 60], f"x{n}", *page[n % 60 + 1 :]]) for n in range(size)]
+        groups = group_near_duplicates(documents(spark, texts), Similarity(2, 80, tile_sets=32))
+        assert {row["component_id"] for row in groups.collect()} == {0}
+    assert n_seats[4_000] < 2.2 * n_seats[2_000] < 3 * 4_000
+
+
 def test_the_tree_finds_exactly_the_similar_pairs():
     chance = random.Random(1)
     sets = [set(chance.sample(range(low, low + 14), chance.randint(1, 14))) for low in range(150)]
