@@ -62,6 +62,7 @@ def _rendered(turns: DataFrame, control_strings: list[str], mask_end: bool) -> D
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
+        (role == "assistant").alias("answers"),
         role.alias("role"),
         F.concat(opener, _escaped(whole_text(), control_strings), closer).alias("text"),
     )
@@ -105,9 +106,10 @@ def format_conversations(
     """One row per conversation: ``conv_id``, its ``text``, its ``ids`` and their ``loss_mask``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Rows are
-    ordered by turn, with null last, and ties by role and rendered text. Every row is a turn,
-    repeated or not. A null role or text is empty, and the rows with a null ``conv_id`` are one
-    conversation. A conversation is encoded whole, so it has to fit into a task's memory.
+    ordered by turn, with null last. Of equal turns the assistant's come last, and then role and
+    rendered text decide. Every row is a turn, repeated or not. A null role or text is empty, and
+    the rows with a null ``conv_id`` are one conversation. A conversation is encoded whole, so it
+    has to fit into a task's memory.
 
     Markers and the tokenizer's special tokens are escaped inside texts, so no text can forge a
     turn. With ``mask_end``, the marker that closes an answer is under the loss too, which teaches

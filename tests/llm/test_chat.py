@@ -1,10 +1,14 @@
 """The conversations here, and their attempts to forge turns, are made up for the tests."""
 
 import random
+from itertools import pairwise
 
+import numpy as np
+from hypothesis import given
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from modelyard.llm.chat import MARKERS, format_conversations, read_back
+from modelyard.llm.chat import MARKERS, format_conversations, loss_mask, read_back
 from modelyard.llm.subwords import BYTE_TOKENIZER, tokenizer_file
 from modelyard.session import local_frame
 from tests.llm.support import prose
@@ -71,3 +75,20 @@ def test_nulls_ties_repeats_and_an_empty_table(spark):
     assert read[None]["turns"] == [{"role": "", "text": ""}, {"role": "assistant", "text": ""}]
     assert read[None]["loss_text"] == ""
     assert read_back(format_conversations(turns_of(spark, []))).isEmpty()
+
+
+def test_a_question_comes_before_its_answer_in_the_same_turn(spark):
+    rows = [(1, 0, role, "x") for role in ("assistant", "user", "system")]
+    (read,) = records(read_back(format_conversations(turns_of(spark, rows))))
+    assert [turn["role"] for turn in read["turns"]] == ["system", "user", "assistant"]
+
+
+@given(st.sets(st.integers(1, 60)), st.lists(st.integers(0, 61), max_size=10), st.randoms())
+def test_the_mask_against_intersecting_each_token_with_each_span(cuts, ends, chance):
+    borders = [0, *sorted(cuts), 61]
+    # A character of several bytes may take several tokens, which then share its span.
+    tokens = [span for span in pairwise(borders) for _ in range(chance.randint(1, 2))]
+    spans = list(zip(sorted(ends)[::2], sorted(ends)[1::2]))
+    under_loss = {place for span in spans for place in range(*span)}
+    mask = loss_mask(np.array(tokens), np.array(spans, int).reshape(-1, 2))
+    assert mask.tolist() == [not under_loss.isdisjoint(range(*token)) for token in tokens]
