@@ -1,4 +1,5 @@
 import pytest
+from xxhash import xxh32_digest
 
 from modelyard.llm.fingerprints import SIZE, comparer, fingerprint_documents, fingerprinter, phrases
 from modelyard.session import local_frame
@@ -14,8 +15,27 @@ def likenesses(spark, pairs):
     ]
 
 
+def trie_phrases(text):
+    """The Lempel-Ziv parse as it is usually told: walk down a trie, and grow a leaf at its edge."""
+    node = root = {"phrase": b""}
+    for byte in text.encode():
+        if byte in node:
+            node = node[byte]
+        else:
+            node[byte] = {"phrase": node["phrase"] + bytes([byte])}
+            yield node[byte]["phrase"]
+            node = root
+
+
+def test_a_fingerprint_is_the_smallest_hashes_of_the_trie(spark):
+    texts = ["", "żółć 😀" * 40, prose(1, 20), prose(2, 3_000)]
+    for row in records(fingerprint_documents(documents(spark, texts))):
+        hashes = sorted(set(map(xxh32_digest, trie_phrases(texts[row["doc_id"]]))))
+        assert row["fingerprint"] == b"".join(hashes[:SIZE])
+
+
 def jaccard(a, b):
-    first, second = phrases(a.encode()), phrases(b.encode())
+    first, second = set(trie_phrases(a)), set(trie_phrases(b))
     return len(first & second) / len(first | second)
 
 

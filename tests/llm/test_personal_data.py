@@ -3,6 +3,10 @@
 import hashlib
 import random
 import re
+from collections import defaultdict
+from dataclasses import replace
+
+import pytest
 
 from modelyard.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
 from modelyard.llm.reports import personal_data_report
@@ -75,6 +79,44 @@ def test_patterns_find_identifiers_that_lead_to_further_patterns(spark):
         assert found[141]["spans"] == [] == spans(found[0], False)
 
 
+def plain_bootstrap(edges, seeds, settings):
+    """Each identifier's confidence and kind, from loops over the graph of patterns."""
+    known = seeds
+    for _ in range(settings.rounds):
+        found = dict(seeds)
+        for identifiers in edges.values():
+            for kind in FORMATS:
+                claims = (known[one] for one in identifiers & known.keys())
+                support = sum(confidence for confidence, its_kind in claims if its_kind == kind)
+                trust = support / (len(identifiers) + settings.doubt)
+                for one in identifiers if trust >= settings.threshold else ():
+                    found[one] = max(found.get(one, (0, "")), (trust * settings.decay, kind))
+        known = found
+    return known
+
+
+def test_confidences_against_plain_loops_over_the_graph(spark):
+    chance = random.Random(4)
+    words = "ask call fax host mail node ping ring see text use via".split()
+    seeds = {f"+1 202 555 01{n:02d}": (1.0, "phone") for n in range(25)}
+    seeds |= {f"192.0.2.{n}": (1.0, "ip") for n in range(25)}
+    unknown = [f"ref-{7000 + n}" for n in range(30)]
+    texts, named, edges = [], [], defaultdict(set)
+    for place, one in enumerate([*list(seeds)[:25], *unknown, *list(seeds)[25:]] * 2):
+        nearby = words[max(0, place % 80 // 7 - 2) : place % 80 // 7 + 2]
+        first, last, following = chance.choices(nearby, k=3)
+        texts.append(f"{first} {last} {one} {following}")
+        named.append(one)
+        for pattern in ((last,), (first, last), (last, "_", following)):
+            edges[pattern].add(one)
+    settings = Bootstrap(rounds=3, threshold=0.31)
+    expected = plain_bootstrap(edges, seeds, settings)
+    assert len(expected) > len(plain_bootstrap(edges, seeds, replace(settings, rounds=1))) > 50
+    for row in records(find_personal_data(documents(spark, texts), settings)):
+        found = [value for span in row["spans"] for value in (span["confidence"], span["kind"])]
+        assert found == pytest.approx(list(expected.get(named[row["doc_id"]], ())))
+
+
 def test_copies_of_one_seed_do_not_make_a_pattern(spark):
     docs = documents(spark, ["see 10.0.0.1 here"] * 50 + ["see 2024-01-02 here"])
     assert by_key(find_personal_data(docs), "doc_id")[50]["spans"] == []
