@@ -6,7 +6,7 @@ that is merely rare is about as likely under either. A text is scored by how muc
 under the toxic model, per word.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,8 +37,9 @@ PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»¿¡“”„‘’…"
 START = np.uint64(0)
 WORD_DISCOUNT = 0.9
 N_FOLDS = 4
-# A word whose likelihoods differ by less than this many nats may owe that to chance.
-CLEAR_EVIDENCE = 3.0
+# A word whose likelihoods differ by only a few nats may owe that to chance. How many it takes is
+# chosen among these, by cross-validation on the training labels.
+CLEAR_LEVELS = (1.0, 2.0, 3.0, 4.0, 5.0, 6.0)
 
 
 @dataclass(frozen=True)
@@ -139,23 +140,25 @@ class LanguageModels:
             higher[:] = (own + types[context] * lower) / total[context]
         return result
 
-    def evidence(self, texts: _Texts) -> np.ndarray:
-        """For each text: the log-likelihood ratio per word, and the part of it that is clear.
+    def evidence(self, texts: _Texts, levels: Sequence[float]) -> np.ndarray:
+        """For each text: the log-likelihood ratio per word, and its clear part above each level.
 
         The ratios of harmless words are small but many, and their noise would drown a few slurs.
         A ratio is clear where it is large at both orders, which a shared passage can't bring about.
         """
         ordinary, toxic = self.probabilities(texts.previous(), texts.words)
         ratios = np.log(toxic / ordinary)
-        clear = np.maximum(ratios.min(axis=0) - CLEAR_EVIDENCE, 0)
+        least = ratios.min(axis=0)
         n_words = np.diff(texts.starts) + 10.0  # Few words are weak evidence.
-        whole, part = (sum_runs(values, texts.starts) / n_words for values in (ratios[1], clear))
-        return np.column_stack([whole, np.sqrt(part)]) * 10
+        clear = (sum_runs(np.maximum(least - level, 0), texts.starts) for level in levels)
+        whole = sum_runs(ratios[1], texts.starts) / n_words
+        return np.column_stack([whole, *(np.sqrt(part / n_words) for part in clear)]) * 10
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     models: LanguageModels
+    clear_level: float
     coefficients: np.ndarray
     intercept: float
 
@@ -166,7 +169,7 @@ class ToxicityModel:
 
         def compute(texts: pa.Array) -> pa.Array:
             model = shared.value
-            evidence = model.models.evidence(_Texts.of(texts))
+            evidence = model.models.evidence(_Texts.of(texts), [model.clear_level])
             return pa.array(sigmoid((evidence * model.coefficients).sum(axis=1) + model.intercept))
 
         return text_function(spark, compute, "double")
@@ -228,16 +231,21 @@ def train_toxicity_model(
     texts = _Texts(pc.list_flatten(sample["words"]).to_numpy().view(np.uint64), starts_of(lengths))
     is_toxic = sample["toxic"].to_numpy() == 1
 
-    evidence = np.zeros((len(is_toxic), 2))
+    evidence = np.zeros((len(is_toxic), 1 + len(CLEAR_LEVELS)))
     for fold in range(N_FOLDS):
         unseen = np.arange(len(is_toxic)) % N_FOLDS == fold
         models = LanguageModels.fit(texts.pick(~unseen), is_toxic[~unseen])
-        evidence[unseen] = models.evidence(texts.pick(unseen))
+        evidence[unseen] = models.evidence(texts.pick(unseen), CLEAR_LEVELS)
     class_sizes = np.array([n_labelled.get(label, 0) for label in (0, 1)])
     class_shares = class_sizes / max(class_sizes.sum(), 1)
     class_weights = class_shares * len(is_toxic) / np.maximum(np.bincount(is_toxic, minlength=2), 1)
-    calibration = _calibrate(evidence, is_toxic, class_weights[is_toxic.astype(int)])
-    return ToxicityModel(LanguageModels.fit(texts, is_toxic), *calibration)
+    weights, tried = class_weights[is_toxic.astype(int)], []
+    for column, level in enumerate(CLEAR_LEVELS, 1):
+        coefficients, intercept = _calibrate(evidence[:, [0, column]], is_toxic, weights)
+        margins = evidence[:, [0, column]] @ coefficients + intercept
+        log_loss = weights @ (np.logaddexp(0, margins) - is_toxic * margins)
+        tried.append((log_loss, level, coefficients, intercept))
+    return ToxicityModel(LanguageModels.fit(texts, is_toxic), *min(tried)[1:])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
