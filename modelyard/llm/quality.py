@@ -8,6 +8,7 @@ documents on which the labellers are silent or at odds.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,8 @@ class Labeller:
     min_words: int = 1
 
 
-# Every common defect is seen by several labellers: agreement is what reveals their accuracy.
+# Every common defect is seen by several labellers: agreement is what reveals their accuracy. The
+# later ones only ever object, because most junk is free of their defect too.
 LABELLERS = (
     Labeller("symbol_bytes", 0.03, 0.10),
     Labeller("sign_bytes", 0.12, 0.22, min_words=8),
@@ -64,6 +66,16 @@ LABELLERS = (
     Labeller("recent_words", 0.25, 0.42, min_words=8),
     Labeller("recent_pairs", 0.05, 0.25, min_words=8),
     Labeller("even_lengths", 0.25, 0.42, min_words=12),
+    Labeller("repeated_2_words", 0.0, 0.80, min_words=20),
+    Labeller("repeated_4_words", 0.0, 0.70, min_words=20),
+    Labeller("repeated_8_words", 0.0, 0.65, min_words=20),
+    Labeller("repeated_16_words", 0.0, 0.60, min_words=20),
+    Labeller("numeric_words", 0.0, 0.60, min_words=20),
+    Labeller("digit_bytes", 0.0, 0.50, min_words=20),
+    Labeller("other_than_letter_bytes", 0.0, 0.60, min_words=20),
+    Labeller("words_without_vowels", 0.0, 0.50, min_words=12),
+    Labeller("consonant_bytes", 0.0, 0.78, min_words=20),
+    Labeller("consonant_run_words", 0.0, 0.50, min_words=20),
 )
 
 
@@ -79,6 +91,7 @@ _LETTER = _byte_table(range(65, 91), range(97, 123), range(192, 256))
 _LOWER = _byte_table(range(97, 123))
 _UPPER = _byte_table(range(65, 91))
 _DIGIT = _byte_table(b"0123456789")
+_CONSONANT = (_LOWER | _UPPER) - _byte_table(b"aeiouyAEIOUY")
 _MARK = _byte_table(PUNCTUATION)
 _SYMBOL = _byte_table(range(128)) - (_LOWER | _UPPER | _DIGIT | _MARK)
 
@@ -89,13 +102,22 @@ class _Traits:
     def __init__(self, texts: pa.Array):
         self.words = words = Words.of(texts)
         data, starts = raw_bytes(words.spellings)
-        letters, lower, upper, digits, marks, symbols = (
+        letters, consonants, lower, upper, digits, marks, symbols = (
             sum_runs(table[data], starts).astype(np.int64)
-            for table in (_LETTER, _LOWER, _UPPER, _DIGIT, _MARK, _SYMBOL)
+            for table in (_LETTER, _CONSONANT, _LOWER, _UPPER, _DIGIT, _MARK, _SYMBOL)
         )
+        no_letters = digits + marks + symbols
         # The dots and dashes in a number, an address or a key are no decoration.
         marks, symbols = (np.where(digits > 0, 0, count) for count in (marks, symbols))
-        self.n_bytes, self.n_symbols, self.n_others = np.diff(starts), symbols, marks + symbols
+        self.n_bytes, self.n_others = np.diff(starts), marks + symbols
+        self.byte_counts = {
+            "symbol_bytes": symbols,
+            "sign_bytes": self.n_others,
+            "digit_bytes": digits,
+            "other_than_letter_bytes": no_letters,
+            "consonant_bytes": consonants,
+        }
+        consonant_run = pc.match_substring_regex(words.spellings, "(?i)[b-df-hj-np-tv-xz]{5}")
         is_capital, is_bare_sign = (upper > 1) & (lower == 0), letters + digits == 0
         self.kinds = {
             "decorated_words": (symbols > 0) | (marks > 1),
@@ -103,6 +125,9 @@ class _Traits:
             "capital_words": is_capital,
             "other_than_plain_words": (self.n_others > 0) | is_capital,
             "other_than_short_words": (letters == 0) | (letters > 3),
+            "numeric_words": digits > letters,
+            "words_without_vowels": letters == consonants,
+            "consonant_run_words": np.asarray(consonant_run, bool),
         }
         case = np.where(is_capital, 2, upper > 0)
         length = np.searchsorted([1, 4, 9, 20], letters, side="right")
@@ -118,6 +143,7 @@ class _Traits:
             self.repeat_distance[distance:][same] = distance
             self.is_recent_pair[distance + 1 :] |= same[1:] & same[:-1]
 
+    @cached_property
     def shares(self) -> dict[str, np.ndarray]:
         words = self.words
         per_word = {name: kind[words.index] for name, kind in self.kinds.items()} | {
@@ -126,30 +152,53 @@ class _Traits:
             "recent_pairs": self.is_recent_pair,
             "even_lengths": self._repeats_length(),
         }
-        per_byte = {"symbol_bytes": self.n_symbols, "sign_bytes": self.n_others}
+        totals = {name: words.total(flag) for name, flag in per_word.items()} | self._repeats()
         n_words = np.maximum(words.lengths, 1)
         n_bytes = np.maximum(words.total(self.n_bytes[words.index]), 1)
-        return {name: words.total(flag) / n_words for name, flag in per_word.items()} | {
-            name: words.total(count[words.index]) / n_bytes for name, count in per_byte.items()
+        return {name: total / n_words for name, total in totals.items()} | {
+            name: words.total(n[words.index]) / n_bytes for name, n in self.byte_counts.items()
         }
 
+    def _repeats(self) -> dict[str, np.ndarray]:
+        """How many of a text's runs of 2, 4, 8 and 16 words have occurred anywhere before in it."""
+        words, repeats = self.words, {}
+        runs, text = words.hashes[words.index], words.text.astype(np.uint64) << np.uint64(48)
+        for half in (1, 2, 4, 8):
+            runs = mix(runs[:-half], runs[half:])
+            own = text[: len(runs)]
+            keys = np.sort((own | runs >> np.uint64(16))[own == text[2 * half - 1 :]])
+            again = keys[1:][keys[1:] == keys[:-1]] >> np.uint64(48)
+            counts = np.bincount(again.view(np.int64), minlength=len(words.lengths))
+            repeats[f"repeated_{2 * half}_words"] = counts
+        return repeats
+
     def _repeats_length(self) -> np.ndarray:
         """Whether a word is as long as the one two before it, as in lists and tables."""
         size = self.n_bytes[self.words.index]
         return (size == np.roll(size, 2)) & self.has_previous & np.roll(self.has_previous, 1)
 
-    def votes(self) -> np.ndarray:
-        """Each text's votes as one number, with a digit in base 3 for each labeller."""
-        shares, digits = self.shares(), []
+    @cached_property
+    def ballots(self) -> np.ndarray:
+        """By labeller and text, the vote."""
+        digits = []
         for labeller in LABELLERS:
-            share = shares[labeller.share]
+            share = self.shares[labeller.share]
             verdicts = [share > labeller.bad_above, share < labeller.good_below]
             vote = np.select(verdicts, [BAD, GOOD], ABSTAIN)
             digits.append(np.where(self.words.lengths < labeller.min_words, ABSTAIN, vote))
-        return np.ravel_multi_index(digits, (3,) * len(LABELLERS))
+        return np.array(digits)
+
+    def votes(self) -> np.ndarray:
+        """Each text's votes as one number, with a digit in base 3 for each labeller."""
+        return np.ravel_multi_index(self.ballots, (3,) * len(LABELLERS))
 
     def features(self) -> np.ndarray:
-        """A row for each text: the share of its words that fall into each hashed bucket."""
+        """A row for each text: the share of its words that fall into each hashed bucket.
+
+        The last buckets have the labellers' measures and the number of their objections. That
+        number carries what the corpus's own junk teaches over to junk of a kind that it doesn't
+        have.
+        """
         words = self.words
         previous_shape = np.where(self.has_previous, np.roll(self.shape, 1), np.uint64(1 << 20))
         repetition = (self.repeat_distance * 2 + self.is_recent_pair).astype(np.uint64)
@@ -160,14 +209,18 @@ class _Traits:
             repetition,
         )
         # Each family has buckets of its own, so that a frequent word never poses as a shape.
-        width = N_BUCKETS // len(families)
+        width = (N_BUCKETS - len(LABELLERS) - 1) // len(families)
         counts = []
         for family in families:
             bucket = (mix(family, np.uint64(1)) % np.uint64(width)).astype(np.int64)
             cells = np.bincount(words.text * width + bucket, minlength=len(words.lengths) * width)
             counts.append(cells.reshape(-1, width))
         # A few more words than there are: what a very short text shows is weak evidence.
-        return (np.hstack(counts) / (words.lengths[:, None] + 3)).astype(np.float32)
+        features = np.zeros((len(words.lengths), N_BUCKETS), np.float32)
+        features[:, : width * len(families)] = np.hstack(counts) / (words.lengths[:, None] + 3)
+        measures = [*self.shares.values(), (self.ballots == BAD).sum(axis=0)]
+        features[:, -len(measures) :] = np.column_stack(measures)
+        return features
 
 
 @dataclass(frozen=True)

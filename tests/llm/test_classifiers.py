@@ -3,6 +3,11 @@
 The junk and the rude word in these tests are made up.
 """
 
+import math
+import random
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -20,9 +25,9 @@ def labels_of(spark, pairs):
 
 
 def test_expectation_maximisation_recovers_the_accuracies_of_labellers():
-    random, n_labellers = np.random.default_rng(0), len(quality.LABELLERS)
-    accuracies, is_good = np.linspace(0.7, 0.97, n_labellers), random.random(50_000) < 0.8
-    says_good = (random.random((n_labellers, 50_000)) < accuracies[:, None]) == is_good
+    chance, n_labellers = np.random.default_rng(0), len(quality.LABELLERS)
+    accuracies, is_good = np.linspace(0.7, 0.97, n_labellers), chance.random(50_000) < 0.8
+    says_good = (chance.random((n_labellers, 50_000)) < accuracies[:, None]) == is_good
     votes = np.where(says_good, quality.GOOD, quality.BAD)
     patterns = np.ravel_multi_index(votes, (3,) * n_labellers)
     model = quality.fit_label_model(*np.unique(patterns, return_counts=True))
@@ -30,6 +35,96 @@ def test_expectation_maximisation_recovers_the_accuracies_of_labellers():
     assert np.mean((model.posterior(patterns) > 0.5) == is_good) > 0.99
 
 
+def plain_junk():
+    chance = random.Random(0)
+    consonants = ("".join(chance.choices("bcdfghjklmnpqrstvwxz", k=n % 7 + 3)) for n in range(200))
+    return [
+        "we sell fine hats\n" * 200,
+        "The quick brown fox jumps over the lazy dog near our house.\n" * 200,
+        " ".join(consonants),
+        " ".join(str(chance.randrange(10 ** chance.randint(1, 7))) for _ in range(200)),
+    ]
+
+
+def plain_shares(text):
+    """What each labeller measures in an ASCII text, word by word."""
+    words, totals = text.split(), Counter()
+    for place, word in enumerate(words):
+        letters, digits = sum(map(str.isalpha, word)), sum(map(str.isdigit, word))
+        marks = 0 if digits else sum(c in quality.PUNCTUATION.decode() for c in word)
+        symbols = 0 if digits else len(word) - letters - marks
+        sounds = "".join("c" if c.isalpha() and c not in "aeiouy" else " " for c in word.lower())
+        is_capital = letters > 1 and word.isupper()
+        recent = [back for back in range(max(place - 8, 0), place) if words[back] == word]
+        totals.update(
+            symbol_bytes=symbols,
+            sign_bytes=marks + symbols,
+            digit_bytes=digits,
+            other_than_letter_bytes=len(word) - letters,
+            consonant_bytes=sounds.count("c"),
+            decorated_words=symbols > 0 or marks > 1,
+            bare_signs=not letters + digits,
+            capital_words=is_capital,
+            other_than_plain_words=marks + symbols > 0 or is_capital,
+            other_than_short_words=not 1 <= letters <= 3,
+            numeric_words=digits > letters,
+            words_without_vowels=sounds.count("c") == letters,
+            consonant_run_words="ccccc" in sounds,
+            stuttered_words=place - 1 in recent,
+            recent_words=bool(recent),
+            recent_pairs=any(back and words[back - 1] == words[place - 1] for back in recent),
+            even_lengths=place > 1 and len(words[place - 2]) == len(word),
+        )
+    for n in (2, 4, 8, 16):
+        runs = [tuple(words[start : start + n]) for start in range(len(words) - n + 1)]
+        totals[f"repeated_{n}_words"] = len(runs) - len(set(runs))
+    n_bytes = sum(map(len, words))
+    return {name: n / (n_bytes if "bytes" in name else len(words)) for name, n in totals.items()}
+
+
+def test_votes_against_plain_loops(small):
+    texts = query(small, "SELECT text FROM documents")["text"].to_pylist()
+    texts = [text for text in texts if text.isascii() and text.strip()] + plain_junk()
+    for text, pattern in zip(texts, quality._Traits(pa.array(texts)).votes(), strict=True):
+        shares, expected = plain_shares(text), 0
+        for labeller in quality.LABELLERS:
+            vote, share = quality.ABSTAIN, shares[labeller.share]
+            if len(text.split()) >= labeller.min_words:
+                vote += (share < labeller.good_below) - (share > labeller.bad_above)
+            expected = 3 * expected + vote
+        assert pattern == expected
+
+
+def test_expectation_maximisation_against_plain_loops():
+    chance, labellers = random.Random(1), range(len(quality.LABELLERS))
+    ballots = [chance.choices(range(3), [n % 4, 6, 14], k=len(labellers)) for n in range(60)]
+    prior = [[0.45, 0.2, 0.35], [0.02, 0.2, 0.78]]
+    good = [float(votes.count(quality.BAD) < 2) for votes in ballots]
+
+    def rate(is_good, labeller, vote):
+        own = [p if is_good else 1 - p for p in good]
+        cast = sum(p for p, votes in zip(own, ballots) if votes[labeller] == vote)
+        return (cast / 60 + 0.005 * prior[is_good][vote]) / (sum(own) / 60 + 0.005)
+
+    def posterior(votes):
+        cast = ((at, vote) for at, vote in enumerate(votes) if vote != quality.ABSTAIN)
+        odds = (sum(good) / 60 + 0.005) / (1 - sum(good) / 60 + 0.005)
+        odds *= math.prod(rate(1, *one) / rate(0, *one) for one in cast)
+        return odds / (1 + odds)
+
+    for _ in range(4):
+        good = list(map(posterior, ballots))
+    patterns = np.array([int("".join(map(str, votes)), 3) for votes in ballots])
+    model = quality.fit_label_model(patterns, np.ones(60), n_steps=4)
+    assert model.posterior(patterns) == pytest.approx(good)
+
+
+def test_kinds_of_junk_that_the_corpus_lacks_are_rejected(spark, medium):
+    model = quality.train_quality_model(spark.read.parquet(f"{medium}/documents.parquet"))
+    scores = records(quality.score_quality(documents(spark, plain_junk()), model))
+    assert max(row["score"] for row in scores) < 0.1
+
+
 def test_quality_agrees_with_the_labels(spark, medium):
     report = by_key(quality_report(spark, medium), "doc_id")
     for label, least in ((0, 0.95), (1, 0.99)):
@@ -70,6 +165,30 @@ def test_both_language_models_are_distributions():
         assert totals == pytest.approx(np.ones((2, 2)))
 
 
+def test_kneser_ney_probabilities_against_counting_by_hand():
+    corpus = [prose(seed, 25, 12 + seed) for seed in range(14)]
+    models = toxicity.LanguageModels.fit(toxicity._Texts.of(pa.array(corpus)), np.arange(14) >= 9)
+    classes = [
+        Counter(pair for text in texts for pair in set(pairwise([None, *text.split()])))
+        for texts in (corpus[:9], corpus[9:])
+    ]
+    shared = Counter(word for pairs in classes for word in {word for _, word in pairs})
+
+    def probability(pairs, previous, word):
+        endings = Counter(last for _, last in pairs)
+        base = (shared[word] + 1) / (shared.total() + len(shared) + 1)
+        lower = (max(endings[word] - 0.9, 0) + 0.9 * len(endings) * base) / endings.total()
+        after = [n for (first, _), n in pairs.items() if first == previous]
+        own = max(pairs[previous, word] - 1, 0)
+        return (own + len(after) * lower) / sum(after) if after else lower
+
+    text = prose(99, 200, 40)
+    hashed = toxicity._Texts.of(pa.array([text]))
+    for pairs, (_, found) in zip(classes, models.probabilities(hashed.previous(), hashed.words)):
+        steps = pairwise([None, *text.split()])
+        assert found == pytest.approx([probability(pairs, *step) for step in steps])
+
+
 def test_toxicity_on_held_out_labels(spark):
     data_dir = sample_data("sf0.1")
     report = by_key(toxicity_report(spark, data_dir).where("held_out"), "doc_id")

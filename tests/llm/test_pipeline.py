@@ -1,5 +1,7 @@
 """The planted junk, leak and address here are made up for the tests."""
 
+from collections import Counter
+
 import corpus_pipeline
 from modelyard.session import checkpointed
 from tests.llm.support import CLASHING, documents, odd_rows, query
@@ -24,9 +26,11 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, small):
         1004: "You can write to me at someone@example.com if it is not too late for that.",
     }
     docs = documents(spark, [*enumerate(texts), *planted.items(), *odd_rows(clean[:40])])
-    left = {}
+    left, odd = {}, {}
     for name, result in through_stages(spark, docs, small):
         left[name] = by_key(result.where("doc_id >= 1000"), "doc_id")
+        ids = result.where("doc_id IS NULL OR doc_id IN (-1, -2, -3, -5)").select("doc_id")
+        odd[name] = Counter(row["doc_id"] for row in ids.collect())
         assert name == "packing" or result.columns == ["doc_id", "text", *CLASHING]
     assert [sorted(rows) for rows in left.values()] == [
         [1000, 1001, 1003, 1004],
@@ -35,6 +39,8 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, small):
         [1000, 1004],
         [1000, 1004],
     ]
+    # Texts without words go first, then all but one of the three rows that have the same text.
+    assert list(odd.values()) == [{-5: 3, None: 1}, *[{-5: 2}] * 4]
     assert left["personal_data"][1000]["text"] == planted[1000]
     assert "at <EMAIL> if" in left["personal_data"][1004]["text"]
 
