@@ -14,7 +14,7 @@ Shards are formed by content, so that no text has to be searched in all of them:
 Words are compared in full, so hashes decide only where the work is done.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,21 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelyard.llm.batches import (
-    Words,
-    hash_strings,
-    mix,
-    release_memory,
-    sliced,
-    starts_of,
-    supply_library,
-)
-from modelyard.llm.corpus import attach, for_join, row_key, whole_row, with_text, written
+from modelyard.llm.batches import Words, mix, release_memory, sliced, starts_of, supply_library
+from modelyard.llm.corpus import attach, row_key, whole_row, with_text, written
 from modelyard.llm.fm_index import FmIndex
 from modelyard.llm.runs import in_whole_groups, places_in, runs_of
-from modelyard.operators.rows import look_up
+from modelyard.operators.rows import for_join, look_up
 
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -61,7 +53,7 @@ class Repeats:
         return -(-self.window_words // 3)
 
 
-def _sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
+def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """``combine`` over every ``width`` consecutive values, in steps that double the reach."""
     reach = 1
     while reach < width:
@@ -83,7 +75,7 @@ class _Passages:
     @classmethod
     def of(cls, words: Words, repeats: Repeats) -> "_Passages":
         size = repeats.window_words
-        grams = _sliding(hash_strings(words.spellings)[words.index], repeats.anchor_words, mix)
+        grams = _sliding(words.hashes[words.index], repeats.anchor_words, mix)
         # With its place in the low half, the minimum also tells which occurrence is the anchor.
         tagged = (grams << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
         anchored_at = _sliding(tagged, size - repeats.anchor_words + 1, np.minimum)
@@ -173,35 +165,40 @@ def _in_corpus_order(shard: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _search_shard(shard: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
-    """The repeated ranges of words, and with a ``text`` the salted windows that are still open."""
+    """The repeated ranges of words, and with a ``text`` the salted windows that are still open.
+
+    Each distinct passage is indexed once. It is searched as it stands the first time, and once more
+    for all its later copies, which have the whole of it before them.
+    """
     shard = _in_corpus_order(shard)
-    words = Words.of(shard["text"])
-    place = np.arange(len(words.index))
+    distinct = shard["text"].dictionary_encode()
+    words, passage = Words.of(distinct.dictionary), distinct.indices.to_numpy()
+    is_copy = np.diff(np.maximum.accumulate(passage), prepend=-1) == 0
+    copied = np.unique(passage[is_copy])
+    search = np.where(is_copy, len(words.lengths) + np.searchsorted(copied, passage), passage)
+    lengths = np.concatenate([words.lengths, words.lengths[copied]])
+    starts, again = starts_of(lengths), places_in(words.starts[copied], words.lengths[copied])
+    streamed = Words(words.spellings, np.concatenate([words.index, words.index[again]]), starts)
+    before = np.concatenate([np.arange(len(words.index)), again + 1])
     index = FmIndex(words.index, words.starts, len(words.spellings))
-    is_repeat = index.matching_statistics(words.index, words.starts, before=place) >= size
+    is_repeat = index.matching_statistics(streamed.index, starts, before) >= size
+
+    n_windows = lengths[search] - size + 1
+    windows, row = places_in(starts[search], n_windows), np.repeat(np.arange(len(shard)), n_windows)
+    start = places_in(shard["start"].to_numpy(), n_windows).astype(np.int32)
 
     def rows(first: np.ndarray, last: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
-        passage = words.text[first]
-        shift = shard["start"].to_numpy()[passage] - words.starts[passage]
-        return pa.record_batch(
-            {
-                "row_key": shard["row_key"].take(passage),
-                "start": (first + shift).astype(np.int32),
-                "salt_bits": shard["salt_bits"].take(passage),
-                "text": texts,
-                "end": (last + shift + size).astype(np.int32),
-            }
-        )
-
-    repeated = np.flatnonzero(is_repeat)
-    bounds = runs_of(repeated - np.arange(len(repeated)), words.text[repeated])
+        keys, salt_bits = (shard[name].take(row[first]) for name in ("row_key", "salt_bits"))
+        columns = [keys, start[first], salt_bits, texts, start[last] + size]
+        return pa.record_batch(columns, ["row_key", "start", "salt_bits", "text", "end"])
+
+    repeated = np.flatnonzero(is_repeat[windows])
+    bounds = runs_of(repeated - np.arange(len(repeated)), row[repeated])
     no_texts = pa.nulls(len(bounds) - 1, pa.string())
     yield rows(repeated[bounds[:-1]], repeated[bounds[1:] - 1], no_texts)
 
-    salted = np.flatnonzero(shard["salt_bits"].to_numpy())
-    windows = places_in(words.starts[salted], words.lengths[salted] - size + 1)
-    still_open = windows[~is_repeat[windows]]
-    yield rows(still_open, still_open, _joined(words, still_open, np.full(len(still_open), size)))
+    unsure = np.flatnonzero(~is_repeat[windows] & (shard["salt_bits"].to_numpy() > 0)[row])
+    yield rows(unsure, unsure, _joined(streamed, windows[unsure], np.full(len(unsure), size)))
 
 
 def _search(passages: DataFrame, content: Column, size: int) -> DataFrame:

@@ -84,7 +84,8 @@ def test_odd_vectors(spark):
     left_out = [None, [], [1.0, None], [NAN, 0.0], [INF, 0.0], [0.0, -INF], [1.0], [1.0] * 4]
     table = embeddings(spark, [*enumerate(left_out), *reversed(kept)])
     codes, errors, _ = brute_force([vector for _, vector in kept], quantiser)
-    expected = zip([vec_id for vec_id, _ in kept], codes, (e if e < 2**63 else None for e in errors))
+    errors = [error if error < 2**63 else None for error in errors]
+    expected = zip([vec_id for vec_id, _ in kept], codes, errors)
     found = compress_vectors(table, quantiser).codes.collect()
     assert unordered(map(tuple, found)) == unordered(expected)
     assert compress_vectors(table.limit(0)).codes.isEmpty()
