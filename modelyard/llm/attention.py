@@ -8,11 +8,13 @@ wherever the text has that many.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from modelyard.llm.batches import starts_of
+from modelyard.llm.runs import places_in
 
 Weights = dict[str, np.ndarray]
 
@@ -58,13 +60,14 @@ class Blocks:
         """Lay out non-empty sequences, given the embedding row and the class of each id."""
         lengths = np.diff(starts)
         first_block = starts_of(-(-lengths // stride))
-        place = np.arange(len(rows)) + np.repeat(first_block[:-1] * stride - starts[:-1], lengths)
         n_blocks = first_block[-1]
-        inputs = np.full((n_blocks + 1) * stride + 1, START_ROW, np.int32)
-        inputs[place + stride + 1] = rows
+        is_real = np.ones(n_blocks * stride, bool)
+        is_real[places_in(first_block[:-1] * stride + lengths, -lengths % stride)] = False
+        inputs = np.full((n_blocks + 1) * stride + 1, START_ROW)
+        inputs[stride + 1 :][is_real] = rows
         inputs[(first_block[:-1] + 1) * stride] = START_ROW
-        targets, is_real = np.zeros(n_blocks * stride, np.int32), np.zeros(n_blocks * stride, bool)
-        targets[place], is_real[place] = classes, True
+        targets = np.zeros(n_blocks * stride, classes.dtype)
+        targets[is_real] = classes
         opens_text = np.zeros(n_blocks, bool)
         opens_text[first_block[:-1]] = True
         by_block = (values.reshape(-1, stride) for values in (inputs[:-1], targets, is_real))
@@ -87,47 +90,70 @@ def _normalised(matrix: np.ndarray) -> np.ndarray:
     return matrix
 
 
+@cache
+def _cell_numbers(n_rows: int, width: int) -> np.ndarray:
+    return np.arange(n_rows * width).reshape(n_rows, width)
+
+
+def _sums_by_row(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """``values`` added up under their ``rows``. As complex numbers, they go two at a time."""
+    pairs = values if values.shape[1] % 2 else values.view(np.result_type(values, np.complex64))
+    sums = np.zeros((n_rows, pairs.shape[1]), pairs.dtype)
+    np.add.at(sums.ravel(), _cell_numbers(*sums.shape).take(rows, axis=0).ravel(), pairs.ravel())
+    return sums.view(values.dtype)
+
+
 def _exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
 
 
-class Pass:
-    """One forward pass over a batch of blocks, and on request the backward one.
+class Network:
+    """Some weights, with all that depends on one id alone worked out once for each embedding row.
 
     Keys and values are the embeddings themselves: their usual matrices would only multiply
     ``query`` and ``attended``, which are learnt anyway.
     """
 
-    def __init__(self, weights: Weights, blocks: Blocks):
+    def __init__(self, weights: Weights):
+        self.weights, stride = weights, len(weights["position"])
+        self.queries = weights["embedding"] @ weights["query"]
+        self.logits = weights["embedding"] @ weights["direct"] + weights["bias"]
+        self.causal_prior = np.tril(_exp(weights["position"].copy()), stride)
+
+
+class Pass:
+    """One forward pass over a batch of blocks, and on request the backward one."""
+
+    def __init__(self, network: Network, blocks: Blocks):
+        weights = network.weights
         self.weights, self.blocks = weights, blocks
-        (n_blocks, stride), width = blocks.targets.shape, weights["query"].shape[0]
+        stride, width, rows = blocks.targets.shape[1], len(weights["query"]), blocks.inputs[1:]
         embedded = weights["embedding"].take(blocks.inputs.ravel(), axis=0)
         self.current = embedded[stride:]
         self.keys_across = sliding_window_view(embedded, 2 * stride, axis=0)[::stride]
         self.keys = self.keys_across.transpose(0, 2, 1)
-        self.queries = (self.current @ weights["query"]).reshape(n_blocks, stride, width)
+        self.queries = network.queries.take(rows, axis=0)
 
-        causal = np.tri(stride, 2 * stride, stride, dtype=embedded.dtype)
         attention = _exp(self.queries @ self.keys_across)
-        attention *= causal * _exp(weights["position"].copy())
+        attention *= network.causal_prior
         attention[blocks.opens_text, :, :stride] = 0
         self.attention = _normalised(attention.reshape(-1, 2 * stride)).reshape(attention.shape)
         self.context = (self.attention @ self.keys).reshape(-1, width)
 
-        logits = self.current @ weights["direct"]
-        logits += self.context @ weights["attended"]
-        logits += weights["bias"]
-        self.probabilities = _normalised(_exp(logits))
-        self.right = np.arange(blocks.targets.size) * len(weights["bias"]) + blocks.targets.ravel()
+        logits = self.context @ weights["attended"]
+        logits += network.logits.take(rows.ravel(), axis=0)
+        self.odds = _exp(logits)
+        self.right = np.arange(0, logits.size, logits.shape[1]) + blocks.targets.ravel()
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of the probability of each real position's class."""
-        return np.log(self.probabilities.ravel()[self.right[self.blocks.is_real.ravel()]])
+        probabilities = self.odds.take(self.right) / _row_sums(self.odds)
+        return np.log(probabilities[self.blocks.is_real.ravel()])
 
     def gradients(self) -> Weights:
-        """The gradient of the summed cross-entropy. It uses up ``probabilities``."""
+        """The gradient of the summed cross-entropy. It uses up ``odds``."""
         weights, (n_blocks, stride, width) = self.weights, self.queries.shape
-        d_logits = self.probabilities
+        d_logits = _normalised(self.odds)
         d_logits.ravel()[self.right] -= 1
         d_logits[~self.blocks.is_real.ravel()] = 0
 
@@ -145,12 +171,10 @@ class Pass:
         d_embedded[:-1] = d_keys[:, :stride]
         d_embedded[1:] += d_keys[:, stride:]
         d_embedded = d_embedded.reshape(-1, width)
-        d_embedded[stride:] += d_logits @ weights["direct"].T + d_queries @ weights["query"].T
-        d_embedding = np.zeros_like(weights["embedding"])
-        cells = self.blocks.inputs.reshape(-1, 1) * width + np.arange(width)
-        np.add.at(d_embedding.ravel(), cells.ravel(), d_embedded.ravel())
+        d_embedded[stride:] += d_logits @ weights["direct"].T
+        d_embedded[stride:] += d_queries @ weights["query"].T
         return {
-            "embedding": d_embedding,
+            "embedding": _sums_by_row(d_embedded, self.blocks.inputs, len(weights["embedding"])),
             "query": self.current.T @ d_queries,
             "position": d_scores.sum(axis=0),
             "direct": self.current.T @ d_logits,

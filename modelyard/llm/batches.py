@@ -24,6 +24,8 @@ SLICE_ROWS = 2048
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 << 20
 
+_FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
+
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -138,6 +140,20 @@ def mix(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, without a call per string for those of up to 16 bytes."""
+    content, starts = raw_bytes(words)
+    padded, lengths = np.append(content, np.zeros(16, np.uint8)), np.diff(starts)
+    eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    hashes = lengths.astype(np.uint64) + np.uint64(1)
+    for offset in (0, 8):
+        own = _FIRST_BYTES.take(lengths - offset, mode="clip")
+        hashes = mix(mix(hashes, eight_bytes[starts[:-1] + offset] & own), np.uint64(0))
+    longer = np.flatnonzero(lengths > 16)
+    hashes[longer] = hash_strings(words.take(longer))
+    return hashes
+
+
 def find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The value of each wanted key in a table sorted by key, or zero if it is not there."""
     if not len(keys):
@@ -178,7 +194,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """One for each of ``spellings``."""
-        return hash_strings(self.spellings)
+        return hash_words(self.spellings)
 
     @cached_property
     def text(self) -> np.ndarray:

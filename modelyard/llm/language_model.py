@@ -6,10 +6,12 @@ about equal mass (Mikolov and others, 2011). The network predicts the next id's
 corpus counts give the id's share of its class. The product is a proper distribution over ids.
 
 The texts are encoded once, into a table in the shared folder. Training reads each of them once, in
-stages of growing size. In a stage, each task goes on from the current weights with its own texts,
-and Spark averages the results. A lost task is simply rerun.
+rounds. A round's texts are dealt by hash into shards of a fixed size, each shard goes on from the
+current weights in the order of its hashes, and Spark averages the results as whole numbers. So the
+model follows from the data alone, whatever the partitions and however often a task is rerun.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,17 +20,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm.attention import START_ROW, Adam, Blocks, Pass, Shape, Weights
+from modelyard.llm.attention import START_ROW, Adam, Blocks, Network, Pass, Shape, Weights
 from modelyard.llm.batches import map_texts, raw_bytes, sliced, sum_runs, text_function
 from modelyard.llm.corpus import row_key, written
 from modelyard.llm.subwords import WORD_TOKENIZER, Encoder, tokenizer_file
-from modelyard.llm.word_counts import lower_case_words
-
-# Where each stage ends, in 64ths of the documents, and its learning rate. The early stages bring
-# all tasks close to one solution, without which their weights could not be averaged.
-STAGES = ((2, 0.05), (12, 0.03), (64, 0.015))
-N_SHARES = 64
-BATCH_BLOCKS = 512
+from modelyard.llm.word_counts import Unigram, lower_case_words
+
+# The texts fall into this many shares, and a round takes one or, in a small corpus, several.
+N_SHARES = 8
+SHARD_IDS = 1 << 21
+FIRST_RATE, LAST_RATE = 0.05, 0.015
+WEIGHT_UNITS = 2**24
+# The first round takes many small steps, and the others fewer and steadier ones.
+FIRST_STEP_BLOCKS, STEP_BLOCKS = 512, 2048
+SCORED_BLOCKS = 1024
 UNSEEN_COUNT = 0.1
 
 
@@ -58,15 +63,15 @@ class Vocabulary:
             ends.append(taken)
         classes = np.searchsorted(ends, rank, side="right")
         log_shares = np.log(smoothed / np.bincount(classes, smoothed)[classes])
-        return cls(rows.astype(np.int32), classes.astype(np.int32), log_shares)
+        return cls(rows, classes.astype(np.int32), log_shares)
 
     def blocks(self, ids: np.ndarray, starts: np.ndarray, stride: int) -> Blocks:
-        return Blocks.of(self.rows[ids], self.classes[ids], starts, stride)
+        return Blocks.of(self.rows.take(ids), self.classes.take(ids), starts, stride)
 
 
 @dataclass(frozen=True)
 class EncodedTexts:
-    """``table`` has ``row_key``, ``doc_id`` and each text's packed ``ids``, the end included."""
+    """``table`` has each text's ``row_key``, ``doc_id``, ``share``, and packed ``ids`` and end."""
 
     table: DataFrame
     n_ids: int
@@ -85,20 +90,30 @@ def _unpacked(packed: pa.Array, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
     return content.view(_id_type(n_ids)), starts // _id_type(n_ids).itemsize
 
 
-def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> EncodedTexts:
-    """Encode every text once, for training and scoring alike. A null text is just an end."""
+def encode_texts(
+    docs: DataFrame, tokenizer: str | None = None, baseline: Unigram | None = None
+) -> EncodedTexts:
+    """Encode every text once, for training and scoring alike. A null text is just an end.
+
+    With a ``baseline``, the table also gets its columns, from the same split into words.
+    """
+    scan, its_columns = (baseline.scan, [Unigram.COLUMNS]) if baseline else (lambda words: [], [])
     local = Encoder(tokenizer_file(tokenizer, WORD_TOKENIZER))
     encoder, end_id = local.broadcast(docs.sparkSession), local.tokenizer.get_vocab_size()
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        ids, starts = encoder.value.encode_words(lower_case_words(texts))
+        words = lower_case_words(texts)
+        ids, starts = encoder.value.encode_words(words)
         ids = np.insert(ids.astype(_id_type(end_id + 1)), starts[1:], end_id)
         offsets = ((starts + np.arange(len(starts))) * ids.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
-        return [pa.Array.from_buffers(pa.binary(), len(texts), buffers)]
+        return [pa.Array.from_buffers(pa.binary(), len(texts), buffers), *scan(words)]
 
-    encoded = map_texts(docs.select(row_key(), "doc_id", "text"), encode, "ids binary")
-    return EncodedTexts(written(encoded), end_id + 1)
+    texts = docs.select(row_key(), "doc_id", "text")
+    columns = ", ".join(["ids binary", *its_columns])
+    share = F.pmod(F.hash("row_key"), F.lit(N_SHARES))
+    encoded = map_texts(texts, encode, columns).withColumn("share", share)
+    return EncodedTexts(written(encoded, partition_by="share"), end_id + 1)
 
 
 @dataclass(frozen=True)
@@ -114,9 +129,10 @@ class LanguageModel:
     def log_probabilities(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The natural logarithm of each id's probability, given those before it in its sequence."""
         blocks = self.vocabulary.blocks(ids, starts, self.shape.stride)
-        passes = (Pass(self.weights, batch) for batch in blocks.batches(BATCH_BLOCKS))
+        network = Network(self.weights)
+        passes = (Pass(network, batch) for batch in blocks.batches(SCORED_BLOCKS))
         of_class = np.concatenate([one.log_probabilities() for one in passes])
-        return of_class + self.vocabulary.log_shares[ids]
+        return of_class + self.vocabulary.log_shares.take(ids)
 
 
 def _count_ids(texts: EncodedTexts) -> np.ndarray:
@@ -134,24 +150,26 @@ def _count_ids(texts: EncodedTexts) -> np.ndarray:
     return np.bincount(ids.to_numpy(), totals.to_numpy(), n_ids)
 
 
-def _train_stage(texts: EncodedTexts, model: LanguageModel, rate: float) -> Weights:
-    """The weights that the tasks reach on ``texts``, averaged by the number of ids they read."""
+def _train_round(
+    shards: DataFrame, n_shards: int, model: LanguageModel, rate: float, step_blocks: int
+) -> Weights:
+    """The mean of the weights that the shards reach, each from those of ``model``."""
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        optimiser, n_ids = Adam(model.weights, rate), 0
-        for batch in sliced(batches, "ids"):
-            ids, starts = _unpacked(batch.column("ids"), model.n_ids)
+    def train(shard: pa.Table) -> pa.Table:
+        optimiser = Adam(model.weights, rate)
+        for batch in sliced(shard.sort_by("order").combine_chunks().to_batches(), "ids"):
+            ids, starts = _unpacked(batch["ids"], model.n_ids)
             blocks = model.vocabulary.blocks(ids, starts, model.shape.stride)
-            for some in blocks.batches(BATCH_BLOCKS):
-                optimiser.step(Pass(optimiser.weights, some).gradients())
-            n_ids += len(ids)
-        if n_ids:
-            flat = np.concatenate([values.ravel() for values in optimiser.weights.values()])
-            place, weight = np.arange(len(flat)), np.full(len(flat), float(n_ids))
-            yield pa.record_batch({"place": place, "value": flat, "weight": weight})
-
-    reached = texts.table.select("ids").mapInArrow(train, "place long, value float, weight double")
-    mean = (F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("mean")
+            for some in blocks.batches(step_blocks):
+                optimiser.step(Pass(Network(optimiser.weights), some).gradients())
+        flat = np.concatenate([values.ravel() for values in optimiser.weights.values()])
+        units = np.rint(flat * WEIGHT_UNITS).astype(np.int64)
+        return pa.table({"place": np.arange(len(flat)), "units": units})
+
+    n_tasks = min(n_shards, 2 * shards.sparkSession.sparkContext.defaultParallelism)
+    dealt = shards.select("shard", "order", "ids").repartitionById(n_tasks, "shard")
+    reached = dealt.groupBy("shard").applyInArrow(train, "place long, units long")
+    mean = (F.sum("units") / F.count("*") / WEIGHT_UNITS).alias("mean")
     flat = reached.groupBy("place").agg(mean).toArrow().sort_by("place")["mean"].to_numpy()
     if not len(flat):
         return model.weights
@@ -173,19 +191,24 @@ def train_language_model(
     class_counts = np.bincount(vocabulary.classes, id_counts + UNSEEN_COUNT)
     weights["bias"] += np.log(class_counts / class_counts.sum())
 
-    share, first = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(N_SHARES)), 0
-    for end, rate in STAGES:
+    n_needed = max(1, math.ceil(id_counts.sum() / SHARD_IDS))
+    n_rounds = min(N_SHARES, 1 << (n_needed - 1).bit_length())
+    n_shards, order = math.ceil(n_needed / n_rounds), F.xxhash64("row_key", F.lit(seed))
+    shard = F.pmod(order, F.lit(n_shards)).cast("int")
+    table = texts.table.withColumns({"order": order, "shard": shard})
+    rounds = [table.where(F.col("share") % n_rounds == number) for number in range(n_rounds)]
+    if n_shards > 1:
+        # One shard goes ahead alone. Weights that had parted at random could not be averaged.
+        rounds[:1] = rounds[0].where("shard = 0"), rounds[0].where("shard > 0")
+    step_blocks = FIRST_STEP_BLOCKS
+    for shards, rate in zip(rounds, np.geomspace(FIRST_RATE, LAST_RATE, len(rounds)).tolist()):
         model = LanguageModel(vocabulary, shape, weights)
-        weights, first = _train_stage(texts.where(share.between(first, end - 1)), model, rate), end
+        weights, step_blocks = _train_round(shards, n_shards, model, rate, step_blocks), STEP_BLOCKS
     return LanguageModel(vocabulary, shape, weights)
 
 
-def score_documents(texts: EncodedTexts, model: LanguageModel) -> DataFrame:
-    """For each text: ``row_key``, ``doc_id`` and the ``log10_probability`` of all its ids.
-
-    That of an empty text is the probability of its end. ``texts`` must come from the tokenizer
-    that the model was trained with.
-    """
+def log10_probability(texts: EncodedTexts, model: LanguageModel) -> Column:
+    """That of all the ids of a row of ``texts``, which must come from the model's tokenizer."""
     if texts.n_ids != model.n_ids:
         raise ValueError(f"The texts have {texts.n_ids} ids, but the model knows {model.n_ids}.")
 
@@ -193,5 +216,13 @@ def score_documents(texts: EncodedTexts, model: LanguageModel) -> DataFrame:
         ids, starts = _unpacked(packed, model.n_ids)
         return pa.array(sum_runs(model.log_probabilities(ids, starts), starts) / np.log(10))
 
-    score = text_function(texts.table.sparkSession, compute, "double")
-    return texts.table.select("row_key", "doc_id", score("ids").alias("log10_probability"))
+    return text_function(texts.table.sparkSession, compute, "double")("ids")
+
+
+def score_documents(texts: EncodedTexts, model: LanguageModel) -> DataFrame:
+    """For each text: ``row_key``, ``doc_id`` and the ``log10_probability`` of all its ids.
+
+    That of an empty text is the probability of its end.
+    """
+    score = log10_probability(texts, model).alias("log10_probability")
+    return texts.table.select("row_key", "doc_id", score)

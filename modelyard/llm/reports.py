@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from modelyard.llm.corpus import in_fold, read_corpus_table, written
 from modelyard.llm.decontamination import find_contamination
 from modelyard.llm.jaccard import Similarity, group_near_duplicates
-from modelyard.llm.language_model import encode_texts, score_documents, train_language_model
+from modelyard.llm.language_model import encode_texts, log10_probability, train_language_model
 from modelyard.llm.licenses import scan_licenses
 from modelyard.llm.packing import cut_pieces, place_pieces
 from modelyard.llm.personal_data import KINDS, find_personal_data
@@ -19,7 +19,7 @@ from modelyard.llm.quality import score_quality, train_quality_model
 from modelyard.llm.substrings import Repeats, find_repeated_passages
 from modelyard.llm.toxicity import score_toxicity, train_toxicity_model
 from modelyard.llm.vector_codes import compress_vectors
-from modelyard.llm.word_counts import count_words, score_unigram
+from modelyard.llm.word_counts import Unigram, count_words
 from modelyard.operators.rows import look_up
 
 
@@ -74,10 +74,11 @@ def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Both learn from six sevenths of the documents, and ``held_out`` marks the others.
     """
     docs, held_out = _documents(spark, data_dir), in_fold(7, 2)
-    counts, texts = count_words(docs.where(~held_out)), encode_texts(docs)
-    scores = score_documents(texts, train_language_model(texts.where(~held_out)))
-    scores = scores.groupBy("row_key").agg(F.max("log10_probability").alias("score"))
-    return score_unigram(docs, counts).join(scores, "row_key").select(
+    counts = count_words(docs.where(~held_out))
+    baseline = Unigram(counts)
+    texts = encode_texts(docs, baseline=baseline)
+    score = log10_probability(texts, train_language_model(texts.where(~held_out)))
+    return baseline.scores(texts.table, score.alias("score")).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -3,7 +3,8 @@
 import os
 from collections.abc import Callable
 from functools import cached_property
-from itertools import batched
+from itertools import batched, chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -12,16 +13,16 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from modelyard.llm.batches import Words, as_bytes, raw_bytes, starts_of, supply_library
+from modelyard.llm.batches import Words, as_bytes, hash_words, raw_bytes, starts_of, supply_library
+from modelyard.llm.runs import places_in
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 250_000
-REMEMBERED_WORD_BYTES = 48
+REMEMBERED_WORDS = 1 << 21
+REMEMBERED_IDS = 8
 WORDS_AT_ONCE = 256
 # A rare word of one id. Words that have it themselves are encoded one by one.
 DIVIDER = "^"
@@ -50,40 +51,74 @@ def _cut(packed: bytes, ends: np.ndarray, gap: int = 0) -> list[bytes]:
 
 
 class _BareEncoder:
-    """Encodes words of ``BARE_LETTERS`` by the merges alone, of a model that marks word ends.
+    """Encodes words of ``BARE_LETTERS`` by the merges alone.
 
     Normalising and splitting leave such words whole, yet take three quarters of a tokenizer's time.
     """
 
     def __init__(self, full: Tokenizer):
-        self._merges = Tokenizer(full.model)
-        self._merges.pre_tokenizer = WhitespaceSplit()
-        split, suffix = full.pre_tokenizer.pre_tokenize_str, full.model.end_of_word_suffix
-        self._spelling = {ord(c): "".join(part for part, _ in split(c)) for c in BARE_LETTERS}
-        vocabulary = full.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        self._merge, split = full.model.tokenize, full.pre_tokenizer.pre_tokenize_str
+        spelt = ((letter, "".join(part for part, _ in split(letter))) for letter in BARE_LETTERS)
+        self._spelling = {ord(letter): spelling for letter, spelling in spelt}
 
     def __call__(self, words: list[bytes]) -> list[bytes]:
-        text = b" ".join(words).decode().translate(self._spelling)
-        (encoding,) = self._merges.encode_batch_fast([text], add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE)
-        return _cut(ids.tobytes(), np.flatnonzero(self._ends_word[ids]) + 1)
+        texts = b" ".join(words).decode().split(" ")
+        tokens = [self._merge(t if t.isascii() else t.translate(self._spelling)) for t in texts]
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), ID_TYPE)
+        return _cut(ids.tobytes(), np.cumsum(list(map(len, tokens))))
+
+
+class _Memory:
+    """The ids of recent words. A word's hash names its slot, from which it drives out any other."""
+
+    def __init__(self, n_ids: int):
+        self._hashes = np.zeros(REMEMBERED_WORDS, np.uint64)
+        self._lengths = np.zeros(REMEMBERED_WORDS, np.uint8)
+        self._ids = np.zeros((REMEMBERED_WORDS, REMEMBERED_IDS), np.min_scalar_type(n_ids))
+
+    def recall(
+        self, words: pa.Array, hashes: np.ndarray, encode: Callable[[pa.Array], pa.Array]
+    ) -> pa.Array:
+        """The packed ids of each word. Those that are not remembered come from ``encode``."""
+        slots = (hashes % np.uint64(REMEMBERED_WORDS)).view(np.int64)
+        is_known = self._hashes.take(slots) == hashes
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        lengths = self._lengths.take(slots[known])
+        ids = self._ids.take(places_in(slots[known] * REMEMBERED_IDS, lengths)).astype(ID_TYPE)
+        buffers = [None, pa.py_buffer(starts_of(lengths) * ID_TYPE.itemsize), pa.py_buffer(ids)]
+        remembered = pa.Array.from_buffers(pa.large_binary(), len(known), buffers)
+        encoded = encode(words.take(new))
+        self._keep(slots[new], hashes[new], encoded)
+        in_order = np.empty(len(words), np.int64)
+        in_order[np.concatenate([known, new])] = np.arange(len(words))
+        return pa.concat_arrays([remembered, encoded]).take(in_order)
+
+    def _keep(self, slots: np.ndarray, hashes: np.ndarray, encoded: pa.Array) -> None:
+        packed, starts = raw_bytes(encoded)
+        starts = starts // ID_TYPE.itemsize
+        fitting = np.flatnonzero(np.diff(starts) <= REMEMBERED_IDS)
+        self._hashes[slots[fitting]] = hashes[fitting]
+        kept = fitting[self._hashes.take(slots[fitting]) == hashes[fitting]]
+        self._lengths[slots[kept]] = lengths = np.diff(starts)[kept]
+        ids = packed.view(ID_TYPE)[places_in(starts[kept], lengths)]
+        self._ids.ravel()[places_in(slots[kept] * REMEMBERED_IDS, lengths)] = ids
 
 
 class Encoder:
-    """A tokenizer that remembers the ids of the words it has seen, up to a fixed number."""
+    """A tokenizer that remembers the ids of the words it has seen, up to a fixed number.
+
+    Remembered words are told apart by their 64-bit hashes.
+    """
 
     def __init__(self, path: str, special_tokens: tuple[str, ...] = ()):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._special_tokens = special_tokens
-        self._known: dict[bytes, bytes] = {}
 
     def __getstate__(self) -> dict:
         return {name: self.__dict__[name] for name in ("_definition", "_special_tokens")}
 
     def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state, _known={})
+        self.__dict__.update(state)
         # A task has one core; the library would start a thread for every core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -143,44 +178,48 @@ class Encoder:
     def _mark_ids(self) -> dict[str, bytes] | None:
         """The ids of ``MARKS``, if a plain word's are those of its lower case and then its mark."""
         marks = dict(zip(MARKS, self._encode(list(MARKS))))
-        for word in ("Naïve", "END", "a", "Straße", "café"):
-            (stem,) = self._encode([word.encode().lower().decode()])
+        for word in ("Naïve", "END", "a", "Straße", "café", "Été", "ÀØÞ"):
+            (stem,) = self._encode([word.lower()])
             expected = [stem, *(stem + ids for ids in marks.values())]
             if self._encode([word, *(word + mark for mark in marks)]) != expected:
                 return None
         return marks
 
-    def encode_spellings(self, spellings: pa.Array) -> pa.Array:
-        """The ids of each word on its own, packed as ``ID_TYPE``."""
-        if self._mark_ids is None:
-            return self._look_up(spellings)
+    @cached_property
+    def _memory(self) -> _Memory:
+        return _Memory(max(self.tokenizer.get_vocab().values()))
+
+    def encode_spellings(self, spellings: pa.Array, hashes: np.ndarray | None = None) -> pa.Array:
+        """The ids of each word on its own, packed as ``ID_TYPE``. Pass ``hashes`` if at hand."""
+        hashes = hash_words(spellings) if hashes is None else hashes
+        encode = self._encode_new if self._mark_ids is None else self._encode_by_stems
+        return self._memory.recall(spellings, hashes, encode)
+
+    def _encode_by_stems(self, spellings: pa.Array) -> pa.Array:
         is_plain = pc.match_substring_regex(spellings, PLAIN_WORD)
-        stems = pc.if_else(is_plain, pc.ascii_rtrim(pc.ascii_lower(spellings), MARKS), spellings)
-        distinct = stems.dictionary_encode()
+        lowered = pc.utf8_lower(pc.ascii_rtrim(spellings.filter(is_plain), MARKS))
+        distinct = pc.replace_with_mask(spellings, is_plain, lowered).dictionary_encode()
         ending = nothing = pa.scalar(b"", pa.large_binary())
         for mark, ids in self._mark_ids.items():
             has_mark = pc.and_(is_plain, pc.ends_with(spellings, mark))
             ending = pc.if_else(has_mark, pa.scalar(ids, pa.large_binary()), ending)
-        stem_ids = self._look_up(distinct.dictionary).take(distinct.indices)
-        return pc.binary_join_element_wise(stem_ids, ending, nothing)
-
-    def _look_up(self, spellings: pa.Array) -> pa.Array:
-        words = as_bytes(spellings).tolist()
-        ids = list(map(self._known.get, words))
-        missing = np.array([place for place, found in enumerate(ids) if found is None], np.int64)
-        is_bare = np.asarray(pc.match_substring_regex(spellings.take(missing), BARE_WORD), bool)
-        for encode, chosen in ((self._encode_bare, is_bare), (self._encode_apart, ~is_bare)):
-            for places in batched(missing[chosen].tolist(), WORDS_AT_ONCE):
-                has_room = len(self._known) < REMEMBERED_WORDS
-                for place, found in zip(places, encode([words[place] for place in places])):
-                    ids[place] = found
-                    if has_room and len(words[place]) <= REMEMBERED_WORD_BYTES:
-                        self._known[words[place]] = found
-        return pa.array(ids, pa.large_binary())
+        stems = distinct.dictionary
+        stem_ids = self._memory.recall(stems, hash_words(stems), self._encode_new)
+        return pc.binary_join_element_wise(stem_ids.take(distinct.indices), ending, nothing)
+
+    def _encode_new(self, spellings: pa.Array) -> pa.Array:
+        words, ids = as_bytes(spellings), []
+        is_bare = np.asarray(pc.match_substring_regex(spellings, BARE_WORD), bool)
+        for encode, chosen in ((self._encode_apart, ~is_bare), (self._encode_bare, is_bare)):
+            for some in batched(words[chosen].tolist(), WORDS_AT_ONCE):
+                ids += encode(list(some))
+        places = np.where(is_bare, np.cumsum(is_bare) + (~is_bare).sum(), np.cumsum(~is_bare)) - 1
+        return pa.array(ids, pa.large_binary()).take(places)
 
     def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, each encoded on its own, and where the ids of each text start."""
-        packed, starts = raw_bytes(self.encode_spellings(words.spellings).take(words.index))
+        encoded = self.encode_spellings(words.spellings, words.hashes)
+        packed, starts = raw_bytes(encoded.take(words.index))
         return packed.view(ID_TYPE), starts[words.starts] // ID_TYPE.itemsize
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,22 +2,23 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm.batches import (
     Words,
     find,
-    hash_strings,
+    hash_words,
     list_array,
     map_texts,
     sliced,
-    starts_of,
     supply_library,
 )
 from modelyard.llm.corpus import row_key
@@ -70,54 +71,78 @@ def count_words(docs: DataFrame) -> WordCounts:
             words, counts = pa.concat_batches(some).columns
             distinct = words.dictionary_encode()
             totals = np.bincount(distinct.indices.to_numpy(), counts.to_numpy()).astype(np.int64)
-            hashes = hash_strings(distinct.dictionary).view(np.int64)
+            hashes = hash_words(distinct.dictionary).view(np.int64)
             yield pa.record_batch({"hash": hashes, "count": totals})
 
-    partial = docs.select("text").mapInArrow(count, "hash long, count long")
-    table = checkpointed(partial.groupBy("hash").agg(F.sum("count").alias("count")))
+    subtotals = docs.select("text").mapInArrow(count, "hash long, count long")
+    table = checkpointed(subtotals.groupBy("hash").agg(F.sum("count").alias("count")))
     n_words, n_distinct = table.agg(F.sum("count"), F.count("*")).first()
     return WordCounts(table, docs.count(), n_words or 0, n_distinct)
 
 
-def score_unigram(
-    docs: DataFrame, counts: WordCounts, broadcast_words: int = BROADCAST_WORDS
-) -> DataFrame:
-    """Per document: ``row_key``, ``doc_id``, ``n_tokens``, ``n_known``, ``log10_probability``.
+class Unigram:
+    """The add-one model of some ``WordCounts``, which can share its scan of the texts.
 
     The tokens of a text are its words and one end. A token seen ``c`` times among ``N`` tokens, of
     which ``V`` are distinct, has probability ``(c + 1) / (N + V + 1)``, and is known if ``c > 0``.
     Up to ``broadcast_words`` frequent words are looked up within the scan, and all others by a
     join, so the result is exact for a vocabulary of any size, unless two words' hashes collide.
     """
-    frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(counts, broadcast_words))
-
-    def look_up_frequent(texts: pa.Array) -> list[pa.Array]:
-        words = lower_case_words(texts)
-        hashes = hash_strings(words.spellings).view(np.int64)
-        count = find(*frequent.value, hashes)
-        is_rare = (count == 0)[words.index]
-        rare = list_array(starts_of(is_rare)[words.starts], hashes[words.index[is_rare]])
-        logs = words.total(np.log10(count + 1)[words.index])
-        return [pa.array(words.lengths), pa.array(logs), rare]
-
-    columns = "n_words long, frequent_logs double, rare array<long>"
-    scanned = checkpointed(map_texts(docs.select(row_key(), "text"), look_up_frequent, columns))
-    rare_words = scanned.select("row_key", "rare").distinct()
-    rare_words = rare_words.select("row_key", F.explode("rare").alias("hash"))
-    found = look_up(rare_words, counts.table.select("hash", "count"), ["hash"], "inner")
-    rare = found.groupBy("row_key").agg(
-        F.count("*").alias("n_rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
-    )
-    end_is_known = int(counts.n_texts > 0)
-    log_total = np.log10(counts.n_tokens + counts.n_distinct + end_is_known + 1)
-    n_tokens = F.col("n_words") + 1
-    logs = F.col("frequent_logs") + F.zeroifnull("rare_logs") + float(np.log10(counts.n_texts + 1))
-    n_known = F.col("n_words") - F.col("rare") + F.zeroifnull("n_rare_known") + end_is_known
-    sized = scanned.withColumn("rare", F.size("rare"))
-    return sized.join(rare, "row_key", "left").select(
-        "row_key",
-        "row_key.doc_id",
-        n_tokens.alias("n_tokens"),
-        n_known.alias("n_known"),
-        (logs - n_tokens * float(log_total)).alias("log10_probability"),
-    )
+
+    COLUMNS = "n_words long, n_rare long, frequent_logs double, rare array<long>"
+
+    def __init__(self, counts: WordCounts, broadcast_words: int = BROADCAST_WORDS):
+        self._counts = counts
+        context = counts.table.sparkSession.sparkContext
+        frequent = context.broadcast(_most_frequent(counts, broadcast_words))
+        self.scan = partial(_look_up_frequent, frequent)
+
+    def scores(self, scanned: DataFrame, *others: Column) -> DataFrame:
+        """``row_key``, ``doc_id``, ``n_tokens``, ``n_known``, ``log10_probability`` and ``others``.
+
+        ``scanned`` is a stored table with ``row_key`` and the ``COLUMNS`` that ``scan`` gives.
+        """
+        counts = self._counts
+        rare_words = scanned.select("row_key", "rare").distinct()
+        rare_words = rare_words.select("row_key", F.explode("rare").alias("hash"))
+        found = look_up(rare_words, counts.table.select("hash", "count"), ["hash"], "inner")
+        rare = found.groupBy("row_key").agg(
+            F.count("*").alias("n_rare_known"),
+            F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"),
+        )
+        end_is_known = int(counts.n_texts > 0)
+        log_total = np.log10(counts.n_tokens + counts.n_distinct + end_is_known + 1)
+        n_tokens, log_ends = F.col("n_words") + 1, float(np.log10(counts.n_texts + 1))
+        logs = F.col("frequent_logs") + F.zeroifnull("rare_logs") + log_ends
+        n_known = F.col("n_words") - F.col("n_rare") + F.zeroifnull("n_rare_known") + end_is_known
+        narrow = scanned.select(*others, "row_key", "n_words", "n_rare", "frequent_logs")
+        return narrow.join(rare, "row_key", "left").select(
+            "row_key",
+            "row_key.doc_id",
+            n_tokens.alias("n_tokens"),
+            n_known.alias("n_known"),
+            (logs - n_tokens * float(log_total)).alias("log10_probability"),
+            *narrow.columns[: len(others)],
+        )
+
+
+def _look_up_frequent(frequent: Broadcast, words: Words) -> list[pa.Array]:
+    hashes = words.hashes.view(np.int64)
+    # A sorted table is searched several times faster in its own order.
+    count, in_order = np.empty(len(hashes), np.int64), np.argsort(hashes)
+    count[in_order] = find(*frequent.value, hashes[in_order])
+    rare_places = np.flatnonzero((count == 0)[words.index])
+    rare_starts = np.searchsorted(rare_places, words.starts)
+    rare = list_array(rare_starts, hashes[words.index[rare_places]])
+    logs = words.total(np.log10(count + 1)[words.index])
+    return [pa.array(words.lengths), pa.array(np.diff(rare_starts)), pa.array(logs), rare]
+
+
+def score_unigram(
+    docs: DataFrame, counts: WordCounts, broadcast_words: int = BROADCAST_WORDS
+) -> DataFrame:
+    """``Unigram.scores`` for each document, from a scan of its own."""
+    unigram = Unigram(counts, broadcast_words)
+    scan, texts = unigram.scan, docs.select(row_key(), "text")
+    scanned = map_texts(texts, lambda some: scan(lower_case_words(some)), Unigram.COLUMNS)
+    return unigram.scores(checkpointed(scanned))

@@ -2,11 +2,14 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from modelyard.llm.attention import Blocks, Pass, Shape
+from modelyard.llm import language_model
+from modelyard.llm.attention import Blocks, Network, Pass, Shape
+from modelyard.llm.corpus import in_fold, read_corpus_table
 from modelyard.llm.language_model import encode_texts, score_documents, train_language_model
 from modelyard.llm.reports import language_model_report
 from modelyard.llm.word_counts import count_words, score_unigram
@@ -38,16 +41,17 @@ def one_at_a_time(rows, classes):
 @pytest.mark.parametrize("n_blocks", [1, 2, 100])
 def test_batched_windows_score_each_position_once_from_its_own_past(n_blocks):
     batches = Blocks.of(ROWS, CLASSES, STARTS, TINY.stride).batches(n_blocks)
-    batched = np.concatenate([Pass(WEIGHTS, batch).log_probabilities() for batch in batches])
+    batched = np.concatenate([Pass(Network(WEIGHTS), one).log_probabilities() for one in batches])
     texts = [slice(*ends) for ends in zip(STARTS, STARTS[1:])]
     assert batched == pytest.approx([p for t in texts for p in one_at_a_time(ROWS[t], CLASSES[t])])
 
 
 def test_gradients_against_finite_differences():
     blocks = Blocks.of(ROWS, CLASSES, STARTS, TINY.stride)
-    for name, gradient in Pass(WEIGHTS, blocks).gradients().items():
+    for name, gradient in Pass(Network(WEIGHTS), blocks).gradients().items():
         step = RANDOM.normal(size=gradient.shape) * 1e-6
-        up, down = (Pass(WEIGHTS | {name: WEIGHTS[name] + s}, blocks) for s in (step, -step))
+        moved = (Network(WEIGHTS | {name: WEIGHTS[name] + s}) for s in (step, -step))
+        up, down = (Pass(network, blocks) for network in moved)
         change = down.log_probabilities().sum() - up.log_probabilities().sum()
         assert change / 2 == pytest.approx((gradient * step).sum(), rel=1e-4), name
 
@@ -77,7 +81,7 @@ def test_the_model_learns_from_beyond_the_previous_word(spark):
         chosen = [(chance.choice(pairs), chance.choice(pairs)) for _ in range(n)]
         return " ".join(f"{a[0]} and {(a if is_right else b)[1]}" for a, b in chosen)
 
-    docs = documents(spark, [text(600) for _ in range(2_500)]).coalesce(1)
+    docs = documents(spark, [text(600) for _ in range(2_500)])
     model = train_language_model(encode_texts(docs))
     unseen = encode_texts(documents(spark, [text(100), text(100, False)]))
     scores = by_key(score_documents(unseen, model), "doc_id")
@@ -111,3 +115,31 @@ def test_report_learns_only_from_the_training_part(spark, small):
         base = (row["n_tokens"], row["n_known"], row["base_score"])
         assert base == pytest.approx(unigram(training, texts[doc_id]))
         assert row["train_tokens"] == sum(len(spaced_words(text)) + 1 for text in training)
+
+
+def test_any_partitions_give_one_model_that_beats_the_subword_counts(spark, medium, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_IDS", 60_000)
+    docs, scores = read_corpus_table(spark, medium, "documents"), []
+    for n_partitions in (211, 4):
+        texts = encode_texts(docs.repartition(n_partitions))
+        model = train_language_model(texts.where(~in_fold(7, 2)))
+        held_out = texts.where(in_fold(7, 2))
+        scores.append(dict(score_documents(held_out, model).drop("row_key").collect()))
+    assert scores[0] == pytest.approx(scores[1], rel=1e-6)
+
+    counts = language_model._count_ids(texts.where(~in_fold(7, 2))) + language_model.UNSEEN_COUNT
+    no_network = {name: 0 * values for name, values in model.weights.items()}
+    no_network["bias"] += np.log(np.bincount(model.vocabulary.classes, counts))
+    by_counts = score_documents(held_out, replace(model, weights=no_network)).collect()
+    assert sum(scores[1].values()) > 0.95 * sum(row["log10_probability"] for row in by_counts)
+
+
+@pytest.mark.parametrize("rows", [odd_rows("some words"), []])
+def test_report_has_a_row_for_each_odd_row(spark, tmp_path, rows):
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    training = [text for i, text in rows if i is None or zlib.crc32(str(i).encode()) % 7 != 2]
+    report = language_model_report(spark, str(tmp_path)).where("score < 0")
+    found = report.select("doc_id", "n_tokens", "n_known", "base_score").collect()
+    expected = unordered((doc_id, *unigram(training, text)) for doc_id, text in rows)
+    for row, wanted in zip(unordered(map(tuple, found)), expected, strict=True):
+        assert row == pytest.approx(wanted)

@@ -43,3 +43,12 @@ def test_the_sample_corpus_new_and_remembered(assert_same_ids, small):
     texts = query(small, "SELECT text FROM documents")["text"].to_pylist()
     for _ in range(2):
         assert_same_ids(texts)
+
+
+def test_words_that_drive_each_other_out_of_the_memory(small, monkeypatch):
+    monkeypatch.setattr("modelyard.llm.subwords.REMEMBERED_WORDS", 64)
+    path = tokenizer_file(None, WORD_TOKENIZER)
+    encoder, tokenizer = Encoder(path), Tokenizer.from_file(path)
+    for text in query(small, "SELECT text FROM documents")["text"].to_pylist():
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text]))[0].tolist() == expected
