@@ -3,7 +3,10 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+import threading
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from typing import Any
 
@@ -11,7 +14,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.datasets import WINE
 from modelyard.session import arrow_table, as_struct
@@ -43,7 +47,10 @@ def add_file(data_dir: str | Path, name: str, rows: Records | pa.Table) -> None:
     table = rows if isinstance(rows, pa.Table) else arrow_table(rows, as_struct(SCHEMAS[name]))
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    path = folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(table, folder / "_arriving")
+    (folder / "_arriving").rename(path)
 
 
 def make_tables(data_dir: Path, *samples: str, **tables: Records | pa.Table) -> str:
@@ -62,6 +69,33 @@ def in_parts(data_dir: str | Path, name: str, n_parts: int) -> list[pa.Table]:
     return [table.take(part) for part in np.array_split(order, n_parts)]
 
 
+@contextmanager
+def kept_running(spark: SparkSession, job: Callable[[], Any]) -> Iterator[Callable]:
+    """Runs an endless job beside a block, which gets a function to wait until something holds."""
+
+    def run() -> None:
+        # A query that is stopped in the middle of a batch reports that as an error.
+        with suppress(StreamingQueryException):
+            job()
+
+    def wait_until(condition: Callable[[], bool]) -> None:
+        deadline = time.monotonic() + 180
+        while not condition():
+            assert thread.is_alive() and time.monotonic() < deadline
+            time.sleep(0.5)
+
+    thread = threading.Thread(target=run)
+    thread.start()
+    try:
+        yield wait_until
+        for query in spark.streams.active:
+            query.processAllAvailable()
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        thread.join()
+
+
 def wine_payload(*values: Any) -> str:
     return json.dumps(dict(zip(WINE.features, values or (13.5, 2.0, 2.4, 15.0))))
 

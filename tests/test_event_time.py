@@ -1,6 +1,7 @@
 """Streams whose state expires: what they close, when, and what becomes of rows that come late."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow.compute as pc
 import pytest
@@ -10,11 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from modelyard import streaming
 from modelyard.sources.tables import Table
 from modelyard.streaming.event_time import Clock
+from modelyard.streaming.runner import Pacing
 from tests.support import (
     add_file,
     assert_matches_sql,
     assert_same_rows,
     by_key,
+    kept_running,
     make_tables,
     records,
     stored,
@@ -175,3 +178,13 @@ def test_the_state_of_serving_stays_flat(spark, tmp_path, out, configure, state_
 def test_a_backlog_gets_the_answers_of_the_stream_that_forgets_nothing(spark, awkward):
     served = streaming.stream_serve_within_horizon(spark, awkward, clock=Clock(rows_per_step=700))
     assert_same_rows(served, streaming.wine_serve_stream(spark, awkward).select(served.columns))
+
+
+def test_a_running_stream_answers_what_arrives(spark, tmp_path, out):
+    data_dir = make_tables(tmp_path, "saved_models", "class_names", wine_requests=[request(1)])
+    serve = partial(streaming.stream_serve_within_horizon, pacing=Pacing(every="300 milliseconds"))
+    responses = Table(spark, f"{out}/responses", "request_id bigint")
+    with kept_running(spark, lambda: serve(spark, data_dir, out)) as wait_until:
+        wait_until(responses.exists)
+        add_file(data_dir, "wine_requests", [request(1), request(2)])
+        wait_until(lambda: by_key(responses.read(), "request_id").keys() == {1, 2})

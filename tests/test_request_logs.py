@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from modelyard import plans, streaming
 from modelyard.sources.tables import Table
 from modelyard.streaming.runner import Pacing
-from tests.support import assert_same_rows, by_key, records, wine_payload
+from tests.support import assert_same_rows, by_key, kept_running, records, wine_payload
 
 GOOD = wine_payload().encode()
 KINDS = [
@@ -49,3 +49,17 @@ def test_each_line_is_answered_once_however_the_files_are_read(
     assert_same_rows(streaming.serve_request_logs(spark, small, out, log_dir), whole)
     for response in records(Table(spark, f"{out}/responses").read()):
         assert bool(response["errors"]) == (response["status"] != 200)
+
+
+def test_a_running_stream_picks_up_a_new_log(spark, small, log_dir, tmp_path, out):
+    def serve():
+        streaming.serve_request_logs(spark, small, out, log_dir, pacing=Pacing(every="1 second"))
+
+    responses, tuesday = Table(spark, f"{out}/responses"), tmp_path / "tuesday.jsonl"
+    tuesday.write_bytes(GOOD)
+    with kept_running(spark, serve) as wait_until:
+        wait_until(responses.exists)
+        tuesday.rename(f"{log_dir}/{tuesday.name}")
+        wait_until(lambda: responses.next_number() == 2)
+    (answer,) = records(responses.read_batch(1))
+    assert (answer["log_file"], answer["line_number"], answer["status"]) == (tuesday.name, 1, 200)
