@@ -8,7 +8,7 @@ Rows that fit into a single block leave Spark nothing to add up. One task per se
 the same steps, which saves the scheduling of a job per level and gives the very same model.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -33,6 +33,11 @@ AUDIT_SCHEMA = (
     "gain double, leaf_value double, n bigint, cover double"
 )
 BLOCK_SCHEMA = "bins binary, labels binary, margins binary"
+# Spark adds the sums up in two halves, so that 64 bits hold those of any table.
+HALF = 2**26
+HALVES = [f"{half}_{of}" for half in ("high", "low") for of in ("gradient", "cover", "count")]
+
+Opener = Callable[[dict, int], Block]
 
 
 @dataclass(frozen=True)
@@ -71,6 +76,8 @@ def _binned(train: TrainingSet, thresholds: np.ndarray, block_rows: int) -> Data
 def _boost_one_block(
     blocks: DataFrame, families: Sequence[Boosting], thresholds: np.ndarray
 ) -> Iterator[list[pa.Table]]:
+    """The audit of each family, a group of settings that differ only in their number of trees."""
+
     def boost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = pa.Table.from_batches(list(batches)).to_pydict()
         bins, labels = (np.frombuffer(b"".join(parts[n]), np.uint8) for n in ("bins", "labels"))
@@ -92,7 +99,7 @@ def _boost_one_block(
     yield [table.drop_columns("family") for table in own]
 
 
-def _opener(families: Sequence[Boosting], recent: Sequence[Sequence[np.ndarray]]):
+def _opener(families: Sequence[Boosting], recent: Sequence[Sequence[np.ndarray]]) -> Opener:
     """A function from a stored block and a family to that block after the ``recent`` trees."""
 
     def opened(row: dict, family: int) -> Block:
@@ -107,32 +114,33 @@ def _opener(families: Sequence[Boosting], recent: Sequence[Sequence[np.ndarray]]
     return opened
 
 
-def _grow_level(blocks: DataFrame, opened, growers: dict[int, Grower], n_features: int) -> None:
+def _grow_level(
+    blocks: DataFrame, opened: Opener, growers: dict[int, Grower], n_features: int
+) -> None:
     """Add up the histograms that the growers ask for, in one pass, and hand them over."""
     asked = {family: (grower.tree, grower.asked) for family, grower in growers.items()}
     n_bins = next(iter(growers.values())).settings.max_bins
     ends = np.cumsum([len(nodes) for _, nodes in asked.values()])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Sums are carried in two halves of 26 bits, so that 64 bits hold those of any table.
         halves = np.zeros((2, 3, ends[-1] * n_features * n_bins), np.int64)
         for row in (row for batch in batches for row in batch.to_pylist()):
             own = [opened(row, family).histograms(*wanted) for family, wanted in asked.items()]
             sums = np.concatenate(own, axis=1).reshape(3, -1).astype(np.int64)
-            halves += np.divmod(sums, 2**26)
+            halves += np.divmod(sums, HALF)
         cells = np.flatnonzero(halves.any(axis=(0, 1)))
-        yield pa.record_batch([cells, *halves[:, :, cells].reshape(6, -1)], ["cell", *"abcdef"])
+        yield pa.record_batch([cells, *halves[:, :, cells].reshape(6, -1)], ["cell", *HALVES])
 
-    partial = blocks.mapInArrow(add_up, ", ".join(f"{name} long" for name in ["cell", *"abcdef"]))
-    cells, *halves = (c.to_numpy() for c in partial.groupBy("cell").sum(*"abcdef").toArrow())
+    partial = blocks.mapInArrow(add_up, ", ".join(f"{name} long" for name in ["cell", *HALVES]))
+    cells, *halves = (c.to_numpy() for c in partial.groupBy("cell").sum(*HALVES).toArrow().columns)
     sums = np.zeros((3, ends[-1] * n_features * n_bins))
-    sums[:, cells] = np.array(halves[:3]) * 2.0**26 + np.array(halves[3:])
+    sums[:, cells] = np.array(halves[:3]) * float(HALF) + np.array(halves[3:])
     per_grower = np.split(sums.reshape(3, -1, n_features, n_bins), ends[:-1], axis=1)
     for grower, histograms in zip(growers.values(), per_grower):
         grower.grow(histograms)
 
 
-def _with_margins(blocks: DataFrame, opened, n_families: int) -> DataFrame:
+def _with_margins(blocks: DataFrame, opened: Opener, n_families: int) -> DataFrame:
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             margins = np.stack([opened(row, family).margins for family in range(n_families)])
@@ -144,6 +152,7 @@ def _with_margins(blocks: DataFrame, opened, n_families: int) -> DataFrame:
 def _boost_by_level(
     blocks: DataFrame, families: Sequence[Boosting], thresholds: np.ndarray
 ) -> Iterator[list[pa.Table]]:
+    """The audit of each family as far as it has grown, after every few trees."""
     trees, longest = [[] for _ in families], max(family.estimators for family in families)
     blocks = checkpointed(blocks)
     for first in range(0, longest, TREES_PER_CHECKPOINT):

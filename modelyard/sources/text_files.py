@@ -19,7 +19,8 @@ from modelyard.sources.inputs import SOURCE_FILE, SchemaError
 
 CSV, JSON_LINES = "csv", "jsonl"
 
-# The fields of RFC 4180, and the lines that open, go on with and close a quoted field.
+# The fields of RFC 4180, and the lines that open, go on with and close a quoted field. Outside
+# quotes, Spark's parser would take the non-character U+FFFF for the end of the record.
 INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{INSIDE_QUOTES}"|[^",\r\n\uffff]*+)'
 OPENS_FIELD = rf'\A(?:{FIELD},)*+"{INSIDE_QUOTES}\z'
@@ -59,8 +60,7 @@ def _long_records(lines: DataFrame) -> DataFrame:
 
     Spark's own reader would give a file to one task, and let one stray quote swallow all the lines
     after it. Here, lines are joined only if they form a valid record with as many fields as the
-    header. That is decided from the numbers of the lines that have an unpaired quote, not the
-    texts.
+    header. Only the numbers of the lines with an unpaired quote meet in one task for that.
     """
     line, quote = F.col("line"), '"'
     quoting = lines.where(line.contains(quote)).select(

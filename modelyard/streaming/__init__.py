@@ -1,7 +1,8 @@
 """The streaming jobs. They are called like the batch jobs, and return their table once they stop.
 
 Running one again with the same ``output_dir`` goes on where it stopped. Give each job an
-``output_dir`` of its own, as that holds its checkpoint.
+``output_dir`` of its own, as that holds its checkpoint. The jobs that settle answers take a
+``Clock``, and close all that is open when they end, unless that has ``more_to_come``.
 """
 
 from modelyard.streaming.feed import (

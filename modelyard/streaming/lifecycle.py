@@ -272,7 +272,8 @@ class Lifecycle:
             return decision
         current = self.store.load(WINE.model_name, version)
         with cached(self._evidence((week,)).where(finite(*WINE.features))) as fresh:
-            outcome = challenge(current, fresh, LABELLED_REQUESTS, measured["accuracy"])
+            accuracy = measured["accuracy"]
+            outcome = challenge(current, fresh, LABELLED_REQUESTS, accuracy, self.forest)
             decision["retrained"] = True
             decision["current_accuracy"] = outcome.current_score
             decision["candidate_accuracy"] = outcome.candidate_score

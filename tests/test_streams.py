@@ -213,6 +213,7 @@ def test_misdated_requests_do_not_stop_the_retraining(spark, medium, tmp_path, o
     assert [week["closed"] for week in weeks] == [True] * 11 + [False] * (1 + len(misdated))
     assert [week["version_after"] for week in weeks if week["promoted"]] == ["v1.1"]
     assert weeks[11]["accuracy"] >= 0.70
+    assert len(ModelStore(spark, out).load("wine").ensemble.roots) == 13
 
 
 def test_late_feedback_counts_in_its_closed_week(spark, small, tmp_path, out):
