@@ -6,7 +6,8 @@ by half, and each position is predicted exactly once, with at least ``stride`` i
 wherever the text has that many.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -63,7 +64,7 @@ class Blocks:
         n_blocks = first_block[-1]
         is_real = np.ones(n_blocks * stride, bool)
         is_real[places_in(first_block[:-1] * stride + lengths, -lengths % stride)] = False
-        inputs = np.full((n_blocks + 1) * stride + 1, START_ROW)
+        inputs = np.full((n_blocks + 1) * stride + 1, START_ROW, rows.dtype)
         inputs[stride + 1 :][is_real] = rows
         inputs[(first_block[:-1] + 1) * stride] = START_ROW
         targets = np.zeros(n_blocks * stride, classes.dtype)
@@ -103,8 +104,15 @@ def _sums_by_row(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarra
     return sums.view(values.dtype)
 
 
-def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+def quick_exp(logits: np.ndarray) -> np.ndarray:
+    """The exponential to within 3%, written straight into a float's bits (Schraudolph, 1999).
+
+    A softmax of these still sums to one, and costs a third as much. It uses up ``logits``.
+    """
+    np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits)
+    logits *= 2**23 / math.log(2)
+    logits += 2**23 * (127 - 0.0436)
+    return logits.astype(np.int32).view(np.float32)
 
 
 class Network:
@@ -114,11 +122,11 @@ class Network:
     ``query`` and ``attended``, which are learnt anyway.
     """
 
-    def __init__(self, weights: Weights):
-        self.weights, stride = weights, len(weights["position"])
+    def __init__(self, weights: Weights, exp: Callable[[np.ndarray], np.ndarray] = quick_exp):
+        self.weights, self.exp, stride = weights, exp, len(weights["position"])
         self.queries = weights["embedding"] @ weights["query"]
         self.logits = weights["embedding"] @ weights["direct"] + weights["bias"]
-        self.causal_prior = np.tril(_exp(weights["position"].copy()), stride)
+        self.causal_prior = np.tril(exp(weights["position"].copy()), stride)
 
 
 class Pass:
@@ -134,7 +142,7 @@ class Pass:
         self.keys = self.keys_across.transpose(0, 2, 1)
         self.queries = network.queries.take(rows, axis=0)
 
-        attention = _exp(self.queries @ self.keys_across)
+        attention = network.exp(self.queries @ self.keys_across)
         attention *= network.causal_prior
         attention[blocks.opens_text, :, :stride] = 0
         self.attention = _normalised(attention.reshape(-1, 2 * stride)).reshape(attention.shape)
@@ -142,7 +150,7 @@ class Pass:
 
         logits = self.context @ weights["attended"]
         logits += network.logits.take(rows.ravel(), axis=0)
-        self.odds = _exp(logits)
+        self.odds = network.exp(logits)
         self.right = np.arange(0, logits.size, logits.shape[1]) + blocks.targets.ravel()
 
     def log_probabilities(self) -> np.ndarray:

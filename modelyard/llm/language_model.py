@@ -63,10 +63,11 @@ class Vocabulary:
             ends.append(taken)
         classes = np.searchsorted(ends, rank, side="right")
         log_shares = np.log(smoothed / np.bincount(classes, smoothed)[classes])
-        return cls(rows, classes.astype(np.int32), log_shares)
+        narrow = (own.astype(np.min_scalar_type(own.max())) for own in (rows, classes))
+        return cls(*narrow, log_shares.astype(np.float32))
 
     def blocks(self, ids: np.ndarray, starts: np.ndarray, stride: int) -> Blocks:
-        return Blocks.of(self.rows.take(ids), self.classes.take(ids), starts, stride)
+        return Blocks.of(self.rows[ids], self.classes[ids], starts, stride)
 
 
 @dataclass(frozen=True)
@@ -132,7 +133,7 @@ class LanguageModel:
         network = Network(self.weights)
         passes = (Pass(network, batch) for batch in blocks.batches(SCORED_BLOCKS))
         of_class = np.concatenate([one.log_probabilities() for one in passes])
-        return of_class + self.vocabulary.log_shares.take(ids)
+        return of_class + self.vocabulary.log_shares[ids]
 
 
 def _count_ids(texts: EncodedTexts) -> np.ndarray:

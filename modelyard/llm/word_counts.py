@@ -22,10 +22,11 @@ from modelyard.llm.batches import (
     supply_library,
 )
 from modelyard.llm.corpus import row_key
-from modelyard.operators.rows import look_up
+from modelyard.operators.rows import BROADCAST_BYTES, look_up
 from modelyard.session import checkpointed
 
-BROADCAST_WORDS = 500_000
+# At 16 bytes a word, this is as much as any measured table may broadcast.
+BROADCAST_WORDS = BROADCAST_BYTES // 16
 SLICES_AT_ONCE = 12
 
 
@@ -75,7 +76,9 @@ def count_words(docs: DataFrame) -> WordCounts:
             yield pa.record_batch({"hash": hashes, "count": totals})
 
     subtotals = docs.select("text").mapInArrow(count, "hash long, count long")
-    table = checkpointed(subtotals.groupBy("hash").agg(F.sum("count").alias("count")))
+    # Each task has added its words up already, so Spark need not try that before the shuffle.
+    by_word = subtotals.repartition("hash").groupBy("hash")
+    table = checkpointed(by_word.agg(F.sum("count").alias("count")))
     n_words, n_distinct = table.agg(F.sum("count"), F.count("*")).first()
     return WordCounts(table, docs.count(), n_words or 0, n_distinct)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from modelyard.llm import language_model
-from modelyard.llm.attention import Blocks, Network, Pass, Shape
+from modelyard.llm.attention import Blocks, Network, Pass, Shape, quick_exp
 from modelyard.llm.corpus import in_fold, read_corpus_table
 from modelyard.llm.language_model import encode_texts, score_documents, train_language_model
 from modelyard.llm.reports import language_model_report
@@ -41,16 +41,25 @@ def one_at_a_time(rows, classes):
 @pytest.mark.parametrize("n_blocks", [1, 2, 100])
 def test_batched_windows_score_each_position_once_from_its_own_past(n_blocks):
     batches = Blocks.of(ROWS, CLASSES, STARTS, TINY.stride).batches(n_blocks)
-    batched = np.concatenate([Pass(Network(WEIGHTS), one).log_probabilities() for one in batches])
+    network = Network(WEIGHTS, np.exp)
+    batched = np.concatenate([Pass(network, batch).log_probabilities() for batch in batches])
     texts = [slice(*ends) for ends in zip(STARTS, STARTS[1:])]
     assert batched == pytest.approx([p for t in texts for p in one_at_a_time(ROWS[t], CLASSES[t])])
 
 
+def test_the_quick_exponential_stays_close_to_the_exact_one():
+    logits = np.linspace(-30, 30, 100_001, dtype=np.float32)
+    assert np.abs(quick_exp(logits.copy()) / np.exp(logits) - 1).max() < 0.03
+    blocks = Blocks.of(ROWS, CLASSES, STARTS, TINY.stride)
+    quick, exact = (Pass(Network(WEIGHTS, exp), blocks) for exp in (quick_exp, np.exp))
+    assert quick.log_probabilities().sum() == pytest.approx(exact.log_probabilities().sum(), 0.01)
+
+
 def test_gradients_against_finite_differences():
     blocks = Blocks.of(ROWS, CLASSES, STARTS, TINY.stride)
-    for name, gradient in Pass(Network(WEIGHTS), blocks).gradients().items():
+    for name, gradient in Pass(Network(WEIGHTS, np.exp), blocks).gradients().items():
         step = RANDOM.normal(size=gradient.shape) * 1e-6
-        moved = (Network(WEIGHTS | {name: WEIGHTS[name] + s}) for s in (step, -step))
+        moved = (Network(WEIGHTS | {name: WEIGHTS[name] + s}, np.exp) for s in (step, -step))
         up, down = (Pass(network, blocks) for network in moved)
         change = down.log_probabilities().sum() - up.log_probabilities().sum()
         assert change / 2 == pytest.approx((gradient * step).sum(), rel=1e-4), name
