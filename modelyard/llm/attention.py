@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from modelyard.llm.batches import starts_of
 from modelyard.llm.runs import places_in
@@ -21,6 +20,10 @@ Weights = dict[str, np.ndarray]
 
 START_ROW = 0
 MAX_LOGIT = 30.0
+# A pass over this many blocks stays in a core's cache.
+PASS_BLOCKS = 512
+# BLAS multiplies so few rows where they lie. More of them it would first copy and rearrange.
+STRIP_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -81,14 +84,32 @@ class Blocks:
             yield Blocks(inputs, self.targets[some], self.is_real[some], self.opens_text[some])
 
 
+def _strips(matrix: np.ndarray) -> np.ndarray:
+    """The rows of ``matrix``, whatever its leading axes, in strips of equal height."""
+    width = matrix.shape[-1]
+    return matrix.reshape(-1, math.gcd(matrix.size // width, STRIP_ROWS), width)
+
+
+def _times(matrix: np.ndarray, small: np.ndarray) -> np.ndarray:
+    """``matrix @ small``, strip by strip."""
+    return (_strips(matrix) @ np.ascontiguousarray(small)).reshape(*matrix.shape[:-1], -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The outer products of matching rows, added up."""
+    return (_strips(left).mT @ _strips(right)).sum(axis=0)
+
+
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    """Much faster than ``sum`` along short rows."""
-    return matrix @ np.ones(matrix.shape[-1], matrix.dtype)
+    """Each row's sum in all its cells. Summing and broadcasting short rows is much slower."""
+    return _times(matrix, np.ones(matrix.shape[-1:] * 2, matrix.dtype))
 
 
-def _normalised(matrix: np.ndarray) -> np.ndarray:
-    matrix *= (1 / _row_sums(matrix))[:, None]
-    return matrix
+def _windows(embedded: np.ndarray, stride: int) -> np.ndarray:
+    """A view of the rows of each block and the next, for rows or columns that are contiguous."""
+    shape = len(embedded) // stride - 1, 2 * stride, embedded.shape[1]
+    strides = stride * embedded.strides[0], *embedded.strides
+    return np.ndarray(shape, embedded.dtype, embedded.ravel("K"), strides=strides)
 
 
 @cache
@@ -109,14 +130,19 @@ def quick_exp(logits: np.ndarray) -> np.ndarray:
 
     A softmax of these still sums to one, and costs a third as much. It uses up ``logits``.
     """
-    np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits)
-    logits *= 2**23 / math.log(2)
-    logits += 2**23 * (127 - 0.0436)
-    return logits.astype(np.int32).view(np.float32)
+    logits = logits.astype(np.float32, copy=False)
+    if max(logits.max(), -logits.min()) > MAX_LOGIT:
+        np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits)
+    logits *= 1 / math.log(2)
+    # Above 512, the biased power of two lies in the mantissa, nine bits below where it belongs.
+    logits += 512 + 127 - 0.0436
+    bits = logits.view(np.uint32)
+    bits <<= 9
+    return logits
 
 
 class Network:
-    """Some weights, with all that depends on one id alone worked out once for each embedding row.
+    """Some weights, ready for any number of passes.
 
     Keys and values are the embeddings themselves: their usual matrices would only multiply
     ``query`` and ``attended``, which are learnt anyway.
@@ -124,70 +150,85 @@ class Network:
 
     def __init__(self, weights: Weights, exp: Callable[[np.ndarray], np.ndarray] = quick_exp):
         self.weights, self.exp, stride = weights, exp, len(weights["position"])
-        self.queries = weights["embedding"] @ weights["query"]
-        self.logits = weights["embedding"] @ weights["direct"] + weights["bias"]
+        self.block_bias = np.tile(weights["bias"], (stride, 1))
         self.causal_prior = np.tril(exp(weights["position"].copy()), stride)
 
+    def log_probabilities(self, blocks: Blocks) -> np.ndarray:
+        """The natural logarithm of the probability of each real position's class."""
+        passes = (Pass(self, some) for some in blocks.batches(PASS_BLOCKS))
+        return np.concatenate([one.log_probabilities() for one in passes])
+
+    def gradients(self, blocks: Blocks) -> Weights:
+        """The gradient of the cross-entropy, summed over all real positions."""
+        parts = (Pass(self, some).gradients() for some in blocks.batches(PASS_BLOCKS))
+        total = next(parts)
+        for part in parts:
+            for name, gradient in part.items():
+                total[name] += gradient
+        return total
+
 
 class Pass:
     """One forward pass over a batch of blocks, and on request the backward one."""
 
     def __init__(self, network: Network, blocks: Blocks):
-        weights = network.weights
+        weights, (n_blocks, stride) = network.weights, blocks.targets.shape
         self.weights, self.blocks = weights, blocks
-        stride, width, rows = blocks.targets.shape[1], len(weights["query"]), blocks.inputs[1:]
         embedded = weights["embedding"].take(blocks.inputs.ravel(), axis=0)
-        self.current = embedded[stride:]
-        self.keys_across = sliding_window_view(embedded, 2 * stride, axis=0)[::stride]
-        self.keys = self.keys_across.transpose(0, 2, 1)
-        self.queries = network.queries.take(rows, axis=0)
-
-        attention = network.exp(self.queries @ self.keys_across)
-        attention *= network.causal_prior
-        attention[blocks.opens_text, :, :stride] = 0
-        self.attention = _normalised(attention.reshape(-1, 2 * stride)).reshape(attention.shape)
-        self.context = (self.attention @ self.keys).reshape(-1, width)
-
-        logits = self.context @ weights["attended"]
-        logits += network.logits.take(rows.ravel(), axis=0)
+        self.current = embedded[stride:].reshape(n_blocks, stride, -1)
+        self.keys = _windows(embedded, stride)
+        self.keys_across = _windows(np.asfortranarray(embedded), stride).mT
+        self.queries = _times(self.current, weights["query"])
+
+        self.attention = network.exp(self.queries @ self.keys_across)
+        self.attention *= network.causal_prior
+        self.attention[blocks.opens_text, :, :stride] = 0
+        self.attention /= _row_sums(self.attention)
+        self.context = self.attention @ self.keys
+
+        logits = _times(self.context, weights["attended"])
+        logits += _times(self.current, weights["direct"])
+        logits += network.block_bias
         self.odds = network.exp(logits)
-        self.right = np.arange(0, logits.size, logits.shape[1]) + blocks.targets.ravel()
+        self.right = np.arange(0, logits.size, logits.shape[-1]) + blocks.targets.ravel()
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of the probability of each real position's class."""
-        probabilities = self.odds.take(self.right) / _row_sums(self.odds)
+        totals = _strips(self.odds) @ np.ones(self.odds.shape[-1], self.odds.dtype)
+        probabilities = self.odds.take(self.right) / totals.ravel()
         return np.log(probabilities[self.blocks.is_real.ravel()])
 
     def gradients(self) -> Weights:
         """The gradient of the summed cross-entropy. It uses up ``odds``."""
         weights, (n_blocks, stride, width) = self.weights, self.queries.shape
-        d_logits = _normalised(self.odds)
+        d_logits = self.odds
+        d_logits /= _row_sums(d_logits)
         d_logits.ravel()[self.right] -= 1
-        d_logits[~self.blocks.is_real.ravel()] = 0
+        d_logits.reshape(n_blocks * stride, -1)[np.flatnonzero(~self.blocks.is_real)] = 0
 
-        d_context = d_logits @ weights["attended"].T
-        expected = _row_sums(d_context * self.context).reshape(n_blocks, stride, 1)
-        d_context = d_context.reshape(n_blocks, stride, width)
+        d_context = _times(d_logits, weights["attended"].T)
         d_scores = d_context @ self.keys_across
-        d_scores -= expected
+        d_scores -= _row_sums(d_scores * self.attention)
         d_scores *= self.attention
-        d_queries = (d_scores @ self.keys).reshape(-1, width)
-        d_keys = self.attention.transpose(0, 2, 1) @ d_context
-        d_keys += d_scores.transpose(0, 2, 1) @ self.queries
+        d_queries = d_scores @ self.keys
+        d_keys = self.attention.mT @ d_context
+        d_keys += d_scores.mT @ self.queries
 
-        d_embedded = np.zeros((n_blocks + 1, stride, width), d_keys.dtype)
-        d_embedded[:-1] = d_keys[:, :stride]
+        d_embedded = np.empty((n_blocks + 1, stride, width), d_keys.dtype)
+        d_embedded[:-1], d_embedded[-1] = d_keys[:, :stride], 0
         d_embedded[1:] += d_keys[:, stride:]
-        d_embedded = d_embedded.reshape(-1, width)
-        d_embedded[stride:] += d_logits @ weights["direct"].T
-        d_embedded[stride:] += d_queries @ weights["query"].T
+        d_embedded[1:] += _times(d_logits, weights["direct"].T)
+        d_embedded[1:] += _times(d_queries, weights["query"].T)
+        every_block = np.ones(n_blocks, d_logits.dtype)
         return {
-            "embedding": _sums_by_row(d_embedded, self.blocks.inputs, len(weights["embedding"])),
-            "query": self.current.T @ d_queries,
-            "position": d_scores.sum(axis=0),
-            "direct": self.current.T @ d_logits,
-            "attended": self.context.T @ d_logits,
-            "bias": np.ones(len(d_logits), d_logits.dtype) @ d_logits,
+            "embedding": _sums_by_row(
+                d_embedded.reshape(-1, width), self.blocks.inputs, len(weights["embedding"])
+            ),
+            "query": _outer_sum(self.current, d_queries),
+            "position": (every_block @ d_scores.reshape(n_blocks, -1)).reshape(stride, -1),
+            "direct": _outer_sum(self.current, d_logits),
+            "attended": _outer_sum(self.context, d_logits),
+            "bias": (every_block @ d_logits.reshape(n_blocks, -1)).reshape(stride, -1).sum(axis=0),
         }
 
 

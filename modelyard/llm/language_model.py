@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm.attention import START_ROW, Adam, Blocks, Network, Pass, Shape, Weights
+from modelyard.llm.attention import START_ROW, Adam, Blocks, Network, Shape, Weights
 from modelyard.llm.batches import map_texts, raw_bytes, sliced, sum_runs, text_function
 from modelyard.llm.corpus import row_key, written
 from modelyard.llm.subwords import WORD_TOKENIZER, Encoder, tokenizer_file
@@ -33,7 +33,6 @@ FIRST_RATE, LAST_RATE = 0.05, 0.015
 WEIGHT_UNITS = 2**24
 # The first round takes many small steps, and the others fewer and steadier ones.
 FIRST_STEP_BLOCKS, STEP_BLOCKS = 512, 2048
-SCORED_BLOCKS = 1024
 UNSEEN_COUNT = 0.1
 
 
@@ -67,7 +66,7 @@ class Vocabulary:
         return cls(*narrow, log_shares.astype(np.float32))
 
     def blocks(self, ids: np.ndarray, starts: np.ndarray, stride: int) -> Blocks:
-        return Blocks.of(self.rows[ids], self.classes[ids], starts, stride)
+        return Blocks.of(self.rows.take(ids), self.classes.take(ids), starts, stride)
 
 
 @dataclass(frozen=True)
@@ -130,10 +129,8 @@ class LanguageModel:
     def log_probabilities(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The natural logarithm of each id's probability, given those before it in its sequence."""
         blocks = self.vocabulary.blocks(ids, starts, self.shape.stride)
-        network = Network(self.weights)
-        passes = (Pass(network, batch) for batch in blocks.batches(SCORED_BLOCKS))
-        of_class = np.concatenate([one.log_probabilities() for one in passes])
-        return of_class + self.vocabulary.log_shares[ids]
+        of_class = Network(self.weights).log_probabilities(blocks)
+        return of_class + self.vocabulary.log_shares.take(ids)
 
 
 def _count_ids(texts: EncodedTexts) -> np.ndarray:
@@ -162,7 +159,7 @@ def _train_round(
             ids, starts = _unpacked(batch["ids"], model.n_ids)
             blocks = model.vocabulary.blocks(ids, starts, model.shape.stride)
             for some in blocks.batches(step_blocks):
-                optimiser.step(Pass(Network(optimiser.weights), some).gradients())
+                optimiser.step(Network(optimiser.weights).gradients(some))
         flat = np.concatenate([values.ravel() for values in optimiser.weights.values()])
         units = np.rint(flat * WEIGHT_UNITS).astype(np.int64)
         return pa.table({"place": np.arange(len(flat)), "units": units})

@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from modelyard.llm import language_model
+from modelyard.llm import attention, language_model
 from modelyard.llm.attention import Blocks, Network, Pass, Shape, quick_exp
 from modelyard.llm.corpus import in_fold, read_corpus_table
 from modelyard.llm.language_model import encode_texts, score_documents, train_language_model
@@ -65,6 +65,21 @@ def test_gradients_against_finite_differences():
         assert change / 2 == pytest.approx((gradient * step).sum(), rel=1e-4), name
 
 
+def test_passes_over_a_few_blocks_add_up_to_one_over_all(monkeypatch):
+    monkeypatch.setattr(attention, "PASS_BLOCKS", 2)
+    blocks, network = Blocks.of(ROWS, CLASSES, STARTS, TINY.stride), Network(WEIGHTS, np.exp)
+    whole, summed = Pass(network, blocks), network.gradients(blocks)
+    assert network.log_probabilities(blocks) == pytest.approx(whole.log_probabilities())
+    for name, gradient in whole.gradients().items():
+        assert summed[name] == pytest.approx(gradient), name
+
+
+@pytest.mark.parametrize("logit", [-1e30, -200, 200, 1e30])
+def test_the_quick_exponential_of_an_extreme_logit_is_that_of_the_bound(logit):
+    bound = math.exp(math.copysign(attention.MAX_LOGIT, logit))
+    assert quick_exp(np.array([logit, 0], np.float32)) / [bound, 1] == pytest.approx(1, 0.03)
+
+
 def unigram(training, text):
     counts = Counter(token for one in training for token in [*spaced_words(one), None])
     tokens = [counts[token] for token in [*spaced_words(text), None]]
