@@ -109,11 +109,14 @@ class Timeline:
         handle: Callable[[DataFrame, int], None],
         pacing: Pacing,
         caught_up: Callable[[int], None] = lambda since: None,
+        period: int = HOUR,
     ) -> None:
         """Pass each batch of ``result``, which is built on ``stream``, and its id to ``handle``.
 
-        ``caught_up`` is called whenever all that has arrived is worked off, with a moment before
-        which nothing was added or closed since the last call. After a stop it may be called again.
+        ``caught_up`` is for work that is too costly for every batch. It is called when the clock
+        has entered a new ``period`` and when a run ends, once all that has arrived is worked off.
+        It gets a moment before which nothing was added or closed since the last call. After a stop
+        it may be called again.
         """
         ticks = self._events.where("source IS NULL").select(F.timestamp_micros("moment"))
         ticks = ticks.toDF("tick").withWatermark("tick", "1 second")
@@ -125,10 +128,16 @@ class Timeline:
         writer = writer.outputMode("append").trigger(processingTime=pacing.every or "0 seconds")
         by_ticks = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
         with running(self.spark, writer, self.folder, by_ticks) as query:
+            is_put_off = True
 
-            def catch_up(since: int) -> None:
+            def catch_up(before: int, after: int = END_OF_TIME) -> None:
+                nonlocal is_put_off
                 query.processAllAvailable()
-                caught_up(since - HOUR)
+                # What was put off lies within this period, so a restart need not remember it.
+                period_start = before - (before - EPOCH) % period
+                is_put_off = after < period_start + period
+                if not is_put_off:
+                    caught_up(period_start - HOUR)
 
             def take_in(batch: DataFrame, batch_id: int) -> None:
                 if not self._readings.has_batch(batch_id):
@@ -140,7 +149,7 @@ class Timeline:
                     query.processAllAvailable()
                     name = f"{batch_id:012d}-{step.removeprefix('step=')}"
                     files.move(self.spark, f"{reading['staged']}/{step}", f"{self._inbox}/{name}")
-                catch_up(reading["before"])
+                catch_up(reading["before"], reading["after"])
 
             had_ended = self._has_ended()
             if had_ended:
@@ -149,6 +158,8 @@ class Timeline:
             if not (had_ended or self.clock.more_to_come or pacing.every):
                 last_tick = {"part-0.parquet": files.parquet_bytes({"moment": [END_OF_TIME]})}
                 files.create_whole_folder(self.spark, f"{self._inbox}/end", last_tick)
+                is_put_off = True
+            if is_put_off and not pacing.every:
                 catch_up(self._last_reading()["after"])
 
     def _only(self, source: str, events: DataFrame) -> DataFrame:

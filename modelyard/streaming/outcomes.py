@@ -143,6 +143,9 @@ def stream_regression_monitor(
     answers are appended to ``settled`` and the errors to ``window_metrics``, and neither changes
     again. Reports that miss the closing go to ``late_outcomes``, and answers that miss it to
     ``set_aside``. ``n_late`` counts the answers that got only such a report, and can still rise.
+
+    A late report may concern any settled answer. So those are searched once per ``window_hours`` of
+    the stream's clock and at the end of a run, however many batches there are in between.
     """
     folder = output_folder(spark, output_dir)
     length, wait = _microseconds(window_hours, at_least=1), _microseconds(waiting_hours)
@@ -177,7 +180,7 @@ def stream_regression_monitor(
 
     streams = timeline.stream(ANSWERS), timeline.stream(REPORTS)
     answers = settle_answers(*streams, wait, length + wait, spread)
-    timeline.run(answers, close_windows, pacing, keep_late_outcomes)
+    timeline.run(answers, close_windows, pacing, keep_late_outcomes, period=length)
 
     only_late = late.read().where(F.col("status") == EXPIRED).groupBy(*VERSION, window_start)
     n_late = only_late.agg(F.count_distinct("record_id").alias("n_late"))

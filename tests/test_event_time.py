@@ -1,5 +1,6 @@
 """Streams whose state expires: what they close, when, and what becomes of rows that come late."""
 
+import os
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from modelyard import streaming
 from modelyard.sources.tables import Table
-from modelyard.streaming.event_time import Clock
+from modelyard.streaming.event_time import Clock, Timeline
 from modelyard.streaming.runner import Pacing
 from tests.support import (
     add_file,
@@ -152,6 +153,30 @@ def test_only_the_count_of_late_outcomes_changes_after_closing(spark, tmp_path,
     assert list(by_key(Table(spark, f"{out}/set_aside").read(), "record_id")) == [6]
 
 
+def test_late_outcomes_are_sought_once_per_window_and_none_is_missed(
+    spark, tmp_path, out, monkeypatch
+):
+    searches = []
+
+    def counted(timeline, source, real=Timeline.taken_in):
+        searches.append(source)
+        return real(timeline, source)
+
+    monkeypatch.setattr(Timeline, "taken_in", counted)
+    deliver(tmp_path, day(2), [answer(number, START) for number in range(1, 6)])
+    for number, now in enumerate(map(day, (2.3, 2.6, 2.7)), 1):
+        deliver(tmp_path, now, reports=[report(number, day(1))])
+    # A stream takes files in the order of their times.
+    for order, path in enumerate(sorted(tmp_path.glob("*/part-*")), 1):
+        os.utime(path, (order, order))
+
+    settings = {"window_hours": 12, "waiting_hours": 24, "clock": OPEN, "pacing": Pacing(1)}
+    windows = streaming.stream_regression_monitor(spark, str(tmp_path), out, **settings)
+    assert by_key(windows, "window_start")[START]["n_late"] == 3
+    # When the clock reaches the days 2 and 2.5, and at the end.
+    assert len(searches) == 3
+
+
 def request(number):
     received_at = START + timedelta(hours=number)
     return {"request_id": number, "received_at": received_at, "payload": wine_payload()}
