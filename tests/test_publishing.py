@@ -1,5 +1,6 @@
 """Versions by policy, descriptions of a store, and the history of the labels."""
 
+import multiprocessing
 import threading
 from dataclasses import replace
 from datetime import datetime
@@ -12,9 +13,10 @@ from modelyard import plans
 from modelyard.datasets import HOUSING
 from modelyard.model import LINEAR, Model
 from modelyard.operators.publishing import publish
-from modelyard.session import in_parallel
+from modelyard.session import build_session, in_parallel
 from modelyard.sources import files
 from modelyard.sources.model_store import ModelStore
+from tests.conftest import QUICK_JVM
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -68,6 +70,39 @@ def test_publishers_that_saw_the_same_version_still_form_one_chain(spark, out, m
     assert [successors[model.model_version] for model in chain[:-1]] == chain[1:]
 
 
+def publish_from_own_session(folder, publisher, all_have_looked):
+    class RacingStore(ModelStore):
+        def claim(self, model, previous):
+            if previous is None:
+                all_have_looked.wait()
+            return super().claim(model, previous)
+
+    settings = {"spark.master": "local[1]", "spark.driver.extraJavaOptions": QUICK_JVM}
+    with build_session(publisher, settings) as spark:
+        for number in range(2):
+            model = line_of("a").with_details(data=f"{publisher}{number}")
+            publish(model, RacingStore(spark, folder), "m")
+
+
+def test_separate_processes_that_race_for_a_version_lose_no_model(spark, out):
+    context = multiprocessing.get_context("spawn")
+    all_have_looked = context.Barrier(3, timeout=180)
+    processes = [
+        context.Process(target=publish_from_own_session, args=(out, name, all_have_looked))
+        for name in "xyz"
+    ]
+    for process in processes:
+        process.start()
+    for process in processes:
+        process.join()
+    assert [process.exitcode for process in processes] == [0, 0, 0]
+
+    chain, versions = ModelStore(spark, out).load_versions("m"), [f"v1.{n}" for n in range(6)]
+    assert [model.model_version for model in chain] == versions
+    assert [model.details["previous"] for model in chain] == ["", *versions[:-1]]
+    assert sorted(model.details["data"] for model in chain) == ["x0", "x1", "y0", "y1", "z0", "z1"]
+
+
 def test_exactly_one_of_many_gets_a_folder(spark, out):
     for number in range(5):
         contents = [{f"from-{caller}": b"x"} for caller in range(8)]
