@@ -24,6 +24,7 @@ GRADIENT, COVER, COUNT = range(3)
 # The children of a node are ``left`` and the node after that. A leaf is its own ``left``.
 NODE = np.dtype([("feature", "i8"), ("bin", "i8"), ("left", "i8"), ("gain", "f8"), ("sums", "3f8")])
 LAST_BIN = 255
+BYTE_NODES = 256
 
 
 @dataclass(frozen=True)
@@ -107,43 +108,70 @@ class Grower:
         self._parents = histograms[:, splitting[goes_on]]
 
 
+def join_pieces(bins: Sequence[bytes], labels: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bins and labels of a ``Block``, from pieces that are packed row by row."""
+    bins, labels = (np.frombuffer(b"".join(pieces), np.uint8) for pieces in (bins, labels))
+    return bins.reshape(len(labels), -1).T.copy(), labels
+
+
 class Block:
-    """At most ``BLOCK_ROWS`` binned rows, with their log-odds under one model's finished trees."""
+    """At most ``BLOCK_ROWS`` binned rows, with their log-odds under one model's finished trees.
+
+    ``bins`` has a line per feature, so that every step works on arrays that fit the CPU's cache.
+    """
 
     def __init__(
         self, bins: np.ndarray, labels: np.ndarray, margins: np.ndarray, settings: Boosting
     ):
         self.bins, self.labels, self.margins, self.settings = bins, labels, margins, settings
-        self._nodes, self._derivatives = np.zeros(len(labels), np.int64), None
 
     def _descend(self, tree: np.ndarray) -> np.ndarray:
-        """The leaf of each row. Rows go on from where they were before the tree last grew."""
+        """The leaf of each row.
+
+        While node numbers fit a byte, comparing a whole feature for each split is several times
+        faster than looking up each row's own split. Only larger trees need those lookups.
+        """
         feature, last_left, left = (tree[name].copy() for name in ("feature", "bin", "left"))
-        first_bin = np.arange(0, self.bins.size, self.bins.shape[1])
-        while not np.array_equal(onwards := left.take(self._nodes), self._nodes):
-            own_bin = self.bins.take(first_bin + feature.take(self._nodes))
-            self._nodes = onwards + (own_bin > last_left.take(self._nodes))
-        return self._nodes
+        nodes = np.zeros(len(self.labels), np.uint8)
+        top = np.flatnonzero((left > np.arange(len(tree))) & (left < BYTE_NODES - 1))
+        splits = np.column_stack([top, feature[top], last_left[top], left[top]])
+        for node, own, last, child in splits.tolist():
+            step = (self.bins[own] > last).view(np.uint8) + (child - node)
+            step *= (nodes == node).view(np.uint8)
+            nodes += step
+        nodes = nodes.astype(np.intp)
+        while len(tree) > BYTE_NODES and not np.array_equal(onwards := left.take(nodes), nodes):
+            own_bin = self.bins.take(feature.take(nodes) * len(nodes) + np.arange(len(nodes)))
+            nodes = onwards + (own_bin > last_left.take(nodes))
+        return nodes
 
     def add_tree(self, tree: np.ndarray) -> None:
         self.margins = self.margins + self.settings.leaf_values(tree).take(self._descend(tree))
-        self._nodes, self._derivatives = np.zeros(len(self.labels), np.int64), None
 
     def histograms(self, tree: np.ndarray, asked: np.ndarray) -> np.ndarray:
         """This block's share of what ``Grower.grow`` takes."""
-        if self._derivatives is None:
-            p = 0.5 + 0.5 * np.tanh(self.margins / 2)
-            self._derivatives = np.rint(np.stack([p - self.labels, p * (1 - p)]) * SCALE)
-        slots = np.full(len(tree), -1)
-        slots[asked] = np.arange(len(asked))
-        slot = slots.take(self._descend(tree))
-        rows = np.flatnonzero(slot >= 0)
-        n_features, n_bins = self.bins.shape[1], self.settings.max_bins
-        cells = self.bins.take(rows, axis=0) + np.arange(n_features) * n_bins
-        cells += slot[rows, None] * (n_features * n_bins)
-        weights = [*np.repeat(self._derivatives[:, rows], n_features, axis=1), None]
-        sums = [np.bincount(cells.ravel(), w, len(asked) * n_features * n_bins) for w in weights]
-        return np.reshape(sums, (3, len(asked), n_features, n_bins))
+        n_bins, columns = self.settings.max_bins, (self.bins, self.labels, self.margins)
+        first_cells = np.full(len(tree), -1)
+        first_cells[asked] = np.arange(len(asked)) * n_bins
+        first_cell = first_cells.take(self._descend(tree))
+        if len(tree) > 1:
+            rows = np.flatnonzero(first_cell >= 0)
+            first_cell, *columns = (own.take(rows, axis=-1) for own in (first_cell, *columns))
+        bins, labels, margins = columns
+
+        # As the two parts of a complex number, gradient and Hessian are added in one go.
+        p = 0.5 + 0.5 * np.tanh(margins / 2)
+        derivatives = np.empty(len(p), complex)
+        derivatives.real = np.rint((p - labels) * SCALE)
+        derivatives.imag = np.rint(p * (1 - p) * SCALE)
+        sums = np.zeros((len(bins), len(asked) * n_bins), complex)
+        counts, cells = np.empty(sums.shape), np.empty_like(first_cell)
+        for feature, own in enumerate(bins):
+            np.add(first_cell, own, out=cells)
+            np.add.at(sums[feature], cells, derivatives)
+            counts[feature] = np.bincount(cells, minlength=sums.shape[1])
+        by_feature = np.stack([sums.real, sums.imag, counts]).reshape(3, len(bins), -1, n_bins)
+        return by_feature.swapaxes(1, 2)
 
 
 def describe_trees(

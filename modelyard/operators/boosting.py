@@ -1,43 +1,61 @@
 """Regularised second-order boosting for two classes, on all rows.
 
-The rows are binned once, a byte per value, and are never shuffled. Each level of a tree is one pass
-over them, in which Spark adds up gradient and Hessian histograms for all settings of a grid at
-once. Settings that differ only in their number of trees share their trees as well.
+The rows are binned once, a byte per value, dealt evenly over the cores and cached with their
+log-odds. Each level of a tree is one pass over them, in which Spark adds up gradient and Hessian
+histograms for all settings of a grid at once. Settings that differ only in their number of trees
+share their trees as well. A fit makes hundreds of passes, so they run on an RDD, where a pass needs
+no query plan and its sums travel as one array per task.
 
 Rows that fit into a single block leave Spark nothing to add up. One task per setting then takes all
 the same steps, which saves the scheduling of a job per level and gives the very same model.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence, Set
 from dataclasses import asdict, dataclass, replace
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from modelyard.functions.histogram_trees import BLOCK_ROWS, Block, Boosting, Grower, describe_trees
+from modelyard.functions.histogram_trees import (
+    BLOCK_ROWS,
+    Block,
+    Boosting,
+    Grower,
+    describe_trees,
+    join_pieces,
+)
 from modelyard.functions.sql_text import quoted
 from modelyard.model import BOOSTED, NODE_COLUMNS, Model
 from modelyard.operators.trees import TrainingSet, check_size
-from modelyard.session import cached, checkpointed
+from modelyard.session import shared_folder
 
 QUANTILE_ROWS = 50_000
 BLOCK_VALUES = 2**21
-# A pass applies the trees that were finished since the log-odds were last stored.
-TREES_PER_CHECKPOINT = 4
+# Binned rows are dealt out in pieces this small, since a pass lasts as long as its largest task.
+PIECE_ROWS = 2**10
+MAX_TASK_BLOCKS = 64
+# The histograms of more tasks than this are first added up on the executors.
+FAN_IN = 32
+TREES_PER_CHECKPOINT = 16
 
 AUDIT_SCHEMA = (
     "tree int, node int, feature int, threshold double, left_node int, right_node int, "
     "gain double, leaf_value double, n bigint, cover double"
 )
-BLOCK_SCHEMA = "bins binary, labels binary, margins binary"
-# Spark adds the sums up in two halves, so that 64 bits hold those of any table.
+PIECE_SCHEMA = "bins binary, labels binary"
+# 64 bits hold the sums of this many rows. Those of a larger table are added up in two halves.
+WHOLE_SUM_ROWS = 2**26
 HALF = 2**26
-HALVES = [f"{half}_{of}" for half in ("high", "low") for of in ("gradient", "cover", "count")]
 
-Opener = Callable[[dict, int], Block]
+# The bins by feature, the labels, and the log-odds by family.
+StoredBlock = tuple[np.ndarray, np.ndarray, Sequence[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -59,30 +77,30 @@ def _thresholds(train: TrainingSet, max_bins: int) -> np.ndarray:
     return np.array([own[np.arange(1, max_bins) * (len(own) - 1) // max_bins] for own in distinct])
 
 
-def _binned(train: TrainingSet, thresholds: np.ndarray, block_rows: int) -> DataFrame:
+def _binned(train: TrainingSet, thresholds: np.ndarray, piece_rows: int) -> DataFrame:
     def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), block_rows):
-                *values, labels = (c.to_numpy() for c in batch[start : start + block_rows].columns)
-                bins = np.column_stack(list(map(np.searchsorted, thresholds, values)))
-                packed = (column.astype(np.uint8).tobytes() for column in (bins, labels))
-                yield pa.record_batch([[part] for part in (*packed, b"")], names)
-
-    names = ["bins", "labels", "margins"]
+        for batch in filter(len, batches):
+            *values, labels = (column.to_numpy() for column in batch.columns)
+            bins = np.column_stack(list(map(np.searchsorted, thresholds, values)))
+            cuts = range(piece_rows, len(batch), piece_rows)
+            pieces = (np.split(column.astype(np.uint8), cuts) for column in (bins, labels))
+            yield pa.record_batch([[own.tobytes() for own in column] for column in pieces], names)
+
+    names = ["bins", "labels"]
     rows = train.rows.select(*map(quoted, (*train.features, train.label)))
-    return rows.mapInArrow(bin_rows, BLOCK_SCHEMA)
+    return rows.mapInArrow(bin_rows, PIECE_SCHEMA)
 
 
 def _boost_one_block(
-    blocks: DataFrame, families: Sequence[Boosting], thresholds: np.ndarray
+    train: TrainingSet, families: Sequence[Boosting], thresholds: np.ndarray
 ) -> Iterator[list[pa.Table]]:
     """The audit of each family, a group of settings that differ only in their number of trees."""
 
     def boost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = pa.Table.from_batches(list(batches)).to_pydict()
-        bins, labels = (np.frombuffer(b"".join(parts[n]), np.uint8) for n in ("bins", "labels"))
+        bins, labels = join_pieces(parts["bins"], parts["labels"])
         settings, trees = families[parts["family"][0]], []
-        block = Block(bins.reshape(len(labels), -1), labels, np.zeros(len(labels)), settings)
+        block = Block(bins, labels, np.zeros(len(labels)), settings)
         for _ in range(settings.estimators):
             grower = Grower(settings)
             while len(grower.asked):
@@ -92,82 +110,99 @@ def _boost_one_block(
         nodes = describe_trees(trees, thresholds, settings)
         yield nodes.append_column("family", pa.repeat(parts["family"][0], len(nodes)))
 
-    dealt = blocks.withColumn("family", F.explode(F.lit(list(range(len(families))))))
+    pieces = _binned(train, thresholds, PIECE_ROWS)
+    dealt = pieces.withColumn("family", F.explode(F.lit(list(range(len(families))))))
     tasks = dealt.repartitionById(len(families), "family")
     nodes = tasks.mapInArrow(boost, f"{AUDIT_SCHEMA}, family bigint").toArrow()
     own = (nodes.filter(pc.field("family") == number) for number in range(len(families)))
     yield [table.drop_columns("family") for table in own]
 
 
-def _opener(families: Sequence[Boosting], recent: Sequence[Sequence[np.ndarray]]) -> Opener:
-    """A function from a stored block and a family to that block after the ``recent`` trees."""
-
-    def opened(row: dict, family: int) -> Block:
-        bins, labels = (np.frombuffer(row[name], np.uint8) for name in ("bins", "labels"))
-        stored = np.frombuffer(row["margins"]).reshape(-1, len(labels))
-        margins = stored[family] if len(stored) else np.zeros(len(labels))
-        block = Block(bins.reshape(len(labels), -1), labels, margins, families[family])
-        for tree in recent[family]:
-            block.add_tree(tree)
-        return block
+def _block_rows(train: TrainingSet) -> int:
+    return min(BLOCK_ROWS, max(1, BLOCK_VALUES // len(train.features)))
 
-    return opened
 
+def _blocks(train: TrainingSet, thresholds: np.ndarray, n_families: int) -> RDD[StoredBlock]:
+    """All rows at even odds, in equal partitions: one per core, if there are rows enough."""
+    block_rows = _block_rows(train)
+    piece_rows, n_blocks = min(PIECE_ROWS, block_rows), math.ceil(train.n_rows / block_rows)
+    cores = train.rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_blocks, cores * math.ceil(n_blocks / (cores * MAX_TASK_BLOCKS)))
 
-def _grow_level(
-    blocks: DataFrame, opened: Opener, growers: dict[int, Grower], n_features: int
-) -> None:
-    """Add up the histograms that the growers ask for, in one pass, and hand them over."""
-    asked = {family: (grower.tree, grower.asked) for family, grower in growers.items()}
-    n_bins = next(iter(growers.values())).settings.max_bins
-    ends = np.cumsum([len(nodes) for _, nodes in asked.values()])
+    def join(pieces: Iterable[Row]) -> Iterator[StoredBlock]:
+        for some in batched(pieces, block_rows // piece_rows):
+            bins, labels = join_pieces(*zip(*some))
+            yield bins, labels, np.zeros((n_families, len(labels)))
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        halves = np.zeros((2, 3, ends[-1] * n_features * n_bins), np.int64)
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            own = [opened(row, family).histograms(*wanted) for family, wanted in asked.items()]
-            sums = np.concatenate(own, axis=1).reshape(3, -1).astype(np.int64)
-            halves += np.divmod(sums, HALF)
-        cells = np.flatnonzero(halves.any(axis=(0, 1)))
-        yield pa.record_batch([cells, *halves[:, :, cells].reshape(6, -1)], ["cell", *HALVES])
+    return _binned(train, thresholds, piece_rows).repartition(n_tasks).rdd.mapPartitions(join)
 
-    partial = blocks.mapInArrow(add_up, ", ".join(f"{name} long" for name in ["cell", *HALVES]))
-    cells, *halves = (c.to_numpy() for c in partial.groupBy("cell").sum(*HALVES).toArrow().columns)
-    sums = np.zeros((3, ends[-1] * n_features * n_bins))
-    sums[:, cells] = np.array(halves[:3]) * float(HALF) + np.array(halves[3:])
-    per_grower = np.split(sums.reshape(3, -1, n_features, n_bins), ends[:-1], axis=1)
-    for grower, histograms in zip(growers.values(), per_grower):
-        grower.grow(histograms)
 
+def _grow_level(blocks: RDD[StoredBlock], growers: dict[int, Grower], n_rows: int) -> None:
+    """Add up the histograms that the growers ask for, in one pass, and hand them over."""
+    asked = {family: (own.settings, own.tree, own.asked) for family, own in growers.items()}
+    in_halves = n_rows > WHOLE_SUM_ROWS
+
+    def histograms(block: StoredBlock) -> np.ndarray:
+        bins, labels, margins = block
+        own = [
+            Block(bins, labels, margins[family], settings).histograms(tree, nodes)
+            for family, (settings, tree, nodes) in asked.items()
+        ]
+        sums = np.concatenate(own, axis=1, dtype=np.int64, casting="unsafe")
+        return np.stack(np.divmod(sums, HALF)) if in_halves else sums
+
+    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)))
+    sums = blocks.map(histograms).treeReduce(np.add, depth)
+    sums = sums[0] * float(HALF) + sums[1] if in_halves else sums
+    ends = np.cumsum([len(grower.asked) for grower in growers.values()])
+    for grower, own in zip(growers.values(), np.split(sums, ends[:-1], axis=1)):
+        grower.grow(np.ascontiguousarray(own, float))
+
+
+def _with_trees(blocks: RDD[StoredBlock], growers: dict[int, Grower]) -> RDD[StoredBlock]:
+    """The blocks with the finished trees added to their log-odds."""
+    finished = {family: (grower.settings, grower.tree) for family, grower in growers.items()}
+
+    def add_trees(stored: StoredBlock) -> StoredBlock:
+        bins, labels, margins = stored
+        margins = list(margins)
+        for family, (settings, tree) in finished.items():
+            block = Block(bins, labels, margins[family], settings)
+            block.add_tree(tree)
+            margins[family] = block.margins
+        return bins, labels, margins
 
-def _with_margins(blocks: DataFrame, opened: Opener, n_families: int) -> DataFrame:
-    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            margins = np.stack([opened(row, family).margins for family in range(n_families)])
-            yield pa.RecordBatch.from_pylist([row | {"margins": margins.tobytes()}])
-
-    return blocks.mapInArrow(update, BLOCK_SCHEMA)
+    return blocks.map(add_trees)
 
 
 def _boost_by_level(
-    blocks: DataFrame, families: Sequence[Boosting], thresholds: np.ndarray
+    train: TrainingSet, families: Sequence[Boosting], thresholds: np.ndarray, stops: Set[int]
 ) -> Iterator[list[pa.Table]]:
-    """The audit of each family as far as it has grown, after every few trees."""
-    trees, longest = [[] for _ in families], max(family.estimators for family in families)
-    blocks = checkpointed(blocks)
-    for first in range(0, longest, TREES_PER_CHECKPOINT):
-        with cached(blocks):
-            for number in range(first, min(first + TREES_PER_CHECKPOINT, longest)):
-                opened = _opener(families, [own[first:] for own in trees])
-                growers = {i: Grower(s) for i, s in enumerate(families) if number < s.estimators}
-                while asking := {i: grower for i, grower in growers.items() if len(grower.asked)}:
-                    _grow_level(blocks, opened, asking, len(thresholds))
-                for family, grower in growers.items():
-                    trees[family].append(grower.tree)
-            if number + 1 < longest:
-                opened = _opener(families, [own[first:] for own in trees])
-                blocks = checkpointed(_with_margins(blocks, opened, len(families)))
-        yield [pa.table(describe_trees(own, thresholds, s)) for own, s in zip(trees, families)]
+    """The audit of each family as far as it has grown, after each number of trees in ``stops``.
+
+    A tree's first pass also caches the log-odds that it starts from, so no tree is applied twice.
+    """
+    shared_folder(train.rows.sparkSession)
+    trees, kept = [[] for _ in families], []
+    blocks = _blocks(train, thresholds, len(families))
+    try:
+        for number in range(max(stops)):
+            kept.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+            if number and number % TREES_PER_CHECKPOINT == 0:
+                blocks.checkpoint()
+            growers = {i: Grower(s) for i, s in enumerate(families) if number < s.estimators}
+            while asking := {i: grower for i, grower in growers.items() if len(grower.asked)}:
+                _grow_level(blocks, asking, train.n_rows)
+                if len(kept) > 1:
+                    kept.pop(0).unpersist()
+            for family, grower in growers.items():
+                trees[family].append(grower.tree)
+            if number + 1 in stops:
+                yield [pa.table(describe_trees(t, thresholds, s)) for t, s in zip(trees, families)]
+            blocks = _with_trees(blocks, growers)
+    finally:
+        for own in kept:
+            own.unpersist()
 
 
 def _fit_of(audit: pa.Table, features: list[str], settings: Boosting) -> BoostedFit:
@@ -187,15 +222,13 @@ def fit_boosted_grid(
     """The fit of each place in ``grid``, in groups that are given as soon as they are finished."""
     if train.n_classes != 2:
         raise ValueError(f"Boosting needs two classes, not {train.n_classes}.")
-    block_rows = min(BLOCK_ROWS, max(1, BLOCK_VALUES // len(train.features)))
-    boost = _boost_one_block if train.n_rows <= block_rows else _boost_by_level
     for max_bins in sorted({settings.max_bins for settings in grid}):
         places = (i for i, settings in enumerate(grid) if settings.max_bins == max_bins)
         waiting = {i: replace(grid[i], estimators=1) for i in places}
         longest = {waiting[i]: grid[i] for i in sorted(waiting, key=lambda i: grid[i].estimators)}
-        thresholds = _thresholds(train, max_bins)
-        blocks = _binned(train, thresholds, block_rows)
-        for tables in boost(blocks, list(longest.values()), thresholds):
+        by_level = partial(_boost_by_level, stops={grid[i].estimators for i in waiting})
+        boost = _boost_one_block if train.n_rows <= _block_rows(train) else by_level
+        for tables in boost(train, list(longest.values()), _thresholds(train, max_bins)):
             audits = dict(zip(longest, tables))
             n_trees = {kind: audit["tree"][-1].as_py() + 1 for kind, audit in audits.items()}
             if done := [i for i, kind in waiting.items() if grid[i].estimators <= n_trees[kind]]:
