@@ -114,6 +114,33 @@ def join_pieces(bins: Sequence[bytes], labels: Sequence[bytes]) -> tuple[np.ndar
     return bins.reshape(len(labels), -1).T.copy(), labels
 
 
+def _add_up(
+    slot: np.ndarray, bins: np.ndarray, values: np.ndarray, shape: tuple[int, int]
+) -> list[np.ndarray]:
+    """The sum of ``values`` and the count of rows, by line of ``bins``, slot and bin."""
+    n_cells = shape[0] * shape[1]
+    first_cell = (slot * shape[1]).astype(np.min_scalar_type(n_cells))
+    sums, counts = np.zeros((len(bins), n_cells), complex), np.empty((len(bins), n_cells))
+    for line, own in enumerate(bins):
+        cells = (first_cell + own).astype(np.intp)
+        np.add.at(sums[line], cells, values)
+        counts[line] = np.bincount(cells, minlength=n_cells)
+    return [own.reshape(-1, *shape) for own in (sums, counts)]
+
+
+def _add_up_in_pairs(
+    slot: np.ndarray, bins: np.ndarray, values: np.ndarray, shape: tuple[int, int]
+) -> list[np.ndarray]:
+    """The same from joint histograms of two features: half the work, if rows outnumber cells."""
+    (n_slots, n_bins), half = shape, (len(bins) + 1) // 2
+    pairs = bins[:half].astype(np.uint16)
+    pairs *= n_bins
+    pairs += bins[-half:]
+    joint = _add_up(slot, pairs, values, (n_slots, n_bins**2))
+    squares = (own.reshape(half, n_slots, n_bins, n_bins) for own in joint)
+    return [np.vstack([own[: len(bins) - half].sum(axis=3), own.sum(axis=2)]) for own in squares]
+
+
 class Block:
     """At most ``BLOCK_ROWS`` binned rows, with their log-odds under one model's finished trees.
 
@@ -150,13 +177,13 @@ class Block:
 
     def histograms(self, tree: np.ndarray, asked: np.ndarray) -> np.ndarray:
         """This block's share of what ``Grower.grow`` takes."""
-        n_bins, columns = self.settings.max_bins, (self.bins, self.labels, self.margins)
-        first_cells = np.full(len(tree), -1)
-        first_cells[asked] = np.arange(len(asked)) * n_bins
-        first_cell = first_cells.take(self._descend(tree))
+        slots = np.full(len(tree), -1)
+        slots[asked] = np.arange(len(asked))
+        slot, columns = slots.take(self._descend(tree)), (self.bins, self.labels, self.margins)
         if len(tree) > 1:
-            rows = np.flatnonzero(first_cell >= 0)
-            first_cell, *columns = (own.take(rows, axis=-1) for own in (first_cell, *columns))
+            rows = np.flatnonzero(slot >= 0)
+            # No row is out of range, and numpy takes them twice as fast in this mode.
+            slot, *columns = (own.take(rows, axis=-1, mode="wrap") for own in (slot, *columns))
         bins, labels, margins = columns
 
         # As the two parts of a complex number, gradient and Hessian are added in one go.
@@ -164,14 +191,10 @@ class Block:
         derivatives = np.empty(len(p), complex)
         derivatives.real = np.rint((p - labels) * SCALE)
         derivatives.imag = np.rint(p * (1 - p) * SCALE)
-        sums = np.zeros((len(bins), len(asked) * n_bins), complex)
-        counts, cells = np.empty(sums.shape), np.empty_like(first_cell)
-        for feature, own in enumerate(bins):
-            np.add(first_cell, own, out=cells)
-            np.add.at(sums[feature], cells, derivatives)
-            counts[feature] = np.bincount(cells, minlength=sums.shape[1])
-        by_feature = np.stack([sums.real, sums.imag, counts]).reshape(3, len(bins), -1, n_bins)
-        return by_feature.swapaxes(1, 2)
+        shape = len(asked), self.settings.max_bins
+        add_up = _add_up_in_pairs if len(p) >= shape[0] * shape[1] ** 2 else _add_up
+        sums, counts = add_up(slot, bins, derivatives, shape)
+        return np.stack([sums.real, sums.imag, counts]).swapaxes(1, 2)
 
 
 def describe_trees(

@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 
 from modelyard.datasets import Dataset
-from modelyard.functions.histogram_trees import Boosting
+from modelyard.functions import histogram_trees
+from modelyard.functions.histogram_trees import SCALE, Block, Boosting, Grower
 from modelyard.operators import boosting
 from modelyard.operators.boosting import fit_boosted, fit_boosted_grid
 from modelyard.operators.trees import training_set
@@ -56,3 +57,35 @@ def test_rows_find_their_leaves_in_trees_of_any_size(noise):
     reached = np.concatenate([ensemble._descend(root, values) for root in ensemble.roots])
     leaves = fit.audit.filter(fit.audit["leaf_value"].is_valid())
     assert np.bincount(reached).tolist() == leaves["n"].to_pylist()
+
+
+def test_a_tree_is_added_to_each_row_only_once(spark, noise, many_blocks, monkeypatch):
+    n_added = spark.sparkContext.accumulator(0)
+
+    class Counted(Block):
+        def add_tree(self, tree):
+            n_added.add(len(self.labels))
+            super().add_tree(tree)
+
+    monkeypatch.setattr(boosting, "Block", Counted)
+    list(fit_boosted_grid(noise, [Boosting(n, depth) for n in (1, 3) for depth in (1, 2)]))
+    # Two families, whose last trees no further tree starts from.
+    assert n_added.value == 2 * 2 * N_ROWS
+
+
+@pytest.mark.parametrize("n_features", [1, 4, 5])
+def test_features_of_a_full_block_are_added_up_in_pairs(n_features, monkeypatch):
+    chance, lines = np.random.default_rng(0), []
+    bins = chance.integers(0, 8, (n_features, N_ROWS), np.uint8)
+    labels, settings = chance.integers(0, 2, N_ROWS, np.uint8), Boosting(max_bins=8)
+
+    def add_up(slot, own, *arguments, real=histogram_trees._add_up):
+        lines.append(len(own))
+        return real(slot, own, *arguments)
+
+    monkeypatch.setattr(histogram_trees, "_add_up", add_up)
+    root = Grower(settings)
+    sums = Block(bins, labels, np.zeros(N_ROWS), settings).histograms(root.tree, root.asked)
+    weights = (0.5 - labels) * SCALE, np.full(N_ROWS, SCALE / 4), None
+    assert sums[:, 0].tolist() == [[np.bincount(own, w).tolist() for own in bins] for w in weights]
+    assert lines == [(n_features + 1) // 2]
