@@ -1,10 +1,13 @@
 """What boosting costs on a table of many blocks, and that it gives the same model there."""
 
 import uuid
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
+from pyspark.accumulators import AddingAccumulatorParam
 
 from modelyard.datasets import Dataset
 from modelyard.functions import histogram_trees
@@ -89,3 +92,26 @@ def test_features_of_a_full_block_are_added_up_in_pairs(n_features, monkeypatch)
     weights = (0.5 - labels) * SCALE, np.full(N_ROWS, SCALE / 4), None
     assert sums[:, 0].tolist() == [[np.bincount(own, w).tolist() for own in bins] for w in weights]
     assert lines == [(n_features + 1) // 2]
+
+
+def test_rows_of_one_partition_are_boosted_on_all_cores(spark, noise, many_blocks, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    rows_by_task = spark.sparkContext.accumulator(np.zeros(cores), AddingAccumulatorParam(0))
+
+    class Counted(Block):
+        def histograms(self, tree, asked):
+            rows_by_task.add(np.eye(cores)[TaskContext.get().partitionId()] * len(self.labels))
+            return super().histograms(tree, asked)
+
+    monkeypatch.setattr(boosting, "Block", Counted)
+    fit_boosted(replace(noise, rows=noise.rows.coalesce(1)), Boosting(1, 1))
+    assert rows_by_task.value.sum() == N_ROWS
+    assert rows_by_task.value == pytest.approx(N_ROWS / cores, abs=100)
+
+
+def test_sums_in_halves_and_in_several_steps_give_the_same_audit(noise, monkeypatch):
+    in_one_block = fit_boosted(noise, Boosting(2, 2))
+    limits = {"BLOCK_ROWS": 100, "WHOLE_SUM_ROWS": 1, "MAX_TASK_BLOCKS": 2, "FAN_IN": 4}
+    for name, value in limits.items():
+        monkeypatch.setattr(boosting, name, value)
+    assert fit_boosted(noise, Boosting(2, 2)) == in_one_block
