@@ -2,6 +2,8 @@
 
 import uuid
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -15,6 +17,7 @@ from modelyard.functions.histogram_trees import SCALE, Block, Boosting, Grower
 from modelyard.operators import boosting
 from modelyard.operators.boosting import fit_boosted, fit_boosted_grid
 from modelyard.operators.trees import training_set
+from modelyard.session import shared_folder
 
 N_ROWS = 2_000
 NOISE = Dataset("noise", "noise", "id", ("a", "b", "c"), "label", n_classes=2)
@@ -115,3 +118,22 @@ def test_sums_in_halves_and_in_several_steps_give_the_same_audit(noise, monkeypa
     for name, value in limits.items():
         monkeypatch.setattr(boosting, name, value)
     assert fit_boosted(noise, Boosting(2, 2)) == in_one_block
+
+
+def test_a_long_fit_writes_its_rows_rarely_and_leaves_nothing_cached(spark, noise, monkeypatch):
+    settings, context = Boosting(18, 1), spark.sparkContext
+    in_one_block = fit_boosted(noise, settings)
+    shared_folder(spark)
+    folder = Path(urlparse(context.getCheckpointDir()).path)
+    cached, written = set(context._jsc.getPersistentRDDs()), set(folder.iterdir())
+    new = set()
+
+    def grow_level(*arguments, real=boosting._grow_level):
+        real(*arguments)
+        new.update(set(folder.iterdir()) - written)
+
+    monkeypatch.setattr(boosting, "_grow_level", grow_level)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 100)
+    assert fit_boosted(noise, settings) == in_one_block
+    assert len(new) == 1
+    assert set(context._jsc.getPersistentRDDs()) <= cached
