Stop training_files_import from repeating work on each line

Symptom: Importing CSV and JSON-lines files took 44 stages and 90 CPU seconds for 506,750 records in each format.
Evidence: JSON lines were copied and counted for line numbers that only CSV uses, all CSV lines were read twice to find the headers, each field was searched for by name at every use, and good records were cached with their raw text. The two parsing stages took 65 of 85 JVM seconds.
Fix: Number lines only for CSV, pick the headers out in one pass and resolve their columns once per file, look each field up once, and cache raw text only for the quarantine.
Effect: at 1 GB of input CPU 1605 -> 868 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 8.52 -> 4.29 GB, longest task 63 -> 24 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 7361 -> 2581 s, shuffle 3.96 -> 3.96 GB, spill 0.05 -> 0.00 GB, read 50.31 -> 25.72 GB, longest task 172 -> 30 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1701 -> 793 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 4.29 GB, longest task 74 -> 22 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -43,13 +43,14 @@ def import_training_files(
     if schema is None and table not in SCHEMAS:
         raise ValueError(f"{table!r} is none of the known tables, so it needs a schema.")
     target = output_folder(spark, output_dir)
-    records = read_records(
-        read_lines(spark, folder), file_format, as_struct(schema or SCHEMAS[table])
-    )
-    with cached(records) as judged:
-        bad = judged.where(F.col("reason").isNotNull()).select(SOURCE_FILE, "text", "reason")
+    lines = read_lines(spark, folder, with_numbers=file_format == CSV)
+    records = read_records(lines, file_format, as_struct(schema or SCHEMAS[table]))
+    is_bad = F.col("reason").isNotNull()
+    # Only the quarantine takes the raw text, which is larger than the typed record.
+    with cached(records.withColumn("text", F.when(is_bad, F.col("text")))) as judged:
+        bad = judged.where(is_bad).select(SOURCE_FILE, "text", "reason")
         _append_new_files(bad, table_path(target, f"{table}_quarantine"))
-        good = judged.where(F.col("reason").isNull()).select("record.*", SOURCE_FILE)
+        good = judged.where(~is_bad).select("record.*", SOURCE_FILE)
         return _append_new_files(good, table_path(target, table)).drop(SOURCE_FILE)
 
 

@@ -25,9 +25,13 @@ def stream_lines(spark: SparkSession, folder: str, options: Mapping[str, str]) -
     return _with_origin(reader.text(folder, lineSep="\n"))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``line`` of the files in ``folder``, with its file and its ``line_number`` in that."""
-    return numbered(checkpointed(_with_origin(spark.read.text(folder, lineSep="\n"))))
+def read_lines(spark: SparkSession, folder: str, with_numbers: bool = True) -> DataFrame:
+    """Each ``line`` of the files in ``folder``, with its file and its ``line_number`` in that.
+
+    The numbers cost a stored copy of all lines and a pass over it, so they can be left out.
+    """
+    lines = _with_origin(spark.read.text(folder, lineSep="\n"))
+    return numbered(checkpointed(lines)) if with_numbers else lines
 
 
 def numbered(lines: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql.types import (
 )
 
 from modelyard.functions.numbers import number_sql
-from modelyard.functions.sql_text import quoted, text_literal
+from modelyard.functions.sql_text import array_of, quoted, text_literal
 from modelyard.operators.parsing import parsed_once, with_members
 from modelyard.operators.rows import for_join
+from modelyard.session import checkpointed
 from modelyard.sources.inputs import SOURCE_FILE, SchemaError
 
 CSV, JSON_LINES = "csv", "jsonl"
@@ -66,7 +67,7 @@ def _long_records(lines: DataFrame) -> DataFrame:
     quoting = lines.where(line.contains(quote)).select(
         SOURCE_FILE,
         "line_number",
-        F.size("header").alias("n_fields"),
+        "n_fields",
         F.when(line.rlike(OPENS_FIELD), _n_commas(line, quote)).alias("opening"),
         F.when(line.rlike(STAYS_IN_FIELD), _n_commas(quote, line, quote)).alias("staying"),
         F.when(line.rlike(CLOSES_FIELD), _n_commas(quote, line)).alias("closing"),
@@ -96,18 +97,24 @@ def _long_records(lines: DataFrame) -> DataFrame:
 
 
 def _csv_records(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Each record's ``text``, its ``fields``, and the ``header`` in the first line of its file."""
-    first_lines, line = lines.where(F.col("line_number") == 1), _without_return(F.col("line"))
+    """Each record's ``text`` and ``fields``, and what the first line of its file says of them.
+
+    That is ``n_fields``, and the ``places`` among the fields at which the schema's columns stand.
+    """
+    first_lines = checkpointed(lines.where(F.col("line_number") == 1).select(SOURCE_FILE, "line"))
+    line = _without_return(F.col("line"))
     width = (first_lines.agg(F.max(_n_commas(line))).first()[0] or 0) + 1
-    headers = for_join(first_lines.select(SOURCE_FILE, _csv_fields(line, width).alias("header")))
+    headers = first_lines.select(SOURCE_FILE, _csv_fields(line, width).alias("header"))
     _check_headers(headers, schema)
+    places = array_of(f"int(array_position(header, {text_literal(name)}))" for name in schema.names)
+    layouts = headers.selectExpr(SOURCE_FILE, "size(header) AS n_fields", f"{places} AS places")
 
-    body = lines.where(F.col("line_number") > 1).join(headers, SOURCE_FILE)
+    body = lines.where(F.col("line_number") > 1).join(for_join(layouts), SOURCE_FILE)
     body = body.join(for_join(_long_records(body)), [SOURCE_FILE, "line_number"], "left")
     in_order = F.sort_array(F.collect_list(F.struct("line_number", "line")))
     joined = (
         body.where(F.col("first_line").isNotNull())
-        .groupBy(SOURCE_FILE, "header", "first_line")
+        .groupBy(SOURCE_FILE, "n_fields", "places", "first_line")
         .agg(F.array_join(in_order["line"], "\n").alias("line"))
     )
     records = body.where(F.col("first_line").isNull()).select(joined.columns).union(joined)
@@ -142,21 +149,22 @@ def read_records(lines: DataFrame, file_format: str, schema: StructType) -> Data
 
     Columns are matched by name, in each CSV file by its own header; others are ignored. ``reason``
     is null for a good record. Any value may be null, but a JSON object must have every key. Blank
-    lines are no records. A header that lacks a column of ``schema`` raises ``SchemaError``.
+    lines are no records. A header that lacks a column of ``schema`` raises ``SchemaError``. Only
+    CSV needs the lines to be numbered.
     """
     names = [text_literal(name) for name in schema.names]
     if file_format == CSV:
         records = _csv_records(lines, schema)
-        texts = [f"get(fields, int(array_position(header, {name})) - 1)" for name in names]
+        texts = [f"try_element_at(fields, get(places, {number}))" for number in range(len(names))]
         broken = """CASE
             WHEN fields IS NULL THEN 'the quotes are broken'
-            WHEN size(fields) != size(header) THEN 'the number of fields is not that of the header'
+            WHEN size(fields) != n_fields THEN 'the number of fields is not that of the header'
         END"""
     elif file_format == JSON_LINES:
         records = lines.where(F.col("line").rlike(r"\S")).withColumnRenamed("line", "text")
         records = with_members(records, "text")
         records = parsed_once(records, [SOURCE_FILE, "text"], {"members": "_members"})
-        texts = [f"members[{name}]" for name in names]
+        texts = [f"try_element_at(members, {name})" for name in names]
         absent = f"array_join(array_except(array({', '.join(names)}), map_keys(members)), ', ')"
         broken = f"""CASE
             WHEN members IS NULL THEN 'it is not one JSON object without repeated keys'
@@ -165,13 +173,16 @@ def read_records(lines: DataFrame, file_format: str, schema: StructType) -> Data
     else:
         raise ValueError(f"The format is {CSV!r} or {JSON_LINES!r}, not {file_format!r}.")
 
+    # Typing and judging a field take its text several times, so it is looked up once beforehand.
+    cells = {f"cell_{number}": F.expr(text) for number, text in enumerate(texts)}
+    records = records.withColumns(cells)
     values = (
-        f"{_typed_sql(text, field)} AS {quoted(field.name)}" for text, field in zip(texts, schema)
+        f"{_typed_sql(cell, field)} AS {quoted(field.name)}" for cell, field in zip(cells, schema)
     )
     faults = (
-        f"IF({text} IS NOT NULL AND record.{quoted(field.name)} IS NULL, "
+        f"IF({cell} IS NOT NULL AND record.{quoted(field.name)} IS NULL, "
         f"{text_literal(f'{field.name} is no {field.dataType.simpleString()}')}, NULL)"
-        for text, field in zip(texts, schema)
+        for cell, field in zip(cells, schema)
     )
     reason = f"coalesce({broken}, nullif(concat_ws('; ', {', '.join(faults)}), '')) AS reason"
     typed = records.selectExpr("*", f"struct({', '.join(values)}) AS record")

@@ -4,13 +4,18 @@ import csv
 import json
 import math
 import random
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from modelyard import plans
 from modelyard.datasets import HOUSING
+from modelyard.session import as_struct, shared_folder
 from modelyard.sources.inputs import SchemaError
+from modelyard.sources.lines import read_lines
+from modelyard.sources.text_files import read_records
 from tests.support import assert_matches_sql, by_key, records, stored, wine_payload
 
 SCHEMA = "id bigint, at timestamp_ntz, name string, x double"
@@ -107,6 +112,51 @@ def test_json_lines_and_a_rerun_with_one_more_file(spark, tmp_path, out):
     assert quarantined(spark, out)[bad[1]] == "it lacks at, x"
 
 
+def test_json_lines_are_imported_without_a_stored_copy(spark, tmp_path, out):
+    folder, shared = folder_of(tmp_path, a='{"id": 1}\n{"id": 2}'), Path(shared_folder(spark))
+    before = set(shared.glob("**/rdd-*"))
+    assert plans.import_training_files(spark, folder, out, "jsonl", "t", "id int").count() == 2
+    assert set(shared.glob("**/rdd-*")) <= before
+
+
+def test_fields_are_looked_up_once_and_headers_not_for_each_record(spark, tmp_path, configure):
+    configure({"spark.sql.debug.maxToStringFields": "200"})
+    lines = read_lines(spark, folder_of(tmp_path, a="id,at,name,x\n1,,,"))
+
+    def plan(file_format):
+        rows = read_records(lines, file_format, as_struct(SCHEMA))
+        return rows._jdf.queryExecution().optimizedPlan().toString()
+
+    assert len(re.findall(r"members#\d+\W+x\b", plan("jsonl"))) == 1
+    assert "array_position" not in plan("csv")
+
+
+@pytest.mark.parametrize(
+    ("file_format", "contents", "bad"),
+    [
+        (
+            "csv",
+            {"a": 'id,text,id\n1,"a\nb",7\n\n,,\nx,,\n', "b": 'text,id\n"a\nb",1', "c": "id,text"},
+            "x,,",
+        ),
+        (
+            "jsonl",
+            {
+                "a": '{"id":1,"text":"a\\nb"}\n\n{"id":null,"text":null}\n{"id":"x","text":null}\n',
+                "b": '{"text":"a\\nb","id":1}',
+                "c": " \r\n",
+            },
+            '{"id":"x","text":null}',
+        ),
+    ],
+)
+def test_nulls_copies_and_files_without_records(spark, tmp_path, out, file_format, contents, bad):
+    folder = folder_of(tmp_path, empty="", **contents)
+    rows = plans.import_training_files(spark, folder, out, file_format, "t", "id int, text string")
+    assert sorted(map(tuple, rows.collect()), key=repr) == [(1, "a\nb"), (1, "a\nb"), (None, None)]
+    assert quarantined(spark, out) == {bad: "id is no int"}
+
+
 def test_a_training_job_reads_the_imported_table(spark, small, tmp_path, out):
     blocks, folder = stored(small, HOUSING.table), folder_of(tmp_path)
     with open(f"{folder}/blocks.csv", "w", newline="", encoding="utf-8") as file:
