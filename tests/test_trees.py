@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from modelyard.datasets import TUMOR, WINE, Dataset
+from modelyard.functions.tree_scores import Ensemble
 from modelyard.model import FOREST, Model, ModelTooLarge, node_table
 from modelyard.operators import trees
 from modelyard.operators.features import assemble_features
@@ -96,6 +97,43 @@ def walk(model, values):
     return np.mean(leaves, axis=0).tolist()
 
 
+def random_forest_of(*leaf_counts):
+    """Trees of random shapes with so many leaves each, and with whole numbers as thresholds."""
+    chance, nodes = np.random.default_rng(0), []
+    for tree, n_leaves in enumerate(leaf_counts):
+        leaves = [0]
+        for left in range(1, 2 * n_leaves - 1, 2):
+            node = leaves.pop(chance.integers(len(leaves)))
+            split = {"feature": chance.integers(4), "threshold": float(chance.integers(-2, 3))}
+            nodes.append(dict(split, tree=tree, node=node, left_node=left, right_node=left + 1))
+            leaves += [left, left + 1]
+        nodes += [{"tree": tree, "node": node, "leaf": list(chance.random(3))} for node in leaves]
+    return Model(FOREST, list(WINE.features), nodes=node_table(nodes))
+
+
+def test_only_large_trees_and_short_batches_are_descended(monkeypatch):
+    ensemble, descended = random_forest_of(2, 20, 300).ensemble, []
+
+    def descend_and_note(self, root, values, descend=Ensemble._descend):
+        descended.append(root)
+        return descend(self, root, values)
+
+    monkeypatch.setattr(Ensemble, "_descend", descend_and_note)
+    ensemble.classify(np.zeros((4, 10_000)))
+    assert descended == [ensemble.roots[-1]]
+    ensemble.classify(np.zeros((4, 10)))
+    assert descended[1:] == list(ensemble.roots)
+
+
+def test_scores_are_the_same_to_the_last_bit_in_batches_of_any_size():
+    ensemble = random_forest_of(1, 2, 7, 300, 32, 33, 1).ensemble
+    values = [-2, -1, -0.0, 0, 1, math.nextafter(1, INF), 2, NAN, INF, -INF]
+    columns = np.random.default_rng(1).choice(values, (4, 5_000))
+    pieces = [ensemble.classify(piece) for piece in np.hsplit(columns, [0, *range(1, 5_000, 40)])]
+    for whole, parts in zip(ensemble.classify(columns), zip(*pieces)):
+        assert np.array_equal(whole, np.concatenate(parts))
+
+
 def test_each_row_goes_through_its_own_model_and_thresholds_go_left(spark, small):
     models = open_store(spark, small).load_versions("wine")
     base = dict(zip(WINE.features, (13.0, 2.0, 2.4, 19.0)))
