Stop responses_json from parsing the files it has just written

Symptom: The job read 2,538,277 rows to answer 1,321,937 stored requests.
Evidence: Requests are scanned once, but the result came from scanning and parsing the 393 MB of JSON lines that the job had written a moment before.
Fix: Checkpoint the compact answers, and make both the files and the returned bodies from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 477 -> 439 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 0.21 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1553 -> 1540 s, shuffle 2.39 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 24.82 -> 1.26 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 446 -> 413 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 0.21 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -28,7 +28,7 @@ from modelyard.plans.prepared import (
     training_rows,
     wine_feedback,
 )
-from modelyard.session import cached, output_folder
+from modelyard.session import cached, checkpointed, output_folder
 from modelyard.sources.inputs import read_table
 from modelyard.sources.model_store import ModelStore, open_store
 from modelyard.sources.tables import Table
@@ -113,16 +113,17 @@ def responses_json(
     model = open_store(spark, data_dir, store).load(WINE.model_name, version)
     class_names = read_table(spark, data_dir, "class_names")
     requests = distinct_requests(spark, data_dir).where(finite(*WINE.features))
-    lines = answer_requests(requests, WINE.features, model, class_names).select(
+    answers = answer_requests(requests, WINE.features, model, class_names)
+    # The files and the result both come from the answers, which are far smaller than their JSON.
+    lines = checkpointed(answers.drop("status", "errors")).select(
         "request_id",
         "prediction",
         response_body(echo_input=True).alias("full_body"),
         response_body(echo_input=False).alias("short_body"),
     )
-    # The bodies are nested objects in the files, and are read back as their JSON text.
-    schema = "request_id bigint, prediction int, full_body string, short_body string"
     path = f"{output_folder(spark, output_dir)}/responses_json"
-    return Table(spark, path, schema, file_format="json").replace(lines)
+    Table(spark, path, file_format="json").replace(lines)
+    return lines.withColumns({body: F.to_json(body) for body in ("full_body", "short_body")})
 
 
 def wine_score_requested_version(

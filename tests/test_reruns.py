@@ -28,6 +28,7 @@ from tests.support import (
     make_tables,
     records,
     stored,
+    wine_payload,
 )
 
 
@@ -137,6 +138,36 @@ def test_json_responses(spark, awkward, out):
     }
 
 
+def test_json_responses_are_neither_read_back_nor_scored_again(spark, small, out):
+    bodies = plans.responses_json(spark, small, out)
+    plan = bodies._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan and "Python" not in plan
+
+
+@pytest.mark.parametrize("class_name", [None, 'ż "😀"\\\n\0'])
+def test_json_bodies_are_the_texts_in_the_files(spark, tmp_path, out, class_name):
+    # These payloads, the broken ones too, are made up for the test.
+    payloads = [wine_payload(), wine_payload(-0.0, 1e300, "5e-324", True), None, "", "{cut"]
+    data = make_tables(
+        tmp_path / "data",
+        "saved_models",
+        wine_requests=[{"request_id": n, "payload": text} for n, text in enumerate(payloads)] * 2,
+        class_names=[
+            {"model_name": "wine", "class_index": n, "class_name": class_name} for n in range(3)
+        ],
+    )
+    bodies = plans.responses_json(spark, data, out)
+    assert by_key(bodies, "request_id").keys() == {0, 1}
+    assert_same_rows(bodies, Table(spark, f"{out}/responses_json", bodies.schema, "json").read())
+
+
+def test_json_responses_to_no_requests(spark, tmp_path, out):
+    data = make_tables(tmp_path / "data", "saved_models", "class_names", wine_requests=[])
+    bodies = plans.responses_json(spark, data, out)
+    assert [kind for _, kind in bodies.dtypes] == ["bigint", "int", "string", "string"]
+    assert bodies.isEmpty() and Table(spark, f"{out}/responses_json").exists()
+
+
 def test_unknown_versions_are_reported(spark, awkward, out):
     scores = plans.wine_score_requested_version(spark, awkward, out)
     unknown = dict(table(spark, out, "unknown_versions").collect())
